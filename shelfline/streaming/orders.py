@@ -20,10 +20,10 @@ def refine_new_orders(raw_orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     ``dropDuplicates`` would send every copy of a row to the same task. An aggregate merges the
     copies before the shuffle, and a row is new if its first batch is also its latest.
     """
-    batch_time = F.current_timestamp()
     first_seen = (
-        raw_orders.groupBy(*ORDERS.columns)
-        .agg(F.min(batch_time).alias("first_batch"), F.max(batch_time).alias("last_batch"))
+        raw_orders.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*ORDERS.columns)
+        .agg(F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
         .where(F.col("first_batch") == F.col("last_batch"))
     )
     refined = refine(first_seen, ORDERS)
