@@ -11,16 +11,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfline.feeds import FEEDS
-from shelfline.functions.parsing import iso_date
+
+DATE_FOLDER = "(?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2}"
 
 _FEED_NAME = "|".join(feed.name for feed in FEEDS)
-_LANDED_PATH = rf"^(?:{_FEED_NAME})/([0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}})/[^/]+\.csv\z"
+_LANDED_PATH = rf"^(?:{_FEED_NAME})/{DATE_FOLDER}/[^/]+\.csv\z"
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 
 
+def leading_date(path: Column) -> Column:
+    """The date of a path that begins with YYYY/MM/DD; null if there is no such day."""
+    return F.replace(F.substring(path, 1, 10), F.lit("/"), F.lit("-")).try_cast("date")
+
+
 def folder_date(file_path: Column) -> Column:
     """The date in FEED/YYYY/MM/DD/NAME.csv; null for any other path, which is not loaded."""
-    return iso_date(F.translate(F.regexp_extract(file_path, _LANDED_PATH, 1), "/", "-"))
+    below_feed = F.substring_index(file_path, "/", -4)
+    return F.when(file_path.rlike(_LANDED_PATH), leading_date(below_feed))
 
 
 def feed_name(file_path: Column) -> Column:
@@ -28,6 +35,11 @@ def feed_name(file_path: Column) -> Column:
     return F.substring_index(file_path, "/", 1)
 
 
+def origin(file_path: Column) -> dict[str, Column]:
+    """The columns ``feed`` and ``ingest_date``, as a landed file's path states them."""
+    return {"feed": feed_name(file_path), "ingest_date": folder_date(file_path)}
+
+
 def is_well_quoted(line: Column) -> Column:
     """Whether every double quote wraps a whole field or is doubled inside such a field."""
     return ~line.contains('"') | line.rlike(rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")

@@ -1,4 +1,7 @@
-"""From the lines of landed files to raw rows, and reports on the lines and files that misfit."""
+"""From the lines of landed files to raw rows, and reports on the lines and files that misfit.
+
+Lines come with the ``feed`` and ``ingest_date`` of their path. A stray path has no date.
+"""
 
 from __future__ import annotations
 
@@ -9,9 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfline.feeds import FEEDS, Feed
 from shelfline.functions.csv_lines import (
-    feed_name,
     field_value,
-    folder_date,
     is_well_quoted,
     split_fields,
     without_byte_order_mark,
@@ -20,7 +21,7 @@ from shelfline.session import materialize
 
 
 def _is_loaded_path() -> Column:
-    return folder_date(F.col("file_path")).isNotNull()
+    return F.col("ingest_date").isNotNull()
 
 
 def _is_data_line() -> Column:
@@ -29,8 +30,7 @@ def _is_data_line() -> Column:
 
 def _by_feed(value: Callable[[Feed], object]) -> Column:
     """A constant that depends on the feed to which a line's file belongs."""
-    name = feed_name(F.col("file_path"))
-    return F.coalesce(*(F.when(name == feed.name, F.lit(value(feed))) for feed in FEEDS))
+    return F.coalesce(*(F.when(F.col("feed") == feed.name, F.lit(value(feed))) for feed in FEEDS))
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -45,13 +45,13 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     """
     line = F.col("line_text")
     cut = (
-        lines.where(F.col("file_path").startswith(f"{feed.name}/") & _is_data_line())
+        lines.where((F.col("feed") == feed.name) & _is_data_line())
         .where(_is_loaded_path() & is_well_quoted(line))
         .withColumn("fields", split_fields(line))
     )
     return cut.select(
         *(field_value(F.get("fields", i)).alias(name) for i, name in enumerate(feed.columns)),
-        folder_date(F.col("file_path")).alias("ingest_date"),
+        "ingest_date",
         "arrived_at",
         "file_path",
     )
@@ -95,14 +95,14 @@ def header_drift(lines: DataFrame) -> DataFrame:
         .when(F.sort_array(names) == F.sort_array(expected), "REORDERED")
         .otherwise("CHANGED")
     )
-    files = lines.select("file_path").distinct().where(_is_loaded_path())
+    files = lines.where(_is_loaded_path()).select("file_path", "feed").distinct()
     return (
         files.join(_headers(lines), "file_path", "left")
         .withColumn("names", stated.otherwise(F.array().cast("array<string>")))
         .withColumn("expected", _by_feed(lambda feed: list(feed.columns)))
         .select(
             "file_path",
-            feed_name(F.col("file_path")).alias("feed"),
+            "feed",
             verdict.alias("verdict"),
             F.array_except(expected, names).alias("missing_columns"),
             F.array_except(names, expected).alias("extra_columns"),

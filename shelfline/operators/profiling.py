@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from string import ascii_letters, digits
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.feeds import ORDERS, Feed
 from shelfline.operators.refine import ORDER_DATES, PARSERS
-from shelfline.operators.relational import known, union_all
+from shelfline.operators.relational import known, look_up, union_all
 from shelfline.session import literal_rows
 
 Tables = Mapping[Feed, DataFrame]
@@ -27,17 +27,17 @@ def _cells(rows: DataFrame, feed: Feed, columns: Sequence[str]) -> DataFrame:
     return rows.unpivot([labelled(feed), "ingest_date"], list(columns), "column_name", "value")
 
 
-def _value_counts(tables: Tables) -> DataFrame:
-    """The rows of each value of each text column. An empty table has one null value of no rows."""
+def _value_counts(tables: Tables, columns: Callable[[Feed], Sequence[str]]) -> DataFrame:
+    """The rows of each value of each column. An empty table has one null value of no rows."""
     spark = next(iter(tables.values())).sparkSession
     every_column = literal_rows(
         spark,
-        [(feed.name, column, 0) for feed in tables for column in feed.columns],
+        [(feed.name, column, 0) for feed in tables for column in columns(feed)],
         "feed string, column_name string, rows bigint",
     )
-    cells = union_all(_cells(rows, feed, feed.columns) for feed, rows in tables.items())
+    cells = union_all(_cells(rows, feed, columns(feed)) for feed, rows in tables.items())
     counted = cells.groupBy(*COLUMN, "value").agg(F.count("*").alias("rows"))
-    return union_all([counted, every_column])
+    return union_all([counted, every_column.coalesce(1)])
 
 
 def _basic_figures() -> list[Column]:
@@ -50,45 +50,46 @@ def _basic_figures() -> list[Column]:
 
 def key_uniqueness(tables: Tables) -> DataFrame:
     """Each table's row count against the exact number of its distinct keys."""
-    return union_all(
-        rows.select(
-            labelled(feed),
-            F.lit(feed.key).alias("key_column"),
-            F.count("*").alias("row_count"),
-            F.count_distinct(feed.key).alias("distinct_row_count"),
-            F.count_if(F.col(feed.key).isNull()).alias("null_key_count"),
-        )
-        for feed, rows in tables.items()
-    ).withColumn("is_unique", F.col("row_count") == F.col("distinct_row_count"))
+    figures = _value_counts(tables, lambda feed: [feed.key]).groupBy(*COLUMN).agg(*_basic_figures())
+    return figures.select(
+        "feed",
+        F.col("column_name").alias("key_column"),
+        "row_count",
+        F.col("distinct_count").alias("distinct_row_count"),
+        F.col("null_count").alias("null_key_count"),
+        (F.col("row_count") == F.col("distinct_count")).alias("is_unique"),
+    )
 
 
 def duplicate_keys(raw: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's repeated keys, with the number of versions and the columns in which they differ."""
+    """A feed's repeated keys, with the number of versions and the columns in which they differ.
+
+    Most keys occur once. Counting the key column first spares their rows the comparison.
+    """
 
     def varies(name: str) -> Column:
         partly_null = F.count(name).between(1, F.count("*") - 1)
         return partly_null | (F.min(name) != F.max(name))
 
+    repeated = raw.groupBy(feed.key).count().where("count > 1").select(feed.key)
     versions = (
-        raw.where(known(feed.key))
-        .groupBy(*feed.columns)
+        look_up(raw, repeated, feed.key, "semi")
+        # Grouped as one value, the versions of a hot key are spread over all tasks.
+        .groupBy(F.struct(*feed.columns).alias("version"))
         .agg(
             F.count("*").alias("copies"),
             F.min("ingest_date").alias("first_seen"),
             F.max("ingest_date").alias("last_seen"),
         )
+        .select("version.*", "copies", "first_seen", "last_seen")
     )
     differing = F.array(*(F.when(varies(name), name) for name in feed.columns[1:]))
-    return (
-        versions.groupBy(labelled(feed), F.col(feed.key).alias("key_value"))
-        .agg(
-            F.sum("copies").alias("row_count"),
-            F.count("*").alias("version_count"),
-            F.array_compact(differing).alias("differing_columns"),
-            F.min("first_seen").alias("first_ingest_date"),
-            F.max("last_seen").alias("last_ingest_date"),
-        )
-        .where(F.col("row_count") > 1)
+    return versions.groupBy(labelled(feed), F.col(feed.key).alias("key_value")).agg(
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("version_count"),
+        F.array_compact(differing).alias("differing_columns"),
+        F.min("first_seen").alias("first_ingest_date"),
+        F.max("last_seen").alias("last_ingest_date"),
     )
 
 
@@ -96,7 +97,7 @@ def column_profile(tables: Tables) -> DataFrame:
     """Nulls, distinct values, the most frequent value and the longest, for every text column."""
     by_frequency = F.when(known("value"), F.struct((-F.col("rows")).alias("rarity"), "value"))
     return (
-        _value_counts(tables)
+        _value_counts(tables, lambda feed: feed.columns)
         .groupBy(*COLUMN)
         .agg(
             *_basic_figures(),
@@ -110,18 +111,19 @@ def column_profile(tables: Tables) -> DataFrame:
 
 def column_fingerprint(tables: Tables) -> DataFrame:
     """Figures per text column that any change of a value or a folder in transit would move."""
+    # The folder is profiled like one more column, so that the files are read only once.
+    folder = F.col("ingest_date").cast("string")
+    with_folder = {feed: rows.withColumn("folder", folder) for feed, rows in tables.items()}
+    is_folder = F.col("column_name") == "folder"
+    folder_count = F.max(F.when(is_folder, F.col("distinct_count")))
     total_length = F.coalesce(F.sum(F.length("value") * F.col("rows")), F.lit(0))
-    figures = (
-        _value_counts(tables)
+    return (
+        _value_counts(with_folder, lambda feed: [*feed.columns, "folder"])
         .groupBy(*COLUMN)
         .agg(*_basic_figures(), total_length.alias("total_length"))
+        .withColumn("folder_count", folder_count.over(Window.partitionBy("feed")))
+        .where(~is_folder)
     )
-    folders = (
-        union_all(rows.select(labelled(feed), "ingest_date") for feed, rows in tables.items())
-        .groupBy("feed")
-        .agg(F.count_distinct("ingest_date").alias("folder_count"))
-    )
-    return figures.join(folders, "feed", "left").fillna(0, ["folder_count"])
 
 
 def value_patterns(tables: Tables) -> DataFrame:

@@ -23,8 +23,8 @@ from shelfline.plans.datasets import Datasets
 from shelfline.plans.marts import order_fact_table
 from shelfline.session import concurrently, materialize
 from shelfline.sources.inputs import Source
-from shelfline.sources.table import Table
-from shelfline.sources.warehouse import BY_LOAD_DATE, Warehouse
+from shelfline.sources.table import BY_LOAD_DATE, Table
+from shelfline.sources.warehouse import Warehouse
 
 
 def _stored(table: Table, initial_rows: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def late_partition_refresh(
         .otherwise("UNTOUCHED")
     )
     return (
-        union_all(concurrently(spark, refresh, DAILY_FEEDS))
+        union_all(concurrently(spark, refresh, DAILY_FEEDS).values())
         .groupBy("feed", "ingest_date")
         .agg(
             F.count_if(~F.col("is_after")).alias("rows_before"),
@@ -136,14 +136,9 @@ def store_sku_metrics_refresh(
 
     landed = {feed: data.landed(feed) for feed in view.feeds}
     new_pairs = union_all(landed[feed].select(*PAIR) for feed in (ORDERS, INVENTORY))
-    pairs, skus = concurrently(
-        spark,
-        materialize,
-        [
-            new_pairs.distinct().withColumn("has_new_rows", F.lit(True)),
-            landed[PRODUCTS].select("sku_id").distinct().withColumn("has_new_record", F.lit(True)),
-        ],
-    )
+    new_skus = landed[PRODUCTS].select("sku_id")
+    pairs = materialize(new_pairs.distinct().withColumn("has_new_rows", F.lit(True)))
+    skus = materialize(new_skus.distinct().withColumn("has_new_record", F.lit(True)))
 
     def select_pairs(rows: DataFrame, touched: bool) -> DataFrame:
         marked = rows.join(pairs, PAIR, "left").join(skus, "sku_id", "left")

@@ -10,12 +10,12 @@ from shelfline.operators.fill_rate import fill_rate
 from shelfline.operators.reliability import on_time_rate
 from shelfline.plans.datasets import Datasets
 from shelfline.sources.inputs import Source
-from shelfline.sources.table import Layout, Table
+from shelfline.sources.table import UNPARTITIONED, Layout, Table
 from shelfline.sources.warehouse import Warehouse
 
 
 def _save(
-    warehouse: Warehouse | None, name: str, rows: DataFrame, layout: Layout | None = None
+    warehouse: Warehouse | None, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED
 ) -> DataFrame:
     return (warehouse or Warehouse.scratch(rows.sparkSession)).save("marts", name, rows, layout)
 

@@ -69,8 +69,7 @@ def cast_failure_quarantine(
         failing = cast_failures.failing_rows(data.raw(feed), feed)
         return warehouse.save("quarantine", f"unreadable_{feed.name}", failing)
 
-    stored = concurrently(spark, quarantine, FEEDS)
-    return cast_failures.failure_summary(dict(zip(FEEDS, stored, strict=True)))
+    return cast_failures.failure_summary(concurrently(spark, quarantine, FEEDS))
 
 
 def data_quality_report(

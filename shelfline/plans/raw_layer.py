@@ -17,7 +17,8 @@ from shelfline.sources.archive import restore_files
 from shelfline.sources.formats import BUILT_IN_FORMATS, read_date_folders, write_date_folders
 from shelfline.sources.inputs import Source, read_landing_lines
 from shelfline.sources.landing import read_landed_files
-from shelfline.sources.warehouse import BY_LOAD_DATE, Warehouse
+from shelfline.sources.table import BY_LOAD_DATE
+from shelfline.sources.warehouse import Warehouse
 
 
 def load_raw_layer(landing_dir: str, warehouse: Warehouse) -> dict[Feed, DataFrame]:
@@ -31,7 +32,7 @@ def load_raw_layer(landing_dir: str, warehouse: Warehouse) -> dict[Feed, DataFra
     def load(feed: Feed) -> DataFrame:
         return warehouse.save("raw", feed.name, parse_feed(lines, feed), BY_LOAD_DATE)
 
-    tables = dict(zip(FEEDS, concurrently(warehouse.spark, load, FEEDS), strict=True))
+    tables = concurrently(warehouse.spark, load, FEEDS)
     warehouse.save("quarantine", "lines_set_aside", lines_set_aside(lines))
     warehouse.save("monitoring", "raw_keys", key_uniqueness(tables))
     return tables
@@ -66,8 +67,7 @@ def raw_other_formats_load(
         write_date_folders(raw[feed], feed, f"{root}/{file_format}", file_format)
         return read_date_folders(spark, feed, f"{root}/{file_format}", file_format)
 
-    routes = list(product(file_formats, FEEDS))
-    loaded = dict(zip(routes, concurrently(spark, send_through, routes), strict=True))
+    loaded = concurrently(spark, send_through, product(file_formats, FEEDS))
     return union_all(
         column_fingerprint({feed: loaded[file_format, feed] for feed in FEEDS}).select(
             F.lit(file_format).alias("file_format"), "*"

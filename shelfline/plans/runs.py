@@ -14,13 +14,12 @@ from shelfline.operators.profiling import key_uniqueness
 from shelfline.operators.relational import union_all
 from shelfline.operators.schemas import require_schema
 from shelfline.operators.views import VIEWS
-from shelfline.plans.datasets import Datasets
-from shelfline.plans.refined_layer import build_refined_tables, check_refined_tables
+from shelfline.plans.refined_layer import check_refined_tables, update_refined_tables
 from shelfline.plans.reporting_layer import publish_views
 from shelfline.session import concurrently, literal_rows
 from shelfline.sources.archive import restore_files
 from shelfline.sources.inputs import Source, read_landing_lines, read_raw
-from shelfline.sources.table import Table
+from shelfline.sources.table import BY_LOAD_DATE, UNPARTITIONED, Table
 from shelfline.sources.warehouse import Warehouse
 from shelfline.streaming.file_pickup import pick_up_files, raw_tables
 
@@ -29,6 +28,7 @@ logger = logging.getLogger(__name__)
 STAGES = ("raw", "refined", "reporting")
 SUCCEEDED, FAILED = "SUCCEEDED", "FAILED"
 
+_BACKLOG = "backlog"
 _HISTORY_SCHEMA = (
     "run_id string, stage string, outcome string, started_at timestamp, finished_at timestamp, "
     "row_count bigint, error string"
@@ -76,14 +76,14 @@ def _total_rows(key_counts: DataFrame) -> int:
 
 def _load_raw(landing_dir: str, warehouse: Warehouse, backlog: Source | None) -> int:
     spark = warehouse.spark
-    tables = raw_tables(warehouse)
+    # Runs read raw rows load by load, so splitting a backlog by date would be a wasted shuffle.
+    tables = raw_tables(warehouse, UNPARTITIONED if backlog else BY_LOAD_DATE)
 
     def adopt(feed: Feed) -> None:
         rows = read_raw(spark, backlog, feed).withColumn("file_path", F.lit(None).cast("string"))
-        tables[feed].append(rows, tag="backlog")
+        tables[feed].append(rows, _BACKLOG)
 
-    if backlog:
-        concurrently(spark, adopt, FEEDS)
+    concurrently(spark, adopt, [f for f in FEEDS if backlog and not tables[f].has(_BACKLOG)])
     pick_up_files(landing_dir, warehouse)
     stored = {feed: table.read() for feed, table in tables.items()}
     for feed, rows in stored.items():
@@ -92,8 +92,7 @@ def _load_raw(landing_dir: str, warehouse: Warehouse, backlog: Source | None) ->
 
 
 def _refine(warehouse: Warehouse, strict: bool) -> int:
-    raw = Datasets(warehouse.spark, warehouse).raw_feeds()
-    return _total_rows(check_refined_tables(build_refined_tables(raw, warehouse, strict), warehouse))
+    return _total_rows(check_refined_tables(update_refined_tables(warehouse, strict), warehouse))
 
 
 def _report(warehouse: Warehouse) -> None:
@@ -119,7 +118,7 @@ def run_warehouse(
     run_id: str | None = None,
     strict: bool = False,
 ) -> str:
-    """Load the new files, rebuild the refined tables and publish the views. Returns the run's id.
+    """Load the new files, refine their rows and publish the views. Returns the run's id.
 
     A run starts at its first unfinished stage. Without a ``run_id``, an unfinished last run is
     resumed and otherwise a new one begins. ``backlog`` holds rows that were loaded before this

@@ -6,7 +6,7 @@ import math
 from datetime import datetime, timedelta
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import loads
@@ -24,6 +24,8 @@ FAILURE_ALERTS = {
     "refined": "TRANSFORMATION_FAILED",
     "reporting": "REPORT_REFRESH_FAILED",
 }
+# The share of a load's rows that may lose a value in refinement before that is worth a warning.
+TOLERATED_LOSS = 0.01
 
 _FINDING_SCHEMA = "stage string, severity string, alert string, subject string, detail string"
 
@@ -55,21 +57,15 @@ def _load_warnings(warehouse: Warehouse, due: DataFrame) -> list[DataFrame]:
     ]
 
 
-def _loss_warnings(warehouse: Warehouse, run_id: str) -> list[DataFrame]:
+def _loss_warnings(warehouse: Warehouse) -> list[DataFrame]:
     found = []
     if (table := warehouse.table("quarantine", "lines_set_aside")).exists():
         files = table.read().groupBy("file_path").agg(F.count("*").alias("line_count"))
         found.append(_warnings(files, "raw", "LINES_SET_ASIDE", F.col("file_path"), "line_count"))
     if (table := warehouse.table("monitoring", "refinement_losses")).exists():
-        builds = Window.partitionBy("feed", "subject").orderBy(F.desc("logged_at"))
-        growing = (
-            table.read()
-            .withColumn("is_latest", F.row_number().over(builds) == 1)
-            .withColumn("newly_lost", F.col("lost_count") - F.lead("lost_count", 1, 0).over(builds))
-            .where("is_latest AND newly_lost > 0")
-        )
-        subject = F.format_string("%s.%s at %s", "feed", "subject", F.lit(run_id))
-        found.append(_warnings(growing, "refined", "VALUES_LOST", subject, "newly_lost"))
+        heavy = table.read().where(F.col("lost_count") > F.col("row_count") * TOLERATED_LOSS)
+        subject = F.concat(F.concat_ws(".", "feed", "subject"), F.lit(" at "), "logged_at")
+        found.append(_warnings(heavy, "refined", "VALUES_LOST", subject, "lost_count"))
     return found
 
 
@@ -85,7 +81,7 @@ def run_and_alert(
     """Run the warehouse for one deadline, store new alerts, and say whether the run succeeded.
 
     A failed stage is critical, since the reports stay stale. Missing or short loads, lines set
-    aside and a rise in unreadable values are warnings. Calling this again for the same deadline
+    aside and too many unreadable values are warnings. Calling this again for the same deadline
     resumes its run, and no alert is raised twice.
     """
     run_id = deadline.isoformat()
@@ -100,7 +96,7 @@ def run_and_alert(
         [
             literal_rows(warehouse.spark, failures, _FINDING_SCHEMA),
             *_load_warnings(warehouse, due),
-            *_loss_warnings(warehouse, run_id),
+            *_loss_warnings(warehouse),
         ]
     )
     alerts = run_alerts(warehouse)

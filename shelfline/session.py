@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -17,37 +18,43 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SQL_DEFAULTS = {
+RECOMMENDED_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Noting the Python line of every expression costs several calls into the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Split a hot join key even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state grows with the number of orders, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Join by hashing instead of sorting where every partition has been measured to fit.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-
-
-def with_defaults(spark: SparkSession) -> SparkSession:
-    """Fill in the SQL settings that the jobs are designed for, where the session has none."""
-    # Left alone, Spark starts one task per date folder just to list its files.
-    listing = {_LISTING_TASKS: str(spark.sparkContext.defaultParallelism)}
-    for key, value in (SQL_DEFAULTS | listing).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Leave ``master`` out under ``spark-submit``, which supplies its own."""
-    builder = SparkSession.builder.appName("shelfline").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("shelfline")
     if master:
         builder = builder.master(master)
-    return with_defaults(builder.config(map=dict(settings or {})).getOrCreate())
+    return builder.config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply those SQL settings that the session has not chosen itself, for this block only."""
+    missing = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in missing:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in missing:
+            spark.conf.unset(key)
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether Spark runs on this machine alone."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -55,14 +62,14 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if not context.master.startswith("local"):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
         shared = tempfile.mkdtemp(prefix="shelfline-")
         context.setCheckpointDir(shared)
     return f"{shared.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once, into Parquet files in the shared folder, and read them back.
 
     This cuts the lineage in a way that survives the loss of executors. It also tells the planner
@@ -70,10 +77,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def use_idle_cores(scan: DataFrame, key: str) -> DataFrame:
+    """Spread a scan that is too small to occupy half the cores. A larger one is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, key) if 0 < scan.rdd.getNumPartitions() < cores / 2 else scan
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few rows of metadata into a local relation, which needs no Python workers."""
     struct = StructType.fromDDL(schema)
@@ -83,11 +96,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 
 def concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+) -> dict[Item, Result]:
     """Submit the Spark jobs of independent actions together, so small tables fill idle cores.
 
     All actions have ended by the time this returns or raises the first failure.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-    return [future.result() for future in futures]
+        started = {
+            item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items
+        }
+    return {item: future.result() for item, future in started.items()}

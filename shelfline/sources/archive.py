@@ -12,7 +12,6 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.functions.csv_lines import folder_date
 from shelfline.sources.storage import Storage
 
 LINES_PER_PART = 1_000_000
@@ -56,7 +55,7 @@ def stage_files(
     storage = Storage(lines.sparkSession, landing_dir)
     staging = f"{landing_dir}/_restored-{uuid.uuid4().hex}"
     part_no = F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / lines_per_part)
-    lines = lines.where(folder_date(F.col("file_path")).isNotNull()).withColumns(
+    lines = lines.where(F.col("ingest_date").isNotNull()).withColumns(
         {
             "part": F.concat(F.sha2("file_path", 256), F.lpad(part_no.cast("string"), 20, "0")),
             "is_data": F.col("line_no") != 1,

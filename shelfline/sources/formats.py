@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds import Feed, ddl
-from shelfline.functions.parsing import iso_date
+from shelfline.functions.csv_lines import DATE_FOLDER, leading_date
 from shelfline.sources.storage import Storage
-from shelfline.sources.warehouse import BY_LOAD_DATE
+from shelfline.sources.table import BY_LOAD_DATE
 
 BUILT_IN_FORMATS = ("json", "orc", "parquet")
 
-_DATE_FOLDER = r"/([0-9]{4}/[0-9]{2}/[0-9]{2})/[^/]+\z"
-
 
 def write_date_folders(raw: DataFrame, feed: Feed, root: str, file_format: str) -> None:
     """Export a feed's text columns by ``ingest_date``. The date folders must not exist yet."""
@@ -38,6 +36,7 @@ def read_date_folders(spark: SparkSession, feed: Feed, root: str, file_format: s
         .option("recursiveFileLookup", True)
         .load(f"{root}/{feed.name}", format=file_format)
     )
-    folder = F.regexp_extract("_metadata.file_path", _DATE_FOLDER, 1)
-    ingest_date = iso_date(F.translate(folder, "/", "-")).alias("ingest_date")
-    return files.select(*feed.columns, ingest_date).where(F.col("ingest_date").isNotNull())
+    below_feed = F.substring_index("_metadata.file_path", "/", -4)
+    ingest_date = leading_date(below_feed)
+    is_dated = below_feed.rlike(f"^{DATE_FOLDER}/") & ingest_date.isNotNull()
+    return files.where(is_dated).select(*feed.columns, ingest_date.alias("ingest_date"))

@@ -7,8 +7,10 @@ file or a folder of them, or a warehouse whose raw layer has been loaded.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.feeds import Feed, ddl
+from shelfline.functions.csv_lines import origin
 from shelfline.sources.warehouse import Warehouse
 
 Source = str | Warehouse
@@ -38,9 +40,16 @@ def read_raw(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     return _read(spark, source, f"raw_{feed.name}", feed.raw_types)
 
 
+def raw_relation(source: Source, feed: Feed) -> str:
+    """How SQL names a feed's raw table, with the columns and types that it is stored with."""
+    if isinstance(source, Warehouse):
+        return source.table("raw", feed.name).register().name
+    return f"parquet.`{source.replace('`', '``')}/raw_{feed.name}.parquet`"
+
+
 def read_landing_lines(spark: SparkSession, source: Source) -> DataFrame:
-    """The archive of landed CSV files, one row per line."""
-    return _read(spark, source, "landing_lines", LINE_TYPES)
+    """The archive of landed CSV files, one row per line, with its ``feed`` and ``ingest_date``."""
+    return _read(spark, source, "landing_lines", LINE_TYPES).withColumns(origin(F.col("file_path")))
 
 
 def read_load_schedule(spark: SparkSession, source: Source) -> DataFrame:

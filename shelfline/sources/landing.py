@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from shelfline.functions.csv_lines import feed_name, folder_date
 from shelfline.session import materialize
 from shelfline.sources.storage import Storage
 
@@ -35,22 +36,35 @@ def _percent_decode(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _landed_path(uri: Column, landing_uri: str) -> Column:
-    depth = urlsplit(landing_uri).path.rstrip("/").count("/")
-    relative = F.regexp_replace(uri, rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    whole_file = F.regexp_replace(relative, r"(?<=\.csv)/part-[^/]*\z", "")
+def _landed_path(relative_uri: Column) -> Column:
+    whole_file = F.regexp_replace(relative_uri, r"(?<=\.csv)/part-[^/]*\z", "")
     # Once for the URI, once for the name itself.
     return _percent_decode(_percent_decode(whole_file))
 
 
+def _below(folder_uri: str, uri: Column) -> Column:
+    """What follows a folder in a URI. Levels are counted, as the two may be spelled differently."""
+    depth = urlsplit(folder_uri).path.rstrip("/").count("/") + 1
+    folder = F.when(uri.contains("://"), F.substring_index(uri, "/", depth + 2)).otherwise(
+        F.substring_index(uri, "/", depth)
+    )
+    return F.substr(uri, F.length(folder) + 2)
+
+
 def number_lines(scanned: DataFrame, landing_dir: str) -> DataFrame:
-    """Give scanned lines their ``file_path`` and ``line_no``, without shuffling them.
+    """Give scanned lines their ``file_path``, ``line_no`` and origin, without shuffling them.
 
     A split is read in order by one task, so its lines get consecutive ids. Counting the lines
-    of each split then tells how many precede it, and no task needs to see a whole file.
+    of each split then tells how many precede it, and no task needs to see a whole file. The
+    lines are kept by ``feed``, so that loading one feed reads no other.
     """
     landing_uri = Storage(scanned.sparkSession, landing_dir).qualified(landing_dir)
-    lines = materialize(scanned.withColumn("line_id", F.monotonically_increasing_id()))
+    lines = materialize(
+        scanned.withColumn("line_id", F.monotonically_increasing_id())
+        .withColumn("uri", _below(landing_uri, F.col("uri")))
+        .withColumn("feed", feed_name(F.col("uri"))),
+        "feed",
+    )
 
     in_file_order = Window.partitionBy("file_path").orderBy("uri", "split_start")
     repeats_header = (F.col("split_start") == 0) & (F.row_number().over(in_file_order) > 1)
@@ -58,7 +72,8 @@ def number_lines(scanned: DataFrame, landing_dir: str) -> DataFrame:
     splits = materialize(
         lines.groupBy("uri", "split_start")
         .agg(F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id"))
-        .withColumn("file_path", _landed_path(F.col("uri"), landing_uri))
+        .withColumn("file_path", _landed_path(F.col("uri")))
+        .withColumn("ingest_date", folder_date(F.col("file_path")))
         .withColumn("first_id", F.col("first_id") + repeats_header.cast("int"))
         .withColumn("id_to_line_no", lines_so_far - F.col("last_id"))
     )
@@ -66,7 +81,7 @@ def number_lines(scanned: DataFrame, landing_dir: str) -> DataFrame:
     return (
         lines.join(splits, ["uri", "split_start"])
         .where(F.col("line_id") >= F.col("first_id"))
-        .select("file_path", line_no, "line_text", "arrived_at")
+        .select("file_path", line_no, "line_text", "arrived_at", "feed", "ingest_date")
     )
 
 

@@ -16,26 +16,23 @@ import json
 import re
 import uuid
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
-from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfline.feeds import ddl
+from shelfline.session import default_settings
+from shelfline.sources import catalog
 from shelfline.sources.storage import Storage
 
 REPLACE, APPEND, PATCH = "replace", "append", "patch"
 
-_WRITE_NAME = re.compile(r"write_id=(?P<number>\d+)-(?P<mode>[a-z]+)(?:-(?P<tag>.+))?")
+_WRITE_FOLDER = re.compile(r"write_id=(\d+)-([a-z]+)(?:-(.+))?")
 _LAYOUT_FILE = "_layout.json"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def sql_string(text: str) -> str:
-    """Quote text as a Spark SQL string."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -55,161 +52,163 @@ class Layout:
         rows.write.partitionBy(*partitions).save(path, format=file_format)
 
 
+UNPARTITIONED = Layout()
+BY_LOAD_DATE = Layout("ingest_date")
+
+
+class _Write(NamedTuple):
+    number: int
+    mode: str
+    tag: str | None
+    folder: str
+
+
 class Table:
-    """A folder of published writes, known to the catalog as the external table ``name``."""
+    """A folder of published writes, known to the catalog as the external table ``name``.
+
+    ``layout`` applies when the table is created or replaced. Additions follow the stored layout.
+    """
 
-    def __init__(self, spark: SparkSession, name: str, path: str, layout: Layout | None = None):
+    def __init__(self, spark: SparkSession, name: str, path: str, layout: Layout = UNPARTITIONED):
         self.spark = spark
         self.name = name
         self.path = path
-        self.layout = layout or Layout()
+        self.layout = layout
         self._storage = Storage(spark, path)
 
     def exists(self) -> bool:
         return bool(self._writes())
 
-    def has(self, tag: str) -> bool:
-        """Whether a write with this tag is part of the table."""
-        return any(write["tag"] == tag for write in self._writes())
+    def tags(self) -> list[str | None]:
+        """The tag of each write that is part of the table, oldest first."""
+        return [write.tag for write in self._writes()]
 
-    def create(self, schema: StructType | str) -> Table:
-        """Start the table without rows, unless it exists."""
-        if self.exists():
-            return self
-        struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        staged = self._new_staging_folder()
-        self._record_layout(staged, {field.name: field.dataType.simpleString() for field in struct})
-        return self.publish(staged)
+    def has(self, tag: str | None) -> bool:
+        """Whether a write with this tag is part of the table."""
+        return tag is not None and tag in self.tags()
 
-    def read(self, only: str | None = None, before: str | None = None) -> DataFrame:
+    def read(
+        self, *, only: str | None = None, before: str | None = None, after: str | None = None
+    ) -> DataFrame:
         """The rows published so far. Later writes don't affect the DataFrame.
 
-        ``only`` and ``before`` each take a tag, and give that write or the ones that precede it.
+        One of the arguments may name a tag, to read that write, the earlier or the later ones.
         """
         writes = self._writes()
-        if not writes:
-            raise FileNotFoundError(f"Table {self.name} has not been written to {self.path}.")
-        types, _ = self._stored_layout(writes)
-        if only:
-            writes = [write for write in writes if write["tag"] == only]
-        if before:
-            writes = list(takewhile(lambda write: write["tag"] != before, writes))
-        patched = any(write["mode"] == PATCH for write in writes)
-        folders = self._live_partitions(writes) if patched else [write[0] for write in writes]
-        reader = self.spark.read.schema(ddl(types)).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*types)
+        types, _ = self._stored(writes)
+        if tag := only or before or after:
+            at = [write.tag for write in writes].index(tag)
+            writes = writes[:at] if before else writes[at + 1 :] if after else [writes[at]]
+        if any(write.mode == PATCH for write in writes):
+            folders = self._live_partitions(writes)
+        else:
+            folders = [write.folder for write in writes]
+        reader = self.spark.read.schema(ddl(types))
+        if folders:
+            reader = reader.option("basePath", self.path)
+        # Left alone, Spark starts one task per date folder just to list its files.
+        cores = self.spark.sparkContext.defaultParallelism
+        with default_settings(self.spark, {_LISTING_TASKS: cores}):
+            return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*types)
 
     def dates(self, tag: str) -> list[date]:
         """The partitions that one write has files in, oldest first."""
-        write = next(write for write in self._writes() if write["tag"] == tag)
-        values = (name.split("=")[1] for name in self._storage.names(f"{self.path}/{write[0]}"))
-        return [date.fromisoformat(value) for value in values if value != _NULL_PARTITION]
+        folders = self._live_partitions([write for write in self._writes() if write.tag == tag])
+        values = (folder.rsplit("=", 1)[1] for folder in folders)
+        return [date.fromisoformat(value) for value in values if value != catalog.NULL_PARTITION]
+
+    def superseded(self) -> list[str]:
+        """Folders that a later replace has made obsolete, for a retention job to expire."""
+        live = {write.folder for write in self._writes()}
+        return [f"{self.path}/{n}" for n in self._storage.names(self.path) if n not in live]
+
+    def create(self, schema: StructType | str) -> Table:
+        """Start the table without rows, unless it exists."""
+        if self.exists():
+            return self
+        struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        staged = self._new_staging_folder()
+        self._describe(staged, {field.name: field.dataType.simpleString() for field in struct})
+        return self.publish(staged)
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> Table:
         """Make ``rows`` the whole table, unless the write called ``tag`` was already made."""
-        if tag and self.has(tag):
-            return self.register()
-        return self.publish(self.stage(rows), REPLACE, tag)
+        return self._write_once(rows, REPLACE, tag)
 
     def append(self, rows: DataFrame, tag: str | None = None) -> Table:
         """Add ``rows``, unless the write called ``tag`` was already made."""
-        if tag and self.has(tag):
-            return self.register()
-        self._require_same_layout(rows)
-        return self.publish(self.stage(rows), APPEND, tag)
+        return self._write_once(rows, APPEND, tag)
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> Table:
         """Make ``rows`` the content of these partitions, and leave the other files alone."""
-        self._require_same_layout(rows)
-        staged = self.stage(rows)
-        for day in dates:
-            # A date that has lost all its rows needs an empty folder to hide the old one.
-            self._storage.make_folder(f"{staged}/{self.layout.partition_by}={day}")
+        staged = self.stage(rows, PATCH)
+        folders = {f"{self._stored(self._writes())[1].partition_by}={day}" for day in dates}
+        # A date that has lost all its rows needs an empty folder to hide the old one.
+        for emptied in folders.difference(self._storage.names(staged)):
+            self._storage.make_folder(f"{staged}/{emptied}")
         return self.publish(staged, PATCH)
 
-    def stage(self, rows: DataFrame) -> str:
+    def stage(self, rows: DataFrame, mode: str = REPLACE) -> str:
         """Write ``rows`` where readers don't see them, and return that folder."""
         staged = self._new_staging_folder()
-        self.layout.write(rows, staged)
-        self._record_layout(staged, dict(rows.dtypes))
+        if mode != REPLACE and (writes := self._writes()):
+            types, layout = self._stored(writes)
+            if dict(rows.dtypes) != types:
+                raise ValueError(f"{self.name} has the columns {types}, not {dict(rows.dtypes)}.")
+            layout.write(rows, staged)
+        else:
+            self.layout.write(rows, staged)
+            self._describe(staged, dict(rows.dtypes))
         return staged
 
     def publish(self, staged: str, mode: str = REPLACE, tag: str | None = None) -> Table:
         """Make a staged folder part of the table."""
-        number = max((int(write["number"]) for write in self._writes()), default=0) + 1
+        number = max((write.number for write in self._writes()), default=0) + 1
         suffix = f"-{tag}" if tag else ""
         self._storage.move(staged, f"{self.path}/write_id={number:06d}-{mode}{suffix}")
         return self.register()
 
-    def listed(self) -> Table:
-        """Make sure that the catalog has the table, which a new session's may not."""
-        return self if self.spark.catalog.tableExists(self.name) else self.register()
-
     def register(self) -> Table:
         """Point the catalog at the published files. Appended tables show ``write_id`` there."""
         writes = self._writes()
-        types, partition_by = self._stored_layout(writes)
-        keys = [partition_by] if partition_by else []
-        if any(write["mode"] == APPEND for write in writes):
+        types, layout = self._stored(writes)
+        keys = [layout.partition_by] if layout.partition_by else []
+        folders = self._live_partitions(writes) if keys else [write.folder for write in writes]
+        if any(write.mode == APPEND for write in writes):
             types, keys = types | {"write_id": "string"}, ["write_id", *keys]
-        location = sql_string(self.path if keys else f"{self.path}/{writes[0][0]}")
-
-        if self.spark.catalog.tableExists(self.name):
-            if self.spark.catalog.getTable(self.name).tableType != "EXTERNAL":
-                raise ValueError(f"{self.name} is taken by a view or a managed table.")
-            self.spark.sql(f"DROP TABLE {self.name}")
-        partitioned = f"PARTITIONED BY ({', '.join(keys)})" if keys else ""
-        self.spark.sql(
-            f"CREATE TABLE {self.name} ({ddl(types)}) USING parquet {partitioned} "
-            f"LOCATION {location}"
-        )
-        folders = self._live_partitions(writes) if partition_by else [write[0] for write in writes]
-        if keys and folders:
-            clauses = " ".join(self._partition_clause(folder, keys) for folder in folders)
-            self.spark.sql(f"ALTER TABLE {self.name} ADD {clauses}")
+        # Appending leaves earlier folders valid, so only other writes call for a fresh entry.
+        edition = max((write.number for write in writes if write.mode != APPEND), default=0)
+        catalog.list_table(self.spark, self.name, types, keys, self.path, folders, edition)
         return self
 
-    def superseded(self) -> list[str]:
-        """Folders that a later replace has made obsolete, for a retention job to expire."""
-        live = {write[0] for write in self._writes()}
-        return [f"{self.path}/{n}" for n in self._storage.names(self.path) if n not in live]
+    def _write_once(self, rows: DataFrame, mode: str, tag: str | None) -> Table:
+        return self.register() if self.has(tag) else self.publish(self.stage(rows, mode), mode, tag)
 
-    def _writes(self) -> list[re.Match]:
-        """The parsed folder names from the last replace onwards, oldest first."""
-        found = filter(None, map(_WRITE_NAME.fullmatch, self._storage.names(self.path)))
-        writes = sorted(found, key=lambda write: int(write["number"]))
-        start = max((i for i, write in enumerate(writes) if write["mode"] == REPLACE), default=0)
+    def _writes(self) -> list[_Write]:
+        """The writes from the last replace onwards, oldest first."""
+        found = filter(None, map(_WRITE_FOLDER.fullmatch, self._storage.names(self.path)))
+        writes = sorted(_Write(int(name[1]), name[2], name[3], name[0]) for name in found)
+        start = max((i for i, write in enumerate(writes) if write.mode == REPLACE), default=0)
         return writes[start:]
 
-    def _live_partitions(self, writes: list[re.Match]) -> list[str]:
+    def _live_partitions(self, writes: list[_Write]) -> list[str]:
         live: dict[str, list[str]] = {}
         for write in writes:
-            for partition in self._storage.names(f"{self.path}/{write[0]}"):
-                earlier = live.get(partition, []) if write["mode"] == APPEND else []
-                live[partition] = [*earlier, f"{write[0]}/{partition}"]
+            for partition in self._storage.names(f"{self.path}/{write.folder}"):
+                earlier = live.get(partition, []) if write.mode == APPEND else []
+                live[partition] = [*earlier, f"{write.folder}/{partition}"]
         return [folder for folders in live.values() for folder in folders]
 
     def _new_staging_folder(self) -> str:
         return f"{self.path}/_staged-{uuid.uuid4().hex}"
 
-    def _record_layout(self, folder: str, types: dict[str, str]) -> None:
-        layout = {"types": types, "partition_by": self.layout.partition_by}
-        self._storage.write_text(f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
+    def _describe(self, folder: str, types: dict[str, str]) -> None:
+        description = {"types": types, "layout": asdict(self.layout)}
+        self._storage.write_text(f"{folder}/{_LAYOUT_FILE}", json.dumps(description))
 
-    def _stored_layout(self, writes: list[re.Match]) -> tuple[dict[str, str], str | None]:
-        stored = json.loads(self._storage.read_text(f"{self.path}/{writes[0][0]}/{_LAYOUT_FILE}"))
-        return stored["types"], stored["partition_by"]
-
-    def _require_same_layout(self, rows: DataFrame) -> None:
-        writes = self._writes()
-        given = (dict(rows.dtypes), self.layout.partition_by)
-        if writes and (stored := self._stored_layout(writes)) != given:
-            raise ValueError(f"{self.name} is stored as {stored}, but the new rows are {given}.")
-
-    def _partition_clause(self, folder: str, keys: list[str]) -> str:
-        values = dict(level.split("=", 1) for level in folder.split("/"))
-        spec = ", ".join(
-            f"{key} = {'NULL' if values[key] == _NULL_PARTITION else sql_string(values[key])}"
-            for key in keys
-        )
-        return f"PARTITION ({spec}) LOCATION {sql_string(f'{self.path}/{folder}')}"
+    def _stored(self, writes: list[_Write]) -> tuple[dict[str, str], Layout]:
+        if not writes:
+            raise FileNotFoundError(f"Table {self.name} has not been written to {self.path}.")
+        text = self._storage.read_text(f"{self.path}/{writes[0].folder}/{_LAYOUT_FILE}")
+        description = json.loads(text)
+        return description["types"], Layout(**description["layout"])

@@ -7,14 +7,13 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.session import scratch_path, with_defaults
+from shelfline.session import scratch_path
+from shelfline.sources.catalog import sql_string
 from shelfline.sources.storage import Storage
-from shelfline.sources.table import Layout, Table, sql_string
+from shelfline.sources.table import UNPARTITIONED, Layout, Table
 
 LAYERS = ("raw", "refined", "reporting", "marts", "monitoring", "quarantine", "streams", "models")
 
-BY_LOAD_DATE = Layout("ingest_date")
-
 
 class Warehouse:
     """Stores table ``layer.table`` in ``root/layer/table`` and lists it as ``name_layer.table``."""
@@ -22,10 +21,11 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, name: str = "supply"):
         if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
             raise ValueError(f"{name!r} cannot begin a schema name.")
-        self.spark = with_defaults(spark)
+        self.spark = spark
         self.name = name
         self._storage = Storage(spark, root)
         self.root = self._storage.qualified(root)
+        self._created_schemas: set[str] = set()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -36,12 +36,21 @@ class Warehouse:
         """A place in the warehouse for what is not a table, such as a stream's checkpoint."""
         return "/".join([self.root, *parts])
 
-    def table(self, layer: str, name: str, layout: Layout | None = None) -> Table:
+    def table(self, layer: str, name: str, layout: Layout = UNPARTITIONED) -> Table:
         """A handle on a table, which need not exist yet."""
         return Table(self.spark, f"{self._schema(layer)}.{name}", self.path(layer, name), layout)
 
+    def tables(self) -> list[Table]:
+        """Every table that has been stored."""
+        found = (
+            self.table(layer, name)
+            for layer in LAYERS
+            for name in self._storage.names(self.path(layer))
+        )
+        return [table for table in found if table.exists()]
+
     def save(
-        self, layer: str, name: str, rows: DataFrame, layout: Layout | None = None
+        self, layer: str, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED
     ) -> DataFrame:
         """Replace a table, and return its rows as they are stored."""
         return self.table(layer, name, layout).replace(rows).read()
@@ -57,17 +66,15 @@ class Warehouse:
 
     def attach(self) -> None:
         """List every stored table in the catalog, for a session without a lasting metastore."""
-        for layer in LAYERS:
-            for name in self._storage.names(self.path(layer)):
-                table = self.table(layer, name)
-                if table.exists():
-                    table.register()
+        for table in self.tables():
+            table.register()
 
     def _schema(self, layer: str) -> str:
         if layer not in LAYERS:
             raise ValueError(f"{layer!r} is not one of the layers {LAYERS}.")
         schema = f"{self.name}_{layer}"
-        self.spark.sql(
-            f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {sql_string(self.path(layer))}"
-        )
+        if schema not in self._created_schemas:
+            location = sql_string(self.path(layer))
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {location}")
+            self._created_schemas.add(schema)
         return schema

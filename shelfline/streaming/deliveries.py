@@ -64,10 +64,11 @@ def match_deliveries(
     batch is joined with the weeks within its reach, where Spark is free to split a hot key.
     """
     deliveries = refine(raw_deliveries, DELIVERIES, "arrived_at").where(known("delivery_status"))
+    on_time = is_on_time().alias("on_time")
     events = union_all(
         [
             raw_orders.select("order_id", "supplier_id", "arrived_at"),
-            deliveries.select("order_id", "delivery_id", is_on_time().alias("on_time"), "arrived_at"),
+            deliveries.select("order_id", "delivery_id", on_time, "arrived_at"),
         ]
     ).where(known("order_id"))
     sightings = warehouse.table("streams", "sightings", Layout("arrival_week"))
@@ -89,7 +90,7 @@ def match_deliveries(
         pairs = _pair_up(new, new.unionByName(earlier)).unionByName(_pair_up(earlier, new))
         matches.append(_one_per_match(pairs), tag)
 
-    run_stream(events, match, warehouse, matches)
+    run_stream(events, match, warehouse, "delivery_matches")
     return _one_per_match(matches.read())
 
 
@@ -145,5 +146,5 @@ def alert_missing_deliveries(
         alerts.append(raised.select(*alert_schema.names), tag)
         waiting.replace(uncovered.where(~overdue), tag)
 
-    run_stream(orders, check, warehouse, waiting)
+    run_stream(orders, check, warehouse, "missing_deliveries")
     return alerts.read()

@@ -9,15 +9,15 @@ from shelfline.operators.csv_load import lines_set_aside, parse_feed
 from shelfline.session import concurrently
 from shelfline.sources.inputs import ANY_FILE_AGE
 from shelfline.sources.landing import number_lines, scan_text
-from shelfline.sources.table import Table
-from shelfline.sources.warehouse import BY_LOAD_DATE, Warehouse
+from shelfline.sources.table import BY_LOAD_DATE, Layout, Table
+from shelfline.sources.warehouse import Warehouse
 from shelfline.streaming.runner import run_stream
 
 
-def raw_tables(warehouse: Warehouse) -> dict[Feed, Table]:
+def raw_tables(warehouse: Warehouse, layout: Layout = BY_LOAD_DATE) -> dict[Feed, Table]:
     """The raw layer's tables, created without rows where they are missing."""
     return {
-        feed: warehouse.table("raw", feed.name, BY_LOAD_DATE).create(ddl(feed.loaded_types))
+        feed: warehouse.table("raw", feed.name, layout).create(ddl(feed.loaded_types))
         for feed in FEEDS
     }
 
@@ -30,9 +30,10 @@ def pick_up_files(landing_dir: str, warehouse: Warehouse) -> dict[Feed, Table]:
 
     def load(batch: DataFrame, tag: str) -> None:
         lines = number_lines(batch, landing_dir)
-        concurrently(spark, lambda feed: tables[feed].append(parse_feed(lines, feed), tag), FEEDS)
-        set_aside.append(lines_set_aside(lines), tag)
+        additions = {table: parse_feed(lines, feed) for feed, table in tables.items()}
+        additions[set_aside] = lines_set_aside(lines)
+        concurrently(spark, lambda table: table.append(additions[table], tag), additions)
 
     files = scan_text(spark.readStream.options(**ANY_FILE_AGE), landing_dir)
-    run_stream(files, load, warehouse, set_aside)
+    run_stream(files, load, warehouse, "file_pickup")
     return tables

@@ -41,7 +41,7 @@ def track_positions(raw_inventory: DataFrame, warehouse: Warehouse) -> DataFrame
     def store(batch: DataFrame, tag: str) -> None:
         table.replace(upsert(table.read(), materialize(batch), PAIR), tag)
 
-    run_stream(latest, store, warehouse, table)
+    run_stream(latest, store, warehouse, "stock_positions")
     return table.read()
 
 
@@ -80,5 +80,5 @@ def alert_reorders(raw_inventory: DataFrame, warehouse: Warehouse) -> DataFrame:
         alerts.append(steps.where("is_alert").select(*PAIR, alerted_at, *_FIGURES), tag)
         positions.replace(steps.where("is_last").select(*PAIR, "position"), tag)
 
-    run_stream(counts, watch, warehouse, positions)
+    run_stream(counts, watch, warehouse, "reorder_alerts")
     return alerts.read()

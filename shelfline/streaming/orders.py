@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from shelfline.feeds import ORDERS
 from shelfline.functions.rules import is_delivered
 from shelfline.operators.refine import refine
-from shelfline.operators.relational import known, share, union_all
-from shelfline.session import materialize
+from shelfline.operators.relational import known, latest_per_key, share, union_all
+from shelfline.sources.table import Layout
 from shelfline.sources.warehouse import Warehouse
 from shelfline.streaming.runner import run_stream
 
@@ -28,48 +28,53 @@ def refine_new_orders(raw_orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
     refined = refine(first_seen, ORDERS)
     table = warehouse.table("streams", "refined_orders").create(refined.schema)
-    run_stream(refined, table.append, warehouse, table)
+    run_stream(refined, table.append, warehouse, "refined_orders", computed_by=table)
     return table.read()
 
 
+def _contributions(entries: DataFrame, sign: int) -> DataFrame:
+    return entries.select(
+        "store_id",
+        F.lit(sign).alias("order_count"),
+        (sign * F.col("delivered").cast("int")).alias("delivered_order_count"),
+    )
+
+
 def track_fill_rate(raw_orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep each store's fill rate current, counting every order by its newest version.
 
-    The stream's state knows each order's newest version. A ledger knows what each order has been
-    counted as so far, so a batch only has to book the difference and add it to the store totals.
+    The stream's state knows each order's newest version, and a ledger what it was counted as
+    before, so a batch only books the difference. All entries of an order are filed under the day
+    on which the stream first saw it, and a batch reads just the days of its own orders.
     """
-    entry = ["order_id", "store_id", "delivered"]
     totals = ["order_count", "delivered_order_count"]
+    today = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).cast("date")
     newest = (
         raw_orders.where(known("order_id"))
+        .withColumn("seen_on", today)
         .groupBy("order_id")
-        .agg(F.max(F.struct(*ORDERS.recency)).alias("version"))
-        .select("version.*")
+        .agg(
+            F.max(F.struct(*ORDERS.recency)).alias("version"),
+            F.count("*").alias("rows_seen"),
+            F.min("seen_on").alias("first_seen_on"),
+        )
+        .select("version.*", "rows_seen", "first_seen_on")
         .withColumn("delivered", is_delivered())
-        .select(*entry, F.lit(1).cast("bigint").alias("weight"))
+        .select("order_id", "store_id", "delivered", "rows_seen", "first_seen_on")
     )
-    ledger = warehouse.table("streams", "fill_rate_ledger").create(newest.schema)
+    ledger = warehouse.table("streams", "fill_rate_ledger", Layout("first_seen_on"))
     rates = warehouse.table("streams", "store_fill_rate").create(
         "store_id string, order_count bigint, delivered_order_count bigint, fill_rate double"
     )
 
     def book(batch: DataFrame, tag: str) -> None:
-        current = materialize(batch)
-        withdrawn = ledger.read().join(current, "order_id", "semi")
-        differences = (
-            union_all([current, withdrawn.withColumn("weight", -F.col("weight"))])
-            .groupBy(*entry)
-            .agg(F.sum("weight").alias("weight"))
-            .where(F.col("weight") != 0)
-        )
-        booked = ledger.append(differences, tag).read(only=tag)
-        changes = booked.select(
-            "store_id",
-            F.col("weight").alias("order_count"),
-            (F.col("weight") * F.col("delivered").cast("int")).alias("delivered_order_count"),
+        booked = ledger.append(batch, tag).read(only=tag)
+        earlier = ledger.read(before=tag).where(F.col("first_seen_on").isin(ledger.dates(tag)))
+        withdrawn = latest_per_key(
+            earlier.join(booked, "order_id", "semi"), ["order_id"], ["rows_seen"]
         )
         updated = (
-            union_all([rates.read(), changes])
+            union_all([rates.read(), _contributions(booked, 1), _contributions(withdrawn, -1)])
             .groupBy("store_id")
             .agg(*(F.sum(total).alias(total) for total in totals))
             .where(F.col("order_count") > 0)
@@ -77,5 +82,5 @@ def track_fill_rate(raw_orders: DataFrame, warehouse: Warehouse) -> DataFrame:
         )
         rates.replace(updated, tag)
 
-    run_stream(newest, book, warehouse, rates)
+    run_stream(newest, book, warehouse, "store_fill_rate", computed_by=ledger)
     return rates.read()

@@ -57,5 +57,5 @@ def monitor_quality(raw: Mapping[Feed, DataFrame], warehouse: Warehouse) -> Data
     def refresh(days: DataFrame, tag: str) -> None:
         table.replace(_sliding_windows(days), tag)
 
-    run_stream(daily, refresh, warehouse, table, mode="complete")
+    run_stream(daily, refresh, warehouse, "weekly_quality", computed_by=table, mode="complete")
     return table.read()

@@ -6,34 +6,50 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from shelfline.session import default_settings, is_local
 from shelfline.sources.table import Table
 from shelfline.sources.warehouse import Warehouse
 
+# State grows with the number of orders, so it belongs on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+}
+
 
 def run_stream(
     rows: DataFrame,
     sink: Callable[[DataFrame, str], object],
     warehouse: Warehouse,
-    last_written: Table,
+    name: str,
+    *,
+    computed_by: Table | None = None,
     mode: str = "update",
 ) -> None:
     """Pass all waiting input to ``sink(batch, tag)`` and end; the next call resumes from there.
 
-    The sink tags each of its writes, and writes ``last_written`` last. A batch that is repeated
-    after a failure has the same tag, so only the writes that were not yet made take effect.
+    The sink tags each of its writes. A batch that is repeated after a failure has the same tag,
+    so only the writes that were not yet made take effect. Spark's own state advances only if the
+    batch is computed: name the table whose write does that as ``computed_by``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tag = f"batch{batch_id}"
-        if last_written.has(tag):
-            # The tables are up to date, but Spark's own state advances only if the batch runs.
+        if computed_by and computed_by.has(tag):
             batch.write.format("noop").mode("append").save()
-        else:
-            sink(batch, tag)
+        sink(batch, tag)
 
-    checkpoint = warehouse.path("checkpoints", last_written.path.rsplit("/", 1)[1])
+    spark = warehouse.spark
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # State partitions are never merged at run time, and one machine has no use for 200.
+        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
-    query = writer.start(checkpointLocation=checkpoint)
+    with default_settings(spark, settings):
+        query = writer.start(checkpointLocation=warehouse.path("checkpoints", name))
     try:
         query.awaitTermination()
     finally:
