@@ -23,8 +23,11 @@ def labelled(feed: Feed) -> Column:
     return F.lit(feed.name).alias("feed")
 
 
-def _cells(rows: DataFrame, feed: Feed, columns: Sequence[str]) -> DataFrame:
-    return rows.unpivot([labelled(feed), "ingest_date"], list(columns), "column_name", "value")
+def _cells(tables: Tables, columns: Callable[[Feed], Sequence[str]], *carried: str) -> DataFrame:
+    return union_all(
+        rows.unpivot([labelled(feed), *carried], list(columns(feed)), "column_name", "value")
+        for feed, rows in tables.items()
+    )
 
 
 def _value_counts(tables: Tables, columns: Callable[[Feed], Sequence[str]]) -> DataFrame:
@@ -35,8 +38,7 @@ def _value_counts(tables: Tables, columns: Callable[[Feed], Sequence[str]]) -> D
         [(feed.name, column, 0) for feed in tables for column in columns(feed)],
         "feed string, column_name string, rows bigint",
     )
-    cells = union_all(_cells(rows, feed, columns(feed)) for feed, rows in tables.items())
-    counted = cells.groupBy(*COLUMN, "value").agg(F.count("*").alias("rows"))
+    counted = _cells(tables, columns).groupBy(*COLUMN, "value").agg(F.count("*").alias("rows"))
     return union_all([counted, every_column.coalesce(1)])
 
 
@@ -132,7 +134,7 @@ def value_patterns(tables: Tables) -> DataFrame:
     def parsed_columns(feed: Feed) -> list[str]:
         return [*PARSERS[feed], *(ORDER_DATES if feed is ORDERS else ())]
 
-    cells = union_all(_cells(rows, feed, parsed_columns(feed)) for feed, rows in tables.items())
+    cells = _cells(tables, parsed_columns, "ingest_date")
     values = cells.groupBy(*COLUMN, "value").agg(
         F.count("*").alias("rows"), F.min("ingest_date").alias("first_seen")
     )
