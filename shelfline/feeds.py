@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 ARRIVAL_TYPES = {"ingest_date": "date", "arrived_at": "timestamp_ntz"}
 
 
-def ddl(types: dict[str, str]) -> str:
+def ddl(types: Mapping[str, str]) -> str:
     """Spell a mapping from column names to types as a schema string."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())
 

@@ -2,57 +2,88 @@
 
 from __future__ import annotations
 
-from itertools import permutations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.rules import canonical_name
-from shelfline.operators.relational import known, look_up, union_all
+from shelfline.operators.facts import daily_drops
+from shelfline.operators.relational import known
 from shelfline.session import materialize
 
 FACTORS = ("supplier", "carrier", "store")
 SWEEPS = 10
 LONGEST_LEAD_DAYS = 60
 
-_MEMBER = ["factor", "member"]
+_LANE = ["supplier", "carrier"]
 
 
 def lead_time_cells(order_facts: DataFrame, delivery_facts: DataFrame) -> DataFrame:
-    """The deliveries with a plausible lead time, summed per supplier, carrier and store."""
-    lead = F.datediff("actual_delivery_date", "order_date")
-    orders = order_facts.select("order_id", "supplier_id", "store_id", "order_date")
+    """Per supplier, carrier and store, the deliveries with a plausible lead time and its mean."""
     return (
-        look_up(delivery_facts, orders, "order_id", "inner")
-        .where(lead.between(0, LONGEST_LEAD_DAYS) & known("supplier_id", "carrier", "store_id"))
-        .groupBy(
-            F.col("supplier_id").alias("supplier"),
-            canonical_name("carrier").alias("carrier"),
-            F.col("store_id").alias("store"),
-        )
-        .agg(F.count("*").alias("deliveries"), F.sum(lead).alias("lead_days"))
+        daily_drops(delivery_facts, order_facts)
+        .withColumnsRenamed({"supplier_id": "supplier", "store_id": "store"})
+        .withColumn("lead", F.datediff("actual_delivery_date", "order_date"))
+        .where(F.col("lead").between(0, LONGEST_LEAD_DAYS) & known(*FACTORS))
+        .groupBy(*FACTORS)
+        .agg(*_means("lead"))
     )
 
 
+def _means(*columns: str) -> list[Column]:
+    """Aggregates that merge cells: their deliveries, and each column's mean over these."""
+    deliveries = F.sum("deliveries")
+    return [
+        deliveries.alias("deliveries"),
+        *((F.sum(F.col("deliveries") * F.col(name)) / deliveries).alias(name) for name in columns),
+    ]
+
+
+def _refit(cells: DataFrame, factor: str) -> DataFrame:
+    """Make each member's effect the mean of what the other two factors leave unexplained."""
+    member = Window.partitionBy(factor)
+    left = F.col("excess") - sum(F.col(f"{other}_effect") for other in FACTORS if other != factor)
+    mean = F.sum(F.col("deliveries") * left).over(member) / F.sum("deliveries").over(member)
+    return cells.withColumn(f"{factor}_effect", mean)
+
+
 def attribute_lead_time(cells: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
+    """Each member's mean lead time, and what it would be with average partners.
+
+    A sweep refits the suppliers, then the carriers, then the stores. The first two need only the
+    means of each lane, which is a supplier with a carrier. So a sweep reads the cells once, and
+    all that it hands on is the table of lanes. No window holds more than one row per lane.
+    """
     cells = materialize(cells)
-    overall = cells.select(F.sum("lead_days") / F.sum("deliveries")).first()[0] or 0.0
-    members = materialize(
-        cells.unpivot(["deliveries", "lead_days"], list(FACTORS), *_MEMBER)
-        .groupBy(*_MEMBER)
-        .agg(
-            F.sum("deliveries").alias("delivery_count"),
-            (F.sum("lead_days") / F.sum("deliveries")).alias("mean_lead_days"),
+    overall = F.lit(cells.agg(*_means("lead")).first().lead).cast("double")
+    cells = cells.withColumn("excess", F.col("lead") - overall)
+
+    fitted = cells.withColumns({f"{factor}_effect": F.lit(0.0) for factor in FACTORS})
+    for _ in range(sweeps):
+        lanes = (
+            fitted.groupBy(*_LANE)
+            .agg(*_means("excess", "carrier_effect", "store_effect"))
+            .transform(_refit, "supplier")
+            .transform(_refit, "carrier")
+            .select(*_LANE, "supplier_effect", "carrier_effect")
+        )
+        fitted = _refit(cells.join(materialize(lanes), _LANE), "store")
+
+    members = (
+        F.struct(
+            F.lit(factor).alias("factor"),
+            F.col(factor).alias("member"),
+            F.col(f"{factor}_effect").alias("effect"),
+        )
+        for factor in FACTORS
+    )
+    return (
+        fitted.select("deliveries", "lead", F.inline(F.array(*members)))
+        .groupBy("factor", "member")
+        .agg(*_means("lead", "effect"))
+        .select(
+            "factor",
+            "member",
+            F.col("deliveries").alias("delivery_count"),
+            F.col("lead").alias("mean_lead_days"),
+            (overall + F.col("effect")).alias("adjusted_lead_days"),
         )
     )
-    effects = {}
-    for _ in range(sweeps):
-        for factor in FACTORS:
-            rows, explained = cells, F.lit(overall)
-            for other, table in effects.items():
-                if other != factor:
-                    rows = rows.join(table, other)
-                    explained += F.col(f"{other}_effect")
-            effects[factor] = materialize(rows.groupBy(factor).agg((F.sum(F.col("lead_days") - F.col("deliveries") * explained) / F.sum("deliveries")).alias(f"{factor}_effect")))
-    adjusted = union_all(t.select(F.lit(f).alias("factor"), F.col(f).alias("member"), (overall + F.col(f"{f}_effect")).alias("adjusted_lead_days")) for f, t in effects.items())
-    return members.join(adjusted, _MEMBER)

@@ -33,9 +33,9 @@ def _by_feed(value: Callable[[Feed], object]) -> Column:
     return F.coalesce(*(F.when(F.col("feed") == feed.name, F.lit(value(feed))) for feed in FEEDS))
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _headers(lines: DataFrame, *carried: str) -> DataFrame:
     header = without_byte_order_mark(F.col("line_text")).alias("header")
-    return lines.where(F.col("line_no") == 1).select("file_path", header)
+    return lines.where(F.col("line_no") == 1).select("file_path", *carried, header)
 
 
 def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -85,11 +85,20 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _stated_names() -> Column:
+    """The names in ``header`` by position, tidied. A badly quoted header has none."""
+    header = F.col("header")
+    names = F.transform(split_fields(header), lambda field: F.lower(F.trim(field_value(field))))
+    return F.when(is_well_quoted(header), names).otherwise(F.array().cast("array<string>"))
+
+
+def _expected_names() -> Column:
+    return _by_feed(lambda feed: list(feed.columns))
+
+
 def header_drift(lines: DataFrame) -> DataFrame:
     """Compare each file's header with its feed's columns, since fields are read by position."""
-    header, names, expected = F.col("header"), F.col("names"), F.col("expected")
-    spelled = F.transform(split_fields(header), lambda field: F.lower(F.trim(field_value(field))))
-    stated = F.when(is_well_quoted(header), F.filter(spelled, lambda name: name != ""))
+    names, expected = F.col("names"), F.col("expected")
     verdict = (
         F.when(names == expected, "MATCH")
         .when(F.sort_array(names) == F.sort_array(expected), "REORDERED")
@@ -98,8 +107,8 @@ def header_drift(lines: DataFrame) -> DataFrame:
     files = lines.where(_is_loaded_path()).select("file_path", "feed").distinct()
     return (
         files.join(_headers(lines), "file_path", "left")
-        .withColumn("names", stated.otherwise(F.array().cast("array<string>")))
-        .withColumn("expected", _by_feed(lambda feed: list(feed.columns)))
+        .withColumn("names", F.filter(_stated_names(), lambda name: name != ""))
+        .withColumn("expected", _expected_names())
         .select(
             "file_path",
             "feed",
@@ -108,3 +117,38 @@ def header_drift(lines: DataFrame) -> DataFrame:
             F.array_except(names, expected).alias("extra_columns"),
         )
     )
+
+
+def _moved_columns(lines: DataFrame) -> DataFrame:
+    """The files whose header puts a column elsewhere, with the ``places`` of the feed's columns."""
+    names, expected = F.col("names"), F.col("expected")
+
+    def place(name: Column, usual: Column) -> Column:
+        named_at = F.array_position(names, name).cast("int") - 1
+        is_taken = F.array_contains(expected, F.get(names, usual))
+        return F.when(named_at >= 0, named_at).when(is_taken, None).otherwise(usual)
+
+    return (
+        _headers(lines.where(_is_loaded_path()), "feed")
+        .withColumns({"names": _stated_names(), "expected": _expected_names()})
+        .select("file_path", "expected", F.transform(expected, place).alias("places"))
+        .where(F.col("places") != F.sequence(F.lit(0), F.size(expected) - 1))
+    )
+
+
+def reread_by_header(lines: DataFrame) -> DataFrame:
+    """The data lines that loading by position gets wrong, with their values read by header name.
+
+    A column that the header doesn't name is taken to be renamed and read from its usual place. If
+    another of the feed's columns stands there, it was left out and is null.
+    """
+    line, fields, values = F.col("line_text"), F.col("fields"), F.col("field_values")
+    misread = F.filter("expected", lambda _, i: ~F.get(values, i).eqNullSafe(F.get(fields, i)))
+    return (
+        lines.where(_is_data_line() & is_well_quoted(line))
+        .join(materialize(_moved_columns(lines)), "file_path")
+        .withColumn("fields", F.transform(split_fields(line), field_value))
+        .withColumn("field_values", F.transform("places", lambda place: F.get(fields, place)))
+        .select("file_path", "line_no", "feed", misread.alias("misread_columns"), values)
+        .where(F.size("misread_columns") > 0)
+    )

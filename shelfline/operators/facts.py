@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfline.feeds import DELIVERIES, INVENTORY, ORDERS
 from shelfline.functions.dispatch import has_shifted_content
 from shelfline.functions.parsing import mixed_date
-from shelfline.functions.rules import is_on_time
+from shelfline.functions.rules import canonical_name, is_on_time
 from shelfline.operators.refine import ORDER_DATES, move_back, typed, typed_recency
 from shelfline.operators.relational import known, latest_per_key
 
@@ -21,18 +23,28 @@ COUNT_COLUMNS = [*PAIR, "snapshot_date", "quantity_on_hand", "reorder_level"]
 COUNT_PRECEDENCE = ["snapshot_date", "last_updated", *typed_recency(INVENTORY)]
 
 
-def current_orders(raw: DataFrame) -> DataFrame:
+def _up_to(columns: Sequence[str], last: str) -> Sequence[str]:
+    return columns[: columns.index(last) + 1]
+
+
+def current_orders(raw: DataFrame, recency: Sequence[str] = ORDERS.recency) -> DataFrame:
     """Each order's newest row, typed, with the columns that a later merge needs to settle ties."""
-    newest = latest_per_key(raw.where(known("order_id")), ["order_id"], ORDERS.recency)
+    newest = latest_per_key(raw.where(known("order_id")), ["order_id"], recency)
     return typed(newest, ORDERS, keep_text=True).withColumns(
         {name: mixed_date(F.col(name)) for name in ORDER_DATES}
         | {f"{name}_raw": F.col(name) for name in ORDER_DATES}
     )
 
 
-def order_fact(raw: DataFrame) -> DataFrame:
-    """One row per order, taken whole from its newest raw row. Ambiguous dates are null."""
-    return current_orders(raw).select(*ORDER_FACT_COLUMNS)
+def order_fact(raw: DataFrame, up_to: str | None = None) -> DataFrame:
+    """One row per order, taken whole from its newest raw row. Ambiguous dates are null.
+
+    ``up_to`` names the last of the feed's columns that is wanted. The later ones only decide
+    between rows that agree up to there, so they then need be neither read nor shuffled.
+    """
+    if up_to is None:
+        return current_orders(raw).select(*ORDER_FACT_COLUMNS)
+    return current_orders(raw, _up_to(ORDERS.recency, up_to)).select(*_up_to(ORDERS.columns, up_to))
 
 
 def delivery_fact(raw: DataFrame) -> DataFrame:
@@ -61,7 +73,7 @@ def latest_counts(raw: DataFrame) -> DataFrame:
     return latest_per_key(usable_counts(raw), PAIR, COUNT_PRECEDENCE).select(*COUNT_COLUMNS)
 
 
-def count_history() -> Window:
+def count_history() -> WindowSpec:
     """A pair's counts by date. In the inventory fact this is at most one row per calendar day."""
     return Window.partitionBy(*PAIR).orderBy("snapshot_date")
 
@@ -76,7 +88,19 @@ def with_delivery_outcome(orders: DataFrame, deliveries: DataFrame) -> DataFrame
         F.max("actual_delivery_date").alias("last_delivery_date"),
     )
     return (
-        orders.join(outcomes, "order_id", "left")
+        orders.join(outcomes.hint("merge"), "order_id", "left")
         .fillna(0, ["delivery_count", "reported_count", "on_time_count"])
         .withColumn("lead_days", F.datediff("first_delivery_date", "order_date"))
     )
+
+
+def daily_drops(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
+    """The deliveries that each carrier made for an order on one day, with that order's columns.
+
+    Counting first leaves even a hot order with only a few rows to join.
+    """
+    drop = ["order_id", canonical_name("carrier").alias("carrier"), "actual_delivery_date"]
+    drops = deliveries.groupBy(*drop).agg(
+        F.count("*").alias("deliveries"), F.count_if(is_on_time()).alias("on_time_claims")
+    )
+    return drops.join(orders.hint("merge"), "order_id")

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.rules import is_delivered
-from shelfline.operators.relational import count_ids, known, look_up, share
+from shelfline.operators.distinct import count_ids
+from shelfline.operators.relational import known, look_up, share
 
 ROLLUP_LEVELS = {
     "TOTAL": (),
@@ -55,22 +56,14 @@ def fill_rate_trend(orders: DataFrame) -> DataFrame:
     Distinct counts of single weeks don't add up, so each row is entered under every week whose
     trailing period includes it.
     """
+    last_week = F.date_add("week", 7 * (TRAILING_WEEKS - 1))
+    weeks = F.sequence("week", last_week, F.lit(timedelta(weeks=1)))
     in_each_period = (
         orders.where(known("order_id"))
-        .select(
-            "store_id",
-            "order_id",
-            is_delivered().alias("delivered"),
-            F.posexplode(
-                F.sequence(
-                    _week_start(),
-                    F.date_add(_week_start(), 7 * (TRAILING_WEEKS - 1)),
-                    F.lit(timedelta(weeks=1)),
-                )
-            ).alias("weeks_back", "week_start"),
-        )
+        .withColumns({"week": _week_start(), "delivered": is_delivered()})
+        .withColumn("week_start", F.explode(weeks))
     )
-    this_week = F.col("weeks_back") == 0
+    this_week = F.col("week") == F.col("week_start")
     counts = {
         "order_count": this_week,
         "delivered_count": this_week & F.col("delivered"),

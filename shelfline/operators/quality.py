@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from shelfline.feeds import DELIVERIES, INVENTORY, ORDERS, PRODUCTS, STORES, Feed
 from shelfline.functions import parsing
 from shelfline.functions.dispatch import is_aligned_line, is_shifted_line, line_number
-from shelfline.functions.rules import has_status, is_delivered, is_under_way
+from shelfline.functions.rules import canonical_name, has_status, is_delivered, is_under_way
 from shelfline.operators.facts import with_delivery_outcome
 from shelfline.operators.refine import ORDER_DATES
-from shelfline.operators.relational import union_all
+from shelfline.operators.relational import known, union_all
 
 # Child table, parent table and the columns by which the child points to the parent.
 RELATIONS = (
@@ -24,6 +24,11 @@ RELATIONS = (
     (INVENTORY, PRODUCTS, ["sku_id"]),
     (ORDERS, INVENTORY, ["store_id", "sku_id"]),
 )
+# The days around its first load in which each order date is likely to lie. Two readings of a date
+# are at least 27 days apart, so at most one of them can be likely.
+LIKELY_DAYS = {"order_date": (-26, 0), "expected_delivery_date": (-16, 10)}
+
+_DATE_TEXT = ["store_id", "order_id", "column_name", "raw_value"]
 
 
 def is_dropped_delivery() -> Column:
@@ -73,34 +78,86 @@ def flaw_counts(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     ).select("check_name", "ingest_date", "row_count", "flagged_count")
 
 
-def orphan_keys(refined: Mapping[Feed, DataFrame]) -> DataFrame:
-    """The keys that find no parent. Both sides are reduced to distinct keys before they meet."""
-    return union_all(
+def _orphans(
+    refined: Mapping[Feed, DataFrame], child: Feed, parent: Feed, keys: Sequence[str]
+) -> DataFrame:
+    return (
         refined[child]
         .groupBy(*keys)
         .agg(F.count("*").alias("row_count"))
-        .join(refined[parent].select(*keys).distinct(), keys, "anti")
+        .join(refined[parent].select(*keys).distinct(), list(keys), "anti")
         .withColumn("relation", F.lit(f"{child.name}_{parent.name}"))
-        for child, parent, keys in RELATIONS
-    ).select("relation", "order_id", "store_id", "sku_id", "row_count")
+    )
 
 
-def ambiguous_dates(raw_orders: DataFrame) -> DataFrame:
-    """The order dates that can be read in two ways, with both readings."""
-    listed = ["store_id", "order_id", "column_name", "raw_value"]
+def orphan_keys(refined: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The keys that find no parent. Both sides are reduced to distinct keys before they meet."""
+    return union_all(_orphans(refined, *relation) for relation in RELATIONS).select(
+        "relation", "order_id", "store_id", "sku_id", "row_count"
+    )
+
+
+def misspelled_keys(refined: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The orphan ids that differ from exactly one parent id in just case or outer spaces."""
+
+    def suggest(child: Feed, parent: Feed, key: str) -> DataFrame:
+        canonical = canonical_name(key).alias("canonical")
+        spellings = (
+            refined[parent]
+            .groupBy(canonical)
+            .agg(F.when(F.min(key) == F.max(key), F.min(key)).alias("suggested_key"))
+        )
+        return (
+            _orphans(refined, child, parent, [key])
+            .select("relation", F.col(key).alias("sent_key"), "row_count", canonical)
+            .join(spellings.where(known("suggested_key")), "canonical")
+            .select("relation", "sent_key", "suggested_key", "row_count")
+        )
+
+    return union_all(
+        suggest(child, parent, *keys) for child, parent, keys in RELATIONS if len(keys) == 1
+    )
+
+
+def _ambiguous_texts(raw_orders: DataFrame) -> DataFrame:
     month_first, day_first = parsing.ambiguous_readings(F.col("raw_value"))
+    carried = ["store_id", "order_id", "ingest_date"]
     return (
-        raw_orders.unpivot(["store_id", "order_id"], list(ORDER_DATES), "column_name", "raw_value")
+        raw_orders.unpivot(carried, list(ORDER_DATES), "column_name", "raw_value")
         .where(parsing.is_ambiguous_date(F.col("raw_value")))
-        .groupBy(*listed)
-        .agg(F.count("*").alias("row_count"))
-        .select(
-            *listed,
-            month_first.alias("month_first_date"),
-            day_first.alias("day_first_date"),
-            (month_first == day_first).alias("same_date"),
-            "row_count",
+        .groupBy(*_DATE_TEXT)
+        .agg(F.count("*").alias("row_count"), F.min("ingest_date").alias("first_ingest_date"))
+        .withColumns({"month_first_date": month_first, "day_first_date": day_first})
+        .withColumn("same_date", F.col("month_first_date") == F.col("day_first_date"))
+    )
+
+
+def ambiguous_dates(raw_orders: DataFrame) -> DataFrame:
+    """The order dates that can be read in two ways, with both readings."""
+    return _ambiguous_texts(raw_orders).select(
+        *_DATE_TEXT, "month_first_date", "day_first_date", "same_date", "row_count"
+    )
+
+
+def date_suggestions(raw_orders: DataFrame) -> DataFrame:
+    """For each ambiguous date, the reading that fits the day of its first load, if one does."""
+
+    def if_likely(reading: str) -> Column:
+        days = F.datediff(reading, "first_ingest_date")
+        return F.coalesce(
+            *(
+                F.when((F.col("column_name") == name) & days.between(*likely), F.col(reading))
+                for name, likely in LIKELY_DAYS.items()
+            )
         )
+
+    suggested = F.coalesce(
+        F.when(F.col("same_date"), F.col("day_first_date")),
+        if_likely("month_first_date"),
+        if_likely("day_first_date"),
+    )
+    return _ambiguous_texts(raw_orders).select(
+        *_DATE_TEXT, "first_ingest_date", suggested.alias("suggested_date")
     )
 
 

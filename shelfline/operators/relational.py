@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -32,23 +32,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.withColumn("_rank", F.row_number().over(ranking)).where("_rank = 1").drop("_rank")
 
 
-def count_ids(
-    rows: DataFrame, keys: Sequence[str], id_column: str, counts: Mapping[str, Column | None]
-) -> DataFrame:
-    """Count distinct non-null ids per group: all (``None``), or those with a row meeting a test.
-
-    Several ``count_distinct`` calls would copy every row once for each. Reducing to one row per
-    group and id gives all counts from one pass, and spreads a hot group over its ids.
-    """
-    tests = {name: F.lit(True) if test is None else test for name, test in counts.items()}
-    per_id = rows.groupBy(*keys, id_column).agg(
-        *(F.bool_or(test).alias(name) for name, test in tests.items())
-    )
-    return per_id.groupBy(*keys).agg(
-        *(F.count_if(known(id_column) & F.col(name)).alias(name) for name in tests)
-    )
-
-
 def look_up(
     rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left"
 ) -> DataFrame:
@@ -66,6 +49,11 @@ def share(part: str, whole: str) -> Column:
     return F.try_divide(F.col(part), F.col(whole))
 
 
+def sum_if(test: Column, column: str) -> Column:
+    """The sum of a column over the rows that meet a test; 0 if there are none."""
+    return F.sum(F.when(test, F.col(column)).otherwise(0))
+
+
 def widened(column: str) -> Column:
     """A 64-bit quantity as a decimal, so that one absurd value cannot overflow a sum midway."""
     return F.col(column).cast("decimal(20, 0)")

@@ -2,59 +2,64 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.rules import canonical_name, is_on_time
-from shelfline.operators.facts import with_delivery_outcome
-from shelfline.operators.relational import count_ids, known, look_up, share
+from shelfline.functions.rules import is_on_time
+from shelfline.operators.distinct import bundle_ids, count_bundled_ids
+from shelfline.operators.facts import daily_drops, with_delivery_outcome
+from shelfline.operators.relational import known, share, sum_if
 
 ON_TIME_DAYS = 3
 MIN_RANKED_DELIVERIES = 10
 LEAD_PERCENTILES = (50, 90, 99)
 
 
-def with_order_columns(
-    deliveries: DataFrame, orders: DataFrame, *columns: str, how: str = "inner"
-) -> DataFrame:
-    """Give each refined delivery every distinct set of ``columns`` that its order was sent with.
+def _pair_up(deliveries: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
+    """Join bundles of deliveries with every variant of their order.
 
-    Reducing the orders first keeps an order that was sent many times from multiplying its
-    deliveries.
+    A placeholder id can have millions of deliveries and stand under every supplier and store.
+    Bundled, these deliveries are a few rows. Both sides grow, so neither is ever broadcast.
     """
-    return deliveries.join(orders.select("order_id", *columns).distinct(), "order_id", how)
+    return bundle_ids(deliveries, "delivery_id").join(orders.hint("merge"), "order_id", how)
 
 
-def _on_time_rate(paired: DataFrame, keys: Sequence[str]) -> DataFrame:
-    counts = {"delivery_count": None, "on_time_delivery_count": is_on_time()}
-    reported = paired.where(known("delivery_status"))
-    return count_ids(reported, keys, "delivery_id", counts).withColumn(
+def on_time_rate(orders: DataFrame, deliveries: DataFrame, by: str, *also_by: str) -> DataFrame:
+    """The share of deliveries with a status that were on time.
+
+    The groups are the values of one column of the orders, and of any columns of the deliveries.
+    """
+    reported = deliveries.where(known("order_id", "delivery_status")).select(
+        "delivery_id", "order_id", is_on_time().alias("on_time"), *also_by
+    )
+    paired = _pair_up(reported, orders.select("order_id", by).distinct())
+    counts = {"delivery_count": None, "on_time_delivery_count": F.col("on_time")}
+    return count_bundled_ids(paired, [by, *also_by], "delivery_id", counts).withColumn(
         "on_time_rate", share("on_time_delivery_count", "delivery_count")
     )
 
 
-def on_time_rate(orders: DataFrame, deliveries: DataFrame, by: str) -> DataFrame:
-    """The share of deliveries with a status that were on time, per value of an order column."""
-    return _on_time_rate(with_order_columns(deliveries, orders, by), [by])
-
-
 def on_time_by_date(
     orders: DataFrame, deliveries: DataFrame, within_days: int = ON_TIME_DAYS
 ) -> DataFrame:
     """Score suppliers by dates alone. A delivery dated before its order is not on time."""
-    paired = with_order_columns(deliveries, orders, "supplier_id", "order_date_refined")
-    lead = F.datediff("actual_delivery_date", "order_date_refined")
+    # However often an order id is used, its set of dates is no larger than the calendar.
+    placed = (
+        orders.groupBy("order_id", "supplier_id")
+        .agg(F.collect_set("order_date_refined").alias("order_dates"))
+        .where(F.size("order_dates") > 0)
+    )
+    delivered = F.col("actual_delivery_date")
+    dated = deliveries.select("delivery_id", "order_id", delivered).dropna()
     counts = {
         "delivery_count": None,
-        "on_time_delivery_count": lead.between(0, within_days),
-        "before_order_count": lead < 0,
+        "on_time_delivery_count": F.exists(
+            "order_dates", lambda ordered: F.datediff(delivered, ordered).between(0, within_days)
+        ),
+        "before_order_count": delivered < F.array_max("order_dates"),
     }
-    dated = paired.where(lead.isNotNull())
-    return count_ids(dated, ["supplier_id"], "delivery_id", counts).withColumn(
-        "on_time_rate", share("on_time_delivery_count", "delivery_count")
-    )
+    scores = count_bundled_ids(_pair_up(dated, placed), ["supplier_id"], "delivery_id", counts)
+    return scores.withColumn("on_time_rate", share("on_time_delivery_count", "delivery_count"))
 
 
 def monthly_ranking(
@@ -62,16 +67,14 @@ def monthly_ranking(
 ) -> DataFrame:
     """Rank each month's suppliers by on-time rate, beside their rank of the month before."""
     keys = ["supplier_id", "delivery_month"]
-    paired = with_order_columns(deliveries, orders, "supplier_id").withColumn(
-        "delivery_month", F.trunc("actual_delivery_date", "month")
-    )
-    rated = _on_time_rate(paired.where(known(*keys)), keys)
+    monthly = deliveries.withColumn("delivery_month", F.trunc("actual_delivery_date", "month"))
     # Both windows see one row per supplier and month.
     by_rate = Window.partitionBy("delivery_month").orderBy(F.desc("on_time_rate"))
     by_month = Window.partitionBy("supplier_id").orderBy("delivery_month")
     follows_on = F.lag("delivery_month").over(by_month) == F.add_months("delivery_month", -1)
     return (
-        rated.where(F.col("delivery_count") >= min_deliveries)
+        on_time_rate(orders, monthly, *keys)
+        .where(known(*keys) & (F.col("delivery_count") >= min_deliveries))
         .withColumn("month_rank", F.rank().over(by_rate))
         .withColumn("previous_rank", F.when(follows_on, F.lag("month_rank").over(by_month)))
         .drop("on_time_delivery_count")
@@ -105,35 +108,40 @@ def lead_time_percentiles(order_facts: DataFrame, delivery_facts: DataFrame) ->
 
 def promise_keeping(order_facts: DataFrame, delivery_facts: DataFrame) -> DataFrame:
     """Deliveries before, on and after the expected date, per carrier and month."""
-    promises = order_facts.select("order_id", "expected_delivery_date")
     delay = F.datediff("actual_delivery_date", "expected_delivery_date")
     return (
-        look_up(delivery_facts, promises, "order_id", "inner")
+        daily_drops(delivery_facts, order_facts)
         .where(delay.isNotNull())
-        .groupBy(
-            canonical_name("carrier").alias("carrier"),
-            F.trunc("actual_delivery_date", "month").alias("delivery_month"),
-        )
+        .groupBy("carrier", F.trunc("actual_delivery_date", "month").alias("delivery_month"))
         .agg(
-            F.count("*").alias("delivery_count"),
-            F.count_if(delay < 0).alias("early_count"),
-            F.count_if(delay == 0).alias("on_day_count"),
-            F.count_if(delay > 0).alias("late_count"),
-            F.count_if((delay > 0) & is_on_time()).alias("contradicted_count"),
-            (F.count_if(delay <= 0) / F.count("*")).alias("kept_rate"),
+            F.sum("deliveries").alias("delivery_count"),
+            sum_if(delay < 0, "deliveries").alias("early_count"),
+            sum_if(delay == 0, "deliveries").alias("on_day_count"),
+            sum_if(delay > 0, "deliveries").alias("late_count"),
+            sum_if(delay > 0, "on_time_claims").alias("contradicted_count"),
+            (sum_if(delay <= 0, "deliveries") / F.sum("deliveries")).alias("kept_rate"),
         )
     )
 
 
-def missing_statuses(paired: DataFrame) -> DataFrame:
-    """Per supplier and carrier, the deliveries that the scores leave out for lack of a status."""
+def missing_statuses(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Per supplier and carrier, the deliveries that the scores leave out for lack of a status.
+
+    ``deliveries`` are refined rows with their ``was_shifted``.
+    """
+    lacks_status = F.isnull("delivery_status").alias("lacks_status")
+    paired = _pair_up(
+        deliveries.select("delivery_id", "order_id", "carrier", lacks_status, "was_shifted"),
+        orders.select("order_id", "supplier_id").distinct(),
+        "left",
+    )
     counts = {
         "delivery_count": None,
-        "missing_count": F.col("delivery_status").isNull(),
+        "missing_count": F.col("lacks_status"),
         "realigned_count": F.col("was_shifted"),
     }
     return (
-        count_ids(paired, ["supplier_id", "carrier"], "delivery_id", counts)
+        count_bundled_ids(paired, ["supplier_id", "carrier"], "delivery_id", counts)
         .where(F.col("missing_count") > 0)
         .withColumn("missing_share", share("missing_count", "delivery_count"))
     )

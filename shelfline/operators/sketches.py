@@ -6,7 +6,7 @@ So each day is sketched once, and any longer span is answered without reading a
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from shelfline.feeds import Feed
 from shelfline.functions.rules import is_delivered
 from shelfline.operators.profiling import labelled
 from shelfline.operators.relational import known, look_up, share, union_all
+from shelfline.session import literal_rows
 
 # 2^15 registers: at most 32 KiB per sketch, for a standard error of 0.6 percent.
 SKETCH_BITS = 15
@@ -48,12 +49,14 @@ def daily_key_sketches(raw: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
-def monthly_key_counts(sketches: DataFrame) -> DataFrame:
+def monthly_key_counts(sketches: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Keyed rows against estimated distinct keys, per month and, with a null month, overall."""
-    return _by_month_and_overall(sketches, "feed", "ingest_date", "ingest_month").agg(
+    counts = _by_month_and_overall(sketches, "feed", "ingest_date", "ingest_month").agg(
         F.sum("keyed_row_count").alias("keyed_row_count"),
         _merged_estimate("keys").alias("approx_key_count"),
     )
+    names = literal_rows(sketches.sparkSession, [[feed.name] for feed in feeds], "feed string")
+    return names.join(counts, "feed", "left").fillna(0)
 
 
 def daily_order_sketches(orders: DataFrame, stores: DataFrame) -> DataFrame:

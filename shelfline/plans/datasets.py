@@ -11,12 +11,17 @@ from shelfline.feeds import DELIVERIES, FEEDS, INVENTORY, ORDERS, PRODUCTS, Feed
 from shelfline.operators import dimensions, facts, stock
 from shelfline.operators.csv_load import parse_feed
 from shelfline.operators.refine import refine
-from shelfline.sources.inputs import Source, read_landing_lines, read_raw
+from shelfline.sources.inputs import Source, raw_version, read_landing_lines, read_raw
+from shelfline.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class Datasets:
-    """Nothing here runs or is stored, so each job reads only the columns and rows that it needs."""
+    """Nothing here runs or is stored, so each job reads only the columns and rows that it needs.
+
+    Where the source is a warehouse, its refined tables and fact tables are read in place of being
+    derived again, as long as no raw rows have come since they were built.
+    """
 
     spark: SparkSession
     source: Source
@@ -32,19 +37,25 @@ class Datasets:
         return parse_feed(read_landing_lines(self.spark, self.source), feed)
 
     def refined(self, feed: Feed, *carried: str) -> DataFrame:
-        return refine(self.raw(feed), feed, *carried)
+        """A feed's refined table, followed by any ``carried`` columns of its raw rows."""
+        rows = refine(self.raw(feed), feed, *carried)
+        return rows if carried else self._stored_or(rows, feed, "refined", feed.name)
 
     def refined_feeds(self, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, DataFrame]:
         return {feed: self.refined(feed) for feed in feeds}
 
-    def order_fact(self) -> DataFrame:
-        return facts.order_fact(self.raw(ORDERS))
+    def order_fact(self, up_to: str | None = None) -> DataFrame:
+        """The current orders, with all columns or with those ``up_to`` the one that is named."""
+        rows = facts.order_fact(self.raw(ORDERS), up_to)
+        return self._stored_or(rows, ORDERS, "marts", "order_fact")
 
     def delivery_fact(self) -> DataFrame:
-        return facts.delivery_fact(self.raw(DELIVERIES))
+        rows = facts.delivery_fact(self.raw(DELIVERIES))
+        return self._stored_or(rows, DELIVERIES, "marts", "delivery_fact")
 
     def inventory_fact(self) -> DataFrame:
-        return facts.inventory_fact(self.raw(INVENTORY))
+        rows = facts.inventory_fact(self.raw(INVENTORY))
+        return self._stored_or(rows, INVENTORY, "marts", "inventory_fact")
 
     def latest_counts(self) -> DataFrame:
         return facts.latest_counts(self.raw(INVENTORY))
@@ -53,6 +64,12 @@ class Datasets:
         return dimensions.product_dimension(self.raw(PRODUCTS))
 
     def current_metrics(self) -> DataFrame:
-        return stock.current_metrics(
-            self.order_fact(), self.latest_counts(), self.product_dimension()
-        )
+        orders = self.order_fact(up_to="quantity_ordered")
+        return stock.current_metrics(orders, self.latest_counts(), self.product_dimension())
+
+    def _stored_or(self, derived: DataFrame, feed: Feed, layer: str, name: str) -> DataFrame:
+        if isinstance(self.source, Warehouse):
+            table = self.source.table(layer, name)
+            if table.version() == raw_version(self.source, self.source, feed):
+                return table.read().select(*derived.columns)
+        return derived

@@ -20,7 +20,7 @@ from shelfline.operators.refine import STORE_PRECEDENCE, current_stores, refine
 from shelfline.operators.relational import look_up, union_all
 from shelfline.operators.views import STORE_SKU_METRICS
 from shelfline.plans.datasets import Datasets
-from shelfline.plans.marts import order_fact_table
+from shelfline.plans.marts import fact_table
 from shelfline.session import concurrently, materialize
 from shelfline.sources.inputs import Source
 from shelfline.sources.table import BY_LOAD_DATE, Table
@@ -105,7 +105,7 @@ def orders_upsert(
 ) -> DataFrame:
     """Merge landed orders into the order fact table: insert, update, and ignore stale versions."""
     data = Datasets(spark, source)
-    table = order_fact_table(warehouse or Warehouse.scratch(spark))
+    table = fact_table(warehouse or Warehouse.scratch(spark), ORDERS)
     stored = _stored(table, current_orders(data.raw(ORDERS)))
     changes = current_orders(data.landed(ORDERS)).select(*stored.columns)
     return merge_versions(table, changes, ORDER_PRECEDENCE, ORDER_FACT_COLUMNS)

@@ -4,20 +4,37 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.feeds import DELIVERIES, ORDERS, PRODUCTS, STORES
+from shelfline.feeds import DELIVERIES, INVENTORY, ORDERS, PRODUCTS, STORES, Feed
 from shelfline.operators import dimensions, facts, marts
 from shelfline.operators.fill_rate import fill_rate
 from shelfline.operators.reliability import on_time_rate
 from shelfline.plans.datasets import Datasets
-from shelfline.sources.inputs import Source
-from shelfline.sources.table import UNPARTITIONED, Layout, Table
+from shelfline.sources.inputs import Source, raw_version
+from shelfline.sources.table import Layout, Table
 from shelfline.sources.warehouse import Warehouse
 
+_FACT_TABLES = {
+    ORDERS: ("order_fact", Layout("ingest_date", facts.PAIR)),
+    DELIVERIES: ("delivery_fact", Layout("actual_delivery_date")),
+    INVENTORY: ("inventory_fact", Layout("snapshot_date", facts.PAIR)),
+}
 
-def _save(
-    warehouse: Warehouse | None, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED
+
+def fact_table(warehouse: Warehouse, feed: Feed) -> Table:
+    """The fact table of a daily feed."""
+    return warehouse.table("marts", *_FACT_TABLES[feed])
+
+
+def _save(warehouse: Warehouse | None, name: str, rows: DataFrame) -> DataFrame:
+    return (warehouse or Warehouse.scratch(rows.sparkSession)).save("marts", name, rows)
+
+
+def _save_facts(
+    source: Source, warehouse: Warehouse | None, feed: Feed, rows: DataFrame
 ) -> DataFrame:
-    return (warehouse or Warehouse.scratch(rows.sparkSession)).save("marts", name, rows, layout)
+    warehouse = warehouse or Warehouse.scratch(rows.sparkSession)
+    table = fact_table(warehouse, feed)
+    return table.publish(table.stage(rows), tag=raw_version(source, warehouse, feed)).read()
 
 
 def extract_pack_size(spark: SparkSession, source: Source) -> DataFrame:
@@ -50,34 +67,28 @@ def store_history_dimension(
     return _save(warehouse, "store_history_dimension", history)
 
 
-def order_fact_table(warehouse: Warehouse) -> Table:
-    """The order facts, by load date and clustered by store and product."""
-    return warehouse.table("marts", "order_fact", Layout("ingest_date", facts.PAIR))
-
-
 def order_fact(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the current version of each order, in a form that later changes can be merged into."""
-    table = order_fact_table(warehouse or Warehouse.scratch(spark))
-    table.replace(facts.current_orders(Datasets(spark, source).raw(ORDERS)))
-    return table.read().select(*facts.ORDER_FACT_COLUMNS)
+    orders = facts.current_orders(Datasets(spark, source).raw(ORDERS))
+    return _save_facts(source, warehouse, ORDERS, orders).select(*facts.ORDER_FACT_COLUMNS)
 
 
 def delivery_fact(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store the current version of each delivery by its date; undated ones are kept as well."""
-    deliveries = Datasets(spark, source).delivery_fact()
-    return _save(warehouse, "delivery_fact", deliveries, Layout("actual_delivery_date"))
+    deliveries = facts.delivery_fact(Datasets(spark, source).raw(DELIVERIES))
+    return _save_facts(source, warehouse, DELIVERIES, deliveries)
 
 
 def inventory_fact(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Store one trusted count per store, product and day, by the day of the count."""
-    counts = Datasets(spark, source).inventory_fact()
-    return _save(warehouse, "inventory_fact", counts, Layout("snapshot_date", facts.PAIR))
+    counts = facts.inventory_fact(Datasets(spark, source).raw(INVENTORY))
+    return _save_facts(source, warehouse, INVENTORY, counts)
 
 
 def order_fulfilment_mart(
@@ -100,7 +111,7 @@ def store_scorecard(
         data.refined(STORES),
         fill_rate(data.refined(ORDERS), ["store_id"]),
         on_time_rate(data.refined(ORDERS), data.refined(DELIVERIES), "store_id"),
-        data.order_fact(),
+        data.order_fact(up_to="quantity_ordered"),
         data.current_metrics(),
     )
     return _save(warehouse, "store_scorecard", scorecard)

@@ -22,16 +22,16 @@ DEFAULT_CUTOFF = date(2026, 2, 16)
 def lead_time_attribution(spark: SparkSession, source: Source) -> DataFrame:
     """Lead times adjusted so that no supplier is blamed for slow carriers or remote stores."""
     data = Datasets(spark, source)
-    cells = lead_time.lead_time_cells(data.order_fact(), data.delivery_fact())
+    cells = lead_time.lead_time_cells(data.order_fact(up_to="order_date"), data.delivery_fact())
     return lead_time.attribute_lead_time(cells)
 
 
 def store_demand_segments(spark: SparkSession, source: Source) -> DataFrame:
     """Stores grouped by the categories they order, so that each is compared with true peers."""
     data = Datasets(spark, source)
-    return segments.segment_stores(
-        segments.category_mixes(data.order_fact(), data.refined(STORES), data.product_dimension())
-    )
+    orders = data.order_fact(up_to="quantity_ordered")
+    mixes = segments.category_mixes(orders, data.refined(STORES), data.product_dimension())
+    return segments.segment_stores(mixes)
 
 
 def late_delivery_model(
@@ -56,7 +56,7 @@ def demand_forecast(
     spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Each pair's demand for the four weeks from the cutoff: forecast, actual and the last four."""
-    return demand.forecast_demand(Datasets(spark, source).order_fact(), cutoff)
+    return demand.forecast_demand(Datasets(spark, source).order_fact(up_to="order_date"), cutoff)
 
 
 def stockout_risk_model(

@@ -28,12 +28,12 @@ def purchase_price_variance(spark: SparkSession, source: Source) -> DataFrame:
     """What suppliers charged against the catalogue cost in force when each order was placed."""
     data = Datasets(spark, source)
     costs = purchasing.catalogue_costs(data.raw(PRODUCTS))
-    return purchasing.price_variance(data.order_fact(), costs)
+    return purchasing.price_variance(data.order_fact(up_to="order_date"), costs)
 
 
 def reversal_matching(spark: SparkSession, source: Source) -> DataFrame:
     """Each reversal with the order that it most likely undoes."""
-    return purchasing.match_reversals(Datasets(spark, source).order_fact())
+    return purchasing.match_reversals(Datasets(spark, source).order_fact(up_to="order_date"))
 
 
 def approx_order_size_quantiles(spark: SparkSession, source: Source) -> DataFrame:

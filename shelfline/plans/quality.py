@@ -31,7 +31,8 @@ def approx_key_monitor(
     """Store a sketch of each day's keys, and estimate distinct keys per month from those alone."""
     warehouse = warehouse or Warehouse.scratch(spark)
     daily = sketches.daily_key_sketches(Datasets(spark, source).raw_feeds(DAILY_FEEDS))
-    return sketches.monthly_key_counts(warehouse.save("monitoring", "key_sketches", daily))
+    stored = warehouse.save("monitoring", "key_sketches", daily)
+    return sketches.monthly_key_counts(stored, DAILY_FEEDS)
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,6 +50,15 @@ def csv_header_drift(spark: SparkSession, source: Source) -> DataFrame:
     return csv_load.header_drift(read_landing_lines(spark, source))
 
 
+def drifted_file_repair(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Store the landed lines whose columns have moved, with their values read by header name."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    repaired = csv_load.reread_by_header(read_landing_lines(spark, source))
+    return warehouse.save("quarantine", "drifted_lines", repaired)
+
+
 def csv_malformed_lines(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -86,6 +96,11 @@ def orphan_key_report(spark: SparkSession, source: Source) -> DataFrame:
     return quality.orphan_keys(Datasets(spark, source).refined_feeds())
 
 
+def misspelled_key_report(spark: SparkSession, source: Source) -> DataFrame:
+    """The ids that find no partner only because of their case or padding, with the id meant."""
+    return quality.misspelled_keys(Datasets(spark, source).refined_feeds())
+
+
 def ambiguous_date_escalation(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -95,6 +110,11 @@ def ambiguous_date_escalation(
     return warehouse.save("quarantine", "ambiguous_dates", ambiguous)
 
 
+def ambiguous_date_suggestions(spark: SparkSession, source: Source) -> DataFrame:
+    """The likely reading of each ambiguous date, for a store to confirm. No table is changed."""
+    return quality.date_suggestions(Datasets(spark, source).raw(ORDERS))
+
+
 def dropped_delivery_report(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -113,9 +133,7 @@ def missing_status_report(
     deliveries = data.refined(DELIVERIES, "was_shifted")
     without_status = deliveries.where(F.col("delivery_status").isNull())
     warehouse.save("quarantine", "deliveries_without_status", without_status)
-    return reliability.missing_statuses(
-        reliability.with_order_columns(deliveries, data.refined(ORDERS), "supplier_id", how="left")
-    )
+    return reliability.missing_statuses(data.refined(ORDERS), deliveries)
 
 
 def order_delivery_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

@@ -20,6 +20,36 @@ from shelfline.sources.landing import read_landed_files
 from shelfline.sources.table import BY_LOAD_DATE
 from shelfline.sources.warehouse import Warehouse
 
+# One header line, commas between fields, and a quote inside a field written twice.
+CSV_OPTIONS = {"header": "true", "sep": ",", "escape": '"'}
+
+
+def publish_external_tables(
+    landing_dir: str, warehouse: Warehouse, file_format: str = "csv", **options: str
+) -> dict[Feed, DataFrame]:
+    """List each feed's landed files as the all-text table ``raw.FEED_files``, copying nothing.
+
+    These tables are for a first look in SQL. They go through Spark's own reader, to which
+    ``options`` are passed, so unlike a load they take every file and guess at badly quoted lines.
+    """
+    if file_format == "csv":
+        options = CSV_OPTIONS | options
+
+    def publish(feed: Feed) -> DataFrame:
+        name, folder = f"{feed.name}_files", f"{landing_dir}/{feed.name}"
+        return warehouse.publish_files(name, feed.text_types, folder, file_format, **options)
+
+    return {feed: publish(feed) for feed in FEEDS}
+
+
+def external_table_check(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish the archived files as external CSV tables, and check their keys before loading."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    landing_dir = restore_files(read_landing_lines(spark, source), warehouse.path("landing"))
+    return key_uniqueness(publish_external_tables(landing_dir, warehouse))
+
 
 def load_raw_layer(landing_dir: str, warehouse: Warehouse) -> dict[Feed, DataFrame]:
     """Replace the five raw tables with the content of a landing folder, and return them.

@@ -92,7 +92,8 @@ def _load_raw(landing_dir: str, warehouse: Warehouse, backlog: Source | None) ->
 
 
 def _refine(warehouse: Warehouse, strict: bool) -> int:
-    return _total_rows(check_refined_tables(update_refined_tables(warehouse, strict), warehouse))
+    tables = update_refined_tables(warehouse, strict=strict)
+    return _total_rows(check_refined_tables(tables, warehouse))
 
 
 def _report(warehouse: Warehouse) -> None:

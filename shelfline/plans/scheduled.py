@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.operators import loads
@@ -19,6 +20,7 @@ from shelfline.sources.inputs import Source, read_landing_lines, read_load_sched
 from shelfline.sources.table import Table
 from shelfline.sources.warehouse import Warehouse
 
+WARNING, CRITICAL = "WARNING", "CRITICAL"
 FAILURE_ALERTS = {
     "raw": "INGESTION_FAILED",
     "refined": "TRANSFORMATION_FAILED",
@@ -35,38 +37,40 @@ def run_alerts(warehouse: Warehouse) -> Table:
     return warehouse.table("monitoring", "run_alerts").create(f"run_id string, {_FINDING_SCHEMA}")
 
 
-def _warnings(rows: DataFrame, stage: str, alert: str, subject: Column, count: str) -> DataFrame:
+def _findings(
+    rows: DataFrame, stage: str, alert: str, about: Sequence[str], figure: str, severity: str
+) -> DataFrame:
+    """One alert per row, named by the columns that it is ``about`` and quoting one ``figure``."""
     return rows.select(
         F.lit(stage).alias("stage"),
-        F.lit("WARNING").alias("severity"),
+        F.lit(severity).alias("severity"),
         F.lit(alert).alias("alert"),
-        subject.alias("subject"),
-        F.format_string(f"{count} = %d", count).alias("detail"),
+        F.concat_ws("/", *about).alias("subject"),
+        F.concat(F.lit(f"{figure} = "), F.col(figure).cast("string")).alias("detail"),
     )
 
 
-def _load_warnings(warehouse: Warehouse, due: DataFrame) -> list[DataFrame]:
-    arrived = loads.completeness(Datasets(warehouse.spark, warehouse).raw_feeds(), due)
-    sized = loads.volume_check(warehouse.save("monitoring", "loads", arrived))
-    empty = F.col("row_count") == 0
-    short = ~empty & F.col("is_incomplete") & loads.is_daily_feed()
-    subject = F.concat_ws("/", *loads.LOAD)
-    return [
-        _warnings(sized.where(empty), "raw", "LOAD_MISSING", subject, "row_count"),
-        _warnings(sized.where(short), "raw", "LOAD_INCOMPLETE", subject, "row_count"),
-    ]
+def _load_findings(warehouse: Warehouse, due: DataFrame) -> Iterator[DataFrame]:
+    raw = Datasets(warehouse.spark, warehouse).raw_feeds()
+    arrived = warehouse.save("monitoring", "loads", loads.completeness(raw, due))
+    for state in loads.ABSENT_STATES:
+        absent = arrived.where(F.col("load_state") == state)
+        yield _findings(absent, "raw", f"LOAD_{state}", loads.LOAD, "row_count", WARNING)
+    sized = loads.volume_check(arrived.where(loads.is_daily_feed()))
+    short = sized.where(F.col("is_incomplete") & (F.col("row_count") > 0))
+    yield _findings(short, "raw", "LOAD_INCOMPLETE", loads.LOAD, "row_count", WARNING)
+    nights = loads.nightly_outages(arrived).where(F.col("severity") == CRITICAL)
+    yield _findings(nights, "raw", "NOTHING_ARRIVED", ["ingest_date"], "absent_feeds", CRITICAL)
 
 
-def _loss_warnings(warehouse: Warehouse) -> list[DataFrame]:
-    found = []
+def _loss_findings(warehouse: Warehouse) -> Iterator[DataFrame]:
     if (table := warehouse.table("quarantine", "lines_set_aside")).exists():
         files = table.read().groupBy("file_path").agg(F.count("*").alias("line_count"))
-        found.append(_warnings(files, "raw", "LINES_SET_ASIDE", F.col("file_path"), "line_count"))
+        yield _findings(files, "raw", "LINES_SET_ASIDE", ["file_path"], "line_count", WARNING)
     if (table := warehouse.table("monitoring", "refinement_losses")).exists():
         heavy = table.read().where(F.col("lost_count") > F.col("row_count") * TOLERATED_LOSS)
-        subject = F.concat(F.concat_ws(".", "feed", "subject"), F.lit(" at "), "logged_at")
-        found.append(_warnings(heavy, "refined", "VALUES_LOST", subject, "lost_count"))
-    return found
+        about = ["feed", "raw_version", "subject"]
+        yield _findings(heavy, "refined", "VALUES_LOST", about, "lost_count", WARNING)
 
 
 def run_and_alert(
@@ -80,23 +84,23 @@ def run_and_alert(
 ) -> bool:
     """Run the warehouse for one deadline, store new alerts, and say whether the run succeeded.
 
-    A failed stage is critical, since the reports stay stale. Missing or short loads, lines set
-    aside and too many unreadable values are warnings. Calling this again for the same deadline
-    resumes its run, and no alert is raised twice.
+    A failed stage is critical, since the reports stay stale, and so is a night on which no feed
+    came. Missing, late or short loads, lines set aside and too many unreadable values are
+    warnings. Calling this again for the same deadline resumes its run, and raises no alert twice.
     """
     run_id = deadline.isoformat()
     failures = []
     try:
         run_warehouse(landing_dir, warehouse, backlog=backlog, run_id=run_id, strict=strict)
     except StageFailed as error:
-        failures.append((error.stage, "CRITICAL", FAILURE_ALERTS[error.stage], run_id, str(error)))
+        failures.append((error.stage, CRITICAL, FAILURE_ALERTS[error.stage], run_id, str(error)))
 
     due = schedule.where(F.col("due_at") <= F.lit(run_id).cast("timestamp_ntz"))
     findings = union_all(
         [
             literal_rows(warehouse.spark, failures, _FINDING_SCHEMA),
-            *_load_warnings(warehouse, due),
-            *_loss_warnings(warehouse),
+            *_load_findings(warehouse, due),
+            *_loss_findings(warehouse),
         ]
     )
     alerts = run_alerts(warehouse)
@@ -105,8 +109,8 @@ def run_and_alert(
     return not failures
 
 
-def run_overview(warehouse: Warehouse) -> DataFrame:
-    """One row per run and stage, with its last outcome and the alerts that it raised."""
+def run_journal(warehouse: Warehouse) -> DataFrame:
+    """The last outcome of each stage of each run, once for every alert that the stage raised."""
     outcomes = (
         run_history(warehouse)
         .read()
@@ -117,19 +121,8 @@ def run_overview(warehouse: Warehouse) -> DataFrame:
             F.max_by("row_count", "finished_at").alias("row_count"),
         )
     )
-    raised = (
-        run_alerts(warehouse)
-        .read()
-        .groupBy("run_id", "stage")
-        .agg(
-            F.min("severity").alias("severity"),
-            F.count("*").alias("alert_count"),
-            F.array_join(F.sort_array(F.collect_set("alert")), ", ").alias("alerts"),
-        )
-    )
-    return outcomes.join(raised, ["run_id", "stage"], "left").fillna(
-        {"severity": "OK", "alert_count": 0}
-    )
+    journal = outcomes.join(run_alerts(warehouse).read(), ["run_id", "stage"], "left")
+    return journal.fillna({"severity": "OK"})
 
 
 def scheduled_run_monitoring(
@@ -139,7 +132,7 @@ def scheduled_run_monitoring(
     interval: timedelta = timedelta(weeks=1),
     strict: bool = False,
 ) -> DataFrame:
-    """Catch up on the archived files with monitored runs, and return the overview of all runs.
+    """Catch up on the archived files with monitored runs, and return the journal of all runs.
 
     Deadlines follow the schedule's last one at ``interval``. Each run sees just the files that
     had arrived by its deadline, and deadlines without new files are passed over.
@@ -156,4 +149,4 @@ def scheduled_run_monitoring(
     for deadline, waiting in groupby(files, next_deadline) if files else [(last_due, [])]:
         land(spark, waiting)
         run_and_alert(landing_dir, warehouse, schedule, deadline, backlog=source, strict=strict)
-    return run_overview(warehouse)
+    return run_journal(warehouse)

@@ -4,11 +4,4 @@ SELECT file_path, feed,
     list_filter(column_names, lambda name: NOT list_contains(stated, name)) AS missing_columns,
     list_filter(stated, lambda name, i:
         NOT list_contains(column_names, name) AND list_position(stated, name) = i) AS extra_columns
-FROM (
-    SELECT file_path, feed, column_names, list_filter(
-        list_transform(coalesce(max(fields) FILTER (line_no = 1), []), lambda name: lower(trim(name, ' '))),
-        lambda name: name <> ''
-    ) AS stated
-    FROM cut_lines WHERE ingest_date IS NOT NULL AND column_names IS NOT NULL
-    GROUP BY file_path, feed, column_names
-)
+FROM stated_headers

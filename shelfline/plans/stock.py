@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.feeds import INVENTORY, STORES
-from shelfline.operators import stock
+from shelfline.operators import replenishment, stock
 from shelfline.operators.temporal import load_period
 from shelfline.operators.views import store_sku_view
 from shelfline.plans.datasets import Datasets
@@ -39,6 +39,17 @@ def reorder_worklist(spark: SparkSession, source: Source) -> DataFrame:
     return stock.reorder_worklist(data.latest_counts(), data.order_fact(), data.refined(STORES))
 
 
+def stock_consumption(spark: SparkSession, source: Source) -> DataFrame:
+    """What each store uses of each product per day, and for how many days its stock will last."""
+    data = Datasets(spark, source)
+    return replenishment.consumption(data.inventory_fact(), data.order_fact(), data.delivery_fact())
+
+
+def reorder_level_review(spark: SparkSession, source: Source) -> DataFrame:
+    """Whether each reorder level covers the use until the next count and the delivery after it."""
+    return replenishment.review_reorder_levels(stock_consumption(spark, source))
+
+
 def stockout_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Each period in which a store had none of a product, and how long it lasted."""
     return stock.stockout_episodes(Datasets(spark, source).inventory_fact())
@@ -47,7 +58,7 @@ def stockout_episodes(spark: SparkSession, source: Source) -> DataFrame:
 def stock_at_order_time(spark: SparkSession, source: Source) -> DataFrame:
     """Each order with the last count before it, to see whether stores follow the reorder rule."""
     data = Datasets(spark, source)
-    return stock.stock_at_order_time(data.order_fact(), data.inventory_fact())
+    return stock.stock_at_order_time(data.order_fact(up_to="order_date"), data.inventory_fact())
 
 
 def sku_daily_stock(spark: SparkSession, source: Source) -> DataFrame:

@@ -81,7 +81,9 @@ def stream_missing_delivery_alerts(
     """Alert when an order is reported delivered but no delivery record follows in three days."""
     warehouse = warehouse or Warehouse.scratch(spark)
     return deliveries.alert_missing_deliveries(
-        stream_raw(spark, source, ORDERS), stream_raw(spark, source, DELIVERIES), warehouse
+        stream_raw(spark, source, ORDERS, all_at_once=True),
+        stream_raw(spark, source, DELIVERIES, all_at_once=True),
+        warehouse,
     )
 
 
@@ -98,7 +100,8 @@ def stream_reorder_alerts(
 ) -> DataFrame:
     """Alert once each time a product falls to its reorder level, and not on every low count."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    return inventory.alert_reorders(stream_raw(spark, source, INVENTORY), warehouse)
+    counts = stream_raw(spark, source, INVENTORY, all_at_once=True)
+    return inventory.alert_reorders(counts, warehouse)
 
 
 def stream_quality_monitor(

@@ -33,7 +33,8 @@ def supplier_monthly_ranking(spark: SparkSession, source: Source) -> DataFrame:
 def supplier_lead_times(spark: SparkSession, source: Source) -> DataFrame:
     """Each supplier's typical and worst-case days from order to first delivery."""
     data = Datasets(spark, source)
-    return reliability.lead_time_percentiles(data.order_fact(), data.delivery_fact())
+    orders = data.order_fact(up_to="order_date")
+    return reliability.lead_time_percentiles(orders, data.delivery_fact())
 
 
 def carrier_promise_keeping(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,8 +1,11 @@
-"""Listing folders of Parquet files in Spark's catalog, so that SQL can read them by name."""
+"""Listing folders of files in Spark's catalog, so that SQL can read them by name.
+
+The entries are external tables, so changing or dropping one never deletes a file.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -19,15 +22,6 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _partition_clause(root: str, folder: str, keys: Sequence[str]) -> str:
-    values = dict(level.split("=", 1) for level in folder.split("/"))
-    spec = ", ".join(
-        f"{key} = {'NULL' if values[key] == NULL_PARTITION else sql_string(values[key])}"
-        for key in keys
-    )
-    return f"PARTITION ({spec}) LOCATION {sql_string(f'{root}/{folder}')}"
-
-
 def _listed_signature(spark: SparkSession, name: str) -> str | None:
     if not spark.catalog.tableExists(name):
         return None
@@ -37,29 +31,65 @@ def _listed_signature(spark: SparkSession, name: str) -> str | None:
     return properties[_SIGNATURE]
 
 
-def list_table(
+def _define(spark: SparkSession, name: str, definition: str, signature: str) -> bool:
+    """Make the entry anew unless it has this signature, and say whether it was made."""
+    if _listed_signature(spark, name) == signature:
+        return False
+    properties = f"TBLPROPERTIES ('{_SIGNATURE}' = {sql_string(signature)})"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} {definition} {properties}")
+    return True
+
+
+def list_files(
+    spark: SparkSession,
+    name: str,
+    types: Mapping[str, str],
+    folder: str,
+    file_format: str,
+    options: Mapping[str, str],
+) -> None:
+    """Make a table of the files that are now anywhere below a folder, read with these options."""
+    settings = {"recursiveFileLookup": "true", **options}.items()
+    listed = ", ".join(f"{sql_string(key)} = {sql_string(value)}" for key, value in settings)
+    source = f"USING {file_format} OPTIONS ({listed}) LOCATION {sql_string(folder)}"
+    definition = f"({ddl(types)}) {source}"
+    if not _define(spark, name, definition, definition):
+        spark.catalog.refreshTable(name)
+
+
+def list_folder(spark: SparkSession, name: str, types: Mapping[str, str], folder: str) -> None:
+    """Point a table at one folder. While its columns stay, readers never find it missing."""
+    definition = f"({ddl(types)}) USING parquet LOCATION {sql_string(folder)}"
+    if not _define(spark, name, definition, ddl(types)):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(folder)}")
+
+
+def _partition_clause(root: str, folder: str, keys: Sequence[str]) -> str:
+    values = dict(level.split("=", 1) for level in folder.split("/"))
+    spec = ", ".join(
+        f"{key} = {'NULL' if values[key] == NULL_PARTITION else sql_string(values[key])}"
+        for key in keys
+    )
+    return f"PARTITION ({spec}) LOCATION {sql_string(f'{root}/{folder}')}"
+
+
+def list_partitions(
     spark: SparkSession,
     name: str,
-    types: dict[str, str],
+    types: Mapping[str, str],
     keys: Sequence[str],
     root: str,
     folders: Sequence[str],
     edition: int,
 ) -> None:
-    """Make ``name`` an external table over ``folders``: one folder, or one per partition.
+    """Give a table one partition for each of the ``folders`` below ``root``.
 
-    An entry of the same ``edition`` just gains the partitions that it lacks. Any other is made
-    anew, which deletes no files because the table is external.
+    An entry of the same ``edition`` just gains the partitions that it lacks.
     """
-    signature = f"{root} {edition} {','.join(keys)}"
-    if _listed_signature(spark, name) != signature:
-        partitioned = f"PARTITIONED BY ({', '.join(keys)})" if keys else ""
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.sql(
-            f"CREATE TABLE {name} ({ddl(types)}) USING parquet {partitioned} "
-            f"LOCATION {sql_string(root if keys else f'{root}/{folders[0]}')} "
-            f"TBLPROPERTIES ('{_SIGNATURE}' = {sql_string(signature)})"
-        )
-    if keys and folders:
+    partitioned = f"PARTITIONED BY ({', '.join(keys)}) LOCATION {sql_string(root)}"
+    definition = f"({ddl(types)}) USING parquet {partitioned}"
+    _define(spark, name, definition, f"{edition} {partitioned}")
+    if folders:
         clauses = " ".join(_partition_clause(root, folder, keys) for folder in folders)
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")

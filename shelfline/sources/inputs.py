@@ -25,6 +25,8 @@ SCHEDULE_TYPES = {"feed": "string", "ingest_date": "date", "due_at": "timestamp_
 
 # By default a file stream passes over files that are a week older than the newest it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+# The most input that a failure can make a stream read again.
+BOUNDED_BATCHES = {"maxBytesPerTrigger": 256 * 2**30}
 
 
 def _read(spark: SparkSession, source: Source, name: str, types: dict[str, str]) -> DataFrame:
@@ -40,6 +42,15 @@ def read_raw(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     return _read(spark, source, f"raw_{feed.name}", feed.raw_types)
 
 
+def raw_version(source: Source, warehouse: Warehouse, feed: Feed) -> str | None:
+    """The tag for a table of ``warehouse`` that is built from all of a feed's rows in ``source``.
+
+    While that table and the warehouse's raw table have the same version, it is up to date. Of any
+    other source this cannot be known, so there is no tag.
+    """
+    return warehouse.table("raw", feed.name).version() if source == warehouse else None
+
+
 def raw_relation(source: Source, feed: Feed) -> str:
     """How SQL names a feed's raw table, with the columns and types that it is stored with."""
     if isinstance(source, Warehouse):
@@ -57,9 +68,15 @@ def read_load_schedule(spark: SparkSession, source: Source) -> DataFrame:
     return _read(spark, source, "load_schedule", SCHEDULE_TYPES)
 
 
-def stream_raw(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
-    """A feed's raw table as a stream, which grows with every file that is added to the table."""
-    reader = spark.readStream.options(**ANY_FILE_AGE)
+def stream_raw(
+    spark: SparkSession, source: Source, feed: Feed, *, all_at_once: bool = False
+) -> DataFrame:
+    """A feed's raw table as a stream, which grows with every file that is added to the table.
+
+    A long backlog is cut into batches of bounded size. Files that were written together come in
+    no particular order, so a stream that needs the order of arrival takes them ``all_at_once``.
+    """
+    reader = spark.readStream.options(**ANY_FILE_AGE, **({} if all_at_once else BOUNDED_BATCHES))
     if isinstance(source, Warehouse):
         types, path = feed.raw_types | {"write_id": "string"}, source.path("raw", feed.name)
     else:

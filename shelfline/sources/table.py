@@ -3,11 +3,12 @@
 Spark's own overwrite deletes the old files before it knows that the new ones will be complete.
 Here every write goes to a hidden folder, and one rename publishes it under a numbered name::
 
-    orders/write_id=000001-replace/ingest_date=2026-03-01/part-*.parquet
+    orders/write_id=000001-replace-3f9a61c2/ingest_date=2026-03-01/part-*.parquet
     orders/write_id=000002-append-batch7/ingest_date=2026-03-02/part-*.parquet
 
 So a failed job leaves the table as it was, a retried batch is recognised by its tag, and a
-running reader never loses its files. A table has one writer at a time.
+running reader never loses its files. A table has one writer at a time, and its file system must
+rename a folder in one step.
 """
 
 from __future__ import annotations
@@ -30,21 +31,27 @@ from shelfline.sources.storage import Storage
 
 REPLACE, APPEND, PATCH = "replace", "append", "patch"
 
-_WRITE_FOLDER = re.compile(r"write_id=(\d+)-([a-z]+)(?:-(.+))?")
+_WRITE_FOLDER = re.compile(r"write_id=(\d+)-([a-z]+)-(.+)")
 _LAYOUT_FILE = "_layout.json"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The date column that names a table's folders, and the sort order inside its files."""
+    """The date column that names a table's folders, and the sort order inside its files.
+
+    ``regroup`` brings the rows of each date together first. Rows that are read date by date
+    anyway are spared that shuffle.
+    """
 
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
+    regroup: bool = True
 
     def write(self, rows: DataFrame, path: str, file_format: str = "parquet") -> None:
+        """Write ``rows`` to a new folder in this layout."""
         partitions = [self.partition_by] if self.partition_by else []
-        if partitions:
+        if partitions and self.regroup:
             # Unlike repartition, a rebalance spreads one very large date over several tasks.
             rows = rows.hint("rebalance", *partitions)
         if self.cluster_by:
@@ -53,13 +60,13 @@ class Layout:
 
 
 UNPARTITIONED = Layout()
-BY_LOAD_DATE = Layout("ingest_date")
+BY_LOAD_DATE = Layout("ingest_date", regroup=False)
 
 
 class _Write(NamedTuple):
     number: int
     mode: str
-    tag: str | None
+    tag: str
     folder: str
 
 
@@ -79,13 +86,13 @@ class Table:
     def exists(self) -> bool:
         return bool(self._writes())
 
-    def tags(self) -> list[str | None]:
-        """The tag of each write that is part of the table, oldest first."""
-        return [write.tag for write in self._writes()]
+    def version(self) -> str | None:
+        """The tag of the last write, if there is one."""
+        return next((write.tag for write in reversed(self._writes())), None)
 
     def has(self, tag: str | None) -> bool:
         """Whether a write with this tag is part of the table."""
-        return tag is not None and tag in self.tags()
+        return any(write.tag == tag for write in self._writes())
 
     def read(
         self, *, only: str | None = None, before: str | None = None, after: str | None = None
@@ -162,10 +169,10 @@ class Table:
         return staged
 
     def publish(self, staged: str, mode: str = REPLACE, tag: str | None = None) -> Table:
-        """Make a staged folder part of the table."""
+        """Make a staged folder part of the table. A write without a tag gets a unique one."""
         number = max((write.number for write in self._writes()), default=0) + 1
-        suffix = f"-{tag}" if tag else ""
-        self._storage.move(staged, f"{self.path}/write_id={number:06d}-{mode}{suffix}")
+        folder = f"write_id={number:06d}-{mode}-{tag or uuid.uuid4().hex[:8]}"
+        self._storage.move(staged, f"{self.path}/{folder}")
         return self.register()
 
     def register(self) -> Table:
@@ -176,9 +183,12 @@ class Table:
         folders = self._live_partitions(writes) if keys else [write.folder for write in writes]
         if any(write.mode == APPEND for write in writes):
             types, keys = types | {"write_id": "string"}, ["write_id", *keys]
-        # Appending leaves earlier folders valid, so only other writes call for a fresh entry.
-        edition = max((write.number for write in writes if write.mode != APPEND), default=0)
-        catalog.list_table(self.spark, self.name, types, keys, self.path, folders, edition)
+        if keys:
+            # Appending leaves earlier folders valid, so only other writes call for a fresh entry.
+            edition = max((write.number for write in writes if write.mode != APPEND), default=0)
+            catalog.list_partitions(self.spark, self.name, types, keys, self.path, folders, edition)
+        else:
+            catalog.list_folder(self.spark, self.name, types, f"{self.path}/{folders[0]}")
         return self
 
     def _write_once(self, rows: DataFrame, mode: str, tag: str | None) -> Table:

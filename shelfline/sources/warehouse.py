@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.session import scratch_path
-from shelfline.sources.catalog import sql_string
+from shelfline.sources.catalog import list_files, sql_string
 from shelfline.sources.storage import Storage
 from shelfline.sources.table import UNPARTITIONED, Layout, Table
 
@@ -27,6 +28,12 @@ class Warehouse:
         self.root = self._storage.qualified(root)
         self._created_schemas: set[str] = set()
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, Warehouse) and other.root == self.root
+
+    def __hash__(self) -> int:
+        return hash(self.root)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse in the shared folder, for a run that must disturb no other."""
@@ -60,6 +67,15 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self._schema(layer)}.{name} AS {query}")
         return self.view(layer, name)
 
+    def publish_files(
+        self, name: str, types: Mapping[str, str], folder: str, file_format: str, **options: str
+    ) -> DataFrame:
+        """List files where they lie as a table of the raw layer, and return it as read by name."""
+        table = f"{self._schema('raw')}.{name}"
+        location = Storage(self.spark, folder).qualified(folder)
+        list_files(self.spark, table, types, location, file_format, options)
+        return self.spark.table(table)
+
     def view(self, layer: str, name: str) -> DataFrame:
         """Read a published view by its name."""
         return self.spark.table(f"{self.name}_{layer}.{name}")

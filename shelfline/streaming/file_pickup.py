@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfline.feeds import FEEDS, Feed, ddl
 from shelfline.operators.csv_load import lines_set_aside, parse_feed
 from shelfline.session import concurrently
-from shelfline.sources.inputs import ANY_FILE_AGE
+from shelfline.sources.inputs import ANY_FILE_AGE, BOUNDED_BATCHES
 from shelfline.sources.landing import number_lines, scan_text
 from shelfline.sources.table import BY_LOAD_DATE, Layout, Table
 from shelfline.sources.warehouse import Warehouse
@@ -34,6 +34,6 @@ def pick_up_files(landing_dir: str, warehouse: Warehouse) -> dict[Feed, Table]:
         additions[set_aside] = lines_set_aside(lines)
         concurrently(spark, lambda table: table.append(additions[table], tag), additions)
 
-    files = scan_text(spark.readStream.options(**ANY_FILE_AGE), landing_dir)
+    files = scan_text(spark.readStream.options(**ANY_FILE_AGE, **BOUNDED_BATCHES), landing_dir)
     run_stream(files, load, warehouse, "file_pickup")
     return tables

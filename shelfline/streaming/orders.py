@@ -44,32 +44,32 @@ def track_fill_rate(raw_orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep each store's fill rate current, counting every order by its newest version.
 
     The stream's state knows each order's newest version, and a ledger what it was counted as
-    before, so a batch only books the difference. All entries of an order are filed under the day
-    on which the stream first saw it, and a batch reads just the days of its own orders.
+    before, so a batch only books the difference. All entries of an order are filed under the week
+    of the load that first brought it, and a batch reads just the weeks of its own orders.
     """
     totals = ["order_count", "delivered_order_count"]
-    today = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()).cast("date")
+    first_load = F.min(F.struct("batch_time", "ingest_date")).ingest_date
     newest = (
         raw_orders.where(known("order_id"))
-        .withColumn("seen_on", today)
+        .withColumn("batch_time", F.current_timestamp())
         .groupBy("order_id")
         .agg(
             F.max(F.struct(*ORDERS.recency)).alias("version"),
             F.count("*").alias("rows_seen"),
-            F.min("seen_on").alias("first_seen_on"),
+            F.trunc(first_load, "week").alias("first_week"),
         )
-        .select("version.*", "rows_seen", "first_seen_on")
+        .select("version.*", "rows_seen", "first_week")
         .withColumn("delivered", is_delivered())
-        .select("order_id", "store_id", "delivered", "rows_seen", "first_seen_on")
+        .select("order_id", "store_id", "delivered", "rows_seen", "first_week")
     )
-    ledger = warehouse.table("streams", "fill_rate_ledger", Layout("first_seen_on"))
+    ledger = warehouse.table("streams", "fill_rate_ledger", Layout("first_week"))
     rates = warehouse.table("streams", "store_fill_rate").create(
         "store_id string, order_count bigint, delivered_order_count bigint, fill_rate double"
     )
 
     def book(batch: DataFrame, tag: str) -> None:
         booked = ledger.append(batch, tag).read(only=tag)
-        earlier = ledger.read(before=tag).where(F.col("first_seen_on").isin(ledger.dates(tag)))
+        earlier = ledger.read(before=tag).where(F.col("first_week").isin(ledger.dates(tag)))
         withdrawn = latest_per_key(
             earlier.join(booked, "order_id", "semi"), ["order_id"], ["rows_seen"]
         )
