@@ -96,7 +96,7 @@ class LateDeliveryModel:
                 F.col("member").alias(factor), "orders", "misses"
             )
             orders = (
-                orders.join(members, factor, "left")
+                look_up(orders, members, factor)
                 .withColumn(f"{factor}_record", _log_odds(rate) - _log_odds(usual))
                 .drop("orders", "misses")
             )

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.relational import known, look_up, union_all
+from shelfline.operators.relational import known, look_up, sum_if, union_all
 
 # The counts to make, by name: all ids (``None``), or the ids with a row that meets a test.
 Counts = Mapping[str, Column | None]
@@ -36,7 +36,7 @@ def bundle_ids(rows: DataFrame, id_column: str) -> DataFrame:
 
     Nearly all ids occur with just one set of values. Those with the same values become a bundle:
     one row with their number as ``bundle_size``, and no id. The other ids keep their distinct
-    rows, so that they can still be counted once in a group that several of these rows reach.
+    rows, of size 0, so that each is still counted once in a group that several of its rows reach.
     """
     rows = rows.where(known(id_column))
     others = [column for column in rows.columns if column != id_column]
@@ -44,14 +44,13 @@ def bundle_ids(rows: DataFrame, id_column: str) -> DataFrame:
     per_id = rows.groupBy(id_column).agg(
         F.min(values).alias("_values"), (F.min(values) != F.max(values)).alias("_varies")
     )
-    bundles = (
-        per_id.where("NOT _varies")
-        .select("_values.*")
-        .groupBy(*others)
-        .agg(F.count("*").alias("bundle_size"))
+    alike = per_id.where("NOT _varies").select("_values.*")
+    loose = look_up(rows, per_id.where("_varies"), id_column, "semi")
+    return (
+        union_all([alike, loose])
+        .groupBy(*rows.columns)
+        .agg(F.count_if(~known(id_column)).alias("bundle_size"))
     )
-    loose = look_up(rows, per_id.where("_varies").select(id_column), id_column, "semi")
-    return union_all([bundles, loose.distinct()])
 
 
 def count_bundled_ids(
@@ -60,8 +59,7 @@ def count_bundled_ids(
     """``count_ids`` for the rows of ``bundle_ids``. A bundle may reach each group only once."""
 
     def ids_meeting(test: Column) -> Column:
-        bundled = F.sum(F.when(test, F.col("bundle_size")))
-        return F.coalesce(bundled, F.bool_or(test).cast("bigint"), F.lit(0))
+        return F.greatest(sum_if(test, "bundle_size"), F.bool_or(test).cast("bigint"))
 
     per_id = rows.groupBy(*keys, id_column).agg(
         *(ids_meeting(test).alias(name) for name, test in _tests(counts).items())

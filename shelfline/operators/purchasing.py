@@ -134,7 +134,7 @@ def _latest_day_with_enough(needs: DataFrame, purchases: DataFrame) -> DataFrame
         "days",
         lambda day: (day.order_date <= F.col("reversal_date")) & (day.largest >= F.col("quantity")),
     )
-    return needs.join(calendars, SUPPLY_LINE).select(
+    return look_up(needs, calendars, SUPPLY_LINE, "inner").select(
         *needs.columns, F.array_max(possible).order_date.alias("order_date")
     )
 
@@ -179,7 +179,7 @@ def match_reversals(orders: DataFrame) -> DataFrame:
         .transform(_latest_day_with_enough, purchases)
         .transform(_best_order_of_day, purchases)
     )
-    return reversals.join(matches, need, "left").select(
+    return look_up(reversals, matches, need).select(
         "reversal_id",
         F.col("quantity").alias("reversed_quantity"),
         F.col("original.order_id").alias("original_order_id"),

@@ -33,15 +33,17 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 
 
 def look_up(
-    rows: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left"
+    rows: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left"
 ) -> DataFrame:
-    """Join rows with a dimension of any size, on a key that may be hot among the rows.
+    """Join rows with a dimension of any size, on a key that may be hot. Null matches nothing.
 
-    Spark broadcasts the dimension only if it is small. Beyond that it splits hot keys, but not
-    if the dimension is still partitioned by the key, as it is after being reduced to one row per
-    key. The rebalance takes that partitioning away.
+    Spark broadcasts the dimension only if it is small. Beyond that it splits hot keys, but not if
+    the step before or after the join shares its partitioning, as a grouping by the key would.
+    Joining on the key packed into one value keeps these steps apart.
     """
-    return rows.join(dimension.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    packed = dimension.where(known(*keys)).withColumn("_key", F.struct(*keys)).drop(*keys)
+    return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
 def share(part: str, whole: str) -> Column:

@@ -44,7 +44,7 @@ def add_new_files(table: Table, rows: DataFrame) -> None:
     rows = materialize(rows)
     same_dates = F.col("ingest_date").isin(_distinct_dates(rows, "ingest_date"))
     taken = table.read().where(same_dates).select("file_path").dropna().distinct()
-    table.append(look_up(rows, taken, "file_path", "anti").select(*rows.columns))
+    table.append(look_up(rows, materialize(taken), "file_path", "anti"))
 
 
 def merge_versions(
@@ -141,7 +141,7 @@ def store_sku_metrics_refresh(
     skus = materialize(new_skus.distinct().withColumn("has_new_record", F.lit(True)))
 
     def select_pairs(rows: DataFrame, touched: bool) -> DataFrame:
-        marked = rows.join(pairs, PAIR, "left").join(skus, "sku_id", "left")
+        marked = look_up(look_up(rows, pairs, PAIR), skus, "sku_id")
         is_touched = F.coalesce("has_new_rows", "has_new_record", F.lit(False))
         return marked.where(is_touched == touched).select(*rows.columns)
 

@@ -11,7 +11,7 @@ from shelfline.feeds import DELIVERIES
 from shelfline.functions.rules import is_delivered, is_on_time
 from shelfline.operators.merge import upsert
 from shelfline.operators.refine import refine
-from shelfline.operators.relational import known, union_all
+from shelfline.operators.relational import known, look_up, union_all
 from shelfline.session import materialize
 from shelfline.sources.table import Layout
 from shelfline.sources.warehouse import Warehouse
@@ -36,15 +36,15 @@ def _weekly_sightings(events: DataFrame) -> DataFrame:
 
 
 def _pair_up(order_side: DataFrame, delivery_side: DataFrame) -> DataFrame:
-    orders = order_side.where(~known("delivery_id")).alias("o")
-    deliveries = delivery_side.where(known("delivery_id")).alias("d")
-    both_seen = F.greatest("o.first_at", "d.first_at")
+    orders = order_side.where(~known("delivery_id")).select(
+        "order_id", "supplier_id", F.struct("first_at", "last_at").alias("order")
+    )
+    deliveries = delivery_side.where(known("delivery_id")).drop("supplier_id")
+    both_seen = F.greatest("order.first_at", "first_at")
     return (
-        orders.join(deliveries, "order_id")
-        .where(both_seen <= F.least("o.last_at", "d.last_at") + F.lit(MATCH_WINDOW))
-        .select(
-            "d.delivery_id", "order_id", "o.supplier_id", "d.on_time", both_seen.alias("matched_at")
-        )
+        look_up(deliveries, orders, "order_id", "inner")
+        .where(both_seen <= F.least("order.last_at", "last_at") + F.lit(MATCH_WINDOW))
+        .select(*_MATCH, "on_time", both_seen.alias("matched_at"))
     )
 
 
