@@ -34,6 +34,11 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
+def values(rows: DataFrame, column: str) -> list:
+    """The values of one column, in the order in which the rows come."""
+    return [row[column] for row in rows.collect()]
+
+
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each table in a folder."""
     connection = duckdb.connect()

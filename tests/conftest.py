@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from shelfline import Warehouse, build_session
+from shelfline.sources.table import Table
+from tests import awkward
+from tests.rows import add_rows
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +43,32 @@ def larger_sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """Small tables that are full of nulls, ties, repeats and broken text."""
+    return add_rows(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture
+def stopped_before():
+    """A block in which the job must be stopped just before it publishes a certain table."""
+
+    @contextmanager
+    def stop(table_name: str):
+        publish = Table.publish
+
+        def publish_unless_stopped(table, *args, **kwargs):
+            if table.name.endswith(table_name):
+                raise OSError("stopped")
+            return publish(table, *args, **kwargs)
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped"):
+            patch.setattr(Table, "publish", publish_unless_stopped)
+            yield
+
+    return stop
