@@ -13,9 +13,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import plans
+from shelfline.plans.late_data import update_order_fact
 from shelfline.plans.runs import run_warehouse
 from shelfline.plans.scheduled import run_and_alert
 from shelfline.session import build_session
+from shelfline.sources.landing import read_landed_files
 from shelfline.sources.warehouse import Warehouse
 
 
@@ -49,11 +51,14 @@ def _parser() -> argparse.ArgumentParser:
         type=datetime.fromisoformat,
         help="the scheduled time that this run is for; calling again with it resumes the run",
     )
+    run.add_argument("--order-fact", action="store_true", help="merge new orders into their facts")
 
     job = commands.add_parser("job", help="run one job")
     job.add_argument("job", choices=find_jobs(), metavar="JOB")
     job.add_argument("--source", help="folder of input tables; by default the warehouse's own")
     job.add_argument("--warehouse", help="folder of the warehouse; by default a scratch one")
+    job.add_argument("--landing", help="folder of CSV files to archive in the warehouse first")
+    job.add_argument("--schedule", help="Parquet table of the loads due, to store there first")
     job.add_argument("--output", help="new folder for the result as Parquet; else it is previewed")
     job.add_argument("--cutoff", type=date.fromisoformat, help="the day up to which a model learns")
 
@@ -68,9 +73,13 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     options = {"backlog": args.backlog, "strict": args.strict}
     if args.schedule:
         schedule, deadline = spark.read.parquet(args.schedule), args.deadline or datetime.now()
-        return 0 if run_and_alert(args.landing, warehouse, schedule, deadline, **options) else 1
-    run_id = args.deadline.isoformat() if args.deadline else None
-    run_warehouse(args.landing, warehouse, run_id=run_id, **options)
+        if not run_and_alert(args.landing, warehouse, schedule, deadline, **options):
+            return 1
+    else:
+        run_id = args.deadline.isoformat() if args.deadline else None
+        run_warehouse(args.landing, warehouse, run_id=run_id, **options)
+    if args.order_fact:
+        update_order_fact(warehouse)
     return 0
 
 
@@ -81,7 +90,13 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> int:
         raise SystemExit(f"{args.job} has no use for --{unknown.pop()}.")
     if not (args.source or args.warehouse):
         raise SystemExit("Give --source, --warehouse or both.")
+    if args.source and (args.landing or args.schedule):
+        raise SystemExit("A --source has its own landed lines and schedule.")
     warehouse = Warehouse(spark, args.warehouse, args.name) if args.warehouse else None
+    if args.landing:
+        warehouse.save("raw", "landing_lines", read_landed_files(spark, args.landing))
+    if args.schedule:
+        warehouse.save("raw", "load_schedule", spark.read.parquet(args.schedule))
     if "warehouse" in _parameters(job):
         options["warehouse"] = warehouse
 

@@ -17,6 +17,7 @@ from shelfline.functions.csv_lines import (
     split_fields,
     without_byte_order_mark,
 )
+from shelfline.operators.relational import known, look_up
 from shelfline.session import materialize
 
 
@@ -57,6 +58,12 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+def without_files_of(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of those files from which ``stored`` has no row."""
+    taken = stored.where(known("file_path")).select("file_path").distinct()
+    return look_up(rows, materialize(taken), "file_path", "anti")
+
+
 def lines_set_aside(lines: DataFrame) -> DataFrame:
     """The data lines that cannot be cut into fields, because their quoting is broken."""
     return lines.where(_is_data_line() & ~is_well_quoted(F.col("line_text")) & _is_loaded_path())

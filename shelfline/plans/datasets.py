@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.feeds import DELIVERIES, FEEDS, INVENTORY, ORDERS, PRODUCTS, Feed
 from shelfline.operators import dimensions, facts, stock
-from shelfline.operators.csv_load import parse_feed
+from shelfline.operators.csv_load import parse_feed, without_files_of
 from shelfline.operators.refine import refine
 from shelfline.sources.inputs import Source, raw_version, read_landing_lines, read_raw
 from shelfline.sources.warehouse import Warehouse
@@ -34,7 +34,10 @@ class Datasets:
 
     def landed(self, feed: Feed) -> DataFrame:
         """A feed's rows in the files that wait to be loaded."""
-        return parse_feed(read_landing_lines(self.spark, self.source), feed)
+        rows = parse_feed(read_landing_lines(self.spark, self.source), feed)
+        if isinstance(self.source, Warehouse):
+            return without_files_of(rows, self.source.table("raw", feed.name).read())
+        return rows
 
     def refined(self, feed: Feed, *carried: str) -> DataFrame:
         """A feed's refined table, followed by any ``carried`` columns of its raw rows."""

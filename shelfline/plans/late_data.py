@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds import DAILY_FEEDS, INVENTORY, ORDERS, PRODUCTS, STORES, Feed
+from shelfline.operators.csv_load import without_files_of
 from shelfline.operators.facts import ORDER_FACT_COLUMNS, ORDER_PRECEDENCE, PAIR, current_orders
 from shelfline.operators.merge import join_on_keys, upsert, winning_changes
 from shelfline.operators.profiling import labelled
@@ -20,7 +21,7 @@ from shelfline.operators.refine import STORE_PRECEDENCE, current_stores, refine
 from shelfline.operators.relational import look_up, union_all
 from shelfline.operators.views import STORE_SKU_METRICS
 from shelfline.plans.datasets import Datasets
-from shelfline.plans.marts import fact_table
+from shelfline.plans.marts import fact_table, order_fact
 from shelfline.session import concurrently, materialize
 from shelfline.sources.inputs import Source
 from shelfline.sources.table import BY_LOAD_DATE, Table
@@ -32,6 +33,7 @@ def _stored(table: Table, initial_rows: DataFrame) -> DataFrame:
 
 
 def _distinct_dates(rows: DataFrame, *columns: str) -> list[date]:
+    """The partitions that rows belong to, of which there are no more than days in the calendar."""
     days = rows.select(F.explode(F.array(*columns)).alias("day")).dropna().distinct()
     return [row.day for row in days.collect()]
 
@@ -43,12 +45,15 @@ def add_new_files(table: Table, rows: DataFrame) -> None:
     """
     rows = materialize(rows)
     same_dates = F.col("ingest_date").isin(_distinct_dates(rows, "ingest_date"))
-    taken = table.read().where(same_dates).select("file_path").dropna().distinct()
-    table.append(look_up(rows, materialize(taken), "file_path", "anti"))
+    table.append(without_files_of(rows, table.read().where(same_dates)))
 
 
 def merge_versions(
-    table: Table, changes: DataFrame, precedence: Sequence[str], columns: Sequence[str]
+    table: Table,
+    changes: DataFrame,
+    precedence: Sequence[str],
+    columns: Sequence[str],
+    tag: str | None = None,
 ) -> DataFrame:
     """Merge the changes that outrank the stored rows; return the table with a ``merge_action``.
 
@@ -58,10 +63,12 @@ def merge_versions(
     keys, stored = columns[:1], table.read()
     winners = materialize(winning_changes(stored, materialize(changes), keys, precedence, columns))
     if day := table.layout.partition_by:
-        if dates := _distinct_dates(winners, day, f"replaced.{day}"):
-            table.replace_dates(upsert(stored.where(F.col(day).isin(dates)), winners, keys), dates)
+        dates = _distinct_dates(winners, day, f"replaced.{day}")
+        if dates or tag:
+            rewritten = upsert(stored.where(F.col(day).isin(dates)), winners, keys)
+            table.replace_dates(rewritten, dates, tag)
     elif not winners.isEmpty():
-        table.replace(upsert(stored, winners, keys))
+        table.replace(upsert(stored, winners, keys), tag)
     actions = winners.select(*keys, "merge_action")
     merged = join_on_keys(table.read().select(*columns), actions, keys, "left")
     return merged.fillna({"merge_action": "UNCHANGED"})
@@ -111,6 +118,17 @@ def orders_upsert(
     return merge_versions(table, changes, ORDER_PRECEDENCE, ORDER_FACT_COLUMNS)
 
 
+def update_order_fact(warehouse: Warehouse) -> None:
+    """Catch the order fact table up with the warehouse's raw orders, merging only the new loads."""
+    raw, table = warehouse.table("raw", ORDERS.name), fact_table(warehouse, ORDERS)
+    covered, newest = table.version(), raw.version()
+    if not raw.has(covered):
+        order_fact(warehouse.spark, warehouse, warehouse)
+    elif covered != newest:
+        changes = current_orders(raw.read(after=covered).select(*ORDERS.raw_types))
+        merge_versions(table, changes, ORDER_PRECEDENCE, ORDER_FACT_COLUMNS, newest)
+
+
 def stores_upsert(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:

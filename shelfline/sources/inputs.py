@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.feeds import Feed, ddl
 from shelfline.functions.csv_lines import origin
+from shelfline.sources.storage import Storage
 from shelfline.sources.warehouse import Warehouse
 
 Source = str | Warehouse
@@ -76,10 +77,11 @@ def stream_raw(
     A long backlog is cut into batches of bounded size. Files that were written together come in
     no particular order, so a stream that needs the order of arrival takes them ``all_at_once``.
     """
-    reader = spark.readStream.options(**ANY_FILE_AGE, **({} if all_at_once else BOUNDED_BATCHES))
+    options = ANY_FILE_AGE | ({} if all_at_once else BOUNDED_BATCHES)
     if isinstance(source, Warehouse):
-        types, path = feed.raw_types | {"write_id": "string"}, source.path("raw", feed.name)
-    else:
-        # Written as a pattern, the path may name a single file as well as a folder.
-        types, path = feed.raw_types, f"{source}/{{raw_{feed.name}.parquet}}"
-    return reader.schema(ddl(types)).parquet(path).select(*feed.raw_types)
+        return source.table("raw", feed.name).read_stream(**options).select(*feed.raw_types)
+    name = f"raw_{feed.name}.parquet"
+    # A stream accepts a single file only if it is written as a pattern.
+    pattern = name if Storage(spark, source).is_folder(f"{source}/{name}") else f"{{{name}}}"
+    reader = spark.readStream.schema(ddl(feed.raw_types)).options(**options)
+    return reader.parquet(f"{source}/{pattern}").select(*feed.raw_types)

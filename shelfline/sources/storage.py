@@ -19,6 +19,9 @@ class Storage:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def is_folder(self, path: str) -> bool:
+        return self._files.getFileStatus(self._path(path)).isDirectory()
+
     def names(self, folder: str) -> list[str]:
         """The sorted entries of a folder, without those that Spark treats as hidden."""
         if not self.exists(folder):

@@ -31,6 +31,7 @@ from shelfline.sources.storage import Storage
 
 REPLACE, APPEND, PATCH = "replace", "append", "patch"
 
+_WRITE_ID = {"write_id": "string"}
 _WRITE_FOLDER = re.compile(r"write_id=(\d+)-([a-z]+)-(.+)")
 _LAYOUT_FILE = "_layout.json"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -118,6 +119,19 @@ class Table:
         with default_settings(self.spark, {_LISTING_TASKS: cores}):
             return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*types)
 
+    def read_stream(self, **options: object) -> DataFrame:
+        """The rows published so far as a file stream, which skips the files of its earlier runs."""
+        writes = self._writes()
+        types, _ = self._stored(writes)
+        folders = ",".join(write.folder for write in writes)
+        reader = self.spark.readStream.schema(ddl(types | _WRITE_ID))
+        reader = reader.options(basePath=self.path, **options)
+        return reader.parquet(f"{self.path}/{{{folders}}}").select(*types)
+
+    def file_types(self) -> dict[str, str]:
+        """The columns and types that the files of the last write declare themselves."""
+        return dict(self.spark.read.parquet(f"{self.path}/{self._writes()[-1].folder}").dtypes)
+
     def dates(self, tag: str) -> list[date]:
         """The partitions that one write has files in, oldest first."""
         folders = self._live_partitions([write for write in self._writes() if write.tag == tag])
@@ -146,14 +160,16 @@ class Table:
         """Add ``rows``, unless the write called ``tag`` was already made."""
         return self._write_once(rows, APPEND, tag)
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date]) -> Table:
+    def replace_dates(
+        self, rows: DataFrame, dates: Iterable[date], tag: str | None = None
+    ) -> Table:
         """Make ``rows`` the content of these partitions, and leave the other files alone."""
         staged = self.stage(rows, PATCH)
         folders = {f"{self._stored(self._writes())[1].partition_by}={day}" for day in dates}
         # A date that has lost all its rows needs an empty folder to hide the old one.
         for emptied in folders.difference(self._storage.names(staged)):
             self._storage.make_folder(f"{staged}/{emptied}")
-        return self.publish(staged, PATCH)
+        return self.publish(staged, PATCH, tag)
 
     def stage(self, rows: DataFrame, mode: str = REPLACE) -> str:
         """Write ``rows`` where readers don't see them, and return that folder."""
@@ -182,7 +198,7 @@ class Table:
         keys = [layout.partition_by] if layout.partition_by else []
         folders = self._live_partitions(writes) if keys else [write.folder for write in writes]
         if any(write.mode == APPEND for write in writes):
-            types, keys = types | {"write_id": "string"}, ["write_id", *keys]
+            types, keys = types | _WRITE_ID, [*_WRITE_ID, *keys]
         if keys:
             # Appending leaves earlier folders valid, so only other writes call for a fresh entry.
             edition = max((write.number for write in writes if write.mode != APPEND), default=0)

@@ -21,6 +21,12 @@ MATCH_WINDOW = timedelta(weeks=2)
 DELIVERY_GRACE = timedelta(hours=72)
 
 _MATCH = ["delivery_id", "order_id", "supplier_id"]
+_ONE_PER_MATCH = """
+    SELECT delivery_id, order_id, supplier_id, bool_or(on_time) AS on_time,
+        min(matched_at) AS matched_at
+    FROM {rows}
+    GROUP BY delivery_id, order_id, supplier_id
+"""
 
 
 def _weekly_sightings(events: DataFrame) -> DataFrame:
@@ -48,12 +54,6 @@ def _pair_up(order_side: DataFrame, delivery_side: DataFrame) -> DataFrame:
     )
 
 
-def _one_per_match(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy(*_MATCH).agg(
-        F.bool_or("on_time").alias("on_time"), F.min("matched_at").alias("matched_at")
-    )
-
-
 def match_deliveries(
     raw_orders: DataFrame, raw_deliveries: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
@@ -61,7 +61,8 @@ def match_deliveries(
 
     A stream-stream join would compare every copy of a much repeated order with each of its
     deliveries, all in one task. Here sightings are reduced first and kept by week of arrival. A
-    batch is joined with the weeks within its reach, where Spark is free to split a hot key.
+    batch is joined with the weeks within its reach, where Spark is free to split a hot key. A row
+    that is sent again finds its match again, so the view that is returned merges these findings.
     """
     deliveries = refine(raw_deliveries, DELIVERIES, "arrived_at").where(known("delivery_status"))
     on_time = is_on_time().alias("on_time")
@@ -73,7 +74,7 @@ def match_deliveries(
     ).where(known("order_id"))
     sightings = warehouse.table("streams", "sightings", Layout("arrival_week"))
     sightings.create(_weekly_sightings(events).schema)
-    matches = warehouse.table("streams", "delivery_matches").create(
+    found = warehouse.table("streams", "matches_found").create(
         "delivery_id string, order_id string, supplier_id string, on_time boolean, "
         "matched_at timestamp_ntz"
     )
@@ -88,10 +89,11 @@ def match_deliveries(
             )
         earlier = sightings.read(before=tag).where(in_reach)
         pairs = _pair_up(new, new.unionByName(earlier)).unionByName(_pair_up(earlier, new))
-        matches.append(_one_per_match(pairs), tag)
+        found.append(warehouse.spark.sql(_ONE_PER_MATCH, rows=pairs), tag)
 
     run_stream(events, match, warehouse, "delivery_matches")
-    return _one_per_match(matches.read())
+    current = _ONE_PER_MATCH.format(rows=found.register().name)
+    return warehouse.publish_view("streams", "delivery_matches", current)
 
 
 def alert_missing_deliveries(

@@ -30,9 +30,14 @@ def pick_up_files(landing_dir: str, warehouse: Warehouse) -> dict[Feed, Table]:
 
     def load(batch: DataFrame, tag: str) -> None:
         lines = number_lines(batch, landing_dir)
-        additions = {table: parse_feed(lines, feed) for feed, table in tables.items()}
-        additions[set_aside] = lines_set_aside(lines)
-        concurrently(spark, lambda table: table.append(additions[table], tag), additions)
+
+        def append(feed: Feed | None) -> None:
+            if feed:
+                tables[feed].append(parse_feed(lines, feed), tag)
+            else:
+                set_aside.append(lines_set_aside(lines), tag)
+
+        concurrently(spark, append, [*FEEDS, None])
 
     files = scan_text(spark.readStream.options(**ANY_FILE_AGE, **BOUNDED_BATCHES), landing_dir)
     run_stream(files, load, warehouse, "file_pickup")

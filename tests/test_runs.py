@@ -149,13 +149,27 @@ def test_no_stage_fails_on_the_sample_tables(spark, sample_dir):
     assert set(values(journal, "outcome")) == {"SUCCEEDED"}
 
 
-def test_the_command_line_loads_a_warehouse_and_reports_from_it(spark, landing_dir, tmp_path):
-    place = ["--warehouse", str(tmp_path / "warehouse"), "--name", "from_command_line"]
-    output = str(tmp_path / "rates")
-
-    assert cli.main(["run", "--landing", str(landing_dir), *place]) == 0
-    assert cli.main(["job", "stream_store_fill_rate", "--output", output, *place]) == 0
-    assert_same_rows(spark.read.parquet(output), [("S1", 1, 1, 1.0)])
+def test_the_command_line_keeps_a_warehouse_and_reports_from_it(spark, landing_dir, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "from_command_line")
+    place = ["--landing", str(landing_dir), "--warehouse", warehouse.root, "--name", warehouse.name]
+
+    def result_of(job: str):
+        assert cli.main(["job", job, "--output", str(tmp_path / job), *place]) == 0
+        return spark.read.parquet(str(tmp_path / job))
+
+    assert cli.main(["run", "--order-fact", *place]) == 0
+    cancelled = SOUND_LINES[ORDERS].replace("Delivered", "Cancelled")
+    write_file(landing_dir, "orders/2026/01/06/a.csv", "renamed", cancelled)
+    refreshed = result_of("late_partition_refresh").where("refresh_action <> 'UNTOUCHED'")
+    assert_same_rows(refreshed, [("orders", day(6), 0, 1, "CREATED")])
+    assert sorted(values(result_of("csv_header_drift"), "verdict")) == ["CHANGED"] + ["MATCH"] * 5
+
+    assert cli.main(["run", "--order-fact", *place]) == 0
+    assert_same_rows(result_of("stream_store_fill_rate"), [("S1", 1, 0, 0.0)])
+    facts = marts.fact_table(warehouse, ORDERS)
+    assert values(facts.read(), "status") == ["Cancelled"]
+    assert facts.version() == warehouse.table("raw", "orders").version()
+    assert facts.superseded() == []
 
 
 def test_the_command_line_describes_every_job(capsys):

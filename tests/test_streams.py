@@ -7,17 +7,18 @@ from datetime import timedelta
 
 import pytest
 
-from shelfline.plans import streams
+from shelfline.feeds import ORDERS
+from shelfline.plans import raw_layer, streams
 from shelfline.sources import inputs
 from tests import awkward
 from tests.comparing import assert_matches_sql, assert_same_rows, values
-from tests.rows import add_rows, count, day, delivery, night_after, order
+from tests.rows import add_rows, count, day, delivery, landed_file, night_after, order
 
 # Each stream, with the table that one of its batches publishes last.
 LAST_TABLES = {
     streams.stream_refine_orders: "refined_orders",
     streams.stream_store_fill_rate: "store_fill_rate",
-    streams.stream_order_delivery_match: "delivery_matches",
+    streams.stream_order_delivery_match: "matches_found",
     streams.stream_missing_delivery_alerts: "awaited_deliveries",
     streams.stream_inventory_position: "stock_positions",
     streams.stream_reorder_alerts: "watched_positions",
@@ -59,6 +60,21 @@ def test_rows_may_come_in_any_order_and_any_batches(spark, tmp_path, monkeypatch
     assert_matches_sql(job(spark, source), job.__name__, source)
 
 
+def test_a_stream_skips_what_a_reload_has_superseded(spark, warehouse, tmp_path):
+    source = add_rows(tmp_path, landing_lines=landed_file(ORDERS, 5, order()))
+    for _ in range(2):
+        raw_layer.raw_layer_load(spark, source, warehouse)
+    windows = streams.stream_quality_monitor(spark, warehouse, warehouse)
+    assert values(windows, "row_count") == [1] * 7
+
+
+def test_a_stream_takes_the_load_date_from_partition_folders(spark, awkward_dir, tmp_path):
+    orders = inputs.read_raw(spark, awkward_dir, ORDERS)
+    orders.write.partitionBy("ingest_date").parquet(str(tmp_path / "raw_orders.parquet"))
+    rates = streams.stream_store_fill_rate(spark, str(tmp_path))
+    assert_matches_sql(rates, "stream_store_fill_rate", awkward_dir)
+
+
 def test_a_match_reaches_exactly_two_weeks_in_either_direction(spark, warehouse, tmp_path):
     too_late = night_after(29) + timedelta(seconds=1)
     arrivals = [
