@@ -1,7 +1,9 @@
 """Expressions over the paths and lines of landed CSV files.
 
-Spark's CSV reader repairs bad quoting silently and skips lines of blanks, so it can neither keep
-values as sent nor say which lines were at fault. Lines are therefore read as text and cut here.
+Spark's CSV parser repairs bad quoting silently, skips lines of blanks and drops some control
+characters, so it can neither keep values as sent nor say which lines were at fault. Lines are
+therefore read as text and cut here.
+
 All loops in the patterns are possessive: matching takes linear time on lines of any length.
 """
 

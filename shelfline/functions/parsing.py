@@ -70,17 +70,17 @@ def iso_timestamp(text: Column) -> Column:
 
 def mixed_date(text: Column) -> Column:
     """Read 2026-1-25, 25-Jan-2026, 1/25/2026 or 25/1/2026. An ambiguous date is never guessed."""
-    slashes_as_iso = F.regexp_replace(text, _CLEAR_SLASH_DATE, "$5-$1$4-$2$3")
+    slash_date = F.regexp_replace(text, _CLEAR_SLASH_DATE, "$5-$1$4-$2$3").try_cast("date")
     return (
-        F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
-        .when(text.rlike(_CLEAR_SLASH_DATE), slashes_as_iso.try_cast("date"))
+        F.when(text.contains("/"), F.when(text.rlike(_CLEAR_SLASH_DATE), slash_date))
+        .when(text.rlike(_ISO_DATE), text.try_cast("date"))
         .when(text.rlike(_NAMED_MONTH_DATE), F.try_to_date(text, "d-MMM-yyyy"))
     )
 
 
 def is_ambiguous_date(text: Column) -> Column:
     """Whether the text is a real date both month first and day first, even the same date."""
-    return text.isNotNull() & text.rlike(_AMBIGUOUS_SLASH_DATE)
+    return text.isNotNull() & text.contains("/") & text.rlike(_AMBIGUOUS_SLASH_DATE)
 
 
 def ambiguous_readings(text: Column) -> tuple[Column, Column]:

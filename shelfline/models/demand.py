@@ -20,6 +20,8 @@ from shelfline.session import materialize
 HORIZON_DAYS = 28
 # An order this many days old says half as much about a pair's pace as one of today.
 HALF_LIFE_DAYS = 56
+# With this many orders to come, their likely size is halfway from the typical one to the mean.
+HALFWAY_ORDERS = 5
 
 
 def _median_order_count(expected: Column) -> Column:
@@ -27,6 +29,12 @@ def _median_order_count(expected: Column) -> Column:
     return F.when(expected > math.log(2), expected - 1 / 6).otherwise(0.0)
 
 
+def _likely_order_size(expected: Column) -> Column:
+    """A single order is likely to be of the typical size, whereas many add up to their mean."""
+    typical, mean = F.col("typical_order"), F.col("mean_order")
+    return typical * F.pow(mean / typical, expected / (expected + HALFWAY_ORDERS))
+
+
 def forecast_demand(orders: DataFrame, start: date, days: int = HORIZON_DAYS) -> DataFrame:
     """Forecast the ``days`` from ``start`` for each pair that had ordered before then.
 
@@ -46,11 +54,13 @@ def forecast_demand(orders: DataFrame, start: date, days: int = HORIZON_DAYS) ->
             F.count_if(is_previous).alias("previous_orders"),
             F.sum(F.when(is_past, F.pow(0.5, age / HALF_LIFE_DAYS))).alias("pace"),
             F.exp(F.avg(F.when(is_past, F.log(quantity)))).alias("typical_order"),
+            F.avg(F.when(is_past, quantity)).alias("mean_order"),
         )
         .where(known("pace"))
     )
     orders_per_pace = pairs.select(F.try_divide(F.sum("previous_orders"), F.sum("pace"))).scalar()
-    forecast = _median_order_count(F.col("pace") * orders_per_pace) * F.col("typical_order")
+    expected = F.col("pace") * F.coalesce(orders_per_pace, F.lit(0.0))
+    forecast = F.round(_median_order_count(expected) * _likely_order_size(expected), 3)
     return pairs.select(
-        *PAIR, "previous_quantity", "actual_quantity", F.round(forecast, 3).alias("forecast_quantity")
+        *PAIR, "previous_quantity", "actual_quantity", forecast.alias("forecast_quantity")
     )

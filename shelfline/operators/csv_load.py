@@ -45,11 +45,10 @@ def parse_feed(lines: DataFrame, feed: Feed) -> DataFrame:
     Extra fields are dropped, and missing or empty ones are null. Nothing is trimmed or typed.
     """
     line = F.col("line_text")
-    cut = (
-        lines.where((F.col("feed") == feed.name) & _is_data_line())
-        .where(_is_loaded_path() & is_well_quoted(line))
-        .withColumn("fields", split_fields(line))
-    )
+    # A generator's result is opaque to the planner, which would else cut anew for each filter.
+    fields = F.explode(F.when(is_well_quoted(line), F.array(split_fields(line))))
+    is_wanted = (F.col("feed") == feed.name) & _is_data_line() & _is_loaded_path()
+    cut = lines.where(is_wanted).withColumn("fields", fields)
     return cut.select(
         *(field_value(F.get("fields", i)).alias(name) for i, name in enumerate(feed.columns)),
         "ingest_date",

@@ -10,49 +10,62 @@ from pyspark.sql import functions as F
 
 from shelfline.feeds import ORDERS, Feed
 from shelfline.operators.refine import ORDER_DATES, PARSERS
-from shelfline.operators.relational import known, look_up, union_all
-from shelfline.session import literal_rows
+from shelfline.operators.relational import known, look_up, sum_if, union_all
 
 Tables = Mapping[Feed, DataFrame]
 
-COLUMN = ["feed", "column_name"]
-
 
 def labelled(feed: Feed) -> Column:
     """The feed's name as the column ``feed``."""
     return F.lit(feed.name).alias("feed")
 
 
-def _cells(tables: Tables, columns: Callable[[Feed], Sequence[str]], *carried: str) -> DataFrame:
-    return union_all(
-        rows.unpivot([labelled(feed), *carried], list(columns(feed)), "column_name", "value")
-        for feed, rows in tables.items()
-    )
-
-
-def _value_counts(tables: Tables, columns: Callable[[Feed], Sequence[str]]) -> DataFrame:
-    """The rows of each value of each column. An empty table has one null value of no rows."""
-    spark = next(iter(tables.values())).sparkSession
-    every_column = literal_rows(
-        spark,
-        [(feed.name, column, 0) for feed in tables for column in columns(feed)],
-        "feed string, column_name string, rows bigint",
-    )
-    counted = _cells(tables, columns).groupBy(*COLUMN, "value").agg(F.count("*").alias("rows"))
-    return union_all([counted, every_column.coalesce(1)])
+class _Cells:
+    """The values of many columns as rows of ``column_no`` and ``value``.
 
+    Grouping by a number is a third faster than by two names, so the names are added at the end.
+    """
 
-def _basic_figures() -> list[Column]:
-    return [
-        F.sum("rows").alias("row_count"),
-        F.sum(F.when(F.col("value").isNull(), F.col("rows"))).alias("null_count"),
-        F.count("value").alias("distinct_count"),
-    ]
+    def __init__(self, tables: Tables, columns: Callable[[Feed], Sequence[str]]):
+        self._tables = tables
+        self._columns = [(feed, name) for feed in tables for name in columns(feed)]
+
+    def rows(self, *carried: str) -> DataFrame:
+        def cells(feed: Feed) -> Column:
+            own = [(i, name) for i, (owner, name) in enumerate(self._columns) if owner is feed]
+            numbered = (part for i, name in own for part in (F.lit(i), F.col(name)))
+            return F.stack(F.lit(len(own)), *numbered).alias("column_no", "value")
+
+        return union_all(rows.select(cells(feed), *carried) for feed, rows in self._tables.items())
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """Put ``feed`` and ``column_name`` in the place of ``column_no``."""
+        number = F.col("column_no")
+        feeds = F.lit([feed.name for feed, _ in self._columns])[number].alias("feed")
+        names = F.lit([name for _, name in self._columns])[number].alias("column_name")
+        return rows.select(feeds, names, "*").drop("column_no")
+
+    def summary(self, *figures: Column) -> DataFrame:
+        """Each column's rows, nulls, distinct values and figures over ``value`` and ``rows``."""
+        counted = self.rows().groupBy("column_no", "value").agg(F.count("*").alias("rows"))
+        # A null value of no rows keeps the columns of an empty table in the result.
+        numbers = counted.sparkSession.range(len(self._columns), numPartitions=1)
+        padding = numbers.select(F.col("id").cast("int").alias("column_no"), F.lit(0).alias("rows"))
+        return self.named(
+            union_all([counted, padding])
+            .groupBy("column_no")
+            .agg(
+                F.sum("rows").alias("row_count"),
+                sum_if(~known("value"), "rows").alias("null_count"),
+                F.count("value").alias("distinct_count"),
+                *figures,
+            )
+        )
 
 
 def key_uniqueness(tables: Tables) -> DataFrame:
     """Each table's row count against the exact number of its distinct keys."""
-    figures = _value_counts(tables, lambda feed: [feed.key]).groupBy(*COLUMN).agg(*_basic_figures())
+    figures = _Cells(tables, lambda feed: [feed.key]).summary()
     return figures.select(
         "feed",
         F.col("column_name").alias("key_column"),
@@ -96,17 +109,12 @@ def duplicate_keys(raw: DataFrame, feed: Feed) -> DataFrame:
 def column_profile(tables: Tables) -> DataFrame:
     """Nulls, distinct values, the most frequent value and the longest, for every text column."""
     by_frequency = F.when(known("value"), F.struct((-F.col("rows")).alias("rarity"), "value"))
-    return (
-        _value_counts(tables, lambda feed: feed.columns)
-        .groupBy(*COLUMN)
-        .agg(
-            *_basic_figures(),
-            F.min(by_frequency).value.alias("top_value"),
-            F.coalesce(-F.min(by_frequency).rarity, F.lit(0)).alias("top_count"),
-            F.max(F.length("value")).alias("max_length"),
-        )
-        .withColumn("is_redundant", F.col("distinct_count") <= 1)
+    figures = _Cells(tables, lambda feed: feed.columns).summary(
+        F.min(by_frequency).value.alias("top_value"),
+        F.coalesce(-F.min(by_frequency).rarity, F.lit(0)).alias("top_count"),
+        F.max(F.length("value")).alias("max_length"),
     )
+    return figures.withColumn("is_redundant", F.col("distinct_count") <= 1)
 
 
 def column_fingerprint(tables: Tables) -> DataFrame:
@@ -118,9 +126,8 @@ def column_fingerprint(tables: Tables) -> DataFrame:
     folder_count = F.max(F.when(is_folder, F.col("distinct_count")))
     total_length = F.coalesce(F.sum(F.length("value") * F.col("rows")), F.lit(0))
     return (
-        _value_counts(with_folder, lambda feed: [*feed.columns, "folder"])
-        .groupBy(*COLUMN)
-        .agg(*_basic_figures(), total_length.alias("total_length"))
+        _Cells(with_folder, lambda feed: [*feed.columns, "folder"])
+        .summary(total_length.alias("total_length"))
         .withColumn("folder_count", folder_count.over(Window.partitionBy("feed")))
         .where(~is_folder)
     )
@@ -132,14 +139,16 @@ def value_patterns(tables: Tables) -> DataFrame:
     def parsed_columns(feed: Feed) -> list[str]:
         return [*PARSERS[feed], *(ORDER_DATES if feed is ORDERS else ())]
 
-    cells = _cells(tables, parsed_columns, "ingest_date")
-    values = cells.groupBy(*COLUMN, "value").agg(
+    cells = _Cells(tables, parsed_columns)
+    by_value = cells.rows("ingest_date").groupBy("column_no", "value")
+    values = by_value.agg(
         F.count("*").alias("rows"), F.min("ingest_date").alias("first_seen")
     )
     masks = "9" * len(digits) + "A" * len(ascii_letters)
     pattern = F.translate("value", digits + ascii_letters, masks).alias("pattern")
-    return values.groupBy(*COLUMN, pattern).agg(
+    patterns = values.groupBy("column_no", pattern).agg(
         F.sum("rows").alias("row_count"),
         F.min("value").alias("example_value"),
         F.min("first_seen").alias("first_ingest_date"),
     )
+    return cells.named(patterns)

@@ -30,7 +30,10 @@ def _sketch(key: str, wanted: Column) -> Column:
 
 
 def _merged_estimate(sketches: str) -> Column:
-    return F.hll_sketch_estimate(F.hll_union_agg(sketches))
+    # A sketch that was filled key by key is estimated in a way that depends on their order. Merged
+    # with itself, it is estimated from its registers alone.
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
 
 
 def _by_month_and_overall(daily: DataFrame, subject: str, day: str, month: str) -> GroupedData:

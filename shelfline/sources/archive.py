@@ -9,9 +9,10 @@ from dataclasses import dataclass
 from datetime import datetime
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.session import literal_rows
 from shelfline.sources.storage import Storage
 
 LINES_PER_PART = 1_000_000
@@ -44,6 +45,23 @@ def _gather_parts(storage: Storage, folders: list[str]) -> str:
     return gathered
 
 
+def _part_name() -> Column:
+    """A folder name for each part of each file. A file's parts sort in their order."""
+    return F.concat(F.sha2("file_path", 256), F.lpad(F.col("part_no").cast("string"), 20, "0"))
+
+
+def _list_files(lines: DataFrame) -> DataFrame:
+    parts = lines.groupBy("file_path", "part_no").agg(
+        F.max("arrived_at").alias("arrived_at"), F.bool_and("is_data").alias("lacks_header")
+    )
+    return parts.groupBy("file_path").agg(
+        F.max("arrived_at").alias("arrived_at"),
+        F.unix_millis(F.max("arrived_at").cast("timestamp")).alias("arrived_millis"),
+        F.sort_array(F.collect_list(_part_name())).alias("parts"),
+        F.collect_list(F.when(F.col("lacks_header"), _part_name())).alias("headless_parts"),
+    )
+
+
 def stage_files(
     lines: DataFrame, landing_dir: str, lines_per_part: int = LINES_PER_PART
 ) -> list[RestoredFile]:
@@ -56,19 +74,17 @@ def stage_files(
     staging = f"{landing_dir}/_restored-{uuid.uuid4().hex}"
     part_no = F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / lines_per_part)
     lines = lines.where(F.col("ingest_date").isNotNull()).withColumns(
-        {
-            "part": F.concat(F.sha2("file_path", 256), F.lpad(part_no.cast("string"), 20, "0")),
-            "is_data": F.col("line_no") != 1,
-        }
+        {"part_no": part_no, "is_data": F.col("line_no") != 1}
     )
-    blank_headers = (
-        lines.groupBy("part")
-        .agg(F.bool_and("is_data").alias("lacks_header"))
-        .where("lacks_header")
-        .select("part", F.lit(False).alias("is_data"), F.lit("").alias("line_text"))
+    files = _list_files(lines).collect()
+    blank_headers = literal_rows(
+        lines.sparkSession,
+        [(part, False, 1, "") for file in files for part in file.headless_parts],
+        "part string, is_data boolean, line_no bigint, line_text string",
     )
     (
-        lines.unionByName(blank_headers, allowMissingColumns=True)
+        lines.select(_part_name().alias("part"), "is_data", "line_no", "line_text")
+        .union(blank_headers)
         .repartition("part")
         .sortWithinPartitions("part", "is_data", "line_no")
         .select("part", "line_text")
@@ -76,11 +92,6 @@ def stage_files(
         .option("maxRecordsPerFile", 0)
         .text(staging, compression="none", lineSep="\r\n")
     )
-    listing = lines.groupBy("file_path").agg(
-        F.max("arrived_at").alias("arrived_at"),
-        F.unix_millis(F.max("arrived_at").cast("timestamp")).alias("arrived_millis"),
-        F.sort_array(F.collect_set("part")).alias("parts"),
-    )
     return sorted(
         RestoredFile(
             file.arrived_at,
@@ -88,7 +99,7 @@ def stage_files(
             f"{landing_dir}/{_storable_path(file.file_path)}",
             _gather_parts(storage, [f"{staging}/part={part}" for part in file.parts]),
         )
-        for file in listing.collect()
+        for file in files
     )
 
 

@@ -44,8 +44,8 @@ def track_fill_rate(raw_orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Keep each store's fill rate current, counting every order by its newest version.
 
     The stream's state knows each order's newest version, and a ledger what it was counted as
-    before, so a batch only books the difference. All entries of an order are filed under the week
-    of the load that first brought it, and a batch reads just the weeks of its own orders.
+    before, so a batch only books the difference. All entries of an order are filed under the month
+    of the load that first brought it, and a batch reads just the months of its own orders.
     """
     totals = ["order_count", "delivered_order_count"]
     first_load = F.min(F.struct("batch_time", "ingest_date")).ingest_date
@@ -56,20 +56,20 @@ def track_fill_rate(raw_orders: DataFrame, warehouse: Warehouse) -> DataFrame:
         .agg(
             F.max(F.struct(*ORDERS.recency)).alias("version"),
             F.count("*").alias("rows_seen"),
-            F.trunc(first_load, "week").alias("first_week"),
+            F.trunc(first_load, "month").alias("first_month"),
         )
-        .select("version.*", "rows_seen", "first_week")
+        .select("version.*", "rows_seen", "first_month")
         .withColumn("delivered", is_delivered())
-        .select("order_id", "store_id", "delivered", "rows_seen", "first_week")
+        .select("order_id", "store_id", "delivered", "rows_seen", "first_month")
     )
-    ledger = warehouse.table("streams", "fill_rate_ledger", Layout("first_week"))
+    ledger = warehouse.table("streams", "fill_rate_ledger", Layout("first_month", regroup=False))
     rates = warehouse.table("streams", "store_fill_rate").create(
         "store_id string, order_count bigint, delivered_order_count bigint, fill_rate double"
     )
 
     def book(batch: DataFrame, tag: str) -> None:
         booked = ledger.append(batch, tag).read(only=tag)
-        earlier = ledger.read(before=tag).where(F.col("first_week").isin(ledger.dates(tag)))
+        earlier = ledger.read(before=tag).where(F.col("first_month").isin(ledger.dates(tag)))
         withdrawn = latest_per_key(
             earlier.join(booked, "order_id", "semi"), ["order_id"], ["rows_seen"]
         )

@@ -18,7 +18,8 @@ from tests.rows import day
 
 def test_the_latest_row_is_taken_whole_and_null_is_lowest(spark):
     rows = [("a", 1, "x"), ("a", 2, None), ("a", None, "z"), (None, 1, "p"), (None, 1, "q")]
-    latest = latest_per_key(literal_rows(spark, rows, "k string, n int, v string"), "k", "nv")
+    frame = literal_rows(spark, rows, "k string, n int, v string")
+    latest = latest_per_key(frame, ["k"], ["n", "v"])
     assert_same_rows(latest, [("a", 2, None), (None, 1, "q")])
 
 
@@ -62,25 +63,26 @@ def test_as_of_join_takes_the_version_in_force(spark):
         earlier = [(since, n) for (k, since), n in versions.items() if k == key and since <= on]
         return max(earlier, default=(None, None))
 
-    joined = join_as_of(
-        literal_rows(spark, rows, "k string, day date"),
-        literal_rows(spark, [(*key, n) for key, n in versions.items()], "k string, since date, n int"),
-        ["k"],
-        "day",
-        "since",
-    )
+    asking = literal_rows(spark, rows, "k string, day date")
+    listed = [(*key, n) for key, n in versions.items()]
+    offered = literal_rows(spark, listed, "k string, since date, n int")
+    joined = join_as_of(asking, offered, ["k"], "day", "since")
     assert_same_rows(joined, [(*row, *in_force(*row)) for row in rows])
 
 
 def test_daily_totals_sum_the_spans_that_cover_each_day(spark):
     draw = random.Random(3)
-    ends = [None, *map(day, range(40))]
-    spans = [(draw.choice("abcde"), day(draw.randrange(40)), draw.choice(ends), 1, n) for n in range(25)]
-    expected = []
-    for key in "abcde":
-        for on in map(day, range(10, 31)):
-            open_ = [n for k, start, end, _, n in spans if k == key and start <= on < (end or day(99))]
-            expected += [(key, on, len(open_), sum(open_))] if open_ else []
+    days = [*map(day, range(40))]
+    spans = [
+        (draw.choice("abcde"), draw.choice(days), draw.choice([None, *days]), 1, n)
+        for n in range(25)
+    ]
+    covering = defaultdict(list)
+    for key, start, end, _, n in spans:
+        for on in days[10:31]:
+            if start <= on and (end is None or on < end):
+                covering[key, on].append(n)
 
     frame = literal_rows(spark, spans, "k string, valid_from date, valid_to date, spans int, n int")
-    assert_same_rows(daily_totals(frame, ["k"], ["spans", "n"], (day(10), day(30)), "day"), expected)
+    totals = daily_totals(frame, ["k"], ["spans", "n"], (day(10), day(30)), "day")
+    assert_same_rows(totals, [(*group, len(ns), sum(ns)) for group, ns in covering.items()])

@@ -53,6 +53,19 @@ def test_a_sketch_stays_small_and_close_for_many_keys(spark):
         assert row.approx_key_count == pytest.approx(1_000_000, rel=0.03)
 
 
+def test_an_estimate_depends_on_neither_order_nor_repeats(spark):
+    def estimate(ids, tasks: int) -> int:
+        orders = ids.select(
+            F.col("id").cast("string").alias("order_id"),
+            F.date_add(F.lit(day(1)), (F.col("id") % 30).cast("int")).alias("ingest_date"),
+        )
+        daily = sketches.daily_key_sketches({ORDERS: orders}).repartition(tasks)
+        return sketches.monthly_key_counts(daily, [ORDERS]).first().approx_key_count
+
+    ids = spark.range(30_000)
+    assert estimate(ids, tasks=1) == estimate(ids.union(ids), tasks=3)
+
+
 def test_fill_rates_are_within_three_percent(spark, source):
     exact = sql_rows(
         source,

@@ -18,7 +18,7 @@ from shelfline.plans import predictions
 from shelfline.plans.datasets import Datasets
 from tests import awkward
 from tests.comparing import assert_same_rows, sql_rows, values
-from tests.rows import add_rows, order, product, raw_frame, store
+from tests.rows import add_rows, day, order, product, raw_frame, store
 
 CUTOFF = predictions.DEFAULT_CUTOFF
 
@@ -116,7 +116,8 @@ def test_late_deliveries_are_predicted_better_than_by_their_share(
     reopened = Warehouse(spark, warehouse.root, warehouse.name)
     model = LateDeliveryModel(reopened, Datasets(spark, larger_sample_dir).refined(STORES))
     unseen = [order("O1"), order("O2", **dict.fromkeys(ORDERS.columns[1:]))]
-    estimates = values(model.score(order_fact(raw_frame(spark, ORDERS, unseen))), "miss_probability")
+    new_orders = order_fact(raw_frame(spark, ORDERS, unseen))
+    estimates = values(model.score(new_orders), "miss_probability")
     assert len(estimates) == 2 and all(0 < estimate < 1 for estimate in estimates)
 
 
@@ -150,7 +151,17 @@ def test_demand_is_forecast_better_than_by_the_last_four_weeks(spark, larger_sam
     assert_same_rows([pair[:4] for pair in pairs], sql_rows(larger_sample_dir, query))
     assert len(pairs) >= 500 and all(0 <= pair.forecast_quantity < np.inf for pair in pairs)
     error = fmean(abs(pair.forecast_quantity - pair.actual_quantity) for pair in pairs)
-    assert error <= 0.95 * fmean(abs(pair.previous_quantity - pair.actual_quantity) for pair in pairs)
+    naive_error = fmean(abs(pair.previous_quantity - pair.actual_quantity) for pair in pairs)
+    assert error <= 0.95 * naive_error
+
+
+def test_a_busy_pair_is_forecast_by_its_mean_order(spark):
+    rows = [
+        order(f"O{n}", order_date=str(day(n // 20)), quantity_ordered="90" if n % 2 else "10")
+        for n in range(2000)
+    ]
+    (pair,) = demand.forecast_demand(order_fact(raw_frame(spark, ORDERS, rows)), CUTOFF).collect()
+    assert pair.forecast_quantity == pytest.approx(pair.actual_quantity, rel=0.01)
 
 
 def test_the_forecast_ignores_orders_from_the_cutoff_on(spark, awkward_dir):

@@ -82,6 +82,7 @@ def verdict_cases(tmp_path_factory) -> str:
         "thrice": ["15", "15", "-4"],
     }
     levels = {"boundary": "50", "unknown": None}
+    counted = [count(store_id=case, reorder_level=levels.get(case, "20")) for case in ordered]
     return add_rows(
         tmp_path_factory.mktemp("verdicts"),
         raw_products=[product(), product("K2", shelf_life_days=None)],
@@ -91,8 +92,7 @@ def verdict_cases(tmp_path_factory) -> str:
             for number, quantity in enumerate(quantities)
         ]
         + [order(sku_id="K2")],
-        raw_inventory=[count(store_id=case, reorder_level=levels.get(case, "20")) for case in ordered]
-        + [count(sku_id="K2")],
+        raw_inventory=[*counted, count(sku_id="K2")],
     )
 
 
@@ -156,7 +156,8 @@ def test_a_reorder_level_must_last_until_the_next_count_and_its_delivery(spark,
 def test_moved_columns_are_found_by_their_names(spark, tmp_path):
     drifted = "SKU_ID,title,unit_cost,shelf_life_days,uom"
     lines = csv_file("products/2026/01/05/a.csv", drifted, "K1,Rice,40,10,unit")
-    (repaired,) = quality.drifted_file_repair(spark, add_rows(tmp_path, landing_lines=lines)).collect()
+    source = add_rows(tmp_path, landing_lines=lines)
+    (repaired,) = quality.drifted_file_repair(spark, source).collect()
     assert repaired.field_values == ["K1", "Rice", None, "40", "10", "unit"]
     assert repaired.misread_columns == list(PRODUCTS.columns[2:])
 
