@@ -7,14 +7,17 @@ import importlib
 import inspect
 import logging
 import pkgutil
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import plans
+from shelfline.operators.schemas import SchemaMismatch
 from shelfline.plans.late_data import update_order_fact
-from shelfline.plans.runs import run_warehouse
+from shelfline.plans.refined_layer import UnreadableValues
+from shelfline.plans.runs import StageFailed, run_warehouse
 from shelfline.plans.scheduled import run_and_alert
 from shelfline.session import build_session
 from shelfline.sources.landing import read_landed_files
@@ -117,4 +120,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig()
     logging.getLogger("shelfline").setLevel(logging.INFO)
-    return (_run if args.command == "run" else _job)(build_session(), args)
+    try:
+        return (_run if args.command == "run" else _job)(build_session(), args)
+    except (StageFailed, UnreadableValues, SchemaMismatch, FileNotFoundError) as error:
+        print(f"shelfline: {error}", file=sys.stderr)
+        return 1

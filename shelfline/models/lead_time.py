@@ -37,12 +37,11 @@ def _means(*columns: str) -> list[Column]:
     ]
 
 
-def _refit(cells: DataFrame, factor: str) -> DataFrame:
-    """Make each member's effect the mean of what the other two factors leave unexplained."""
+def _refitted(factor: str) -> Column:
+    """Each member's effect, as the mean of what the other two factors leave unexplained."""
     member = Window.partitionBy(factor)
     left = F.col("excess") - sum(F.col(f"{other}_effect") for other in FACTORS if other != factor)
-    mean = F.sum(F.col("deliveries") * left).over(member) / F.sum("deliveries").over(member)
-    return cells.withColumn(f"{factor}_effect", mean)
+    return F.sum(F.col("deliveries") * left).over(member) / F.sum("deliveries").over(member)
 
 
 def attribute_lead_time(cells: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
@@ -57,15 +56,16 @@ def attribute_lead_time(cells: DataFrame, sweeps: int = SWEEPS) -> DataFrame:
     cells = cells.withColumn("excess", F.col("lead") - overall)
 
     fitted = cells.withColumns({f"{factor}_effect": F.lit(0.0) for factor in FACTORS})
+    lane_means = _means("excess", "carrier_effect", "store_effect")
+    supplier_effect, carrier_effect, store_effect = map(_refitted, FACTORS)
     for _ in range(sweeps):
-        lanes = (
+        lanes = materialize(
             fitted.groupBy(*_LANE)
-            .agg(*_means("excess", "carrier_effect", "store_effect"))
-            .transform(_refit, "supplier")
-            .transform(_refit, "carrier")
-            .select(*_LANE, "supplier_effect", "carrier_effect")
+            .agg(*lane_means)
+            .withColumn("supplier_effect", supplier_effect)
+            .select(*_LANE, "supplier_effect", carrier_effect.alias("carrier_effect"))
         )
-        fitted = _refit(cells.join(materialize(lanes), _LANE), "store")
+        fitted = cells.join(lanes, _LANE).withColumn("store_effect", store_effect)
 
     members = (
         F.struct(

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds import FEEDS, Feed
-from shelfline.operators.csv_load import lines_set_aside, parse_feed
 from shelfline.operators.profiling import column_fingerprint, key_uniqueness, labelled
 from shelfline.operators.relational import union_all
 from shelfline.plans.datasets import Datasets
@@ -17,8 +16,9 @@ from shelfline.sources.archive import restore_files
 from shelfline.sources.formats import BUILT_IN_FORMATS, read_date_folders, write_date_folders
 from shelfline.sources.inputs import Source, read_landing_lines
 from shelfline.sources.landing import read_landed_files
-from shelfline.sources.table import BY_LOAD_DATE
+from shelfline.sources.table import Table
 from shelfline.sources.warehouse import Warehouse
+from shelfline.streaming.file_pickup import raw_tables, store_lines
 
 # One header line, commas between fields, and a quote inside a field written twice.
 CSV_OPTIONS = {"header": "true", "sep": ",", "escape": '"'}
@@ -57,13 +57,8 @@ def load_raw_layer(landing_dir: str, warehouse: Warehouse) -> dict[Feed, DataFra
     Badly quoted lines go to ``quarantine.lines_set_aside``, and each table's row and key counts
     to ``monitoring.raw_keys``.
     """
-    lines = read_landed_files(warehouse.spark, landing_dir)
-
-    def load(feed: Feed) -> DataFrame:
-        return warehouse.save("raw", feed.name, parse_feed(lines, feed), BY_LOAD_DATE)
-
-    tables = concurrently(warehouse.spark, load, FEEDS)
-    warehouse.save("quarantine", "lines_set_aside", lines_set_aside(lines))
+    store_lines(read_landed_files(warehouse.spark, landing_dir), warehouse, Table.replace)
+    tables = {feed: table.read() for feed, table in raw_tables(warehouse).items()}
     warehouse.save("monitoring", "raw_keys", key_uniqueness(tables))
     return tables
 

@@ -3,7 +3,8 @@ SELECT upper(trim(d.carrier, ' ')) AS carrier,
     count(*) FILTER (actual_delivery_date < expected_delivery_date) AS early_count,
     count(*) FILTER (actual_delivery_date = expected_delivery_date) AS on_day_count,
     count(*) FILTER (actual_delivery_date > expected_delivery_date) AS late_count,
-    count(*) FILTER (actual_delivery_date > expected_delivery_date AND upper(delivery_status) = 'ON TIME')
+    count(*) FILTER (actual_delivery_date > expected_delivery_date
+        AND upper(delivery_status) = 'ON TIME')
         AS contradicted_count,
     (early_count + on_day_count) / delivery_count AS kept_rate
 FROM delivery_fact d JOIN order_fact USING (order_id)

@@ -10,5 +10,6 @@ SELECT file_path, line_no,
     END AS reason,
     if(reason LIKE 'TOO%', len(fields), NULL)::INTEGER AS field_count, line_text
 FROM cut_lines
-LEFT JOIN (SELECT file_path, line_text AS header FROM landing_lines WHERE line_no = 1) USING (file_path)
+LEFT JOIN (SELECT file_path, line_text AS header FROM landing_lines WHERE line_no = 1)
+    USING (file_path)
 WHERE reason IS NOT NULL

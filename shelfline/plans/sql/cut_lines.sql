@@ -10,7 +10,8 @@ SELECT *, if(
 FROM (
     SELECT *, split_part(file_path, '/', 1) AS feed,
         if(line_no = 1, regexp_replace(line_text, '^\x{FEFF}', ''), line_text) || ',' AS terminated,
-        replace(regexp_extract(file_path, '^[a-z]+/(\d{4}/\d\d/\d\d)/[^/]+\.csv$', 1), '/', '-') AS folder,
+        replace(regexp_extract(file_path, '^[a-z]+/(\d{4}/\d\d/\d\d)/[^/]+\.csv$', 1), '/', '-')
+            AS folder,
         @ymd(folder) AS ingest_date
     FROM landing_lines
 ) LEFT JOIN feed_columns USING (feed)

@@ -1,5 +1,6 @@
 SELECT CASE grouping(region, city, format)
-        WHEN 7 THEN 'TOTAL' WHEN 3 THEN 'REGION' WHEN 1 THEN 'CITY' ELSE 'FORMAT' END AS rollup_level,
+        WHEN 7 THEN 'TOTAL' WHEN 3 THEN 'REGION' WHEN 1 THEN 'CITY' ELSE 'FORMAT'
+    END AS rollup_level,
     region, city, format, count(DISTINCT order_id) AS order_count,
     count(DISTINCT order_id) FILTER (upper(status) = 'DELIVERED') AS delivered_order_count,
     delivered_order_count / nullif(order_count, 0) AS fill_rate

@@ -4,5 +4,7 @@ FROM (
         if(count(*) OVER recent = 14, median(row_count) OVER recent, NULL) AS usual_count
     FROM load_schedule JOIN load_completeness USING (feed, ingest_date)
     WHERE feed IN ('orders', 'deliveries', 'inventory')
-    WINDOW recent AS (PARTITION BY feed ORDER BY ingest_date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING)
+    WINDOW recent AS (
+        PARTITION BY feed ORDER BY ingest_date ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING
+    )
 )

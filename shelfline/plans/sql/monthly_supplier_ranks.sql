@@ -1,4 +1,5 @@
-SELECT *, rank() OVER (PARTITION BY delivery_month ORDER BY on_time_rate DESC)::INTEGER AS month_rank
+SELECT *, rank() OVER (PARTITION BY delivery_month ORDER BY on_time_rate DESC)::INTEGER
+    AS month_rank
 FROM (
     SELECT supplier_id, date_trunc('month', actual_delivery_date)::DATE AS delivery_month,
         count(DISTINCT delivery_id) AS delivery_count,

@@ -13,6 +13,7 @@ FROM (
     FROM refine_orders GROUP BY ALL
 )
 JOIN (FROM refine_inventory WHERE quantity_on_hand IS NOT NULL) USING (store_id, sku_id)
-JOIN (SELECT DISTINCT sku_id, shelf_life_days FROM refine_products WHERE shelf_life_days IS NOT NULL)
-    USING (sku_id)
+JOIN (
+    SELECT DISTINCT sku_id, shelf_life_days FROM refine_products WHERE shelf_life_days IS NOT NULL
+) USING (sku_id)
 GROUP BY ALL

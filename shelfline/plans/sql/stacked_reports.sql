@@ -1,5 +1,5 @@
-SELECT view_name, store_id, sku_id, supplier_id, status, shelf_life_days, total_count, success_count,
-    days_of_inventory, reorder_flag, remaining_shelf_life, spoilage_risk
+SELECT view_name, store_id, sku_id, supplier_id, status, shelf_life_days, total_count,
+    success_count, days_of_inventory, reorder_flag, remaining_shelf_life, spoilage_risk
 FROM (
     SELECT 'store_fill_rate' AS view_name, store_id, status, order_count AS total_count,
         delivered_order_count AS success_count

@@ -4,4 +4,5 @@ SELECT * FROM (
 ) o
 WHERE deadline < (SELECT max(arrived_at) FROM raw_orders)
     AND deadline < (SELECT max(arrived_at) FROM raw_deliveries)
-    AND NOT EXISTS (FROM typed_deliveries d WHERE d.order_id = o.order_id AND d.arrived_at <= o.deadline)
+    AND NOT EXISTS (FROM typed_deliveries d WHERE d.order_id = o.order_id
+        AND d.arrived_at <= o.deadline)

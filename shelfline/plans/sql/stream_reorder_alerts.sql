@@ -7,4 +7,5 @@ FROM (
     WHERE arrived_at <= alerted_at
     ORDER BY precedence
 )
-QUALIFY is_low AND NOT lag(is_low, 1, false) OVER (PARTITION BY store_id, sku_id ORDER BY alerted_at)
+QUALIFY is_low
+    AND NOT lag(is_low, 1, false) OVER (PARTITION BY store_id, sku_id ORDER BY alerted_at)

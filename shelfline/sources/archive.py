@@ -9,10 +9,10 @@ from dataclasses import dataclass
 from datetime import datetime
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.session import literal_rows
+from shelfline.session import materialize
 from shelfline.sources.storage import Storage
 
 LINES_PER_PART = 1_000_000
@@ -34,32 +34,13 @@ def _storable_path(file_path: str) -> str:
     return f"{folder}/" + re.sub(r"^[_.]", lambda first: f"%{ord(first[0]):X}", quote(name))
 
 
-def _gather_parts(storage: Storage, folders: list[str]) -> str:
-    """The one file that the folders hold, or else a folder of all their files."""
-    parts = [f"{folder}/{name}" for folder in folders for name in storage.names(folder)]
-    if len(parts) == 1:
-        return parts[0]
-    gathered = f"{folders[0]}-gathered"
-    for number, part in enumerate(parts):
-        storage.move(part, f"{gathered}/part-{number:08d}.csv")
-    return gathered
-
-
-def _part_name() -> Column:
-    """A folder name for each part of each file. A file's parts sort in their order."""
-    return F.concat(F.sha2("file_path", 256), F.lpad(F.col("part_no").cast("string"), 20, "0"))
-
-
-def _list_files(lines: DataFrame) -> DataFrame:
-    parts = lines.groupBy("file_path", "part_no").agg(
-        F.max("arrived_at").alias("arrived_at"), F.bool_and("is_data").alias("lacks_header")
-    )
-    return parts.groupBy("file_path").agg(
-        F.max("arrived_at").alias("arrived_at"),
-        F.unix_millis(F.max("arrived_at").cast("timestamp")).alias("arrived_millis"),
-        F.sort_array(F.collect_list(_part_name())).alias("parts"),
-        F.collect_list(F.when(F.col("lacks_header"), _part_name())).alias("headless_parts"),
-    )
+def _unwrapped(storage: Storage, folder: str) -> str:
+    """A file's folder of parts or, if there is only one part, that part itself."""
+    parts = storage.names(folder)
+    if len(parts) > 1:
+        return folder
+    (name,) = storage.names(f"{folder}/{parts[0]}")
+    return f"{folder}/{parts[0]}/{name}"
 
 
 def stage_files(
@@ -72,23 +53,32 @@ def stage_files(
     """
     storage = Storage(lines.sparkSession, landing_dir)
     staging = f"{landing_dir}/_restored-{uuid.uuid4().hex}"
-    part_no = F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / lines_per_part)
+    part = F.floor(F.greatest(F.col("line_no") - 1, F.lit(0)) / lines_per_part)
     lines = lines.where(F.col("ingest_date").isNotNull()).withColumns(
-        {"part_no": part_no, "is_data": F.col("line_no") != 1}
+        {"part": F.lpad(part.cast("string"), 19, "0"), "is_data": F.col("line_no") != 1}
+    )
+    parts = materialize(
+        lines.groupBy("file_path", "part").agg(
+            F.max("arrived_at").alias("arrived_at"), F.bool_and("is_data").alias("lacks_header")
+        )
+    )
+    folder = F.sha2("file_path", 256).alias("folder")
+    listing = parts.groupBy("file_path", folder).agg(
+        F.max("arrived_at").alias("arrived_at"),
+        F.unix_millis(F.max("arrived_at").cast("timestamp")).alias("arrived_millis"),
+        F.count("*").alias("part_count"),
     )
-    files = _list_files(lines).collect()
-    blank_headers = literal_rows(
-        lines.sparkSession,
-        [(part, False, 1, "") for file in files for part in file.headless_parts],
-        "part string, is_data boolean, line_no bigint, line_text string",
+    files = listing.collect()
+    blank_headers = parts.where("lacks_header").withColumns(
+        {"is_data": F.lit(False), "line_text": F.lit("")}
     )
     (
-        lines.select(_part_name().alias("part"), "is_data", "line_no", "line_text")
-        .union(blank_headers)
-        .repartition("part")
-        .sortWithinPartitions("part", "is_data", "line_no")
-        .select("part", "line_text")
-        .write.partitionBy("part")
+        lines.unionByName(blank_headers, allowMissingColumns=True)
+        .select(folder, "part", "is_data", "line_no", "line_text")
+        .repartition(max(1, sum(file.part_count for file in files)), "folder", "part")
+        .sortWithinPartitions("folder", "part", "is_data", "line_no")
+        .drop("is_data", "line_no")
+        .write.partitionBy("folder", "part")
         .option("maxRecordsPerFile", 0)
         .text(staging, compression="none", lineSep="\r\n")
     )
@@ -97,7 +87,7 @@ def stage_files(
             file.arrived_at,
             file.arrived_millis,
             f"{landing_dir}/{_storable_path(file.file_path)}",
-            _gather_parts(storage, [f"{staging}/part={part}" for part in file.parts]),
+            _unwrapped(storage, f"{staging}/folder={file.folder}"),
         )
         for file in files
     )

@@ -1,8 +1,8 @@
 """The landing folder, where CSV files arrive as FEED/YYYY/MM/DD/NAME.csv.
 
-A distributed exporter may deliver NAME.csv as a folder of ``part-*`` files that each begin with
-a header. Such a folder counts as one file. Characters that a file system cannot hold in a name
-are percent-encoded.
+A distributed exporter may deliver NAME.csv as a folder of ``part-*`` or ``part=N/part-*`` files
+that each begin with a header. Such a folder counts as one file. Characters that a file system
+cannot hold in a name are percent-encoded.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def _percent_decode(text: Column) -> Column:
 
 
 def _landed_path(relative_uri: Column) -> Column:
-    whole_file = F.regexp_replace(relative_uri, r"(?<=\.csv)/part-[^/]*\z", "")
+    whole_file = F.regexp_replace(relative_uri, r"(?<=\.csv)(?:/part=[0-9]+)?/part-[^/]*\z", "")
     # Once for the URI, once for the name itself.
     return _percent_decode(_percent_decode(whole_file))
 

@@ -22,12 +22,12 @@ class Storage:
     def is_folder(self, path: str) -> bool:
         return self._files.getFileStatus(self._path(path)).isDirectory()
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted entries of a folder, without those that Spark treats as hidden."""
+    def names(self, folder: str, hidden: bool = False) -> list[str]:
+        """The sorted entries of a folder; only on request those that Spark treats as ``hidden``."""
         if not self.exists(folder):
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
@@ -42,9 +42,14 @@ class Storage:
             raise OSError(f"Could not move {source} to {target}.")
 
     def set_modified(self, path: str, epoch_millis: int) -> None:
-        """Set the modification time of a file, or of each file in a folder."""
-        for entry in self._files.listStatus(self._path(path)):
-            self._files.setTimes(entry.getPath(), epoch_millis, -1)
+        """Set the modification time of a file, or of each file below a folder."""
+        waiting = [self._path(path)]
+        while waiting:
+            for entry in self._files.listStatus(waiting.pop()):
+                if entry.isDirectory():
+                    waiting.append(entry.getPath())
+                else:
+                    self._files.setTimes(entry.getPath(), epoch_millis, -1)
 
     def write_text(self, path: str, text: str) -> None:
         stream = self._files.create(self._path(path), False)

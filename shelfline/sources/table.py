@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfline.feeds import ddl
-from shelfline.session import default_settings
+from shelfline.session import default_settings, literal_rows
 from shelfline.sources import catalog
 from shelfline.sources.storage import Storage
 
@@ -85,6 +85,7 @@ class Table:
         self._storage = Storage(spark, path)
 
     def exists(self) -> bool:
+        """Whether any write has been published."""
         return bool(self._writes())
 
     def version(self) -> str | None:
@@ -111,9 +112,9 @@ class Table:
             folders = self._live_partitions(writes)
         else:
             folders = [write.folder for write in writes]
-        reader = self.spark.read.schema(ddl(types))
-        if folders:
-            reader = reader.option("basePath", self.path)
+        if not folders:
+            return literal_rows(self.spark, [], ddl(types))
+        reader = self.spark.read.schema(ddl(types)).option("basePath", self.path)
         # Left alone, Spark starts one task per date folder just to list its files.
         cores = self.spark.sparkContext.defaultParallelism
         with default_settings(self.spark, {_LISTING_TASKS: cores}):
@@ -139,9 +140,10 @@ class Table:
         return [date.fromisoformat(value) for value in values if value != catalog.NULL_PARTITION]
 
     def superseded(self) -> list[str]:
-        """Folders that a later replace has made obsolete, for a retention job to expire."""
+        """The folders of replaced and of failed writes, to expire while no write is under way."""
         live = {write.folder for write in self._writes()}
-        return [f"{self.path}/{n}" for n in self._storage.names(self.path) if n not in live]
+        folders = self._storage.names(self.path, hidden=True)
+        return [f"{self.path}/{folder}" for folder in folders if folder not in live]
 
     def create(self, schema: StructType | str) -> Table:
         """Start the table without rows, unless it exists."""
@@ -165,7 +167,8 @@ class Table:
     ) -> Table:
         """Make ``rows`` the content of these partitions, and leave the other files alone."""
         staged = self.stage(rows, PATCH)
-        folders = {f"{self._stored(self._writes())[1].partition_by}={day}" for day in dates}
+        _, layout = self._stored(self._writes())
+        folders = {f"{layout.partition_by}={day}" for day in dates}
         # A date that has lost all its rows needs an empty folder to hide the old one.
         for emptied in folders.difference(self._storage.names(staged)):
             self._storage.make_folder(f"{staged}/{emptied}")

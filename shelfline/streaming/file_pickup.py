@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from shelfline.feeds import FEEDS, Feed, ddl
@@ -22,23 +25,24 @@ def raw_tables(warehouse: Warehouse, layout: Layout = BY_LOAD_DATE) -> dict[Feed
     }
 
 
+def store_lines(
+    lines: DataFrame, warehouse: Warehouse, write: Callable[[Table, DataFrame], Table]
+) -> None:
+    """``write`` each feed's rows to its raw table, and the badly quoted lines to quarantine."""
+    contents = {
+        warehouse.table("raw", feed.name, BY_LOAD_DATE): partial(parse_feed, feed=feed)
+        for feed in FEEDS
+    } | {warehouse.table("quarantine", "lines_set_aside"): lines_set_aside}
+    concurrently(warehouse.spark, lambda table: write(table, contents[table](lines)), contents)
+
+
 def pick_up_files(landing_dir: str, warehouse: Warehouse) -> dict[Feed, Table]:
     """Append the rows of all files that no earlier run has seen, and return the raw tables."""
-    spark = warehouse.spark
     tables = raw_tables(warehouse)
-    set_aside = warehouse.table("quarantine", "lines_set_aside")
 
     def load(batch: DataFrame, tag: str) -> None:
-        lines = number_lines(batch, landing_dir)
-
-        def append(feed: Feed | None) -> None:
-            if feed:
-                tables[feed].append(parse_feed(lines, feed), tag)
-            else:
-                set_aside.append(lines_set_aside(lines), tag)
-
-        concurrently(spark, append, [*FEEDS, None])
+        store_lines(number_lines(batch, landing_dir), warehouse, partial(Table.append, tag=tag))
 
-    files = scan_text(spark.readStream.options(**ANY_FILE_AGE, **BOUNDED_BATCHES), landing_dir)
-    run_stream(files, load, warehouse, "file_pickup")
+    reader = warehouse.spark.readStream.options(**ANY_FILE_AGE, **BOUNDED_BATCHES)
+    run_stream(scan_text(reader, landing_dir), load, warehouse, "file_pickup")
     return tables

@@ -65,11 +65,20 @@ def test_a_long_archived_file_is_restored_in_parts_and_read_as_one(spark, tmp_pa
     landing_dir = tmp_path / "landing"
     archive.land(spark, archive.stage_files(archived, str(landing_dir), lines_per_part=10))
 
-    assert len(list(landing_dir.glob("orders/2026/01/05/*.csv/part-*"))) > 1
+    assert len(list(landing_dir.glob("orders/2026/01/05/*.csv/**/part-*"))) == 4
     read = read_landed_files(spark, str(landing_dir))
     assert_same_rows(read.select(*LINE, "arrived_at"), archived.select(*LINE, "arrived_at"))
 
 
+def test_the_parts_of_an_export_count_as_one_file_with_one_header(spark, tmp_path):
+    write_file(tmp_path, "orders/2026/01/05/a.csv/part-0.csv", "header", "first")
+    write_file(tmp_path, "orders/2026/01/05/a.csv/part-1.csv", "header")
+    write_file(tmp_path, "orders/2026/01/05/a.csv/part-2.csv", "header", "second")
+    read = read_landed_files(spark, str(tmp_path)).select(*LINE)
+    lines = enumerate(["header", "first", "second"], 1)
+    assert_same_rows(read, [("orders/2026/01/05/a.csv", *line) for line in lines])
+
+
 def test_each_file_is_picked_up_once_however_late(warehouse, tmp_path, stopped_before):
     def pick_up() -> list:
         orders = pick_up_files(str(tmp_path), warehouse)[ORDERS].read()

@@ -172,6 +172,12 @@ def test_the_command_line_keeps_a_warehouse_and_reports_from_it(spark, landing_d
     assert facts.superseded() == []
 
 
+def test_the_command_line_explains_a_missing_table(warehouse, capsys):
+    place = ["--warehouse", warehouse.root, "--name", warehouse.name]
+    assert cli.main(["job", "raw_key_check", *place]) == 1
+    assert "raw.orders has not been written" in capsys.readouterr().err
+
+
 def test_the_command_line_describes_every_job(capsys):
     assert cli.main(["list"]) == 0
     described = [line.split()[0] for line in capsys.readouterr().out.splitlines()]

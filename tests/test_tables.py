@@ -54,7 +54,9 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, warehouse, frame, layo
     for write in (table.replace, table.append):
         with pytest.raises(Exception, match="task lost"):
             write(failing)
+    table.stage(frame(NEW))
     assert_holds(table, OLD)
+    assert table.superseded() and all("/_staged-" in folder for folder in table.superseded())
 
 
 @either_layout
