@@ -20,7 +20,8 @@ ORDER_FACT_COLUMNS = [*ORDERS.columns, "ingest_date"]
 ORDER_PRECEDENCE = typed_recency(ORDERS, *ORDER_DATES)
 
 COUNT_COLUMNS = [*PAIR, "snapshot_date", "quantity_on_hand", "reorder_level"]
-COUNT_PRECEDENCE = ["snapshot_date", "last_updated", *typed_recency(INVENTORY)]
+# Counts that tie up to the text of ``last_updated`` have equal values, so that text is left out.
+COUNT_PRECEDENCE = ["snapshot_date", "last_updated", *typed_recency(INVENTORY)[:-1]]
 
 
 def _up_to(columns: Sequence[str], last: str) -> Sequence[str]:

@@ -12,30 +12,46 @@ from shelfline.sources.warehouse import Warehouse
 
 
 def store_fill_rate_ratio(spark: SparkSession, source: Source) -> DataFrame:
-    """Delivered orders over all orders, per store."""
+    """Give each store the share of its orders that were delivered.
+
+    An order counts once, and as delivered if any of its versions says so.
+    """
     return fill_rate.fill_rate(Datasets(spark, source).refined(ORDERS), ["store_id"])
 
 
 def fill_rate_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Fill rate for the whole chain and by region, city and store format."""
+    """Break the chain's fill rate down by region, by city and by store format.
+
+    Orders are counted by distinct id within each group, so the levels need not add up.
+    """
     data = Datasets(spark, source)
     return fill_rate.fill_rate_rollup(data.refined(ORDERS), data.refined(STORES))
 
 
 def fill_rate_trend(spark: SparkSession, source: Source) -> DataFrame:
-    """Each store's weekly fill rate beside its trailing four-week rate."""
+    """Follow each store's fill rate week by week, with a four-week rate that evens out chance.
+
+    Weeks begin on Monday and go by order date, so orders with an ambiguous date are left out.
+    """
     return fill_rate.fill_rate_trend(Datasets(spark, source).refined(ORDERS))
 
 
 def fill_rate_restatement(spark: SparkSession, source: Source) -> DataFrame:
-    """How late rows changed each store's weekly fill rate after it was first reported."""
+    """Compare each store's weekly fill rate as first reported with what it turned out to be.
+
+    The difference shows how far a fresh figure can be trusted while rows are still to come.
+    """
     return fill_rate.fill_rate_restatement(Datasets(spark, source).refined(ORDERS, "arrived_at"))
 
 
 def approx_fill_rate_rollup(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store daily sketches per region, and estimate monthly fill rates from those alone."""
+    """Estimate each region's fill rate per month and overall, from daily sketches.
+
+    Daily counts would take an order twice that has rows on two days. The sketches in
+    ``marts.order_sketches`` can be merged for any period, to within about a percent.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     data = Datasets(spark, source)
     daily = sketches.daily_order_sketches(data.refined(ORDERS), data.refined(STORES))

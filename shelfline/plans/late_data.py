@@ -77,7 +77,11 @@ def merge_versions(
 def late_partition_refresh(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Add landed files to the daily feeds' refined tables, and show which dates they touched."""
+    """File late rows under the dates that they belong to, and leave all other dates alone.
+
+    Maintains ``refined.orders_by_date`` and its like for deliveries and inventory. One row per feed
+    and date gives the stored rows before and after.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     data = Datasets(spark, source)
 
@@ -110,7 +114,11 @@ def late_partition_refresh(
 def orders_upsert(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Merge landed orders into the order fact table: insert, update, and ignore stale versions."""
+    """Bring the order facts up to date with landed files, without rebuilding them.
+
+    A landed row replaces a stored order only if it is newer, so a late file for an old day cannot
+    undo a correction. Returns ``marts.order_fact`` with what happened to each order.
+    """
     data = Datasets(spark, source)
     table = fact_table(warehouse or Warehouse.scratch(spark), ORDERS)
     stored = _stored(table, current_orders(data.raw(ORDERS)))
@@ -132,7 +140,11 @@ def update_order_fact(warehouse: Warehouse) -> None:
 def stores_upsert(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Merge landed store records into the store dimension, where the latest opening date wins."""
+    """Bring the store dimension up to date with landed files.
+
+    What counts is the opening date and not the arrival, so a stale record that comes late is
+    ignored. Returns ``marts.store_dimension`` with what happened to each store.
+    """
     data = Datasets(spark, source)
     table = (warehouse or Warehouse.scratch(spark)).table("marts", "store_dimension")
     stored = _stored(table, current_stores(data.raw(STORES)))
@@ -143,9 +155,10 @@ def stores_upsert(
 def store_sku_metrics_refresh(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Recompute the stored metrics of the pairs that landed files touch, and show how they moved.
+    """Work out the stock verdicts again for just the stores and products that have new rows.
 
     An order or a count touches its own pair, and a product record every pair with that product.
+    Updates ``marts.store_sku_metrics``, and returns the touched rows with their earlier verdicts.
     """
     data = Datasets(spark, source)
     view = STORE_SKU_METRICS

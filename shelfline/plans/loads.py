@@ -31,7 +31,11 @@ def _save_with_alerts(
 def load_completeness(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The state of every load that was due or that came. Missing and late ones are alerts."""
+    """Hold the arrivals against the schedule: on time, topped up, late, missing or unexpected.
+
+    One row per feed and date. Loads of which nothing had come by their deadline go to
+    ``monitoring.load_completeness_alerts``.
+    """
     is_absent = F.col("load_state").isin(*loads.ABSENT_STATES)
     return _save_with_alerts(warehouse, "load_completeness", _loads(spark, source), is_absent)
 
@@ -39,7 +43,11 @@ def load_completeness(
 def load_volume_alerts(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Each daily load beside the usual size of its feed. Far smaller ones are alerts."""
+    """Catch files that were cut short, by their size against the last two weeks.
+
+    A daily load with under half the median rows of the 14 before it goes to
+    ``monitoring.load_volume_alerts``.
+    """
     sizes = loads.volume_check(_loads(spark, source, DAILY_FEEDS).where(loads.is_daily_feed()))
     return _save_with_alerts(warehouse, "load_volume", sizes, F.col("is_incomplete"))
 
@@ -47,6 +55,10 @@ def load_volume_alerts(
 def reporting_outage_alerts(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """For each night, the reports that lacked fresh data at the deadline, and how bad that was."""
+    """Name the feeds that missed each night's deadline, and the views left stale by that.
+
+    A night is critical if no feed came at all. Every night that was not in order goes to
+    ``monitoring.reporting_outage_alerts``, and stays there even if the files came later.
+    """
     nights = loads.nightly_outages(_loads(spark, source))
     return _save_with_alerts(warehouse, "reporting_outage", nights, F.col("severity") != "OK")

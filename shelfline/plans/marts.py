@@ -38,7 +38,10 @@ def _save_facts(
 
 
 def extract_pack_size(spark: SparkSession, source: Source) -> DataFrame:
-    """Each product record with the pack size and the standard unit that its name states."""
+    """Read how much is in a pack from the product's name, as the catalogue has no column for it.
+
+    The last amount in ml, L, g, kg or pcs counts. One row per raw product row.
+    """
     products = Datasets(spark, source).raw(PRODUCTS)
     return dimensions.with_pack_size(products.select("sku_id", "product_name"))
 
@@ -46,14 +49,21 @@ def extract_pack_size(spark: SparkSession, source: Source) -> DataFrame:
 def product_dimension(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store one current record per product, with a cost that compares across pack sizes."""
+    """Store each product's newest record, with its cost per kilogram, litre or piece.
+
+    That cost makes packs of different sizes comparable. Replaces ``marts.product_dimension``.
+    """
     return _save(warehouse, "product_dimension", Datasets(spark, source).product_dimension())
 
 
 def supplier_dimension(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the suppliers that orders and stores name, since no feed lists them."""
+    """Store a list of suppliers, which no feed provides, from the ids in orders and stores.
+
+    Each comes with the orders, stores and products that it serves. Replaces
+    ``marts.supplier_dimension``.
+    """
     data = Datasets(spark, source)
     suppliers = dimensions.supplier_dimension(data.raw(ORDERS), data.refined(STORES))
     return _save(warehouse, "supplier_dimension", suppliers)
@@ -62,7 +72,11 @@ def supplier_dimension(
 def store_history_dimension(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store every dated version of each store with its period of validity."""
+    """Store what each store was like between one opening and the next.
+
+    Old orders can then be reported under the format and region of their time. ``valid_to`` is
+    exclusive. Replaces ``marts.store_history_dimension``.
+    """
     history = dimensions.store_history(Datasets(spark, source).raw(STORES))
     return _save(warehouse, "store_history_dimension", history)
 
@@ -70,7 +84,10 @@ def store_history_dimension(
 def order_fact(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the current version of each order, in a form that later changes can be merged into."""
+    """Store the newest version of each order, so that a corrected order counts once.
+
+    Replaces ``marts.order_fact``, which lies by load date and is sorted by store and product.
+    """
     orders = facts.current_orders(Datasets(spark, source).raw(ORDERS))
     return _save_facts(source, warehouse, ORDERS, orders).select(*facts.ORDER_FACT_COLUMNS)
 
@@ -78,7 +95,11 @@ def order_fact(
 def delivery_fact(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the current version of each delivery by its date; undated ones are kept as well."""
+    """Store the newest version of each delivery, including those that refinement drops.
+
+    A row counts as shifted if a delivery id stands in its second column, whatever its line number.
+    Replaces ``marts.delivery_fact``, which lies by delivery date and keeps undated rows.
+    """
     deliveries = facts.delivery_fact(Datasets(spark, source).raw(DELIVERIES))
     return _save_facts(source, warehouse, DELIVERIES, deliveries)
 
@@ -86,7 +107,11 @@ def delivery_fact(
 def inventory_fact(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store one trusted count per store, product and day, by the day of the count."""
+    """Store the last known count of each store, product and day, and the date of the next.
+
+    Of several recounts, the one updated last is trusted. Replaces ``marts.inventory_fact``, which
+    lies by the day of the count and is sorted by store and product.
+    """
     counts = facts.inventory_fact(Datasets(spark, source).raw(INVENTORY))
     return _save_facts(source, warehouse, INVENTORY, counts)
 
@@ -94,7 +119,10 @@ def inventory_fact(
 def order_fulfilment_mart(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store each order with its store, its product and the outcome of its deliveries."""
+    """Store orders ready joined with region, format, category and delivery dates.
+
+    Dashboards can filter ``marts.order_fulfilment`` without a join. It has one row per order.
+    """
     data = Datasets(spark, source)
     wide = marts.order_fulfilment(
         data.order_fact(), data.delivery_fact(), data.refined(STORES), data.product_dimension()
@@ -105,7 +133,11 @@ def order_fulfilment_mart(
 def store_scorecard(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store one dashboard row per store: fill rate, reliability, sourcing and stock alerts."""
+    """Store the figures by which a store is managed, side by side.
+
+    ``marts.store_scorecard`` has each store's fill rate, on-time rate, share of orders from its
+    primary supplier, and the numbers of its products that are low or likely to spoil.
+    """
     data = Datasets(spark, source)
     scorecard = marts.store_scorecard(
         data.refined(STORES),

@@ -20,14 +20,22 @@ DEFAULT_CUTOFF = date(2026, 2, 16)
 
 
 def lead_time_attribution(spark: SparkSession, source: Source) -> DataFrame:
-    """Lead times adjusted so that no supplier is blamed for slow carriers or remote stores."""
+    """Estimate how much of the lead time is due to each supplier, carrier and store.
+
+    Plain means make a supplier look slow that merely serves distant stores. ``adjusted_lead_days``
+    is what a member would take with average partners.
+    """
     data = Datasets(spark, source)
     cells = lead_time.lead_time_cells(data.order_fact(up_to="order_date"), data.delivery_fact())
     return lead_time.attribute_lead_time(cells)
 
 
 def store_demand_segments(spark: SparkSession, source: Source) -> DataFrame:
-    """Stores grouped by the categories they order, so that each is compared with true peers."""
+    """Sort stores into five groups that order alike, as a fair basis for comparing them.
+
+    Stores are clustered by their shares of orders per category. A large ``distance`` marks a store
+    that is untypical of its group.
+    """
     data = Datasets(spark, source)
     orders = data.order_fact(up_to="quantity_ordered")
     mixes = segments.category_mixes(orders, data.refined(STORES), data.product_dimension())
@@ -40,7 +48,11 @@ def late_delivery_model(
     warehouse: Warehouse | None = None,
     cutoff: date = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Train and store the late-delivery model; return its estimates beside the later outcomes."""
+    """Estimate, when an order is placed, the chance that it will not be delivered on time.
+
+    The model learns from orders before ``cutoff``, and is kept in ``models.late_delivery_weights``
+    and ``models.late_delivery_records``. Returns the later orders with estimate and outcome.
+    """
     data = Datasets(spark, source)
     examples = materialize(late_delivery.labelled_orders(data.order_fact(), data.delivery_fact()))
     is_past = F.col("order_date") < cutoff
@@ -55,7 +67,11 @@ def late_delivery_model(
 def demand_forecast(
     spark: SparkSession, source: Source, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:
-    """Each pair's demand for the four weeks from the cutoff: forecast, actual and the last four."""
+    """Predict how much each store will order of each product in the four weeks from a cutoff.
+
+    The forecast stands beside what was ordered in those weeks and in the four before, so that it
+    can be judged.
+    """
     return demand.forecast_demand(Datasets(spark, source).order_fact(up_to="order_date"), cutoff)
 
 
@@ -65,7 +81,11 @@ def stockout_risk_model(
     warehouse: Warehouse | None = None,
     cutoff: date = DEFAULT_CUTOFF,
 ) -> DataFrame:
-    """Train and store the stockout model; return its estimates beside the later outcomes."""
+    """Estimate, at each count, the chance that the shelf will be empty at the next one.
+
+    The model learns from counts before ``cutoff``, and is kept in ``models.stockout_risk_weights``.
+    Returns the later counts with estimate and outcome.
+    """
     counts = stockout_risk.with_history(Datasets(spark, source).inventory_fact())
     examples = materialize(counts.where(known("ran_out")))
     return (

@@ -12,30 +12,48 @@ from shelfline.sources.inputs import Source
 
 
 def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
-    """Each supplier's undelivered and overdue orders, for every day that the orders feed spans."""
+    """Count each supplier's outstanding and overdue orders, day by day.
+
+    A growing backlog warns of a supplier in trouble. An order that was not cancelled is outstanding
+    until its first delivery. The days are those that the orders feed spans.
+    """
     data = Datasets(spark, source)
     period = load_period(data.raw(ORDERS))
     return purchasing.open_backlog(data.order_fact(), data.delivery_fact(), period)
 
 
 def purchase_spend_cube(spark: SparkSession, source: Source) -> DataFrame:
-    """Spend by region, product category and month, with all subtotals."""
+    """Sum what delivered orders cost by region, category and month, and by every subset of these.
+
+    ``rolled_up`` tells a subtotal from an unknown value: it adds 4, 2 and 1 for each of the three
+    that is summed over.
+    """
     data = Datasets(spark, source)
     return purchasing.spend_cube(data.order_fact(), data.refined(STORES), data.product_dimension())
 
 
 def purchase_price_variance(spark: SparkSession, source: Source) -> DataFrame:
-    """What suppliers charged against the catalogue cost in force when each order was placed."""
+    """Find overcharging, by holding orders against the catalogue as it stood on their date.
+
+    One row per supplier and product. A ``price_ratio`` above 1 means that more was charged.
+    """
     data = Datasets(spark, source)
     costs = purchasing.catalogue_costs(data.raw(PRODUCTS))
     return purchasing.price_variance(data.order_fact(up_to="order_date"), costs)
 
 
 def reversal_matching(spark: SparkSession, source: Source) -> DataFrame:
-    """Each reversal with the order that it most likely undoes."""
+    """Link each order of a negative quantity to the purchase that it probably takes back.
+
+    Reversals name no order. The match is the latest order up to then that is large enough and has
+    the same store, product and supplier.
+    """
     return purchasing.match_reversals(Datasets(spark, source).order_fact(up_to="order_date"))
 
 
 def approx_order_size_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """The spread of order sizes per product, to see where the mean misrepresents demand."""
+    """Give each product's mean order beside its median and its large orders.
+
+    The stock verdicts take the mean for demand, which misleads where a few orders pull it up.
+    """
     return sketches.order_size_quantiles(Datasets(spark, source).refined(ORDERS))

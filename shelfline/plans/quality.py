@@ -15,12 +15,18 @@ from shelfline.sources.warehouse import Warehouse
 
 
 def raw_key_check(spark: SparkSession, source: Source) -> DataFrame:
-    """Each raw table's row count against the distinct count of its key."""
+    """Tell whether each raw table's first column really identifies its rows.
+
+    One row per feed. Keys are compared exactly, and a null key fails the check.
+    """
     return profiling.key_uniqueness(Datasets(spark, source).raw_feeds())
 
 
 def duplicate_key_report(spark: SparkSession, source: Source) -> DataFrame:
-    """The repeated keys of every raw table, telling plain resends from conflicting versions."""
+    """Show each key that occurs more than once, and in which columns its rows disagree.
+
+    A single version means that a row was merely sent again. Several call for a look.
+    """
     raw = Datasets(spark, source).raw_feeds()
     return union_all(profiling.duplicate_keys(rows, feed) for feed, rows in raw.items())
 
@@ -28,7 +34,11 @@ def duplicate_key_report(spark: SparkSession, source: Source) -> DataFrame:
 def approx_key_monitor(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store a sketch of each day's keys, and estimate distinct keys per month from those alone."""
+    """Estimate the distinct keys of the daily feeds per month and overall, from daily sketches.
+
+    Rows well above keys point to resends. ``monitoring.key_sketches`` answers any other span of
+    days without a raw row being read.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     daily = sketches.daily_key_sketches(Datasets(spark, source).raw_feeds(DAILY_FEEDS))
     stored = warehouse.save("monitoring", "key_sketches", daily)
@@ -36,24 +46,38 @@ def approx_key_monitor(
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """A profile of every raw column, to find the empty, skewed and uninformative ones."""
+    """Measure nulls, distinct values, the commonest value and the length of every raw column.
+
+    This reveals hot keys before they slow a job, and columns that always say the same.
+    """
     return profiling.column_profile(Datasets(spark, source).raw_feeds())
 
 
 def value_pattern_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """The written forms of dates and numbers, to notice a new form before it costs data."""
+    """Group dates and numbers by their shape, such as 99/99/9999.
+
+    A shape with a recent first date means that a sender has changed its format, and a parser may
+    need to follow.
+    """
     return profiling.value_patterns(Datasets(spark, source).raw_feeds())
 
 
 def csv_header_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """For each landed file, whether its header still matches the feed's fixed schema."""
+    """Compare each landed file's header with the columns that its feed should have.
+
+    Loading goes by position, so a moved or missing column would put values in the wrong place
+    without any error. Case, padding and a byte order mark are ignored.
+    """
     return csv_load.header_drift(read_landing_lines(spark, source))
 
 
 def drifted_file_repair(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the landed lines whose columns have moved, with their values read by header name."""
+    """Recover the lines of files whose columns have moved, by reading them by header name.
+
+    ``quarantine.drifted_lines`` gets each line that a load misreads, with the right values.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     repaired = csv_load.reread_by_header(read_landing_lines(spark, source))
     return warehouse.save("quarantine", "drifted_lines", repaired)
@@ -62,7 +86,11 @@ def drifted_file_repair(
 def csv_malformed_lines(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Quarantine the landed lines that a load skips, cuts or pads."""
+    """Collect the landed lines that don't load as they stand, so that they can be sent back.
+
+    ``quarantine.malformed_lines`` gives the file, the line number and the first reason: a stray
+    path, no text, broken quoting, a repeated header, or too many or too few fields.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     malformed = csv_load.malformed_lines(read_landing_lines(spark, source))
     return warehouse.save("quarantine", "malformed_lines", malformed)
@@ -71,7 +99,11 @@ def csv_malformed_lines(
 def cast_failure_quarantine(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Quarantine the raw rows that would stop a strict refinement, and list their bad values."""
+    """List the texts that refinement cannot convert, and set their rows aside for correction.
+
+    These are exactly what strict mode fails on. The whole rows go to
+    ``quarantine.unreadable_orders`` and its like. One row per column and text.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     data = Datasets(spark, source)
 
@@ -85,40 +117,59 @@ def cast_failure_quarantine(
 def data_quality_report(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store how many rows of each load date have each known flaw."""
+    """Count the familiar flaws of each day's load, to see whether the senders improve.
+
+    ``monitoring.data_quality`` has one row per check and load date, also where nothing was found.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     flaws = quality.flaw_counts(Datasets(spark, source).raw_feeds())
     return warehouse.save("monitoring", "data_quality", flaws)
 
 
 def orphan_key_report(spark: SparkSession, source: Source) -> DataFrame:
-    """The ids that find no partner, and so silently drop out of the reports."""
+    """List the ids that point to no order, store, product or stock count.
+
+    Joins lose such rows without a trace. One row per relation and id, with the rows affected.
+    """
     return quality.orphan_keys(Datasets(spark, source).refined_feeds())
 
 
 def misspelled_key_report(spark: SparkSession, source: Source) -> DataFrame:
-    """The ids that find no partner only because of their case or padding, with the id meant."""
+    """Name the id that was meant where an orphan differs from it only in case or padding.
+
+    An orphan that could mean several ids gets no suggestion.
+    """
     return quality.misspelled_keys(Datasets(spark, source).refined_feeds())
 
 
 def ambiguous_date_escalation(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the ambiguous order dates with both readings, for the stores to settle."""
+    """Collect the dates that could be month first or day first, as questions for their stores.
+
+    Until they are answered, these orders are missing from every report over time.
+    ``quarantine.ambiguous_dates`` gives both readings and prefers neither.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     ambiguous = quality.ambiguous_dates(Datasets(spark, source).raw(ORDERS))
     return warehouse.save("quarantine", "ambiguous_dates", ambiguous)
 
 
 def ambiguous_date_suggestions(spark: SparkSession, source: Source) -> DataFrame:
-    """The likely reading of each ambiguous date, for a store to confirm. No table is changed."""
+    """Suggest the reading of each ambiguous date that lies close to the day it was first loaded.
+
+    This is for a store to confirm. The refined tables never use it.
+    """
     return quality.date_suggestions(Datasets(spark, source).raw(ORDERS))
 
 
 def dropped_delivery_report(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Quarantine every raw delivery that the refinement loses or doubles."""
+    """Explain the difference in rows between the raw and the refined deliveries.
+
+    ``quarantine.dropped_deliveries`` gets each raw row that came out twice or not at all, and why.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     dropped = quality.dropped_deliveries(Datasets(spark, source).raw(DELIVERIES))
     return warehouse.save("quarantine", "dropped_deliveries", dropped)
@@ -127,7 +178,11 @@ def dropped_delivery_report(
 def missing_status_report(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Store the deliveries that lack a status, and count them per supplier and carrier."""
+    """Show how much of each supplier's and carrier's record is unscored for lack of a status.
+
+    Most such deliveries lost their status when their row was shifted. The rows themselves go to
+    ``quarantine.deliveries_without_status``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     data = Datasets(spark, source)
     deliveries = data.refined(DELIVERIES, "was_shifted")
@@ -137,6 +192,10 @@ def missing_status_report(
 
 
 def order_delivery_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """The orders whose status or date contradicts the delivery records."""
+    """Flag the orders on which the orders feed and the deliveries feed disagree.
+
+    One row per order and issue: delivered without a delivery, open or cancelled despite one, or
+    delivered before it was placed. Reversals are not checked.
+    """
     data = Datasets(spark, source)
     return quality.contradicted_orders(data.order_fact(), data.delivery_fact())

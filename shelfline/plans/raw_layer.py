@@ -45,7 +45,11 @@ def publish_external_tables(
 def external_table_check(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish the archived files as external CSV tables, and check their keys before loading."""
+    """Count rows and keys of the waiting CSV files in place, before anything is loaded.
+
+    The archived files are restored and listed as external tables such as ``raw.orders_files``, so
+    that they can also be explored in SQL. One row per feed.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     landing_dir = restore_files(read_landing_lines(spark, source), warehouse.path("landing"))
     return key_uniqueness(publish_external_tables(landing_dir, warehouse))
@@ -66,7 +70,12 @@ def load_raw_layer(landing_dir: str, warehouse: Warehouse) -> dict[Feed, DataFra
 def raw_layer_load(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Restore the archived CSV files and load them. Returns each loaded row's values and file."""
+    """Rebuild the raw layer from the archived CSV files, without altering a value.
+
+    Everything stays text, so bad data can never fail a load and the source can always be consulted.
+    Replaces ``raw.orders`` and its four siblings, ``quarantine.lines_set_aside`` and
+    ``monitoring.raw_keys``. Returns each loaded row as a list of values, with its file.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     landing_dir = restore_files(read_landing_lines(spark, source), scratch_path(spark, "landing"))
     return union_all(
@@ -80,9 +89,10 @@ def raw_layer_load(
 def raw_other_formats_load(
     spark: SparkSession, source: Source, file_formats: tuple[str, ...] = BUILT_IN_FORMATS
 ) -> DataFrame:
-    """Send every feed through date folders in each format, and measure what is loaded back.
+    """Prove that JSON, ORC and Parquet carry the feeds unchanged, before a sender switches.
 
-    Equal figures for all formats show that none of them changes a value.
+    Each feed is exported to date folders in each format and loaded back. One row per format and
+    column gives counts and lengths, which must be the same for all formats.
     """
     raw = Datasets(spark, source).raw_feeds()
     root = scratch_path(spark, "exports")

@@ -154,7 +154,11 @@ def run_warehouse(
 def warehouse_full_run(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, strict: bool = False
 ) -> DataFrame:
-    """Add the archived files to a copy of the raw tables, and return all three reports stacked."""
+    """Take the archived files all the way to the reports, in a run that can be resumed.
+
+    The source's raw tables are copied in once and each file is added once. Stages are recorded in
+    ``monitoring.run_history``. Returns the rows of the three views, stacked.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     landing_dir = restore_files(read_landing_lines(spark, source), warehouse.path("landing"))
     run_warehouse(landing_dir, warehouse, backlog=source, strict=strict)

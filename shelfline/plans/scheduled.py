@@ -132,10 +132,11 @@ def scheduled_run_monitoring(
     interval: timedelta = timedelta(weeks=1),
     strict: bool = False,
 ) -> DataFrame:
-    """Catch up on the archived files with monitored runs, and return the journal of all runs.
+    """Catch up on the archived files deadline by deadline, alerting on whatever goes wrong.
 
-    Deadlines follow the schedule's last one at ``interval``. Each run sees just the files that
-    had arrived by its deadline, and deadlines without new files are passed over.
+    Deadlines follow the schedule's last one at ``interval``. Each run sees just the files that had
+    arrived by then, and deadlines without new files are passed over. Returns
+    ``monitoring.run_history`` joined with ``monitoring.run_alerts``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     landing_dir = warehouse.path("landing")

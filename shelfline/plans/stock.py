@@ -15,18 +15,28 @@ from shelfline.sources.inputs import Source
 def store_sku_metrics_dedup(
     spark: SparkSession, source: Source, exclude_reversals: bool = False
 ) -> DataFrame:
-    """The store and product metrics with each stock count added once, not once per order."""
+    """Judge stock like the established view, but with every count added only once.
+
+    The view overstates the days of inventory of a pair that orders often.
+    """
     view = store_sku_view(count_once=True, exclude_reversals=exclude_reversals)
     return view.over(Datasets(spark, source).refined_feeds(view.feeds))
 
 
 def store_sku_metrics_current(spark: SparkSession, source: Source) -> DataFrame:
-    """Today's store and product metrics, from the latest count and the current orders."""
+    """Judge the stock that is on the shelves now, from each pair's latest count.
+
+    Demand is the mean of the current orders without reversals. A perishable product that was
+    ordered but never counted is shown as invalid data.
+    """
     return Datasets(spark, source).current_metrics()
 
 
 def spoilage_value_at_risk(spark: SparkSession, source: Source) -> DataFrame:
-    """The peso value of the stock at high risk of spoiling, by region and category."""
+    """Sum the pesos in stock, and those in stock likely to spoil, by region and category.
+
+    This shows where action saves most. Stock is valued at its current catalogue cost.
+    """
     data = Datasets(spark, source)
     return stock.value_at_risk(
         data.current_metrics(), data.refined(STORES), data.product_dimension()
@@ -34,34 +44,52 @@ def spoilage_value_at_risk(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def reorder_worklist(spark: SparkSession, source: Source) -> DataFrame:
-    """What each store must reorder now."""
+    """List the products whose latest count is not above their reorder level.
+
+    Each row tells the buyer how much is lacking, how much is on its way, and the store's supplier.
+    """
     data = Datasets(spark, source)
     return stock.reorder_worklist(data.latest_counts(), data.order_fact(), data.refined(STORES))
 
 
 def stock_consumption(spark: SparkSession, source: Source) -> DataFrame:
-    """What each store uses of each product per day, and for how many days its stock will last."""
+    """Work out what each store uses of each product per day, and how long its stock will last.
+
+    Use is the first count plus deliveries less the last count, so a pair needs two counts.
+    """
     data = Datasets(spark, source)
     return replenishment.consumption(data.inventory_fact(), data.order_fact(), data.delivery_fact())
 
 
 def reorder_level_review(spark: SparkSession, source: Source) -> DataFrame:
-    """Whether each reorder level covers the use until the next count and the delivery after it."""
+    """Tell whether each reorder level is too low, too high or fits the store's real use.
+
+    A level has to last until the next count, and then until the order arrives.
+    """
     return replenishment.review_reorder_levels(stock_consumption(spark, source))
 
 
 def stockout_episodes(spark: SparkSession, source: Source) -> DataFrame:
-    """Each period in which a store had none of a product, and how long it lasted."""
+    """List the spells in which a shelf was found empty, since those are days of lost sales.
+
+    A spell lasts until a count finds stock again, and has no end date until then.
+    """
     return stock.stockout_episodes(Datasets(spark, source).inventory_fact())
 
 
 def stock_at_order_time(spark: SparkSession, source: Source) -> DataFrame:
-    """Each order with the last count before it, to see whether stores follow the reorder rule."""
+    """Show the stock that a store last knew of when it placed each order.
+
+    A reorder flag of NO marks an order that was placed while there was still enough.
+    """
     data = Datasets(spark, source)
     return stock.stock_at_order_time(data.order_fact(up_to="order_date"), data.inventory_fact())
 
 
 def sku_daily_stock(spark: SparkSession, source: Source) -> DataFrame:
-    """Chain-wide stock of each product for every day that the inventory feed spans."""
+    """Total each product's stock over all stores for every day, though stores count on few days.
+
+    A count stands until the store's next one. The days are those that the inventory feed spans.
+    """
     data = Datasets(spark, source)
     return stock.daily_stock(data.inventory_fact(), load_period(data.raw(INVENTORY)))

@@ -25,7 +25,11 @@ from shelfline.streaming.file_pickup import pick_up_files, raw_tables
 def stream_file_pickup(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None, runs: int = 3
 ) -> DataFrame:
-    """Load the archived files in order of arrival over several runs; count each file's rows."""
+    """Load the archived files as they arrived, over several runs that each take what is new.
+
+    A file is appended to ``raw.orders`` or one of its siblings exactly once, under its folder's
+    date. Returns the rows and null fields stored from each file.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     landing_dir = warehouse.path("landing")
     files = stage_files(read_landing_lines(spark, source), landing_dir)
@@ -52,7 +56,11 @@ def stream_file_pickup(
 def stream_refine_orders(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Refine orders as they arrive, and drop the rows that were only sent again."""
+    """Keep a refined orders table that is free of resent rows.
+
+    A row is appended to ``streams.refined_orders`` unless the very same text has come before,
+    however long ago.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return orders.refine_new_orders(stream_raw(spark, source, ORDERS), warehouse)
 
@@ -60,7 +68,11 @@ def stream_refine_orders(
 def stream_store_fill_rate(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep each store's fill rate current while new orders and corrections arrive."""
+    """Keep a table of fill rates that follows every new order and every correction.
+
+    In ``streams.store_fill_rate`` an order counts by its newest version only, even if that moves it
+    to another store.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return orders.track_fill_rate(stream_raw(spark, source, ORDERS), warehouse)
 
@@ -68,7 +80,11 @@ def stream_store_fill_rate(
 def stream_order_delivery_match(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Match deliveries with their orders as both arrive, to feed supplier reliability."""
+    """Give each delivery its supplier as soon as both it and its order have arrived.
+
+    The two must arrive within two weeks of each other. ``streams.delivery_matches`` tells when that
+    was, and whether the delivery was on time.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return deliveries.match_deliveries(
         stream_raw(spark, source, ORDERS), stream_raw(spark, source, DELIVERIES), warehouse
@@ -78,7 +94,11 @@ def stream_order_delivery_match(
 def stream_missing_delivery_alerts(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Alert when an order is reported delivered but no delivery record follows in three days."""
+    """Alert on orders that are said to be delivered, but have no delivery record 72 hours later.
+
+    Each goes to ``monitoring.missing_delivery_alerts`` once, and a later record doesn't withdraw
+    it.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return deliveries.alert_missing_deliveries(
         stream_raw(spark, source, ORDERS, all_at_once=True),
@@ -90,7 +110,10 @@ def stream_missing_delivery_alerts(
 def stream_inventory_position(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Keep the latest known stock of each store and product while counts arrive out of order."""
+    """Keep a table of what each store has of each product, by its most recent count.
+
+    An old count that comes late changes nothing in ``streams.stock_positions``.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     return inventory.track_positions(stream_raw(spark, source, INVENTORY), warehouse)
 
@@ -98,7 +121,10 @@ def stream_inventory_position(
 def stream_reorder_alerts(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Alert once each time a product falls to its reorder level, and not on every low count."""
+    """Tell a store when a product turns low, and then keep quiet until it has recovered.
+
+    The alerts go to ``monitoring.reorder_alerts``, dated by the arrival of the count.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     counts = stream_raw(spark, source, INVENTORY, all_at_once=True)
     return inventory.alert_reorders(counts, warehouse)
@@ -107,7 +133,10 @@ def stream_reorder_alerts(
 def stream_quality_monitor(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Watch the volume and the share of flawed rows in the daily feeds over a sliding week."""
+    """Keep seven-day totals of rows and flawed rows, so that a feed going bad stands out.
+
+    ``monitoring.weekly_quality`` has one window for each daily feed and each starting day.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     streams = {feed: stream_raw(spark, source, feed) for feed in DAILY_FEEDS}
     return quality.monitor_quality(streams, warehouse)

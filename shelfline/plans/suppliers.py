@@ -11,7 +11,10 @@ from shelfline.sources.inputs import Source
 
 
 def supplier_on_time_rate(spark: SparkSession, source: Source) -> DataFrame:
-    """The share of each supplier's deliveries that were reported on time."""
+    """Score each supplier by the share of its deliveries whose status says on time.
+
+    Deliveries without a status don't count, and one that was sent twice counts once.
+    """
     data = Datasets(spark, source)
     return reliability.on_time_rate(data.refined(ORDERS), data.refined(DELIVERIES), "supplier_id")
 
@@ -19,25 +22,38 @@ def supplier_on_time_rate(spark: SparkSession, source: Source) -> DataFrame:
 def supplier_on_time_by_date(
     spark: SparkSession, source: Source, within_days: int = reliability.ON_TIME_DAYS
 ) -> DataFrame:
-    """The share of each supplier's deliveries that came within some days of the order date."""
+    """Score each supplier by the share of its deliveries that came soon after the order.
+
+    The limit is ``within_days``. As statuses are ignored, this also covers the deliveries that have
+    lost theirs.
+    """
     data = Datasets(spark, source)
     return reliability.on_time_by_date(data.refined(ORDERS), data.refined(DELIVERIES), within_days)
 
 
 def supplier_monthly_ranking(spark: SparkSession, source: Source) -> DataFrame:
-    """Suppliers ranked by on-time rate each month, showing who rose or fell."""
+    """Draw up each month's league table of suppliers, with their place the month before.
+
+    Places go by on-time rate. A supplier needs ten deliveries in the month to be ranked.
+    """
     data = Datasets(spark, source)
     return reliability.monthly_ranking(data.refined(ORDERS), data.refined(DELIVERIES))
 
 
 def supplier_lead_times(spark: SparkSession, source: Source) -> DataFrame:
-    """Each supplier's typical and worst-case days from order to first delivery."""
+    """Give the days within which 50, 90 and 99 percent of each supplier's orders arrive.
+
+    This tells how early a store has to order. An order arrives with its first delivery.
+    """
     data = Datasets(spark, source)
     orders = data.order_fact(up_to="order_date")
     return reliability.lead_time_percentiles(orders, data.delivery_fact())
 
 
 def carrier_promise_keeping(spark: SparkSession, source: Source) -> DataFrame:
-    """Actual against expected delivery dates per carrier and month."""
+    """Count each carrier's deliveries before, on and after the promised day, month by month.
+
+    Late deliveries that were nevertheless reported as on time are counted too.
+    """
     data = Datasets(spark, source)
     return reliability.promise_keeping(data.order_fact(), data.delivery_fact())

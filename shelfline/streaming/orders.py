@@ -49,16 +49,17 @@ def track_fill_rate(raw_orders: DataFrame, warehouse: Warehouse) -> DataFrame:
     """
     totals = ["order_count", "delivered_order_count"]
     first_load = F.min(F.struct("batch_time", "ingest_date")).ingest_date
+    version = F.struct(*(column for column in ORDERS.recency if column != "order_id"))
     newest = (
         raw_orders.where(known("order_id"))
         .withColumn("batch_time", F.current_timestamp())
         .groupBy("order_id")
         .agg(
-            F.max(F.struct(*ORDERS.recency)).alias("version"),
+            F.max(version).alias("version"),
             F.count("*").alias("rows_seen"),
             F.trunc(first_load, "month").alias("first_month"),
         )
-        .select("version.*", "rows_seen", "first_month")
+        .select("order_id", "version.*", "rows_seen", "first_month")
         .withColumn("delivered", is_delivered())
         .select("order_id", "store_id", "delivered", "rows_seen", "first_month")
     )

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from shelfline.feeds import ORDERS, PRODUCTS
 from shelfline.functions.parsing import iso_date
 from shelfline.operators.quality import date_suggestions
-from shelfline.plans import purchasing, quality, refined_layer, reporting_layer, stock, suppliers
+from shelfline.plans import (
+    loads,
+    purchasing,
+    quality,
+    refined_layer,
+    reporting_layer,
+    stock,
+    suppliers,
+)
 from shelfline.sources.inputs import read_raw
 from tests.comparing import assert_same_rows, values
 from tests.rows import add_rows, count, csv_file, day, delivery, order, product
@@ -153,6 +161,21 @@ def test_a_reorder_level_must_last_until_the_next_count_and_its_delivery(spark,
     assert_same_rows(levels, [("S1", "K1", 2.0, 7.0 + 2.0, 18.0, 17, "TOO_LOW")])
 
 
+@pytest.mark.parametrize(
+    ("job", "table", "is_alert"),
+    [
+        (loads.load_completeness, "load_completeness_alerts", "load_state IN ('MISSING', 'LATE')"),
+        (loads.load_volume_alerts, "load_volume_alerts", "is_incomplete"),
+        (loads.reporting_outage_alerts, "reporting_outage_alerts", "severity <> 'OK'"),
+    ],
+)
+def test_only_troubled_loads_become_alerts(spark, warehouse, sample_dir, job, table, is_alert):
+    report = job(spark, sample_dir, warehouse)
+    alerts = warehouse.table("monitoring", table).read()
+    assert 0 < alerts.count() < report.count()
+    assert_same_rows(alerts, report.where(is_alert))
+
+
 def test_moved_columns_are_found_by_their_names(spark, tmp_path):
     drifted = "SKU_ID,title,unit_cost,shelf_life_days,uom"
     lines = csv_file("products/2026/01/05/a.csv", drifted, "K1,Rice,40,10,unit")
