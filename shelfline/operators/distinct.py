@@ -58,10 +58,12 @@ def count_bundled_ids(
 ) -> DataFrame:
     """``count_ids`` for the rows of ``bundle_ids``. A bundle may reach each group only once."""
 
-    def ids_meeting(test: Column) -> Column:
-        return F.greatest(sum_if(test, "bundle_size"), F.bool_or(test).cast("bigint"))
+    def ids_meeting(test: str) -> Column:
+        return F.greatest(sum_if(F.col(test), "bundle_size"), F.bool_or(test).cast("bigint"))
 
-    per_id = rows.groupBy(*keys, id_column).agg(
-        *(ids_meeting(test).alias(name) for name, test in _tests(counts).items())
+    per_id = (
+        rows.withColumns(_tests(counts))
+        .groupBy(*keys, id_column)
+        .agg(*(ids_meeting(name).alias(name) for name in counts))
     )
     return per_id.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))

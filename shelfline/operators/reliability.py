@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfline.functions.rules import is_on_time
 from shelfline.operators.distinct import bundle_ids, count_bundled_ids
 from shelfline.operators.facts import daily_drops, with_delivery_outcome
-from shelfline.operators.relational import known, share, sum_if
+from shelfline.operators.relational import known, latest_per_key, look_up, share, sum_if, union_all
+from shelfline.session import materialize
 
 ON_TIME_DAYS = 3
 MIN_RANKED_DELIVERIES = 10
@@ -18,24 +19,82 @@ LEAD_PERCENTILES = (50, 90, 99)
 def _pair_up(deliveries: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
     """Join bundles of deliveries with every variant of their order.
 
-    A placeholder id can have millions of deliveries and stand under every supplier and store.
-    Bundled, these deliveries are a few rows. Both sides grow, so neither is ever broadcast.
+    A placeholder id can have millions of deliveries and stand under every supplier. Bundled,
+    these deliveries are a few rows. Both sides grow, so neither is ever broadcast.
     """
     return bundle_ids(deliveries, "delivery_id").join(orders.hint("merge"), "order_id", how)
 
 
-def on_time_rate(orders: DataFrame, deliveries: DataFrame, by: str, *also_by: str) -> DataFrame:
-    """The share of deliveries with a status that were on time.
+def _reported(deliveries: DataFrame, *carried: str) -> DataFrame:
+    return deliveries.where(known("order_id", "delivery_status")).select(
+        "delivery_id", "order_id", is_on_time().alias("on_time"), *carried
+    )
+
+
+def _with_rate(counted: DataFrame) -> DataFrame:
+    return counted.withColumn("on_time_rate", share("on_time_delivery_count", "delivery_count"))
+
+
+def supplier_on_time_rate(orders: DataFrame, deliveries: DataFrame, *by: str) -> DataFrame:
+    """The share of reported deliveries that were on time, per supplier and delivery columns."""
+    suppliers = orders.select("order_id", "supplier_id").distinct()
+    paired = _pair_up(_reported(deliveries, *by), suppliers)
+    counts = {"delivery_count": None, "on_time_delivery_count": F.col("on_time")}
+    return _with_rate(count_bundled_ids(paired, ["supplier_id", *by], "delivery_id", counts))
+
 
-    The groups are the values of one column of the orders, and of any columns of the deliveries.
+def _beyond_main_order(versions: DataFrame, main: DataFrame, stores: DataFrame) -> DataFrame:
+    """What a delivery's other orders add to a store's counts, given what its main order adds."""
+    main = main.withColumnsRenamed({"order_id": "main_order", "on_time": "main_on_time"})
+    main_stores = stores.toDF("main_order", "store_id").withColumn("is_main_store", F.lit(True))
+    is_counted = known("is_main_store")
+    turns_on_time = F.col("on_time") & ~(is_counted & F.col("main_on_time"))
+    return (
+        look_up(versions, main, "delivery_id", "inner")
+        .where(F.col("order_id") != F.col("main_order"))
+        .transform(look_up, stores, "order_id", "inner")
+        .groupBy(*main.columns, "store_id")
+        .agg(F.bool_or("on_time").alias("on_time"))
+        .transform(look_up, main_stores, ["main_order", "store_id"])
+        .select(
+            "store_id",
+            (~is_counted).cast("int").alias("deliveries"),
+            turns_on_time.cast("int").alias("on_time_deliveries"),
+        )
+    )
+
+
+def store_on_time_rate(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The share of reported deliveries that were on time, per store of their orders.
+
+    Unlike suppliers, stores grow with the data, so even the few deliveries that were sent in
+    several versions must not each be paired with all stores of a placeholder id. Such a delivery
+    is bundled under its order with the most stores, and only its other orders are followed singly.
     """
-    reported = deliveries.where(known("order_id", "delivery_status")).select(
-        "delivery_id", "order_id", is_on_time().alias("on_time"), *also_by
+    placed = orders.select("order_id", "store_id").dropna()
+    bundles = materialize(bundle_ids(_reported(deliveries), "delivery_id"))
+    versions = materialize(bundles.where(known("delivery_id")).drop("bundle_size"))
+    their_orders = versions.select("order_id").distinct()
+    stores = materialize(look_up(placed, their_orders, "order_id", "semi").distinct())
+    sized = look_up(versions, stores.groupBy("order_id").count(), "order_id", "inner")
+    main = latest_per_key(sized, ["delivery_id"], ["count", "order_id", "on_time"]).drop("count")
+
+    per_main_order = (
+        union_all([bundles.where(~known("delivery_id")), main.withColumn("bundle_size", F.lit(1))])
+        .groupBy("order_id")
+        .agg(
+            F.sum("bundle_size").alias("deliveries"),
+            sum_if(F.col("on_time"), "bundle_size").alias("on_time_deliveries"),
+        )
     )
-    paired = _pair_up(reported, orders.select("order_id", by).distinct())
-    counts = {"delivery_count": None, "on_time_delivery_count": F.col("on_time")}
-    return count_bundled_ids(paired, [by, *also_by], "delivery_id", counts).withColumn(
-        "on_time_rate", share("on_time_delivery_count", "delivery_count")
+    through_main = per_main_order.join(placed.distinct().hint("merge"), "order_id")
+    return _with_rate(
+        union_all([through_main, _beyond_main_order(versions, main, stores)])
+        .groupBy("store_id")
+        .agg(
+            F.sum("deliveries").alias("delivery_count"),
+            F.sum("on_time_deliveries").alias("on_time_delivery_count"),
+        )
     )
 
 
@@ -51,15 +110,14 @@ def on_time_by_date(
     )
     delivered = F.col("actual_delivery_date")
     dated = deliveries.select("delivery_id", "order_id", delivered).dropna()
+    recent_days = F.array(*(F.date_sub(delivered, days) for days in range(within_days + 1)))
     counts = {
         "delivery_count": None,
-        "on_time_delivery_count": F.exists(
-            "order_dates", lambda ordered: F.datediff(delivered, ordered).between(0, within_days)
-        ),
+        "on_time_delivery_count": F.arrays_overlap("order_dates", recent_days),
         "before_order_count": delivered < F.array_max("order_dates"),
     }
-    scores = count_bundled_ids(_pair_up(dated, placed), ["supplier_id"], "delivery_id", counts)
-    return scores.withColumn("on_time_rate", share("on_time_delivery_count", "delivery_count"))
+    paired = _pair_up(dated, placed)
+    return _with_rate(count_bundled_ids(paired, ["supplier_id"], "delivery_id", counts))
 
 
 def monthly_ranking(
@@ -73,7 +131,7 @@ def monthly_ranking(
     by_month = Window.partitionBy("supplier_id").orderBy("delivery_month")
     follows_on = F.lag("delivery_month").over(by_month) == F.add_months("delivery_month", -1)
     return (
-        on_time_rate(orders, monthly, *keys)
+        supplier_on_time_rate(orders, monthly, "delivery_month")
         .where(known(*keys) & (F.col("delivery_count") >= min_deliveries))
         .withColumn("month_rank", F.rank().over(by_rate))
         .withColumn("previous_rank", F.when(follows_on, F.lag("month_rank").over(by_month)))

@@ -22,7 +22,7 @@ from shelfline.operators.relational import look_up, union_all
 from shelfline.operators.views import STORE_SKU_METRICS
 from shelfline.plans.datasets import Datasets
 from shelfline.plans.marts import fact_table, order_fact
-from shelfline.session import concurrently, materialize
+from shelfline.session import concurrently, materialize, use_idle_cores
 from shelfline.sources.inputs import Source
 from shelfline.sources.table import BY_LOAD_DATE, Table
 from shelfline.sources.warehouse import Warehouse
@@ -87,7 +87,7 @@ def late_partition_refresh(
 
     def refresh(feed: Feed) -> DataFrame:
         table = warehouse.table("refined", f"{feed.name}_by_date", BY_LOAD_DATE)
-        loaded = data.refined(feed, "ingest_date")
+        loaded = refine(use_idle_cores(data.raw(feed), "ingest_date"), feed, "ingest_date")
         before = _stored(table, loaded.withColumn("file_path", F.lit(None).cast("string")))
         add_new_files(table, refine(data.landed(feed), feed, "ingest_date", "file_path"))
         return union_all(

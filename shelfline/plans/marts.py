@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.feeds import DELIVERIES, INVENTORY, ORDERS, PRODUCTS, STORES, Feed
 from shelfline.operators import dimensions, facts, marts
 from shelfline.operators.fill_rate import fill_rate
-from shelfline.operators.reliability import on_time_rate
+from shelfline.operators.reliability import store_on_time_rate
 from shelfline.plans.datasets import Datasets
 from shelfline.sources.inputs import Source, raw_version
 from shelfline.sources.table import Layout, Table
@@ -142,7 +142,7 @@ def store_scorecard(
     scorecard = marts.store_scorecard(
         data.refined(STORES),
         fill_rate(data.refined(ORDERS), ["store_id"]),
-        on_time_rate(data.refined(ORDERS), data.refined(DELIVERIES), "store_id"),
+        store_on_time_rate(data.refined(ORDERS), data.refined(DELIVERIES)),
         data.order_fact(up_to="quantity_ordered"),
         data.current_metrics(),
     )

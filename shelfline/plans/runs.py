@@ -76,7 +76,7 @@ def _total_rows(key_counts: DataFrame) -> int:
 
 def _load_raw(landing_dir: str, warehouse: Warehouse, backlog: Source | None) -> int:
     spark = warehouse.spark
-    # Runs read raw rows load by load, so splitting a backlog by date would be a wasted shuffle.
+    # Runs read raw rows by load and never by date, so a backlog is not cut into daily files.
     tables = raw_tables(warehouse, UNPARTITIONED if backlog else BY_LOAD_DATE)
 
     def adopt(feed: Feed) -> None:

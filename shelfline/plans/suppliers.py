@@ -16,7 +16,7 @@ def supplier_on_time_rate(spark: SparkSession, source: Source) -> DataFrame:
     Deliveries without a status don't count, and one that was sent twice counts once.
     """
     data = Datasets(spark, source)
-    return reliability.on_time_rate(data.refined(ORDERS), data.refined(DELIVERIES), "supplier_id")
+    return reliability.supplier_on_time_rate(data.refined(ORDERS), data.refined(DELIVERIES))
 
 
 def supplier_on_time_by_date(

@@ -10,6 +10,7 @@ from shelfline.functions.parsing import iso_date
 from shelfline.operators.quality import date_suggestions
 from shelfline.plans import (
     loads,
+    marts,
     purchasing,
     quality,
     refined_layer,
@@ -19,7 +20,7 @@ from shelfline.plans import (
 )
 from shelfline.sources.inputs import read_raw
 from tests.comparing import assert_same_rows, values
-from tests.rows import add_rows, count, csv_file, day, delivery, order, product
+from tests.rows import add_rows, count, csv_file, day, delivery, order, product, store
 
 
 def counts(*stocks: int, every: int = 1, **changes: str | None) -> list[dict]:
@@ -79,6 +80,18 @@ def test_a_placeholder_order_id_is_counted_without_forming_its_pairs(spark, tmp_
         assert values(job(spark, source), "on_time_delivery_count") == [size] * size
 
 
+def test_corrected_deliveries_of_a_placeholder_id_count_once_for_each_store(spark, tmp_path):
+    # Each delivery was first sent late under the placeholder, and then on time under its own order.
+    size = 20_000
+    orders, deliveries = [], []
+    for n in range(size):
+        for order_id, status in [("N/A", "Late"), (f"O{n}", "On Time")]:
+            orders.append(order(order_id, store_id=f"S{n}"))
+            deliveries.append(delivery(f"DEL-1-{n}", order_id=order_id, delivery_status=status))
+    source = add_rows(tmp_path, raw_orders=orders, raw_deliveries=deliveries, raw_stores=[store()])
+    assert values(marts.store_scorecard(spark, source), "on_time_rate") == [1 / size]
+
+
 @pytest.fixture(scope="module")
 def verdict_cases(tmp_path_factory) -> str:
     """One store per case. Each has 50 units of a product that keeps for ten days."""
