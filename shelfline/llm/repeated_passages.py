@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm import bwt
-from shelfline.llm.batches import Columns, arrow_schema, cuts, lists, offsets, pack, ranges
+from shelfline.llm.batches import Columns, arrow_schema, cuts, lists, pack, ranges
 from shelfline.llm.blocks import LAST_ID, Block, Blocks, texts_of
 from shelfline.llm.corpus import documents
 from shelfline.llm.words import (

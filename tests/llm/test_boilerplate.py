@@ -19,10 +19,8 @@ def test_spread_over_sites_counts_and_repetition_does_not(spark):
 
 
 def test_removal_equals_exact_sql(spark):
-    rows = [
-        (n, "\n".join([prose(n, 30), *(f"on {k} sites" for k in range(n % 30 + 1, 31))]), f"s{n % 30}")
-        for n in range(90)
-    ]
+    footers = [f"on {sites} sites" for sites in range(1, 31)]
+    rows = [(n, "\n".join([prose(n, 30), *footers[n % 30 :]]), f"s{n % 30}") for n in range(90)]
     docs = table(spark, [*rows, *odd_rows()])
     database = duckdb.connect()
     database.register("documents", docs.select("doc_id", "text", "source").toArrow())
@@ -34,7 +32,7 @@ def test_the_threshold_is_exact_where_merged_sketches_are_not(spark):
     spreads = [*range(2990, 3010), 100, 4000]
     rows = [(n, "\n".join(f"on {k}" for k in spreads if n < k), f"s{n}") for n in range(4000)]
     docs = table(spark, rows)
-    sketches = merge_sketches(*(sketch_lines(docs.where(f"doc_id % 2 = {half}")) for half in (0, 1)))
+    sketches = merge_sketches(*(sketch_lines(docs.where(f"doc_id % 2 = {n}")) for n in (0, 1)))
     estimates = [row[0] for row in sketches.select(F.hll_sketch_estimate("sketch")).collect()]
     assert sorted(estimates) != sorted(spreads)
     first = remove_boilerplate(docs, min_sites=3000, sketches=sketches).where("doc_id = 0").first()

@@ -31,7 +31,8 @@ def in_fold(ids, folds):
 
 def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts = [prose(seed, 200) for seed in range(40)]
-    texts += ["too short", prose(41).upper(), texts[0], edited(texts[1], 1, 0), f"{prose(44)} {ITEM}"]
+    texts += ["too short", prose(41).upper(), texts[0], edited(texts[1], 1, 0)]
+    texts += [f"{prose(44)} {ITEM}"]
     folder = folder_of(spark, tmp_path, numbered(texts))
     docs, ids = jobs.read_table(spark, folder), {}
     columns = docs.columns
@@ -78,7 +79,8 @@ def test_held_out_quality_labels_are_predicted(spark, larger_sample_dir):
 def test_token_checksums_are_those_of_the_whole_texts(spark, sample_dir):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER_FILE))
     expected, start = Counter(), 0
-    for doc in pd.read_parquet(f"{sample_dir}/documents.parquet").sort_values("doc_id").itertuples():
+    docs = pd.read_parquet(f"{sample_dir}/documents.parquet")
+    for doc in docs.sort_values("doc_id").itertuples():
         ids = np.array([*tokenizer.encode(doc.text, add_special_tokens=False).ids, 2], "<u4")
         expected[doc.doc_id, start, len(ids), zlib.crc32(ids.tobytes())] += 1
         start += len(ids)

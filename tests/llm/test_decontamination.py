@@ -17,7 +17,8 @@ def test_retrieval_finds_exactly_what_scoring_every_unit_finds(seed):
     units, terms = dice.integers(1, 400), 60
     held = dice.random((terms, units)) < 1 / np.arange(1, terms + 1)[:, None]
     held[:, -1] = True
-    impacts = held * dice.integers(1, 9, held.shape) * dice.choice([1, 4], held.shape, p=[0.95, 0.05])
+    peaks = dice.choice([1, 4], held.shape, p=[0.95, 0.05])
+    impacts = held * dice.integers(1, 9, held.shape) * peaks
     index = wand.build_index(*np.nonzero(held), impacts[held])
     queries, threshold = dice.integers(-1, terms, (200, 25)), 8.5 + 4 * seed
 
@@ -29,9 +30,11 @@ def test_retrieval_finds_exactly_what_scoring_every_unit_finds(seed):
 @pytest.mark.parametrize("shard_words", [10**6, 400])
 def test_quotes_leak_wherever_they_stand_and_clean_texts_do_not(spark, shard_words):
     items = [prose(1000 + item, 15 + 6 * item) for item in range(20)]
-    benchmark = [*enumerate(items), (0, items[0]), (30, None), (31, "the of"), (None, prose(2000, 30))]
+    benchmark = [*enumerate(items), (0, items[0]), (30, None), (31, "the of")]
+    benchmark += [(None, prose(2000, 30))]
     texts = [f"{prose(at, 1 + 7 * at)} {items[at % 20]} {prose(500 + at, 90)}" for at in range(40)]
-    expected = {(at, at % 20) for at in range(40)} | {(40, 3), (41, 5), (42, None), (43, 1), (43, 2)}
+    expected = {(at, at % 20) for at in range(40)}
+    expected |= {(40, 3), (41, 5), (42, None), (43, 1), (43, 2)}
     texts += [
         " *** ".join(words_of(items[3].replace("k", "K").replace("é", "É"))),
         edited(items[5], 2, 0),
@@ -52,8 +55,10 @@ def test_quotes_leak_wherever_they_stand_and_clean_texts_do_not(spark, shard_wor
 
 def test_question_and_answer_are_verified_apart(spark):
     question, answer = prose(1, 30), "forty two"
-    benchmark = literal_rows(spark, [("q1", question, answer)], "item_id string, q string, a string")
-    docs = table(spark, numbered([f"{question} Answer: Forty-two!", f"{question} Who knows?", answer]))
+    items = [("q1", question, answer)]
+    benchmark = literal_rows(spark, items, "item_id string, q string, a string")
+    texts = [f"{question} Answer: Forty-two!", f"{question} Who knows?", answer]
+    docs = table(spark, numbered(texts))
     overlaps = find_benchmark_overlaps(docs, benchmark, question="q", answer="a")
     assert bag(overlaps, "doc_id", "item_id", "question_overlap", "answer_overlap") == Counter(
         [(0, "q1", 1.0, 1.0), (1, "q1", 1.0, 0.0)]

@@ -25,7 +25,8 @@ def model(spark):
     texts = [f"{prose(n, 9)}\n{junk(n)}" if n % 4 == 0 else prose(n) for n in range(200)]
     labels = [(n, int(n % 4 > 0)) for n in range(200)] + [(1, 1), (2, None), (None, 0), (9001, 0)]
     docs = table(spark, [*numbered(texts), *odd_rows()])
-    return train_line_model(docs, literal_rows(spark, [*labels, (9008, 1)], LABELS), sample_size=150)
+    labelled = literal_rows(spark, [*labels, (9008, 1)], LABELS)
+    return train_line_model(docs, labelled, sample_size=150)
 
 
 def test_marginals_equal_a_sum_over_all_labellings():

@@ -48,7 +48,8 @@ def test_scores_equal_brute_force(spark, order):
     training = [*(prose(seed) for seed in range(40)), prose(0), None, "É é KA ka"]
     rows = [*numbered([*training[-5:], prose(100), prose(101).upper()]), *odd_rows()]
     seen = table(spark, numbered(training))
-    scores = score_documents(table(spark, rows), PpmModel.train(seen, order), UnigramModel.train(seen))
+    models = PpmModel.train(seen, order), UnigramModel.train(seen)
+    scores = score_documents(table(spark, rows), *models)
 
     score_of, counts = plain_ppm(training, order), Counter(t for x in training for t in tokens(x))
     mass, expected = counts.total() + 0.5 * (len(counts) + 1), []

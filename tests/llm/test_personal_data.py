@@ -27,7 +27,8 @@ PLAIN_RULES = {
     "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda text: 10 <= len(digits(text)) <= 15),
 }
-FRAGMENTS = [*"a_@.-+ ()7é٣", "b.c", "x@y.z", "1.2", "0255.", "256", "+1 (555", "4111", "4111111111111111"]
+FRAGMENTS = [*"a_@.-+ ()7é٣", "b.c", "x@y.z", "1.2", "0255.", "256", "+1 (555", "4111"]
+FRAGMENTS += ["4111111111111111"]
 
 
 @settings(max_examples=3000, deadline=None, database=None)
@@ -47,16 +48,16 @@ def test_long_runs_take_linear_time():
 
 def test_revealing_terms_are_generalised_or_removed_and_common_ones_stay(spark):
     clean = [f"Please write to the berry farm in town, number {n}." for n in range(60)]
-    private = "Žofie: please write to Bergqvist in town, zb@farm.example. the " + "the " * 9 + "BERGQVIST"
-    rows = {row.doc_id: row for row in sanitise(table(spark, numbered([private, *clean]))).collect()}
-    assert rows[0].text == "[REMOVED]: please write to Ber* in town, [EMAIL]. " + "the " * 10 + "BER*"
+    private = f"Žofie: please write to Bergqvist in town, zb@farm.example. {'the ' * 10}BERGQVIST"
+    rows = sanitise(table(spark, numbered([private, *clean]))).orderBy("doc_id").collect()
+    assert rows[0].text == f"[REMOVED]: please write to Ber* in town, [EMAIL]. {'the ' * 10}BER*"
     assert list(map(tuple, rows[0].spans)) == [
         ("removed", 0, 5),
         ("generalised", 23, 32),
         ("email", 42, 57),
         ("generalised", 99, 108),
     ]
-    assert [(rows[n + 1].text, rows[n + 1].spans) for n in range(60)] == [(text, []) for text in clean]
+    assert [(row.text, row.spans) for row in rows[1:]] == [(text, []) for text in clean]
 
 
 def test_disclosure_depends_on_how_often_a_term_is_seen_elsewhere(spark):
@@ -69,7 +70,12 @@ def test_disclosure_depends_on_how_often_a_term_is_seen_elsewhere(spark):
 
 def test_overlapping_entities_keep_their_spans_and_leave_nothing_behind(spark):
     (row,) = sanitise(table(spark, numbered(["🙂 1.2.3.4@a.bc +1 22.33.44.55 66"]))).collect()
-    assert list(map(tuple, row.spans)) == [("email", 2, 14), ("ip", 2, 9), ("phone", 15, 32), ("ip", 18, 29)]
+    assert list(map(tuple, row.spans)) == [
+        ("email", 2, 14),
+        ("ip", 2, 9),
+        ("phone", 15, 32),
+        ("ip", 18, 29),
+    ]
     assert row.text == "🙂 [EMAIL] [PHONE]"
 
 

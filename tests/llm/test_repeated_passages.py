@@ -34,7 +34,11 @@ def found(spark, rows, **options):
 
 
 @settings(deadline=None, database=None)
-@given(st.sets(st.text("ab", max_size=14), min_size=1, max_size=12), st.integers(1, 4), st.integers(1, 20))
+@given(
+    strings=st.sets(st.text("ab", max_size=14), min_size=1, max_size=12),
+    shards=st.integers(1, 4),
+    depth=st.integers(1, 20),
+)
 def test_merged_transforms_order_rotations_and_know_their_common_prefixes(strings, shards, depth):
     transforms, rotations = [], []
     for shard in filter(None, (sorted(strings)[number::shards] for number in range(shards))):
@@ -50,7 +54,8 @@ def test_merged_transforms_order_rotations_and_know_their_common_prefixes(string
     merged = [rotations[row] for row in interleave]
     assert sorted(interleave) == list(range(len(rotations)))
     assert merged == sorted(rotations)
-    assert common.tolist() == [len(os.path.commonprefix(pair)) for pair in zip([b"", *merged], merged)]
+    neighbours = zip([b"", *merged], merged)
+    assert common.tolist() == [len(os.path.commonprefix(pair)) for pair in neighbours]
 
 
 def test_only_full_windows_of_earlier_documents_go(spark):

@@ -28,7 +28,8 @@ def in_stored_order(row):
 def test_round_trip_equals_encoding_each_whole_text(spark, tmp_path, monkeypatch, name, options):
     monkeypatch.setattr(token_store, "ENCODED_SLICE_BYTES", 2000)
     monkeypatch.setattr(token_store, "MAX_CACHED_WORDS", 500)
-    rows, path = [*numbered([prose(n) for n in range(90)])[::-1], *odd_rows()], str(tmp_path / "store")
+    rows = [*numbered([prose(n) for n in range(90)])[::-1], *odd_rows()]
+    path = str(tmp_path / "store")
     write_token_store(table(spark, rows), path, tokenizer_file(name), end_id=2, **options)
     stored = read_token_store(spark, path).orderBy("start").collect()
 
@@ -45,8 +46,8 @@ def test_round_trip_equals_encoding_each_whole_text(spark, tmp_path, monkeypatch
 )
 def test_files_allow_selective_reads(spark, tmp_path, capsys, encoding, stored_as):
     docs, path = table(spark, numbered([prose(n, 300) for n in range(1200)])), tmp_path / "store"
-    sizes = {"row_group_bytes": 2**15, "page_bytes": 2**12}
-    write_token_store(docs, str(path), tokenizer_file(), 2, by_word=True, encoding=encoding, **sizes)
+    options = {"encoding": encoding, "row_group_bytes": 2**15, "page_bytes": 2**12}
+    write_token_store(docs, str(path), tokenizer_file(), 2, by_word=True, **options)
     layout = pq.read_metadata(min(path.glob("*.parquet")))
     doc_ids, *_, ids = map(layout.row_group(0).column, range(layout.num_columns))
     assert layout.num_row_groups > 1
