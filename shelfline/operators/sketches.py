@@ -19,8 +19,9 @@ from shelfline.session import literal_rows
 
 # 2^15 registers: at most 32 KiB per sketch, for a standard error of 0.6 percent.
 SKETCH_BITS = 15
-# A percentile is off by at most one part in this many of the ranks.
-QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size is off by about 0.1 percent of the ranks. It keeps 64-bit values as
+# they are, so every percentile is a quantity that occurs.
+QUANTILE_SKETCH_SIZE = 4000
 ORDER_SIZE_PERCENTILES = (50, 90, 99)
 
 
@@ -90,8 +91,9 @@ def monthly_fill_rates(sketches: DataFrame) -> DataFrame:
 
 def order_size_quantiles(orders: DataFrame) -> DataFrame:
     """The exact mean and approximate percentiles of each product's order sizes."""
-    fractions = [percent / 100 for percent in ORDER_SIZE_PERCENTILES]
-    quantiles = F.percentile_approx("quantity_ordered", fractions, QUANTILE_ACCURACY)
+    fractions = F.lit([percent / 100 for percent in ORDER_SIZE_PERCENTILES])
+    sketch = F.kll_sketch_agg_bigint("quantity_ordered", QUANTILE_SKETCH_SIZE)
+    quantiles = F.kll_sketch_get_quantile_bigint(sketch, fractions)
     return (
         orders.where(known("sku_id") & (F.col("quantity_ordered") >= 0))
         .groupBy("sku_id")

@@ -12,7 +12,7 @@ from shelfline.feeds import ORDERS
 from shelfline.operators import sketches
 from shelfline.plans import fill_rate, purchasing, quality
 from tests.comparing import sql_rows
-from tests.rows import day
+from tests.rows import add_rows, day, order
 
 
 @pytest.fixture(params=["larger_sample_dir", "awkward_dir"])
@@ -102,3 +102,10 @@ def test_order_size_percentiles_are_within_one_percent_of_rank(spark, source):
         for percent, size in zip((50, 90, 99), percentiles, strict=True):
             assert bisect_right(sizes, size) >= (percent - 1) / 100 * row_count - 1
             assert bisect_left(sizes, size) <= (percent + 1) / 100 * row_count + 1
+
+
+def test_a_percentile_is_a_stored_quantity_even_beyond_the_precision_of_a_double(spark, tmp_path):
+    orders = [order(quantity_ordered=str(2**62 + n)) for n in range(1, 102)]
+    source = add_rows(tmp_path, raw_orders=orders)
+    (row,) = purchasing.approx_order_size_quantiles(spark, source).collect()
+    assert row[3:] == (2**62 + 51, 2**62 + 91, 2**62 + 100)
