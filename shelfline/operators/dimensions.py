@@ -35,17 +35,21 @@ def product_dimension(raw: DataFrame) -> DataFrame:
 
 def supplier_dimension(raw_orders: DataFrame, stores: DataFrame) -> DataFrame:
     """Every supplier that an order or a current store record names, with its reach."""
-    from_orders = (
-        raw_orders.where(known("supplier_id"))
+    named = raw_orders.where(known("supplier_id"))
+    first_load, last_load = "first_ingest_date", "last_ingest_date"
+    reach = (
+        named.groupBy("supplier_id", "store_id", "sku_id")
+        .agg(F.min("ingest_date").alias(first_load), F.max("ingest_date").alias(last_load))
         .groupBy("supplier_id")
         .agg(
-            F.count_distinct("order_id").alias("order_count"),
             F.count_distinct("store_id").alias("store_count"),
             F.count_distinct("sku_id").alias("sku_count"),
-            F.min("ingest_date").alias("first_ingest_date"),
-            F.max("ingest_date").alias("last_ingest_date"),
+            F.min(first_load).alias(first_load),
+            F.max(last_load).alias(last_load),
         )
     )
+    volume = named.groupBy("supplier_id").agg(F.count_distinct("order_id").alias("order_count"))
+    from_orders = volume.join(reach, "supplier_id")
     from_stores = (
         stores.where(known("primary_supplier"))
         .groupBy(F.col("primary_supplier").alias("supplier_id"))

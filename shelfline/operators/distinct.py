@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.relational import known, look_up, sum_if, union_all
+from shelfline.operators.relational import known, look_up, sum_if
 
 # The counts to make, by name: all ids (``None``), or the ids with a row that meets a test.
 Counts = Mapping[str, Column | None]
@@ -38,16 +38,12 @@ def bundle_ids(rows: DataFrame, id_column: str) -> DataFrame:
     one row with their number as ``bundle_size``, and no id. The other ids keep their distinct
     rows, of size 0, so that each is still counted once in a group that several of its rows reach.
     """
-    rows = rows.where(known(id_column))
-    others = [column for column in rows.columns if column != id_column]
-    values = F.struct(*others)
-    per_id = rows.groupBy(id_column).agg(
-        F.min(values).alias("_values"), (F.min(values) != F.max(values)).alias("_varies")
-    )
-    alike = per_id.where("NOT _varies").select("_values.*")
-    loose = look_up(rows, per_id.where("_varies"), id_column, "semi")
+    # Both branches read the one shuffle of this step, so the input is scanned once.
+    rows = rows.where(known(id_column)).distinct()
+    varying = rows.groupBy(id_column).agg(F.count("*").alias("_versions")).where("_versions > 1")
     return (
-        union_all([alike, loose])
+        look_up(rows, varying, id_column)
+        .withColumn(id_column, F.when(known("_versions"), F.col(id_column)))
         .groupBy(*rows.columns)
         .agg(F.count_if(~known(id_column)).alias("bundle_size"))
     )

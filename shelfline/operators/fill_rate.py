@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.rules import is_delivered
-from shelfline.operators.distinct import count_ids
-from shelfline.operators.relational import known, look_up, share
+from shelfline.operators.distinct import bundle_ids, count_bundled_ids, count_ids
+from shelfline.operators.relational import known, look_up, share, union_all
 
 ROLLUP_LEVELS = {
     "TOTAL": (),
@@ -45,24 +45,29 @@ def fill_rate_rollup(orders: DataFrame, stores: DataFrame) -> DataFrame:
         )
         for level, kept in ROLLUP_LEVELS.items()
     ]
-    located = look_up(orders, stores.select("store_id", *places), "store_id")
-    in_each_level = located.select("order_id", "status", F.inline(F.array(*groups)))
-    return fill_rate(in_each_level, ["rollup_level", *places])
+    outcomes = orders.select("order_id", "store_id", is_delivered().alias("delivered"))
+    # Rows without an id count for nothing, but their groups are still shown.
+    unnamed = outcomes.where(~known("order_id")).distinct()
+    bundles = union_all([bundle_ids(outcomes, "order_id"), unnamed])
+    located = look_up(bundles, stores.select("store_id", *places), "store_id")
+    in_each_level = located.select(*bundles.columns, F.inline(F.array(*groups)))
+    counted = known("bundle_size")
+    counts = {"order_count": counted, "delivered_order_count": counted & F.col("delivered")}
+    rates = count_bundled_ids(in_each_level, ["rollup_level", *places], "order_id", counts)
+    return rates.withColumn("fill_rate", share("delivered_order_count", "order_count"))
 
 
 def fill_rate_trend(orders: DataFrame) -> DataFrame:
     """Each store's weekly fill rate beside its rate over that week and the three before.
 
-    Distinct counts of single weeks don't add up, so each row is entered under every week whose
-    trailing period includes it.
+    Distinct counts of single weeks don't add up, so orders are bundled, and each bundle is entered
+    under every week whose trailing period includes it.
     """
     last_week = F.date_add("week", 7 * (TRAILING_WEEKS - 1))
     weeks = F.sequence("week", last_week, F.lit(timedelta(weeks=1)))
-    in_each_period = (
-        orders.where(known("order_id"))
-        .withColumns({"week": _week_start(), "delivered": is_delivered()})
-        .withColumn("week_start", F.explode(weeks))
-    )
+    outcome = _week_start().alias("week"), is_delivered().alias("delivered")
+    bundles = bundle_ids(orders.select("order_id", "store_id", *outcome), "order_id")
+    in_each_period = bundles.withColumn("week_start", F.explode(weeks))
     this_week = F.col("week") == F.col("week_start")
     counts = {
         "order_count": this_week,
@@ -71,7 +76,7 @@ def fill_rate_trend(orders: DataFrame) -> DataFrame:
         "delivered_count_4w": F.col("delivered"),
     }
     return (
-        count_ids(in_each_period, ["store_id", "week_start"], "order_id", counts)
+        count_bundled_ids(in_each_period, ["store_id", "week_start"], "order_id", counts)
         .where(F.col("order_count") > 0)
         .select(
             "store_id",

@@ -87,7 +87,7 @@ def store_on_time_rate(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
             sum_if(F.col("on_time"), "bundle_size").alias("on_time_deliveries"),
         )
     )
-    through_main = per_main_order.join(placed.distinct().hint("merge"), "order_id")
+    through_main = look_up(placed.distinct(), per_main_order.hint("merge"), "order_id", "inner")
     return _with_rate(
         union_all([through_main, _beyond_main_order(versions, main, stores)])
         .groupBy("store_id")

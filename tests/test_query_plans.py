@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfline.cli import find_jobs
 from shelfline.feeds import DELIVERIES
 from shelfline.operators.relational import look_up
-from shelfline.plans import fill_rate, suppliers
+from shelfline.plans import fill_rate, reporting_layer, suppliers
 from shelfline.plans.datasets import Datasets
 
 # The jobs that store nothing, so that their result's plan shows their work.
@@ -42,6 +42,21 @@ def test_deliveries_are_realigned_in_one_scan_without_a_shuffle(spark, sample_di
     assert text.count("FileScan") == 1 and "Exchange" not in text
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        reporting_layer.supplier_reliability_score,
+        suppliers.supplier_on_time_rate,
+        suppliers.supplier_on_time_by_date,
+    ],
+)
+def test_a_supplier_score_scans_each_feed_once(spark, sample_dir, plan, job):
+    scores = job(spark, sample_dir)
+    scores.collect()
+    executed, _ = plan(scores).split("== Initial Plan ==")
+    assert executed.count("FileScan") == 2 and "SortAggregate" not in executed
+
+
 def test_a_report_reads_only_the_columns_that_it_needs(spark, sample_dir, plan):
     def columns_read(rows) -> set[str]:
         (scan,) = re.findall(r"FileScan parquet \[(.*?)\]", plan(rows))
