@@ -14,8 +14,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import plans
+from shelfline.feeds import DAILY_FEEDS
 from shelfline.operators.schemas import SchemaMismatch
-from shelfline.plans.late_data import update_order_fact
+from shelfline.plans.late_data import update_versions
 from shelfline.plans.refined_layer import UnreadableValues
 from shelfline.plans.runs import StageFailed, run_warehouse
 from shelfline.plans.scheduled import run_and_alert
@@ -54,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
         type=datetime.fromisoformat,
         help="the scheduled time that this run is for; calling again with it resumes the run",
     )
-    run.add_argument("--order-fact", action="store_true", help="merge new orders into their facts")
+    run.add_argument("--facts", action="store_true", help="merge new rows into the fact tables")
 
     job = commands.add_parser("job", help="run one job")
     job.add_argument("job", choices=find_jobs(), metavar="JOB")
@@ -62,6 +63,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--warehouse", help="folder of the warehouse; by default a scratch one")
     job.add_argument("--landing", help="folder of CSV files to archive in the warehouse first")
     job.add_argument("--schedule", help="Parquet table of the loads due, to store there first")
+    job.add_argument("--receipts", help="Parquet table of delivery receipts, to store there first")
     job.add_argument("--output", help="new folder for the result as Parquet; else it is previewed")
     job.add_argument("--cutoff", type=date.fromisoformat, help="the day up to which a model learns")
 
@@ -81,8 +83,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     else:
         run_id = args.deadline.isoformat() if args.deadline else None
         run_warehouse(args.landing, warehouse, run_id=run_id, **options)
-    if args.order_fact:
-        update_order_fact(warehouse)
+    for feed in DAILY_FEEDS if args.facts else ():
+        update_versions(warehouse, warehouse, feed)
     return 0
 
 
@@ -93,13 +95,15 @@ def _job(spark: SparkSession, args: argparse.Namespace) -> int:
         raise SystemExit(f"{args.job} has no use for --{unknown.pop()}.")
     if not (args.source or args.warehouse):
         raise SystemExit("Give --source, --warehouse or both.")
-    if args.source and (args.landing or args.schedule):
-        raise SystemExit("A --source has its own landed lines and schedule.")
+    if args.source and (args.landing or args.schedule or args.receipts):
+        raise SystemExit("A --source has its own landed lines, schedule and receipts.")
     warehouse = Warehouse(spark, args.warehouse, args.name) if args.warehouse else None
     if args.landing:
         warehouse.save("raw", "landing_lines", read_landed_files(spark, args.landing))
     if args.schedule:
         warehouse.save("raw", "load_schedule", spark.read.parquet(args.schedule))
+    if args.receipts:
+        warehouse.save("raw", "delivery_receipts", spark.read.parquet(args.receipts))
     if "warehouse" in _parameters(job):
         options["warehouse"] = warehouse
 

@@ -6,30 +6,43 @@ follow the first 200. In a shifted row the delivery id is therefore found under
 
 from __future__ import annotations
 
+import re
+from dataclasses import dataclass
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The line number in a delivery id, and the last line that is exported in place.
-LINE_NUMBER = "DEL-([0-9]+)"
-LAST_ALIGNED_LINE = 200
+
+@dataclass(frozen=True)
+class Sheet:
+    """What precedes the line number in a delivery id, and the last line exported in place."""
+
+    prefix: str = "DEL-"
+    last_aligned_line: int = 200
+
+    @property
+    def pattern(self) -> str:
+        return f"{re.escape(self.prefix)}([0-9]+)"
+
+
+USUAL_SHEET = Sheet()
 
 
-def line_number(column: str) -> Column:
+def line_number(column: str, sheet: Sheet = USUAL_SHEET) -> Column:
     """The number of the delivery id in a column; null without one, or beyond 64 bits."""
-    text = F.col(column)
-    return F.when(text.rlike(LINE_NUMBER), F.regexp_extract(text, LINE_NUMBER, 1).try_cast("long"))
+    return F.nullif(F.regexp_extract(column, sheet.pattern, 1), F.lit("")).try_cast("long")
 
 
-def is_aligned_line() -> Column:
+def is_aligned_line(sheet: Sheet = USUAL_SHEET) -> Column:
     """Whether the row's line number says that its values are in place."""
-    return F.coalesce(line_number("delivery_id") <= LAST_ALIGNED_LINE, F.lit(False))
+    return F.coalesce(line_number("delivery_id", sheet) <= sheet.last_aligned_line, F.lit(False))
 
 
-def is_shifted_line() -> Column:
+def is_shifted_line(sheet: Sheet = USUAL_SHEET) -> Column:
     """Whether the row's line number says that its values are shifted."""
-    return F.coalesce(line_number("order_id") > LAST_ALIGNED_LINE, F.lit(False))
+    return F.coalesce(line_number("order_id", sheet) > sheet.last_aligned_line, F.lit(False))
 
 
-def has_shifted_content() -> Column:
+def has_shifted_content(sheet: Sheet = USUAL_SHEET) -> Column:
     """Whether a delivery id stands under ``order_id``, whatever its number."""
-    return F.coalesce(F.col("order_id").rlike(LINE_NUMBER), F.lit(False))
+    return F.coalesce(F.col("order_id").rlike(sheet.pattern), F.lit(False))

@@ -7,6 +7,8 @@ shape of the text and converts only what passes. None depends on ANSI mode or th
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -68,6 +70,11 @@ def iso_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_ISO_TIMESTAMP), text.try_cast("timestamp_ntz"))
 
 
+def moment(value: datetime) -> Column:
+    """A constant time without a zone."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
 def mixed_date(text: Column) -> Column:
     """Read 2026-1-25, 25-Jan-2026, 1/25/2026 or 25/1/2026. An ambiguous date is never guessed."""
     slash_date = F.regexp_replace(text, _CLEAR_SLASH_DATE, "$5-$1$4-$2$3").try_cast("date")

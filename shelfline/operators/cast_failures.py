@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.feeds import DELIVERIES, Feed
-from shelfline.functions.dispatch import is_aligned_line, is_shifted_line
+from shelfline.functions.dispatch import USUAL_SHEET, Sheet, is_aligned_line, is_shifted_line
 from shelfline.functions.parsing import UNKNOWN_STOCK
 from shelfline.operators.refine import PARSERS
 from shelfline.operators.relational import union_all
@@ -28,20 +28,20 @@ def _check(feed: Feed, name: str, text: Column, applies: Column | bool = True) -
     return _Check(name, text, unreadable & applies)
 
 
-def _checks(feed: Feed) -> list[_Check]:
+def _checks(feed: Feed, sheet: Sheet = USUAL_SHEET) -> list[_Check]:
     """The conversions that a raw row goes through. A shifted delivery's date is in ``carrier``."""
     if feed is DELIVERIES:
         name = "actual_delivery_date"
         return [
-            _check(feed, name, F.col(name), is_aligned_line()),
-            _check(feed, name, F.col("carrier"), is_shifted_line()),
+            _check(feed, name, F.col(name), is_aligned_line(sheet)),
+            _check(feed, name, F.col("carrier"), is_shifted_line(sheet)),
         ]
     return [_check(feed, name, F.col(name)) for name in PARSERS[feed]]
 
 
-def failure_counters(feed: Feed) -> list[Column]:
+def failure_counters(feed: Feed, sheet: Sheet = USUAL_SHEET) -> list[Column]:
     """Aggregates over raw rows that count the unreadable values, named after their column."""
-    checks = _checks(feed)
+    checks = _checks(feed, sheet)
     return [
         sum(F.count_if(check.failed) for check in checks if check.column_name == name).alias(name)
         for name in PARSERS[feed]

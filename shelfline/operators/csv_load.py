@@ -26,7 +26,7 @@ def _is_loaded_path() -> Column:
 
 
 def _is_data_line() -> Column:
-    return (F.col("line_no") != 1) & (F.col("line_text") != "")
+    return ~F.col("line_no").eqNullSafe(1) & (F.col("line_text") != "")
 
 
 def _by_feed(value: Callable[[Feed], object]) -> Column:

@@ -12,14 +12,18 @@ from shelfline.functions.dispatch import has_shifted_content
 from shelfline.functions.parsing import mixed_date
 from shelfline.functions.rules import canonical_name, is_on_time
 from shelfline.operators.refine import ORDER_DATES, move_back, typed, typed_recency
-from shelfline.operators.relational import known, latest_per_key
+from shelfline.operators.relational import known, latest_per_key, union_all
 
 PAIR = ["store_id", "sku_id"]
 
 ORDER_FACT_COLUMNS = [*ORDERS.columns, "ingest_date"]
 ORDER_PRECEDENCE = typed_recency(ORDERS, *ORDER_DATES)
 
-COUNT_COLUMNS = [*PAIR, "snapshot_date", "quantity_on_hand", "reorder_level"]
+DELIVERY_FACT_COLUMNS = [*DELIVERIES.columns, "was_shifted"]
+
+COUNT_KEY = [*PAIR, "snapshot_date"]
+COUNT_COLUMNS = [*COUNT_KEY, "quantity_on_hand", "reorder_level"]
+INVENTORY_FACT_COLUMNS = [*COUNT_COLUMNS, "last_updated", "next_snapshot_date"]
 # Counts that tie up to the text of ``last_updated`` have equal values, so that text is left out.
 COUNT_PRECEDENCE = ["snapshot_date", "last_updated", *typed_recency(INVENTORY)[:-1]]
 
@@ -48,12 +52,18 @@ def order_fact(raw: DataFrame, up_to: str | None = None) -> DataFrame:
     return current_orders(raw, _up_to(ORDERS.recency, up_to)).select(*_up_to(ORDERS.columns, up_to))
 
 
-def delivery_fact(raw: DataFrame) -> DataFrame:
-    """One row per delivery. Shifted rows are told by their content, so that none is lost."""
+def current_deliveries(raw: DataFrame) -> DataFrame:
+    """Each delivery's newest row, realigned and typed, with the ``recency`` that ranked it."""
     true_id = F.when(F.col("was_shifted"), F.col("order_id")).otherwise(F.col("delivery_id"))
     keyed = raw.withColumn("was_shifted", has_shifted_content()).withColumn("true_id", true_id)
     newest = latest_per_key(keyed.where(known("true_id")), ["true_id"], DELIVERIES.recency)
-    return typed(move_back(newest), DELIVERIES).select(*DELIVERIES.columns, "was_shifted")
+    ranked = newest.withColumn("recency", F.struct(*DELIVERIES.recency))
+    return typed(move_back(ranked), DELIVERIES).select(*DELIVERY_FACT_COLUMNS, "recency")
+
+
+def delivery_fact(raw: DataFrame) -> DataFrame:
+    """One row per delivery. Shifted rows are told by their content, so that none is lost."""
+    return current_deliveries(raw).select(*DELIVERY_FACT_COLUMNS)
 
 
 def usable_counts(raw: DataFrame) -> DataFrame:
@@ -62,11 +72,38 @@ def usable_counts(raw: DataFrame) -> DataFrame:
     return counts.where(known(*PAIR, "snapshot_date", "quantity_on_hand"))
 
 
+def current_counts(raw: DataFrame) -> DataFrame:
+    """The trusted count of each pair and day, linked to the next, with its ``precedence``."""
+    daily = latest_per_key(usable_counts(raw), COUNT_KEY, COUNT_PRECEDENCE)
+    linked = daily.withColumn("next_snapshot_date", F.lead("snapshot_date").over(count_history()))
+    return linked.select(*INVENTORY_FACT_COLUMNS, F.struct(*COUNT_PRECEDENCE).alias("precedence"))
+
+
 def inventory_fact(raw: DataFrame) -> DataFrame:
     """One count per store, product and day, with the day of the pair's next count."""
-    daily = latest_per_key(usable_counts(raw), [*PAIR, "snapshot_date"], COUNT_PRECEDENCE)
-    following = F.lead("snapshot_date").over(count_history())
-    return daily.select(*COUNT_COLUMNS, "last_updated", following.alias("next_snapshot_date"))
+    return current_counts(raw).select(*INVENTORY_FACT_COLUMNS)
+
+
+def relinked(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winning changes to the stored counts, linked in, and the counts that they now follow."""
+    earliest = winners.agg(F.min("snapshot_date")).scalar()
+    link = F.col("next_snapshot_date")
+    neighbours = (
+        stored.where(link.isNull() | (link > earliest))
+        .join(winners, PAIR, "semi")
+        .join(winners, COUNT_KEY, "anti")
+    )
+    unmoved = winners.withColumn("next_snapshot_date", F.col("replaced.next_snapshot_date"))
+    action, moves = F.col("merge_action"), ~link.eqNullSafe(F.col("following"))
+    same_values = action.isNull() | (action == "UNCHANGED")
+    return (
+        union_all([unmoved, neighbours])
+        .withColumn("following", F.lead("snapshot_date").over(count_history()))
+        .withColumn("merge_action", F.when(same_values & moves, "RELINKED").otherwise(action))
+        .where(known("merge_action"))
+        .withColumn("next_snapshot_date", F.col("following"))
+        .select(*winners.columns)
+    )
 
 
 def latest_counts(raw: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.feeds import DAILY_FEEDS, Feed
+from shelfline.functions.parsing import moment
 from shelfline.operators.profiling import labelled
 from shelfline.operators.relational import union_all
 from shelfline.operators.views import VIEWS
@@ -17,24 +19,45 @@ LOAD = ["feed", "ingest_date"]
 ABSENT_STATES = ("MISSING", "LATE")
 BASELINE_LOADS = 14
 
+_MICROSECONDS_A_DAY = 24 * 3600 * 10**6
+
 
 def is_daily_feed() -> Column:
     """Whether a load belongs to a feed that comes every day, and so has a usual size."""
     return F.col("feed").isin([feed.name for feed in DAILY_FEEDS])
 
 
-def completeness(raw: Mapping[Feed, DataFrame], schedule: DataFrame) -> DataFrame:
-    """One row per load that was due or that came, with its rows, its times and its state.
-
-    The raw rows are first counted per landing, so everything after that is the size of a calendar.
-    """
-    landings = (
-        union_all(
-            rows.select(labelled(feed), "ingest_date", "arrived_at") for feed, rows in raw.items()
+def extended(schedule: DataFrame, until: datetime) -> DataFrame:
+    """The schedule, with each feed carried on at its usual interval until a load is due by then."""
+    earlier = F.lag("ingest_date").over(Window.partitionBy("feed").orderBy("ingest_date"))
+    cadence = (
+        schedule.withColumn("gap", F.datediff("ingest_date", earlier))
+        .groupBy("feed")
+        .agg(
+            F.coalesce(F.mode("gap", deterministic=True), F.lit(1)).alias("period"),
+            F.max("ingest_date").alias("ingest_date"),
+            F.max_by("due_at", "ingest_date").alias("due_at"),
         )
-        .groupBy(*LOAD, "arrived_at")
-        .agg(F.count("*").alias("rows"))
     )
+    days_left = F.timestamp_diff("MICROSECOND", "due_at", moment(until)) / _MICROSECONDS_A_DAY
+    last = (F.ceil(days_left / F.col("period")) * F.col("period")).cast("int")
+    days = F.explode(F.sequence("period", last, "period"))
+    ahead = cadence.where(days_left > 0).withColumn("days", days)
+    due_at = F.col("due_at") + F.make_dt_interval("days")
+    added = ahead.select("feed", F.date_add("ingest_date", "days"), due_at)
+    return schedule.select(*LOAD, "due_at").union(added)
+
+
+def count_landings(raw: Mapping[Feed, DataFrame]) -> DataFrame:
+    """The ``rows`` of each load by their time of arrival. This is the size of a calendar."""
+    arrivals = union_all(
+        rows.select(labelled(feed), "ingest_date", "arrived_at") for feed, rows in raw.items()
+    )
+    return arrivals.groupBy(*LOAD, "arrived_at").agg(F.count("*").alias("rows"))
+
+
+def completeness(landings: DataFrame, schedule: DataFrame) -> DataFrame:
+    """One row per load that was due or that came, with its rows, its times and its state."""
     late_rows = F.when(F.col("arrived_at") > F.col("due_at"), F.col("rows"))
     state = (
         F.when(F.col("due_at").isNull(), "UNEXPECTED")

@@ -26,19 +26,21 @@ def winning_changes(
     keys: Sequence[str],
     precedence: Sequence[str],
     compared: Sequence[str],
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """The changes that are new or that outrank the stored row. Stale ones are left out.
 
-    Each comes with the ``compared`` columns of the row that it replaces, as the struct
-    ``replaced``, and with a ``merge_action`` that says whether any of those differ.
+    Each comes with the ``compared`` and ``carried`` columns of the row that it replaces, as the
+    struct ``replaced``, and with a ``merge_action`` that says whether any compared one differs.
     """
     rivals = join_on_keys(stored, changes, keys, "semi").select(
-        *keys, F.struct(*precedence).alias("_rank"), F.struct(*compared).alias("replaced")
+        *keys, F.struct(*precedence).alias("_rank"), F.struct(*compared, *carried).alias("replaced")
     )
+    old_values = F.struct(*(F.col("replaced")[name].alias(name) for name in compared))
     is_new = F.col("replaced").isNull()
     action = (
         F.when(is_new, "INSERTED")
-        .when(F.struct(*compared) == F.col("replaced"), "UNCHANGED")
+        .when(F.struct(*compared) == old_values, "UNCHANGED")
         .otherwise("UPDATED")
     )
     return (

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from shelfline.feeds import DELIVERIES, INVENTORY, ORDERS, PRODUCTS, STORES, Feed
 from shelfline.functions import parsing
-from shelfline.functions.dispatch import is_aligned_line, is_shifted_line, line_number
+from shelfline.functions.dispatch import (
+    USUAL_SHEET,
+    Sheet,
+    is_aligned_line,
+    is_shifted_line,
+    line_number,
+)
 from shelfline.functions.rules import canonical_name, has_status, is_delivered, is_under_way
 from shelfline.operators.facts import with_delivery_outcome
 from shelfline.operators.refine import ORDER_DATES
@@ -31,9 +37,9 @@ LIKELY_DAYS = {"order_date": (-26, 0), "expected_delivery_date": (-16, 10)}
 _DATE_TEXT = ["store_id", "order_id", "column_name", "raw_value"]
 
 
-def is_dropped_delivery() -> Column:
+def is_dropped_delivery(sheet: Sheet = USUAL_SHEET) -> Column:
     """Whether realigning by line number loses this raw row."""
-    return ~(is_aligned_line() | is_shifted_line())
+    return ~(is_aligned_line(sheet) | is_shifted_line(sheet))
 
 
 def _flaws() -> dict[Feed, dict[str, Column]]:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfline.feeds import DELIVERIES, INVENTORY, ORDERS, PRODUCTS, STORES, Feed
 from shelfline.functions import parsing
-from shelfline.functions.dispatch import is_aligned_line, is_shifted_line
+from shelfline.functions.dispatch import USUAL_SHEET, Sheet, is_aligned_line, is_shifted_line
 from shelfline.operators.relational import latest_per_key
 
 # The columns that must be readable, with their parsers. The two order dates are not among them:
@@ -65,12 +65,12 @@ def move_back(raw: DataFrame) -> DataFrame:
     )
 
 
-def realign_by_line_number(raw: DataFrame) -> DataFrame:
+def realign_by_line_number(raw: DataFrame, sheet: Sheet = USUAL_SHEET) -> DataFrame:
     """Keep the deliveries on aligned lines and repair those on shifted lines, in one scan.
 
     A row whose ids pass both tests comes out twice, and one that passes neither is dropped.
     """
-    readings = F.array(F.when(is_aligned_line(), False), F.when(is_shifted_line(), True))
+    readings = F.array(F.when(is_aligned_line(sheet), False), F.when(is_shifted_line(sheet), True))
     kept = raw.withColumn("was_shifted", F.explode(readings)).where("was_shifted IS NOT NULL")
     return move_back(kept)
 
@@ -83,15 +83,11 @@ def current_stores(raw: DataFrame) -> DataFrame:
     return latest_per_key(typed(raw, STORES, keep_text=True), ["store_id"], STORE_PRECEDENCE)
 
 
-_REFINERS: dict[Feed, Callable[[DataFrame], DataFrame]] = {
-    ORDERS: lambda raw: typed(with_order_dates(raw), ORDERS),
-    DELIVERIES: lambda raw: typed(realign_by_line_number(raw), DELIVERIES),
-    INVENTORY: lambda raw: typed(raw, INVENTORY),
-    PRODUCTS: lambda raw: typed(raw, PRODUCTS),
-    STORES: current_stores,
-}
-
-
-def refine(raw: DataFrame, feed: Feed, *carried: str) -> DataFrame:
+def refine(raw: DataFrame, feed: Feed, *carried: str, sheet: Sheet = USUAL_SHEET) -> DataFrame:
     """A feed's refined table, followed by any ``carried`` columns, such as ``ingest_date``."""
-    return _REFINERS[feed](raw).select(*feed.refined_types, *carried)
+    if feed is ORDERS:
+        raw = with_order_dates(raw)
+    elif feed is DELIVERIES:
+        raw = realign_by_line_number(raw, sheet)
+    rows = current_stores(raw) if feed is STORES else typed(raw, feed)
+    return rows.select(*feed.refined_types, *carried)

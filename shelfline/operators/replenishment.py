@@ -6,64 +6,89 @@ deliveries give the true figure: what was there, plus what came, less what is le
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfline.functions.rules import is_delivered
-from shelfline.operators.facts import PAIR, with_delivery_outcome
-from shelfline.operators.relational import known, share, sum_if, widened
+from shelfline.functions.rules import has_status, is_delivered
+from shelfline.operators.facts import PAIR
+from shelfline.operators.receipts import daily_units
+from shelfline.operators.relational import known, sum_if, widened
 
 # A reorder level of more than this many times the need ties up stock for nothing.
 EXCESS_FACTOR = 2
 
 
-def _daily_receipts(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    filled = orders.where(is_delivered() & (F.col("quantity_ordered") > 0))
-    is_timed = F.col("lead_days") >= 0
+def _daily_receipts(orders: DataFrame, deliveries: DataFrame, receipts: DataFrame) -> DataFrame:
+    # An order has one row here for each day on which something came.
+    order = Window.partitionBy("order_id")
+    day, has_receipt = F.col("actual_delivery_date"), F.count("units").over(order) > 0
+    is_first = day == F.min(day).over(order)
+    assumed = F.when(is_first & is_delivered(), widened("quantity_ordered"))
+    lead_days = F.datediff(day, "order_date")
     return (
-        with_delivery_outcome(filled, deliveries)
-        .where(known(*PAIR, "first_delivery_date"))
-        .groupBy(*PAIR, F.col("first_delivery_date").alias("received_on"))
+        orders.where(has_status("DELIVERED", "PARTIAL") & (F.col("quantity_ordered") > 0))
+        .join(daily_units(deliveries, receipts).hint("merge"), "order_id")
+        .where(known(*PAIR, "actual_delivery_date"))
+        .select(
+            *PAIR,
+            day.alias("received_on"),
+            F.when(has_receipt, F.col("units")).otherwise(assumed).alias("units"),
+            (is_first & ~has_receipt & ~is_delivered()).alias("is_partial"),
+            F.when(is_first & (lead_days >= 0), lead_days).alias("lead_days"),
+        )
+        .groupBy(*PAIR, "received_on")
         .agg(
-            F.sum(widened("quantity_ordered")).alias("units"),
-            sum_if(is_timed, "lead_days").alias("lead_days"),
-            F.count_if(is_timed).alias("timed_orders"),
+            sum_if(known("units"), "units").alias("units"),
+            F.count_if("is_partial").alias("partial_orders"),
+            F.sum("lead_days").alias("lead_days"),
+            F.count("lead_days").alias("timed_orders"),
         )
     )
 
 
-def consumption(inventory: DataFrame, orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The daily use of each pair between its first and its last count, from the three facts.
+def consumption(
+    inventory: DataFrame, orders: DataFrame, deliveries: DataFrame, receipts: DataFrame
+) -> DataFrame:
+    """The daily use of each counted pair between its first and its last count.
 
-    A delivered order is received whole with its first delivery, before any count of that day.
-    A negative use means that stock appeared which no delivery explains.
+    Delivered and partial orders bring what their receipts say, before any count of that day. With
+    no receipt, a delivered order comes whole with its first delivery, and a partial one is counted
+    in ``unmeasured_partials``. ``use_state`` says what the figure is worth: ``MEASURED``; only a
+    ``LOWER_BOUND`` because of such orders; ``NO_USE``; ``UNEXPLAINED_GAIN`` if stock appeared that
+    no delivery explains, and ``COUNTED_ONCE``, which both leave the use null.
     """
-    counted = (
-        inventory.groupBy(*PAIR)
-        .agg(
-            F.min("snapshot_date").alias("first_count_date"),
-            F.max("snapshot_date").alias("last_count_date"),
-            F.count("*").alias("times_counted"),
-            F.min_by("quantity_on_hand", "snapshot_date").alias("opening_stock"),
-            F.max_by("quantity_on_hand", "snapshot_date").alias("closing_stock"),
-            F.max_by("reorder_level", "snapshot_date").alias("reorder_level"),
-        )
-        .where(F.col("times_counted") > 1)
+    counted = inventory.groupBy(*PAIR).agg(
+        F.min("snapshot_date").alias("first_count_date"),
+        F.max("snapshot_date").alias("last_count_date"),
+        F.count("*").alias("times_counted"),
+        F.min_by("quantity_on_hand", "snapshot_date").alias("opening_stock"),
+        F.max_by("quantity_on_hand", "snapshot_date").alias("closing_stock"),
+        F.max_by("reorder_level", "snapshot_date").alias("reorder_level"),
     )
     in_period = F.col("received_on").between(
         F.date_add("first_count_date", 1), F.col("last_count_date")
     )
     used = widened("opening_stock") + F.col("received") - F.col("closing_stock")
-    daily_use = used.cast("double") / F.datediff("last_count_date", "first_count_date")
+    days = F.datediff("last_count_date", "first_count_date")
+    state = (
+        F.when(days == 0, "COUNTED_ONCE")
+        .when(used < 0, "UNEXPLAINED_GAIN")
+        .when(F.col("unmeasured_partials") > 0, "LOWER_BOUND")
+        .when(used == 0, "NO_USE")
+        .otherwise("MEASURED")
+    )
+    on_shelf = F.greatest("closing_stock", F.lit(0))
     return (
-        counted.join(_daily_receipts(orders, deliveries), PAIR, "left")
+        counted.join(_daily_receipts(orders, deliveries, receipts), PAIR, "left")
         .groupBy(*counted.columns)
         .agg(
             sum_if(in_period, "units").try_cast("bigint").alias("received"),
+            sum_if(in_period, "partial_orders").alias("unmeasured_partials"),
             F.try_divide(F.sum("lead_days"), F.sum("timed_orders")).alias("mean_lead_days"),
         )
-        .withColumn("daily_use", daily_use)
-        .withColumn("days_of_cover", F.when(daily_use > 0, share("closing_stock", "daily_use")))
+        .withColumn("use_state", state)
+        .withColumn("daily_use", F.when(used >= 0, F.try_divide(used.cast("double"), days)))
+        .withColumn("days_of_cover", F.try_divide(on_shelf, "daily_use"))
     )
 
 
@@ -71,19 +96,22 @@ def review_reorder_levels(use: DataFrame) -> DataFrame:
     """Hold the reorder level of each pair in ``consumption`` against what its use calls for.
 
     A stock just above the level is not reordered until the next count. So the level has to last
-    for the time between two counts, and then for the lead time.
+    for the time between two counts, and then for the lead time. Where that cannot be judged, the
+    verdict is the reason: the pair's ``use_state``, or ``NO_LEAD_TIME``.
     """
-    gap = F.datediff("last_count_date", "first_count_date") / (F.col("times_counted") - 1)
-    level, needed = F.col("reorder_level"), F.col("needed_level")
+    days = F.datediff("last_count_date", "first_count_date")
+    gap = F.try_divide(days, F.col("times_counted") - 1)
+    level, needed, state = F.col("reorder_level"), F.col("needed_level"), F.col("use_state")
     verdict = (
         F.when(level.isNull(), "NOT_SET")
         .when(level < needed, "TOO_LOW")
+        .when(state != "MEASURED", state)
+        .when(needed.isNull(), "NO_LEAD_TIME")
         .when(level > needed * EXCESS_FACTOR, "TOO_HIGH")
         .otherwise("FITS")
     )
     return (
-        use.where((F.col("daily_use") > 0) & known("mean_lead_days"))
-        .withColumn("days_to_bridge", gap + F.col("mean_lead_days"))
+        use.withColumn("days_to_bridge", gap + F.col("mean_lead_days"))
         .withColumn("needed_level", F.col("daily_use") * F.col("days_to_bridge"))
         .select(*PAIR, "daily_use", "days_to_bridge", needed, level, verdict.alias("verdict"))
     )

@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.feeds import DELIVERIES, FEEDS, INVENTORY, ORDERS, PRODUCTS, Feed
+from shelfline.feeds import DELIVERIES, FEEDS, INVENTORY, ORDERS, PRODUCTS, STORES, Feed
 from shelfline.operators import dimensions, facts, stock
 from shelfline.operators.csv_load import parse_feed, without_files_of
 from shelfline.operators.refine import refine
-from shelfline.sources.inputs import Source, raw_version, read_landing_lines, read_raw
+from shelfline.sources.inputs import Source, read_landing_lines, read_raw, read_receipts
+from shelfline.sources.intake import is_up_to_date
 from shelfline.sources.warehouse import Warehouse
 
 
@@ -20,7 +21,7 @@ class Datasets:
     """Nothing here runs or is stored, so each job reads only the columns and rows that it needs.
 
     Where the source is a warehouse, its refined tables and fact tables are read in place of being
-    derived again, as long as no raw rows have come since they were built.
+    derived again, as long as they lack no raw rows. Reports then also see the late files in them.
     """
 
     spark: SparkSession
@@ -42,7 +43,10 @@ class Datasets:
     def refined(self, feed: Feed, *carried: str) -> DataFrame:
         """A feed's refined table, followed by any ``carried`` columns of its raw rows."""
         rows = refine(self.raw(feed), feed, *carried)
-        return rows if carried else self._stored_or(rows, feed, "refined", feed.name)
+        if carried:
+            return rows
+        rows = self._stored_or(rows, feed, "refined", feed.name)
+        return self._stored_or(rows, feed, "marts", "store_dimension") if feed is STORES else rows
 
     def refined_feeds(self, feeds: Sequence[Feed] = FEEDS) -> dict[Feed, DataFrame]:
         return {feed: self.refined(feed) for feed in feeds}
@@ -60,6 +64,9 @@ class Datasets:
         rows = facts.inventory_fact(self.raw(INVENTORY))
         return self._stored_or(rows, INVENTORY, "marts", "inventory_fact")
 
+    def receipts(self) -> DataFrame:
+        return read_receipts(self.spark, self.source)
+
     def latest_counts(self) -> DataFrame:
         return facts.latest_counts(self.raw(INVENTORY))
 
@@ -73,6 +80,6 @@ class Datasets:
     def _stored_or(self, derived: DataFrame, feed: Feed, layer: str, name: str) -> DataFrame:
         if isinstance(self.source, Warehouse):
             table = self.source.table(layer, name)
-            if table.version() == raw_version(self.source, self.source, feed):
+            if is_up_to_date(table, self.source, feed):
                 return table.read().select(*derived.columns)
         return derived

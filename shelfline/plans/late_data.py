@@ -1,7 +1,8 @@
 """Jobs that take late files into stored tables without rebuilding them.
 
-Each job first stores its table from the raw rows if the warehouse doesn't have it yet. Taking the
-same files a second time changes nothing.
+Each job first brings its table up to date with the raw rows, building it if the warehouse doesn't
+have it yet, and then takes the landed files. Taking the same files a second time changes nothing,
+and neither does their turning up in the raw tables later.
 """
 
 from __future__ import annotations
@@ -12,96 +13,45 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfline.feeds import DAILY_FEEDS, INVENTORY, ORDERS, PRODUCTS, STORES, Feed
-from shelfline.operators.csv_load import without_files_of
-from shelfline.operators.facts import ORDER_FACT_COLUMNS, ORDER_PRECEDENCE, PAIR, current_orders
+from shelfline.feeds import DAILY_FEEDS, DELIVERIES, INVENTORY, ORDERS, STORES, Feed
+from shelfline.operators import pair_totals
+from shelfline.operators.facts import relinked
 from shelfline.operators.merge import join_on_keys, upsert, winning_changes
 from shelfline.operators.profiling import labelled
-from shelfline.operators.refine import STORE_PRECEDENCE, current_stores, refine
-from shelfline.operators.relational import look_up, union_all
+from shelfline.operators.relational import union_all
 from shelfline.operators.views import STORE_SKU_METRICS
 from shelfline.plans.datasets import Datasets
-from shelfline.plans.marts import fact_table, order_fact
-from shelfline.session import concurrently, materialize, use_idle_cores
-from shelfline.sources.inputs import Source
-from shelfline.sources.table import BY_LOAD_DATE, Table
+from shelfline.plans.marts import VERSIONED, rebuild_versions
+from shelfline.plans.refined_layer import update_refined_tables
+from shelfline.session import materialize
+from shelfline.sources.inputs import Source, raw_version
+from shelfline.sources.intake import LandedFile, all_rows, missing_rows, waiting_files
+from shelfline.sources.keyed import KeyedTable
+from shelfline.sources.table import APPEND, PATCH, REPLACE, Inputs, Table
 from shelfline.sources.warehouse import Warehouse
 
 
-def _stored(table: Table, initial_rows: DataFrame) -> DataFrame:
-    return (table if table.exists() else table.replace(initial_rows)).read()
-
-
-def _distinct_dates(rows: DataFrame, *columns: str) -> list[date]:
-    """The partitions that rows belong to, of which there are no more than days in the calendar."""
-    days = rows.select(F.explode(F.array(*columns)).alias("day")).dropna().distinct()
-    return [row.day for row in days.collect()]
-
-
-def add_new_files(table: Table, rows: DataFrame) -> None:
-    """Append the rows of those files that the table doesn't hold yet.
-
-    A file belongs to one date, so only the dates of the new rows are searched for it.
-    """
-    rows = materialize(rows)
-    same_dates = F.col("ingest_date").isin(_distinct_dates(rows, "ingest_date"))
-    table.append(without_files_of(rows, table.read().where(same_dates)))
-
-
-def merge_versions(
-    table: Table,
-    changes: DataFrame,
-    precedence: Sequence[str],
-    columns: Sequence[str],
-    tag: str | None = None,
-) -> DataFrame:
-    """Merge the changes that outrank the stored rows; return the table with a ``merge_action``.
-
-    The first of ``columns`` is the key, and ``changes`` has one row for each. In a partitioned
-    table, only the dates that gain or lose a row are rewritten.
-    """
-    keys, stored = columns[:1], table.read()
-    winners = materialize(winning_changes(stored, materialize(changes), keys, precedence, columns))
-    if day := table.layout.partition_by:
-        dates = _distinct_dates(winners, day, f"replaced.{day}")
-        if dates or tag:
-            rewritten = upsert(stored.where(F.col(day).isin(dates)), winners, keys)
-            table.replace_dates(rewritten, dates, tag)
-    elif not winners.isEmpty():
-        table.replace(upsert(stored, winners, keys), tag)
-    actions = winners.select(*keys, "merge_action")
-    merged = join_on_keys(table.read().select(*columns), actions, keys, "left")
-    return merged.fillna({"merge_action": "UNCHANGED"})
-
-
 def late_partition_refresh(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """File late rows under the dates that they belong to, and leave all other dates alone.
 
-    Maintains ``refined.orders_by_date`` and its like for deliveries and inventory. One row per feed
-    and date gives the stored rows before and after.
+    The rows go to ``refined.orders`` and its like for deliveries and inventory, so the reporting
+    views show them at once. One row per feed and date gives the stored rows before and after.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    data = Datasets(spark, source)
-
-    def refresh(feed: Feed) -> DataFrame:
-        table = warehouse.table("refined", f"{feed.name}_by_date", BY_LOAD_DATE)
-        loaded = refine(use_idle_cores(data.raw(feed), "ingest_date"), feed, "ingest_date")
-        before = _stored(table, loaded.withColumn("file_path", F.lit(None).cast("string")))
-        add_new_files(table, refine(data.landed(feed), feed, "ingest_date", "file_path"))
-        return union_all(
-            rows.select(labelled(feed), "ingest_date", F.lit(is_after).alias("is_after"))
-            for is_after, rows in ((False, before), (True, table.read()))
-        )
-
+    stored = [
+        table.read().select(labelled(feed), "ingest_date", F.lit(is_after).alias("is_after"))
+        for is_after, files in ((False, []), (True, waiting_files(spark, source)))
+        for feed, table in update_refined_tables(source, warehouse, DAILY_FEEDS, files).items()
+    ]
     action = (
         F.when(F.col("rows_before") == 0, "CREATED")
         .when(F.col("rows_after") > F.col("rows_before"), "EXTENDED")
         .otherwise("UNTOUCHED")
     )
     return (
-        union_all(concurrently(spark, refresh, DAILY_FEEDS).values())
+        union_all(stored)
         .groupBy("feed", "ingest_date")
         .agg(
             F.count_if(~F.col("is_after")).alias("rows_before"),
@@ -111,6 +61,59 @@ def late_partition_refresh(
     )
 
 
+def _touched_dates(winners: DataFrame, day: str) -> list[date | None]:
+    """The partitions that gain or lose a row; there are no more than days in the calendar."""
+    left = F.when(F.isnull("replaced"), F.col(day)).otherwise(F.col(f"replaced.{day}"))
+    return [row[0] for row in winners.select(F.explode(F.array(day, left))).distinct().collect()]
+
+
+def _merge(
+    table: Table, feed: Feed, raw: DataFrame, tag: str | None = None, inputs: Inputs | None = None
+) -> DataFrame:
+    """Merge the raw rows that outrank the stored ones; return their keys and ``merge_action``.
+
+    In a partitioned table, only the dates that gain or lose a row are rewritten.
+    """
+    kind, stored = VERSIONED[feed], table.read()
+    changes = materialize(kind.current(raw))
+    winners = materialize(
+        winning_changes(stored, changes, kind.keys, kind.precedence, kind.values, kind.derived)
+    )
+    if feed is INVENTORY:
+        winners = materialize(relinked(stored, winners))
+    if inputs or not winners.isEmpty():
+        if day := table.layout.partition_by:
+            dates = _touched_dates(winners, day)
+            dated = [each.isoformat() for each in dates if each]
+            touched = F.col(day).isin(dated) | (F.isnull(day) & (None in dates))
+            staged = table.stage_dates(upsert(stored.where(touched), winners, kind.keys), dates)
+            table.publish(staged, PATCH, tag, inputs)
+        else:
+            staged = table.stage(upsert(stored, winners, kind.keys))
+            table.publish(staged, REPLACE, tag, table.inputs(and_also=inputs))
+    return winners.select(*kind.keys, "merge_action")
+
+
+def update_versions(source: Source, warehouse: Warehouse, feed: Feed) -> Table:
+    """Catch a fact table or the store dimension up with the raw rows, merging only new ones."""
+    table = VERSIONED[feed].table(warehouse)
+    if intake := missing_rows(table, source, feed):
+        if intake.restart:
+            rebuild_versions(source, warehouse, feed)
+        else:
+            _merge(table, feed, intake.rows, raw_version(source, warehouse, feed), intake.inputs)
+    return table
+
+
+def _upsert(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None, feed: Feed
+) -> DataFrame:
+    table = update_versions(source, warehouse or Warehouse.scratch(spark), feed)
+    kind, actions = VERSIONED[feed], _merge(table, feed, Datasets(spark, source).landed(feed))
+    merged = join_on_keys(table.read().select(*kind.columns), actions, kind.keys, "left")
+    return merged.fillna({"merge_action": "UNCHANGED"})
+
+
 def orders_upsert(
     spark: SparkSession, source: Source, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -119,22 +122,30 @@ def orders_upsert(
     A landed row replaces a stored order only if it is newer, so a late file for an old day cannot
     undo a correction. Returns ``marts.order_fact`` with what happened to each order.
     """
-    data = Datasets(spark, source)
-    table = fact_table(warehouse or Warehouse.scratch(spark), ORDERS)
-    stored = _stored(table, current_orders(data.raw(ORDERS)))
-    changes = current_orders(data.landed(ORDERS)).select(*stored.columns)
-    return merge_versions(table, changes, ORDER_PRECEDENCE, ORDER_FACT_COLUMNS)
+    return _upsert(spark, source, warehouse, ORDERS)
+
 
+def deliveries_upsert(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Bring the delivery facts up to date with landed files, without rebuilding them.
+
+    A shifted row counts under the id it really has, and a delivery whose date is corrected moves
+    to that date. Returns ``marts.delivery_fact`` with what happened to each delivery.
+    """
+    return _upsert(spark, source, warehouse, DELIVERIES)
 
-def update_order_fact(warehouse: Warehouse) -> None:
-    """Catch the order fact table up with the warehouse's raw orders, merging only the new loads."""
-    raw, table = warehouse.table("raw", ORDERS.name), fact_table(warehouse, ORDERS)
-    covered, newest = table.version(), raw.version()
-    if not raw.has(covered):
-        order_fact(warehouse.spark, warehouse, warehouse)
-    elif covered != newest:
-        changes = current_orders(raw.read(after=covered).select(*ORDERS.raw_types))
-        merge_versions(table, changes, ORDER_PRECEDENCE, ORDER_FACT_COLUMNS, newest)
+
+def inventory_upsert(
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Bring the inventory facts up to date with landed counts, without rebuilding them.
+
+    A recount wins only if it was updated later. A count that is slipped in between two others
+    becomes the next count of the earlier one, which is then ``RELINKED``. Returns
+    ``marts.inventory_fact`` with what happened to each count.
+    """
+    return _upsert(spark, source, warehouse, INVENTORY)
 
 
 def stores_upsert(
@@ -143,13 +154,39 @@ def stores_upsert(
     """Bring the store dimension up to date with landed files.
 
     What counts is the opening date and not the arrival, so a stale record that comes late is
-    ignored. Returns ``marts.store_dimension`` with what happened to each store.
+    ignored. Returns ``marts.store_dimension``, which reports on that warehouse then read, with what
+    happened to each store.
     """
-    data = Datasets(spark, source)
-    table = (warehouse or Warehouse.scratch(spark)).table("marts", "store_dimension")
-    stored = _stored(table, current_stores(data.raw(STORES)))
-    changes = current_stores(data.landed(STORES)).select(*stored.columns)
-    return merge_versions(table, changes, STORE_PRECEDENCE, STORES.columns)
+    return _upsert(spark, source, warehouse, STORES)
+
+
+def _update_totals(totals: Table, source: Source, landed: Sequence[LandedFile]) -> None:
+    feeds = STORE_SKU_METRICS.feeds
+    intakes = {feed: new for feed in feeds if (new := missing_rows(totals, source, feed, landed))}
+    mode = REPLACE if any(intake.restart for intake in intakes.values()) else APPEND
+    if mode == REPLACE:
+        intakes = {feed: all_rows(totals.spark, source, feed, landed) for feed in feeds}
+    if intakes:
+        rows = pair_totals.totals({feed: intake.rows for feed, intake in intakes.items()})
+        inputs = {kind: own for intake in intakes.values() for kind, own in intake.inputs.items()}
+        totals.publish(totals.stage(rows, mode), mode, inputs=inputs)
+
+
+def _update_metrics(
+    source: Source, warehouse: Warehouse, landed: Sequence[LandedFile]
+) -> DataFrame:
+    """Add the missing rows to the pairs' totals, and judge the pairs whose totals have moved."""
+    view, totals = STORE_SKU_METRICS, warehouse.table("marts", "store_sku_totals")
+    _update_totals(totals, source, landed)
+    everything = pair_totals.verdicts(totals.read())
+    metrics = KeyedTable(warehouse, "marts", view.name, view.sorted_by).create(everything.schema)
+    judged, newest = metrics.log.version(), totals.version()
+    if not totals.has(judged):
+        metrics.replace(everything, newest)
+    elif judged != newest:
+        moved = pair_totals.affected(totals.read(), totals.read(after=judged))
+        metrics.upsert(pair_totals.verdicts(moved, totals.read()), newest)
+    return metrics.read()
 
 
 def store_sku_metrics_refresh(
@@ -158,33 +195,16 @@ def store_sku_metrics_refresh(
     """Work out the stock verdicts again for just the stores and products that have new rows.
 
     An order or a count touches its own pair, and a product record every pair with that product.
-    Updates ``marts.store_sku_metrics``, and returns the touched rows with their earlier verdicts.
+    Sums per pair are kept in ``marts.store_sku_totals``, so old rows are not read again, and only
+    touched rows are written to ``marts.store_sku_metrics``. Returns those with earlier verdicts.
     """
-    data = Datasets(spark, source)
-    view = STORE_SKU_METRICS
-    table = (warehouse or Warehouse.scratch(spark)).table("marts", view.name)
-    before = _stored(table, view.over(data.refined_feeds(view.feeds)))
-
-    landed = {feed: data.landed(feed) for feed in view.feeds}
-    new_pairs = union_all(landed[feed].select(*PAIR) for feed in (ORDERS, INVENTORY))
-    new_skus = landed[PRODUCTS].select("sku_id")
-    pairs = materialize(new_pairs.distinct().withColumn("has_new_rows", F.lit(True)))
-    skus = materialize(new_skus.distinct().withColumn("has_new_record", F.lit(True)))
-
-    def select_pairs(rows: DataFrame, touched: bool) -> DataFrame:
-        marked = look_up(look_up(rows, pairs, PAIR), skus, "sku_id")
-        is_touched = F.coalesce("has_new_rows", "has_new_record", F.lit(False))
-        return marked.where(is_touched == touched).select(*rows.columns)
-
-    def refined_input(feed: Feed) -> DataFrame:
-        rows = union_all([data.raw(feed), landed[feed]])
-        return refine(rows if feed is PRODUCTS else select_pairs(rows, touched=True), feed)
-
-    fresh = materialize(view.over({feed: refined_input(feed) for feed in view.feeds}))
-    table.replace(select_pairs(before, touched=False).unionByName(fresh))
-    previous = before.select(
+    warehouse, view = warehouse or Warehouse.scratch(spark), STORE_SKU_METRICS
+    previous = _update_metrics(source, warehouse, []).select(
         *view.sorted_by,
         F.col("reorder_flag").alias("previous_reorder_flag"),
         F.col("spoilage_risk").alias("previous_spoilage_risk"),
     )
-    return fresh.join(previous, list(view.sorted_by), "left")
+    current = _update_metrics(source, warehouse, waiting_files(spark, source))
+    data = Datasets(spark, source)
+    news = pair_totals.totals({feed: data.landed(feed) for feed in view.feeds})
+    return pair_totals.affected(current, news).join(previous, list(view.sorted_by), "left")

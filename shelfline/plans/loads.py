@@ -16,7 +16,7 @@ from shelfline.sources.warehouse import Warehouse
 
 def _loads(spark: SparkSession, source: Source, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     raw = Datasets(spark, source).raw_feeds(feeds)
-    return loads.completeness(raw, read_load_schedule(spark, source))
+    return loads.completeness(loads.count_landings(raw), read_load_schedule(spark, source))
 
 
 def _save_with_alerts(

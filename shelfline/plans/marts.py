@@ -2,41 +2,91 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.feeds import DELIVERIES, INVENTORY, ORDERS, PRODUCTS, STORES, Feed
 from shelfline.operators import dimensions, facts, marts
 from shelfline.operators.fill_rate import fill_rate
+from shelfline.operators.refine import STORE_PRECEDENCE, current_stores
 from shelfline.operators.reliability import store_on_time_rate
 from shelfline.plans.datasets import Datasets
 from shelfline.sources.inputs import Source, raw_version
+from shelfline.sources.intake import all_rows
 from shelfline.sources.table import Layout, Table
 from shelfline.sources.warehouse import Warehouse
 
-_FACT_TABLES = {
-    ORDERS: ("order_fact", Layout("ingest_date", facts.PAIR)),
-    DELIVERIES: ("delivery_fact", Layout("actual_delivery_date")),
-    INVENTORY: ("inventory_fact", Layout("snapshot_date", facts.PAIR)),
+
+@dataclass(frozen=True)
+class Versioned:
+    """A table of ``marts`` with the one version of each key that ranks highest by ``precedence``.
+
+    ``current`` makes its rows from raw rows. Jobs return their ``columns``, of which the
+    ``derived`` ones depend on other rows.
+    """
+
+    name: str
+    layout: Layout
+    current: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str]
+    precedence: Sequence[str]
+    columns: Sequence[str]
+    derived: Sequence[str] = ()
+
+    @property
+    def values(self) -> list[str]:
+        return [column for column in self.columns if column not in self.derived]
+
+    def table(self, warehouse: Warehouse) -> Table:
+        return warehouse.table("marts", self.name, self.layout)
+
+
+VERSIONED = {
+    ORDERS: Versioned(
+        "order_fact",
+        Layout("ingest_date", facts.PAIR),
+        facts.current_orders,
+        ["order_id"],
+        facts.ORDER_PRECEDENCE,
+        facts.ORDER_FACT_COLUMNS,
+    ),
+    DELIVERIES: Versioned(
+        "delivery_fact",
+        Layout("actual_delivery_date"),
+        facts.current_deliveries,
+        ["delivery_id"],
+        ["recency"],
+        facts.DELIVERY_FACT_COLUMNS,
+    ),
+    INVENTORY: Versioned(
+        "inventory_fact",
+        Layout("snapshot_date", facts.PAIR),
+        facts.current_counts,
+        facts.COUNT_KEY,
+        ["precedence"],
+        facts.INVENTORY_FACT_COLUMNS,
+        derived=["next_snapshot_date"],
+    ),
+    STORES: Versioned(
+        "store_dimension", Layout(), current_stores, ["store_id"], STORE_PRECEDENCE, STORES.columns
+    ),
 }
 
 
-def fact_table(warehouse: Warehouse, feed: Feed) -> Table:
-    """The fact table of a daily feed."""
-    return warehouse.table("marts", *_FACT_TABLES[feed])
+def rebuild_versions(source: Source, warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Replace a feed's versioned table from all its raw rows, and return it as stored."""
+    kind, intake = VERSIONED[feed], all_rows(warehouse.spark, source, feed)
+    table, tag = kind.table(warehouse), raw_version(source, warehouse, feed)
+    table.publish(table.stage(kind.current(intake.rows)), tag=tag, inputs=intake.inputs)
+    return table.read().select(*kind.columns)
 
 
 def _save(warehouse: Warehouse | None, name: str, rows: DataFrame) -> DataFrame:
     return (warehouse or Warehouse.scratch(rows.sparkSession)).save("marts", name, rows)
 
 
-def _save_facts(
-    source: Source, warehouse: Warehouse | None, feed: Feed, rows: DataFrame
-) -> DataFrame:
-    warehouse = warehouse or Warehouse.scratch(rows.sparkSession)
-    table = fact_table(warehouse, feed)
-    return table.publish(table.stage(rows), tag=raw_version(source, warehouse, feed)).read()
-
-
 def extract_pack_size(spark: SparkSession, source: Source) -> DataFrame:
     """Read how much is in a pack from the product's name, as the catalogue has no column for it.
 
@@ -88,8 +138,7 @@ def order_fact(
 
     Replaces ``marts.order_fact``, which lies by load date and is sorted by store and product.
     """
-    orders = facts.current_orders(Datasets(spark, source).raw(ORDERS))
-    return _save_facts(source, warehouse, ORDERS, orders).select(*facts.ORDER_FACT_COLUMNS)
+    return rebuild_versions(source, warehouse or Warehouse.scratch(spark), ORDERS)
 
 
 def delivery_fact(
@@ -100,8 +149,7 @@ def delivery_fact(
     A row counts as shifted if a delivery id stands in its second column, whatever its line number.
     Replaces ``marts.delivery_fact``, which lies by delivery date and keeps undated rows.
     """
-    deliveries = facts.delivery_fact(Datasets(spark, source).raw(DELIVERIES))
-    return _save_facts(source, warehouse, DELIVERIES, deliveries)
+    return rebuild_versions(source, warehouse or Warehouse.scratch(spark), DELIVERIES)
 
 
 def inventory_fact(
@@ -112,8 +160,7 @@ def inventory_fact(
     Of several recounts, the one updated last is trusted. Replaces ``marts.inventory_fact``, which
     lies by the day of the count and is sorted by store and product.
     """
-    counts = facts.inventory_fact(Datasets(spark, source).raw(INVENTORY))
-    return _save_facts(source, warehouse, INVENTORY, counts)
+    return rebuild_versions(source, warehouse or Warehouse.scratch(spark), INVENTORY)
 
 
 def order_fulfilment_mart(

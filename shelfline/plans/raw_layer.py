@@ -15,7 +15,7 @@ from shelfline.session import concurrently, scratch_path
 from shelfline.sources.archive import restore_files
 from shelfline.sources.formats import BUILT_IN_FORMATS, read_date_folders, write_date_folders
 from shelfline.sources.inputs import Source, read_landing_lines
-from shelfline.sources.landing import read_landed_files
+from shelfline.sources.landing import lines_to_load
 from shelfline.sources.table import Table
 from shelfline.sources.warehouse import Warehouse
 from shelfline.streaming.file_pickup import raw_tables, store_lines
@@ -61,7 +61,7 @@ def load_raw_layer(landing_dir: str, warehouse: Warehouse) -> dict[Feed, DataFra
     Badly quoted lines go to ``quarantine.lines_set_aside``, and each table's row and key counts
     to ``monitoring.raw_keys``.
     """
-    store_lines(read_landed_files(warehouse.spark, landing_dir), warehouse, Table.replace)
+    store_lines(lines_to_load(warehouse.spark, landing_dir), warehouse, Table.replace)
     tables = {feed: table.read() for feed, table in raw_tables(warehouse).items()}
     warehouse.save("monitoring", "raw_keys", key_uniqueness(tables))
     return tables

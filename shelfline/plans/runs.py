@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds import FEEDS, Feed
+from shelfline.functions.dispatch import USUAL_SHEET, Sheet
 from shelfline.operators.profiling import key_uniqueness
 from shelfline.operators.relational import union_all
 from shelfline.operators.schemas import require_schema
 from shelfline.operators.views import VIEWS
-from shelfline.plans.refined_layer import check_refined_tables, update_refined_tables
+from shelfline.plans.refined_layer import require_refined_schemas, update_refined_tables
 from shelfline.plans.reporting_layer import publish_views
 from shelfline.session import concurrently, literal_rows
 from shelfline.sources.archive import restore_files
 from shelfline.sources.inputs import Source, read_landing_lines, read_raw
-from shelfline.sources.table import BY_LOAD_DATE, UNPARTITIONED, Table
+from shelfline.sources.intake import summarise_new_writes
+from shelfline.sources.table import Table
 from shelfline.sources.warehouse import Warehouse
 from shelfline.streaming.file_pickup import pick_up_files, raw_tables
 
@@ -70,30 +72,30 @@ def run_history(warehouse: Warehouse) -> Table:
     return warehouse.table("monitoring", "run_history").create(_HISTORY_SCHEMA)
 
 
-def _total_rows(key_counts: DataFrame) -> int:
-    return key_counts.agg(F.sum("row_count")).first()[0]
+def _check_keys(warehouse: Warehouse, layer: str, tables: Mapping[Feed, Table]) -> int:
+    """Note rows against keys for what the tables have gained, and return all their rows' number."""
+    checks = warehouse.table("monitoring", f"{layer}_load_keys")
+    return summarise_new_writes(checks, tables, key_uniqueness).agg(F.sum("row_count")).first()[0]
 
 
 def _load_raw(landing_dir: str, warehouse: Warehouse, backlog: Source | None) -> int:
-    spark = warehouse.spark
-    # Runs read raw rows by load and never by date, so a backlog is not cut into daily files.
-    tables = raw_tables(warehouse, UNPARTITIONED if backlog else BY_LOAD_DATE)
+    spark, tables = warehouse.spark, raw_tables(warehouse)
 
     def adopt(feed: Feed) -> None:
         rows = read_raw(spark, backlog, feed).withColumn("file_path", F.lit(None).cast("string"))
-        tables[feed].append(rows, _BACKLOG)
+        tables[feed].append(rows.hint("rebalance", "ingest_date"), _BACKLOG)
 
     concurrently(spark, adopt, [f for f in FEEDS if backlog and not tables[f].has(_BACKLOG)])
     pick_up_files(landing_dir, warehouse)
-    stored = {feed: table.read() for feed, table in tables.items()}
-    for feed, rows in stored.items():
-        require_schema(tables[feed].name, dict(rows.dtypes), feed.loaded_types)
-    return _total_rows(warehouse.save("monitoring", "raw_keys", key_uniqueness(stored)))
+    for feed, table in tables.items():
+        require_schema(table.name, table.types(), feed.loaded_types)
+    return _check_keys(warehouse, "raw", tables)
 
 
-def _refine(warehouse: Warehouse, strict: bool) -> int:
-    tables = update_refined_tables(warehouse, strict=strict)
-    return _total_rows(check_refined_tables(tables, warehouse))
+def _refine(warehouse: Warehouse, strict: bool, sheet: Sheet) -> int:
+    tables = update_refined_tables(warehouse, warehouse, strict=strict, sheet=sheet)
+    require_refined_schemas(tables)
+    return _check_keys(warehouse, "refined", tables)
 
 
 def _report(warehouse: Warehouse) -> None:
@@ -118,17 +120,19 @@ def run_warehouse(
     backlog: Source | None = None,
     run_id: str | None = None,
     strict: bool = False,
+    sheet: Sheet = USUAL_SHEET,
 ) -> str:
     """Load the new files, refine their rows and publish the views. Returns the run's id.
 
     A run starts at its first unfinished stage. Without a ``run_id``, an unfinished last run is
     resumed and otherwise a new one begins. ``backlog`` holds rows that were loaded before this
     warehouse existed; they are copied in once. A failed stage is recorded, raises ``StageFailed``
-    and leaves the last reports as they were.
+    and leaves the last reports as they were. Only new rows are read, also for the key counts in
+    ``monitoring.raw_load_keys`` and ``monitoring.refined_load_keys``.
     """
     steps: dict[str, Callable[[], int | None]] = {
         "raw": lambda: _load_raw(landing_dir, warehouse, backlog),
-        "refined": lambda: _refine(warehouse, strict),
+        "refined": lambda: _refine(warehouse, strict, sheet),
         "reporting": lambda: _report(warehouse),
     }
     history = run_history(warehouse)

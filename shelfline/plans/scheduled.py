@@ -2,23 +2,24 @@
 
 from __future__ import annotations
 
-import math
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from datetime import datetime, timedelta
-from itertools import groupby
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfline.functions.parsing import moment
 from shelfline.operators import loads
 from shelfline.operators.relational import union_all
-from shelfline.plans.datasets import Datasets
 from shelfline.plans.runs import StageFailed, run_history, run_warehouse
-from shelfline.session import literal_rows
-from shelfline.sources.archive import RestoredFile, land, stage_files
+from shelfline.session import literal_rows, materialize
+from shelfline.sources.archive import land, stage_files
 from shelfline.sources.inputs import Source, read_landing_lines, read_load_schedule
+from shelfline.sources.intake import summarise_new_writes
 from shelfline.sources.table import Table
 from shelfline.sources.warehouse import Warehouse
+from shelfline.streaming.file_pickup import raw_tables
 
 WARNING, CRITICAL = "WARNING", "CRITICAL"
 FAILURE_ALERTS = {
@@ -51,8 +52,9 @@ def _findings(
 
 
 def _load_findings(warehouse: Warehouse, due: DataFrame) -> Iterator[DataFrame]:
-    raw = Datasets(warehouse.spark, warehouse).raw_feeds()
-    arrived = warehouse.save("monitoring", "loads", loads.completeness(raw, due))
+    counted = warehouse.table("monitoring", "landings")
+    landings = summarise_new_writes(counted, raw_tables(warehouse), loads.count_landings)
+    arrived = warehouse.save("monitoring", "loads", loads.completeness(landings, due))
     for state in loads.ABSENT_STATES:
         absent = arrived.where(F.col("load_state") == state)
         yield _findings(absent, "raw", f"LOAD_{state}", loads.LOAD, "row_count", WARNING)
@@ -95,7 +97,7 @@ def run_and_alert(
     except StageFailed as error:
         failures.append((error.stage, CRITICAL, FAILURE_ALERTS[error.stage], run_id, str(error)))
 
-    due = schedule.where(F.col("due_at") <= F.lit(run_id).cast("timestamp_ntz"))
+    due = schedule.where(F.col("due_at") <= moment(deadline))
     findings = union_all(
         [
             literal_rows(warehouse.spark, failures, _FINDING_SCHEMA),
@@ -126,28 +128,25 @@ def run_journal(warehouse: Warehouse) -> DataFrame:
 
 
 def scheduled_run_monitoring(
-    spark: SparkSession,
-    source: Source,
-    warehouse: Warehouse | None = None,
-    interval: timedelta = timedelta(weeks=1),
-    strict: bool = False,
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, strict: bool = False
 ) -> DataFrame:
     """Catch up on the archived files deadline by deadline, alerting on whatever goes wrong.
 
-    Deadlines follow the schedule's last one at ``interval``. Each run sees just the files that had
-    arrived by then, and deadlines without new files are passed over. Returns
-    ``monitoring.run_history`` joined with ``monitoring.run_alerts``.
+    The schedule is carried on at each feed's usual interval until the last file has arrived. From
+    its last stated deadline on, every deadline has a run, which sees just the files that had come
+    by then. Returns ``monitoring.run_history`` joined with ``monitoring.run_alerts``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    landing_dir = warehouse.path("landing")
-    schedule = read_load_schedule(spark, source)
-    files = stage_files(read_landing_lines(spark, source), landing_dir)
-    last_due = schedule.agg(F.max("due_at")).first()[0] or datetime.min
-
-    def next_deadline(file: RestoredFile) -> datetime:
-        return last_due + interval * max(1, math.ceil((file.arrived_at - last_due) / interval))
-
-    for deadline, waiting in groupby(files, next_deadline) if files else [(last_due, [])]:
-        land(spark, waiting)
+    landing_dir, stated = warehouse.path("landing"), read_load_schedule(spark, source)
+    waiting = stage_files(read_landing_lines(spark, source), landing_dir)
+    last_stated = stated.agg(F.max("due_at")).first()[0] or datetime.min
+    until = max([last_stated, *(file.arrived_at for file in waiting)])
+    schedule = materialize(loads.extended(stated, until))
+
+    due = schedule.where(F.col("due_at") >= moment(last_stated)).select("due_at").distinct()
+    deadlines = sorted(row.due_at for row in due.collect()) or [until]
+    for deadline in deadlines[: bisect_left(deadlines, until) + 1]:
+        land(spark, [file for file in waiting if file.arrived_at <= deadline])
+        waiting = [file for file in waiting if file.arrived_at > deadline]
         run_and_alert(landing_dir, warehouse, schedule, deadline, backlog=source, strict=strict)
     return run_journal(warehouse)

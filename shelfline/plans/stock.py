@@ -55,16 +55,19 @@ def reorder_worklist(spark: SparkSession, source: Source) -> DataFrame:
 def stock_consumption(spark: SparkSession, source: Source) -> DataFrame:
     """Work out what each store uses of each product per day, and how long its stock will last.
 
-    Use is the first count plus deliveries less the last count, so a pair needs two counts.
+    Use is the first count plus deliveries less the last count, and deliveries count by their
+    receipts. Every counted pair has a row, whose ``use_state`` says whether its figure can be used.
     """
     data = Datasets(spark, source)
-    return replenishment.consumption(data.inventory_fact(), data.order_fact(), data.delivery_fact())
+    facts = data.inventory_fact(), data.order_fact(), data.delivery_fact()
+    return replenishment.consumption(*facts, data.receipts())
 
 
 def reorder_level_review(spark: SparkSession, source: Source) -> DataFrame:
     """Tell whether each reorder level is too low, too high or fits the store's real use.
 
-    A level has to last until the next count, and then until the order arrives.
+    A level has to last until the next count, and then until the order arrives. Every counted pair
+    has a row; where its level cannot be judged, the verdict gives the reason.
     """
     return replenishment.review_reorder_levels(stock_consumption(spark, source))
 

@@ -97,13 +97,11 @@ def stream_missing_delivery_alerts(
     """Alert on orders that are said to be delivered, but have no delivery record 72 hours later.
 
     Each goes to ``monitoring.missing_delivery_alerts`` once, and a later record doesn't withdraw
-    it.
+    it. Orders with rows out of turn are listed in ``monitoring.late_order_records``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     return deliveries.alert_missing_deliveries(
-        stream_raw(spark, source, ORDERS, all_at_once=True),
-        stream_raw(spark, source, DELIVERIES, all_at_once=True),
-        warehouse,
+        stream_raw(spark, source, ORDERS), stream_raw(spark, source, DELIVERIES), warehouse
     )
 
 
@@ -119,15 +117,17 @@ def stream_inventory_position(
 
 
 def stream_reorder_alerts(
-    spark: SparkSession, source: Source, warehouse: Warehouse | None = None
+    spark: SparkSession, source: Source, warehouse: Warehouse | None = None, complete: bool = False
 ) -> DataFrame:
     """Tell a store when a product turns low, and then keep quiet until it has recovered.
 
-    The alerts go to ``monitoring.reorder_alerts``, dated by the arrival of the count.
+    The alerts go to ``monitoring.reorder_alerts``, dated by the arrival of the count. Those of the
+    newest arrival are returned, but stored only once a later one has come, the input is declared
+    ``complete``, or there is no warehouse for a next run. Counts that come out of turn are listed
+    in ``monitoring.late_counts``.
     """
-    warehouse = warehouse or Warehouse.scratch(spark)
-    counts = stream_raw(spark, source, INVENTORY, all_at_once=True)
-    return inventory.alert_reorders(counts, warehouse)
+    counts, complete = stream_raw(spark, source, INVENTORY), complete or warehouse is None
+    return inventory.alert_reorders(counts, warehouse or Warehouse.scratch(spark), complete)
 
 
 def stream_quality_monitor(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.feeds import DELIVERIES, ORDERS
-from shelfline.operators import reliability
+from shelfline.operators import receipts, reliability
 from shelfline.plans.datasets import Datasets
 from shelfline.sources.inputs import Source
 
@@ -31,6 +31,19 @@ def supplier_on_time_by_date(
     return reliability.on_time_by_date(data.refined(ORDERS), data.refined(DELIVERIES), within_days)
 
 
+def on_time_in_full(
+    spark: SparkSession, source: Source, within_days: int = reliability.ON_TIME_DAYS
+) -> DataFrame:
+    """Measure by the stores' receipts how many units came, and how many orders whole and in time.
+
+    Statuses play no part, and one order's surplus never fills another. An order with a delivery
+    that lacks a receipt is only counted as unmeasured. One row per store and supplier.
+    """
+    data = Datasets(spark, source)
+    orders = data.order_fact(up_to="order_date")
+    return receipts.on_time_in_full(orders, data.delivery_fact(), data.receipts(), within_days)
+
+
 def supplier_monthly_ranking(spark: SparkSession, source: Source) -> DataFrame:
     """Draw up each month's league table of suppliers, with their place the month before.
 

@@ -81,12 +81,6 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def use_idle_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan that is too small to occupy half the cores. A larger one is left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if 0 < scan.rdd.getNumPartitions() < cores / 2 else scan
-
-
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few rows of metadata into a local relation, which needs no Python workers."""
     struct = StructType.fromDDL(schema)

@@ -16,6 +16,10 @@ from shelfline.session import materialize
 from shelfline.sources.storage import Storage
 
 LINES_PER_PART = 1_000_000
+# Spark's CSV reader passes over a blank first line and takes the first row for the header. So this
+# stands at the top of each part whose own header is blank or missing.
+STAND_IN_HEADER = "no header"
+_BLANK = r"^\uFEFF?[\x00-\x20]*+\z"
 
 
 @dataclass(frozen=True, order=True)
@@ -57,6 +61,8 @@ def stage_files(
     lines = lines.where(F.col("ingest_date").isNotNull()).withColumns(
         {"part": F.lpad(part.cast("string"), 19, "0"), "is_data": F.col("line_no") != 1}
     )
+    is_blank_header = ~F.col("is_data") & F.col("line_text").rlike(_BLANK)
+    text = F.when(is_blank_header, STAND_IN_HEADER).otherwise(F.col("line_text"))
     parts = materialize(
         lines.groupBy("file_path", "part").agg(
             F.max("arrived_at").alias("arrived_at"), F.bool_and("is_data").alias("lacks_header")
@@ -74,7 +80,7 @@ def stage_files(
     )
     (
         lines.unionByName(blank_headers, allowMissingColumns=True)
-        .select(folder, "part", "is_data", "line_no", "line_text")
+        .select(folder, "part", "is_data", "line_no", text.alias("line_text"))
         .repartition(max(1, sum(file.part_count for file in files)), "folder", "part")
         .sortWithinPartitions("folder", "part", "is_data", "line_no")
         .drop("is_data", "line_no")

@@ -1,10 +1,12 @@
 """Listing folders of files in Spark's catalog, so that SQL can read them by name.
 
-The entries are external tables, so changing or dropping one never deletes a file.
+The entries are external tables and views, so changing or dropping one never deletes a file.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
@@ -22,12 +24,16 @@ def sql_string(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _taken(name: str) -> ValueError:
+    return ValueError(f"The name {name} is taken by a table or view of someone else.")
+
+
 def _listed_signature(spark: SparkSession, name: str) -> str | None:
     if not spark.catalog.tableExists(name):
         return None
     properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
     if _SIGNATURE not in properties:
-        raise ValueError(f"The name {name} is taken by a table or view of someone else.")
+        raise _taken(name)
     return properties[_SIGNATURE]
 
 
@@ -58,13 +64,6 @@ def list_files(
         spark.catalog.refreshTable(name)
 
 
-def list_folder(spark: SparkSession, name: str, types: Mapping[str, str], folder: str) -> None:
-    """Point a table at one folder. While its columns stay, readers never find it missing."""
-    definition = f"({ddl(types)}) USING parquet LOCATION {sql_string(folder)}"
-    if not _define(spark, name, definition, ddl(types)):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(folder)}")
-
-
 def _partition_clause(root: str, folder: str, keys: Sequence[str]) -> str:
     values = dict(level.split("=", 1) for level in folder.split("/"))
     spec = ", ".join(
@@ -74,22 +73,43 @@ def _partition_clause(root: str, folder: str, keys: Sequence[str]) -> str:
     return f"PARTITION ({spec}) LOCATION {sql_string(f'{root}/{folder}')}"
 
 
+def _shown(spark: SparkSession, name: str) -> tuple[str | None, str | None]:
+    """The slot that a view reads, and the edition that it holds."""
+    if not spark.catalog.tableExists(name):
+        return None, None
+    text = spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
+    if not (found := re.search(r"__([ab]) AS edition_(\w+)", text)):
+        raise _taken(name)
+    return found[1], found[2]
+
+
 def list_partitions(
     spark: SparkSession,
     name: str,
     types: Mapping[str, str],
-    keys: Sequence[str],
+    keys: Mapping[str, str],
     root: str,
     folders: Sequence[str],
-    edition: int,
+    edition: str,
 ) -> None:
-    """Give a table one partition for each of the ``folders`` below ``root``.
+    """Let ``name`` show the columns ``types`` of the partition ``folders`` below ``root``.
 
-    An entry of the same ``edition`` just gains the partitions that it lacks.
+    The name is a view of one of two external tables, its slots. While the ``edition`` stays, the
+    slot just gains the partitions that it lacks. A new edition is listed in the other slot, and the
+    view is then turned to it in one step, so a reader never finds it missing or half filled.
     """
-    partitioned = f"PARTITIONED BY ({', '.join(keys)}) LOCATION {sql_string(root)}"
-    definition = f"({ddl(types)}) USING parquet {partitioned}"
-    _define(spark, name, definition, f"{edition} {partitioned}")
-    if folders:
-        clauses = " ".join(_partition_clause(root, folder, keys) for folder in folders)
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
+    edition = hashlib.sha256(f"{root}/{edition}".encode()).hexdigest()[:16]
+    live_slot, live_edition = _shown(spark, name)
+    is_new = edition != live_edition
+    slot = f"{name}__{('b' if live_slot == 'a' else 'a') if is_new else live_slot}"
+    if is_new:
+        partitioned = f"PARTITIONED BY ({', '.join(keys)}) LOCATION {sql_string(root)}"
+        _define(spark, slot, f"({ddl({**types, **keys})}) USING parquet {partitioned}", edition)
+    listed = {row.partition for row in spark.sql(f"SHOW PARTITIONS {slot}").collect()}
+    if lacking := [folder for folder in folders if folder not in listed]:
+        clauses = " ".join(_partition_clause(root, folder, list(keys)) for folder in lacking)
+        spark.sql(f"ALTER TABLE {slot} ADD IF NOT EXISTS {clauses}")
+    if is_new:
+        columns = ", ".join(f"`{column}`" for column in types)
+        query = f"SELECT {columns} FROM {slot} AS edition_{edition}"
+        spark.sql(f"{'ALTER' if live_slot else 'CREATE'} VIEW {name} AS {query}")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shelfline.feeds import Feed, ddl
 from shelfline.functions.csv_lines import DATE_FOLDER, leading_date
 from shelfline.sources.storage import Storage
-from shelfline.sources.table import BY_LOAD_DATE
+from shelfline.sources.table import Layout
 
 BUILT_IN_FORMATS = ("json", "orc", "parquet")
 
@@ -22,7 +22,7 @@ def write_date_folders(raw: DataFrame, feed: Feed, root: str, file_format: str)
     """Export a feed's text columns by ``ingest_date``. The date folders must not exist yet."""
     storage = Storage(raw.sparkSession, root)
     staged = f"{root}/_exported-{uuid.uuid4().hex}"
-    BY_LOAD_DATE.write(raw.select(*feed.columns, "ingest_date"), staged, file_format)
+    Layout("ingest_date").write(raw.select(*feed.columns, "ingest_date"), staged, file_format)
     for partition in storage.names(staged):
         folder = partition.removeprefix("ingest_date=").replace("-", "/")
         storage.move(f"{staged}/{partition}", f"{root}/{feed.name}/{folder}")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelfline.feeds import Feed, ddl
 from shelfline.functions.csv_lines import origin
+from shelfline.session import literal_rows
 from shelfline.sources.storage import Storage
 from shelfline.sources.warehouse import Warehouse
 
@@ -23,6 +24,12 @@ LINE_TYPES = {
     "arrived_at": "timestamp_ntz",
 }
 SCHEDULE_TYPES = {"feed": "string", "ingest_date": "date", "due_at": "timestamp_ntz"}
+RECEIPT_TYPES = {
+    "receipt_id": "bigint",
+    "delivery_id": "string",
+    "quantity_received": "bigint",
+    "recorded_at": "timestamp_ntz",
+}
 
 # By default a file stream passes over files that are a week older than the newest it has seen.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
@@ -46,8 +53,7 @@ def read_raw(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
 def raw_version(source: Source, warehouse: Warehouse, feed: Feed) -> str | None:
     """The tag for a table of ``warehouse`` that is built from all of a feed's rows in ``source``.
 
-    While that table and the warehouse's raw table have the same version, it is up to date. Of any
-    other source this cannot be known, so there is no tag.
+    It names the last load that went into the table. Any other source has no such name.
     """
     return warehouse.table("raw", feed.name).version() if source == warehouse else None
 
@@ -69,15 +75,25 @@ def read_load_schedule(spark: SparkSession, source: Source) -> DataFrame:
     return _read(spark, source, "load_schedule", SCHEDULE_TYPES)
 
 
-def stream_raw(
-    spark: SparkSession, source: Source, feed: Feed, *, all_at_once: bool = False
-) -> DataFrame:
+def read_receipts(spark: SparkSession, source: Source) -> DataFrame:
+    """The units that the stores accepted from each delivery. A source need not have any."""
+    name = "delivery_receipts"
+    if isinstance(source, Warehouse):
+        present = source.table("raw", name).exists()
+    else:
+        present = Storage(spark, source).exists(f"{source}/{name}.parquet")
+    if not present:
+        return literal_rows(spark, [], ddl(RECEIPT_TYPES))
+    return _read(spark, source, name, RECEIPT_TYPES)
+
+
+def stream_raw(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     """A feed's raw table as a stream, which grows with every file that is added to the table.
 
     A long backlog is cut into batches of bounded size. Files that were written together come in
-    no particular order, so a stream that needs the order of arrival takes them ``all_at_once``.
+    no particular order.
     """
-    options = ANY_FILE_AGE | ({} if all_at_once else BOUNDED_BATCHES)
+    options = ANY_FILE_AGE | BOUNDED_BATCHES
     if isinstance(source, Warehouse):
         return source.table("raw", feed.name).read_stream(**options).select(*feed.raw_types)
     name = f"raw_{feed.name}.parquet"

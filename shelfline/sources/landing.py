@@ -2,44 +2,42 @@
 
 A distributed exporter may deliver NAME.csv as a folder of ``part-*`` or ``part=N/part-*`` files
 that each begin with a header. Such a folder counts as one file. Characters that a file system
-cannot hold in a name are percent-encoded.
+cannot hold in a name are percent-encoded. A file arrived when it was last modified.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from typing import NamedTuple
 from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from shelfline.functions.csv_lines import feed_name, folder_date
+from shelfline.functions.csv_lines import feed_name, folder_date, is_well_quoted
 from shelfline.session import materialize
-from shelfline.sources.storage import Storage
+from shelfline.sources.storage import Storage, literal_path
 
+_SPLIT = ["uri", "split_start"]
+_LINE = ["file_path", "line_no", "line_text", "arrived_at", "feed", "ingest_date"]
 
-def scan_text(reader: DataFrameReader | DataStreamReader, landing_dir: str) -> DataFrame:
-    """Every line under the landing folder, with the file and the split that it came from."""
-    # Splitting on line feeds alone keeps a stray carriage return inside its field.
-    text = reader.options(recursiveFileLookup=True, lineSep="\n").text(landing_dir)
-    return text.select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-        F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1))
-        .otherwise(F.col("value"))
-        .alias("line_text"),
-    )
+
+class LinesToLoad(NamedTuple):
+    """``odd`` lines are badly quoted or equal their file's first; only they have a ``line_no``."""
+
+    plain: DataFrame
+    odd: DataFrame
 
 
 def _percent_decode(text: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
-def _landed_path(relative_uri: Column) -> Column:
-    whole_file = F.regexp_replace(relative_uri, r"(?<=\.csv)(?:/part=[0-9]+)?/part-[^/]*\z", "")
+def _with_origin(rows: DataFrame) -> DataFrame:
+    whole_file = F.regexp_replace("uri", r"(?<=\.csv)(?:/part=[0-9]+)?/part-[^/]*\z", "")
     # Once for the URI, once for the name itself.
-    return _percent_decode(_percent_decode(whole_file))
+    named = rows.withColumn("file_path", _percent_decode(_percent_decode(whole_file)))
+    return named.withColumn("ingest_date", folder_date(F.col("file_path")))
 
 
 def _below(folder_uri: str, uri: Column) -> Column:
@@ -51,40 +49,74 @@ def _below(folder_uri: str, uri: Column) -> Column:
     return F.substr(uri, F.length(folder) + 2)
 
 
-def number_lines(scanned: DataFrame, landing_dir: str) -> DataFrame:
-    """Give scanned lines their ``file_path``, ``line_no`` and origin, without shuffling them.
-
-    A split is read in order by one task, so its lines get consecutive ids. Counting the lines
-    of each split then tells how many precede it, and no task needs to see a whole file. The
-    lines are kept by ``feed``, so that loading one feed reads no other.
-    """
-    landing_uri = Storage(scanned.sparkSession, landing_dir).qualified(landing_dir)
-    lines = materialize(
-        scanned.withColumn("line_id", F.monotonically_increasing_id())
-        .withColumn("uri", _below(landing_uri, F.col("uri")))
-        .withColumn("feed", feed_name(F.col("uri"))),
-        "feed",
+def _scan(spark: SparkSession, landing_dir: str, files: Sequence[str] = ()) -> DataFrame:
+    """Every line of the landing folder or of some files in it, with its file and its split."""
+    # Splitting on line feeds alone keeps a stray carriage return inside its field.
+    reader = spark.read.options(recursiveFileLookup=True, lineSep="\n")
+    uri = _below(Storage(spark, landing_dir).qualified(landing_dir), F.col("_metadata.file_path"))
+    return reader.text([literal_path(path) for path in files or [landing_dir]]).select(
+        uri.alias("uri"),
+        feed_name(uri).alias("feed"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+        F.when(F.col("value").endswith("\r"), F.left("value", F.length("value") - 1))
+        .otherwise(F.col("value"))
+        .alias("line_text"),
     )
 
-    in_file_order = Window.partitionBy("file_path").orderBy("uri", "split_start")
+
+def _with_ids(scanned: DataFrame) -> DataFrame:
+    """A split is read in order by one task, so its lines get consecutive ids."""
+    return scanned.withColumn("line_id", F.monotonically_increasing_id())
+
+
+def _id_range(first: str, last: str) -> list[Column]:
+    return [F.min(first).alias("first_id"), F.max(last).alias("last_id")]
+
+
+def _numbered(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Turn ids into line numbers by the sizes of the splits, so no task sees a whole file."""
+    in_file_order = Window.partitionBy("file_path").orderBy(*_SPLIT)
     repeats_header = (F.col("split_start") == 0) & (F.row_number().over(in_file_order) > 1)
     lines_so_far = F.sum(F.col("last_id") - F.col("first_id") + 1).over(in_file_order)
     splits = materialize(
-        lines.groupBy("uri", "split_start")
-        .agg(F.min("line_id").alias("first_id"), F.max("line_id").alias("last_id"))
-        .withColumn("file_path", _landed_path(F.col("uri")))
-        .withColumn("ingest_date", folder_date(F.col("file_path")))
+        _with_origin(splits)
         .withColumn("first_id", F.col("first_id") + repeats_header.cast("int"))
         .withColumn("id_to_line_no", lines_so_far - F.col("last_id"))
     )
-    line_no = (F.col("line_id") + F.col("id_to_line_no")).alias("line_no")
     return (
-        lines.join(splits, ["uri", "split_start"])
+        lines.join(splits, _SPLIT)
         .where(F.col("line_id") >= F.col("first_id"))
-        .select("file_path", line_no, "line_text", "arrived_at", "feed", "ingest_date")
+        .withColumn("line_no", F.col("line_id") + F.col("id_to_line_no"))
+        .select(*_LINE)
     )
 
 
 def read_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The lines of all landed files. A file arrived when it was last modified."""
-    return number_lines(scan_text(spark.read, landing_dir), landing_dir)
+    """The lines of all landed files, each with its number, to archive them."""
+    lines = materialize(_with_ids(_scan(spark, landing_dir)))
+    return _numbered(lines, lines.groupBy(*_SPLIT).agg(*_id_range("line_id", "line_id")))
+
+
+def lines_to_load(spark: SparkSession, landing_dir: str, files: Sequence[str] = ()) -> LinesToLoad:
+    """The lines of the landing folder or of some ``files`` in it, without copying the plain ones.
+
+    A load needs a line's number only to know the header and to report a bad line. Plain lines are
+    read straight from the files, and a filter on ``feed`` opens no file of another feed.
+    """
+    scanned, fingerprint = _scan(spark, landing_dir, files), F.xxhash64("line_text")
+    beginnings = _with_ids(scanned.where(F.col("split_start") == 0)).groupBy("uri")
+    header = F.min_by(fingerprint, "line_id").alias("header")
+    headers = materialize(_with_origin(beginnings.agg(header)))
+    is_plain = (fingerprint != F.col("header")) & is_well_quoted(F.col("line_text"))
+
+    # Each odd line keeps a row of its own, and the plain lines of a split share one.
+    odd = F.when(~is_plain, F.struct("line_id", "line_text", "arrived_at", "feed")).alias("odd")
+    grouped = _with_ids(scanned).join(headers, "uri").groupBy(*_SPLIT, odd)
+    marks = materialize(grouped.agg(*_id_range("line_id", "line_id")))
+    splits = marks.groupBy(*_SPLIT).agg(*_id_range("first_id", "last_id"))
+    plain = scanned.join(headers, "uri").where(is_plain)
+    return LinesToLoad(
+        plain.withColumn("line_no", F.lit(None).cast("long")).select(*_LINE),
+        _numbered(marks.where("odd IS NOT NULL").select(*_SPLIT, "odd.*"), splits),
+    )

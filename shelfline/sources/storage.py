@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """A path with the characters escaped that Spark's readers would take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Storage:
     """The Hadoop file system that holds ``root``. It handles names and metadata, never rows."""
 
@@ -29,6 +36,19 @@ class Storage:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path(folder)))
         return sorted(name for name in names if hidden or not name.startswith(("_", ".")))
 
+    def files(self, path: str) -> dict[str, str]:
+        """A file, or the visible files below a folder, each with its size and time as a stamp."""
+        found, waiting = {}, [self._path(path)]
+        while waiting:
+            for entry in self._files.listStatus(waiting.pop()):
+                if (own := entry.getPath()).getName().startswith(("_", ".")):
+                    continue
+                if entry.isDirectory():
+                    waiting.append(own)
+                else:
+                    found[own.toString()] = f"{entry.getLen()} {entry.getModificationTime()}"
+        return found
+
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 

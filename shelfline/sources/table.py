@@ -16,7 +16,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import NamedTuple
@@ -31,9 +31,13 @@ from shelfline.sources.storage import Storage
 
 REPLACE, APPEND, PATCH = "replace", "append", "patch"
 
+# What a write was made from: for each kind of input, the names of the inputs and a stamp of each.
+Inputs = dict[str, dict[str, str]]
+
 _WRITE_ID = {"write_id": "string"}
 _WRITE_FOLDER = re.compile(r"write_id=(\d+)-([a-z]+)-(.+)")
 _LAYOUT_FILE = "_layout.json"
+_INPUTS_FILE = "_inputs.json"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -41,8 +45,8 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 class Layout:
     """The date column that names a table's folders, and the sort order inside its files.
 
-    ``regroup`` brings the rows of each date together first. Rows that are read date by date
-    anyway are spared that shuffle.
+    ``regroup`` brings the rows of each date together first. Only rows that are known to come
+    date by date, whatever their number, may be spared that shuffle.
     """
 
     partition_by: str | None = None
@@ -61,7 +65,6 @@ class Layout:
 
 
 UNPARTITIONED = Layout()
-BY_LOAD_DATE = Layout("ingest_date", regroup=False)
 
 
 class _Write(NamedTuple):
@@ -72,7 +75,7 @@ class _Write(NamedTuple):
 
 
 class Table:
-    """A folder of published writes, known to the catalog as the external table ``name``.
+    """A folder of published writes, known to the catalog as ``name``.
 
     ``layout`` applies when the table is created or replaced. Additions follow the stored layout.
     """
@@ -96,6 +99,20 @@ class Table:
         """Whether a write with this tag is part of the table."""
         return any(write.tag == tag for write in self._writes())
 
+    def folders(self) -> list[str]:
+        """The folders of the writes that make up the table, oldest first."""
+        return [f"{self.path}/{write.folder}" for write in self._writes()]
+
+    def inputs(self, and_also: Inputs | None = None) -> Inputs:
+        """All inputs that the table's writes have recorded."""
+        notes = (f"{folder}/{_INPUTS_FILE}" for folder in self.folders())
+        texts = map(self._storage.read_text, filter(self._storage.exists, notes))
+        merged: Inputs = {}
+        for inputs in [*map(json.loads, texts), and_also or {}]:
+            for kind, stamps in inputs.items():
+                merged.setdefault(kind, {}).update(stamps)
+        return merged
+
     def read(
         self, *, only: str | None = None, before: str | None = None, after: str | None = None
     ) -> DataFrame:
@@ -104,7 +121,6 @@ class Table:
         One of the arguments may name a tag, to read that write, the earlier or the later ones.
         """
         writes = self._writes()
-        types, _ = self._stored(writes)
         if tag := only or before or after:
             at = [write.tag for write in writes].index(tag)
             writes = writes[:at] if before else writes[at + 1 :] if after else [writes[at]]
@@ -112,13 +128,18 @@ class Table:
             folders = self._live_partitions(writes)
         else:
             folders = [write.folder for write in writes]
+        return self.read_folders([f"{self.path}/{folder}" for folder in folders])
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some of the table's folders."""
+        types = self.types()
         if not folders:
             return literal_rows(self.spark, [], ddl(types))
         reader = self.spark.read.schema(ddl(types)).option("basePath", self.path)
         # Left alone, Spark starts one task per date folder just to list its files.
         cores = self.spark.sparkContext.defaultParallelism
         with default_settings(self.spark, {_LISTING_TASKS: cores}):
-            return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(*types)
+            return reader.parquet(*folders).select(*types)
 
     def read_stream(self, **options: object) -> DataFrame:
         """The rows published so far as a file stream, which skips the files of its earlier runs."""
@@ -129,9 +150,18 @@ class Table:
         reader = reader.options(basePath=self.path, **options)
         return reader.parquet(f"{self.path}/{{{folders}}}").select(*types)
 
+    def types(self) -> dict[str, str]:
+        """The columns and types that every addition to the table must have."""
+        return self._stored(self._writes())[0]
+
     def file_types(self) -> dict[str, str]:
         """The columns and types that the files of the last write declare themselves."""
-        return dict(self.spark.read.parquet(f"{self.path}/{self._writes()[-1].folder}").dtypes)
+        writes = self._writes()
+        types, layout = self._stored(writes)
+        folders = self._live_partitions(writes[-1:]) if layout.partition_by else [writes[-1].folder]
+        if not folders:
+            return {name: kind for name, kind in types.items() if name != layout.partition_by}
+        return dict(self.spark.read.parquet(f"{self.path}/{folders[-1]}").dtypes)
 
     def dates(self, tag: str) -> list[date]:
         """The partitions that one write has files in, oldest first."""
@@ -162,17 +192,15 @@ class Table:
         """Add ``rows``, unless the write called ``tag`` was already made."""
         return self._write_once(rows, APPEND, tag)
 
-    def replace_dates(
-        self, rows: DataFrame, dates: Iterable[date], tag: str | None = None
-    ) -> Table:
-        """Make ``rows`` the content of these partitions, and leave the other files alone."""
+    def stage_dates(self, rows: DataFrame, dates: Iterable[date | None]) -> str:
+        """Stage a ``PATCH`` that makes ``rows`` the content of these partitions and of no other."""
         staged = self.stage(rows, PATCH)
         _, layout = self._stored(self._writes())
-        folders = {f"{layout.partition_by}={day}" for day in dates}
+        folders = {f"{layout.partition_by}={day or catalog.NULL_PARTITION}" for day in dates}
         # A date that has lost all its rows needs an empty folder to hide the old one.
         for emptied in folders.difference(self._storage.names(staged)):
             self._storage.make_folder(f"{staged}/{emptied}")
-        return self.publish(staged, PATCH, tag)
+        return staged
 
     def stage(self, rows: DataFrame, mode: str = REPLACE) -> str:
         """Write ``rows`` where readers don't see them, and return that folder."""
@@ -187,27 +215,27 @@ class Table:
             self._describe(staged, dict(rows.dtypes))
         return staged
 
-    def publish(self, staged: str, mode: str = REPLACE, tag: str | None = None) -> Table:
+    def publish(
+        self, staged: str, mode: str = REPLACE, tag: str | None = None, inputs: Inputs | None = None
+    ) -> Table:
         """Make a staged folder part of the table. A write without a tag gets a unique one."""
+        if inputs:
+            self._storage.write_text(f"{staged}/{_INPUTS_FILE}", json.dumps(inputs))
         number = max((write.number for write in self._writes()), default=0) + 1
         folder = f"write_id={number:06d}-{mode}-{tag or uuid.uuid4().hex[:8]}"
         self._storage.move(staged, f"{self.path}/{folder}")
         return self.register()
 
     def register(self) -> Table:
-        """Point the catalog at the published files. Appended tables show ``write_id`` there."""
+        """Point the catalog at the published files."""
         writes = self._writes()
         types, layout = self._stored(writes)
-        keys = [layout.partition_by] if layout.partition_by else []
-        folders = self._live_partitions(writes) if keys else [write.folder for write in writes]
-        if any(write.mode == APPEND for write in writes):
-            types, keys = types | _WRITE_ID, [*_WRITE_ID, *keys]
-        if keys:
-            # Appending leaves earlier folders valid, so only other writes call for a fresh entry.
-            edition = max((write.number for write in writes if write.mode != APPEND), default=0)
-            catalog.list_partitions(self.spark, self.name, types, keys, self.path, folders, edition)
-        else:
-            catalog.list_folder(self.spark, self.name, types, f"{self.path}/{folders[0]}")
+        keys, folders = _WRITE_ID, [write.folder for write in writes]
+        if day := layout.partition_by:
+            keys, folders = keys | {day: types[day]}, self._live_partitions(writes)
+        # Appending leaves earlier folders valid, so only other writes make a new edition.
+        edition = max((write for write in writes if write.mode != APPEND), default=writes[0]).folder
+        catalog.list_partitions(self.spark, self.name, types, keys, self.path, folders, edition)
         return self
 
     def _write_once(self, rows: DataFrame, mode: str, tag: str | None) -> Table:

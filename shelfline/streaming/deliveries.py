@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfline.feeds import DELIVERIES
+from shelfline.functions.dispatch import is_aligned_line, is_shifted_line
+from shelfline.functions.parsing import moment
 from shelfline.functions.rules import is_delivered, is_on_time
-from shelfline.operators.merge import upsert
 from shelfline.operators.refine import refine
 from shelfline.operators.relational import known, look_up, union_all
 from shelfline.session import materialize
-from shelfline.sources.table import Layout
+from shelfline.sources.table import Layout, Table
 from shelfline.sources.warehouse import Warehouse
 from shelfline.streaming.runner import run_stream
 
@@ -27,6 +28,12 @@ _ONE_PER_MATCH = """
     FROM {rows}
     GROUP BY delivery_id, order_id, supplier_id
 """
+_CLOCKS = ["orders_until", "deliveries_until"]
+_LATE = """
+    SELECT DISTINCT order_id, late_arrival AS arrived_at
+    FROM {changes}
+    WHERE order_id IS NOT NULL AND late_arrival IS NOT NULL
+"""
 
 
 def _weekly_sightings(events: DataFrame) -> DataFrame:
@@ -96,57 +103,75 @@ def match_deliveries(
     return warehouse.publish_view("streams", "delivery_matches", current)
 
 
+def _events(raw: DataFrame, order_id: Column, event: str, clock: str, judged: Row) -> DataFrame:
+    """A feed's arrivals as ``event`` of an order, as the feed's ``clock``, and if out of turn."""
+    arrived = F.col("arrived_at")
+    late = F.when(arrived < moment(judged[clock] or datetime.min), arrived).alias("late_arrival")
+    return raw.select(order_id.alias("order_id"), arrived.alias(event), arrived.alias(clock), late)
+
+
+def _earliest_events(events: DataFrame, *latest: str) -> DataFrame:
+    return events.groupBy("order_id").agg(
+        *(F.min(name).alias(name) for name in ("reported_at", "delivered_at")),
+        *(F.max(name).alias(name) for name in latest),
+    )
+
+
+def _clocks(*parts: DataFrame) -> DataFrame:
+    return union_all(parts).agg(*(F.max(clock).alias(clock) for clock in _CLOCKS))
+
+
 def alert_missing_deliveries(
     raw_orders: DataFrame, raw_deliveries: DataFrame, warehouse: Warehouse
 ) -> DataFrame:
     """Alert once for each order reported delivered whose delivery record doesn't come in time.
 
-    The stream's state holds each order's first report and first delivery, however long ago. An
-    order without a delivery waits in a small table until both feeds have moved past its deadline,
-    so a feed that has stalled raises no alerts. Each feed must come in order of arrival.
+    The stream's state holds each order's first report and first delivery, however long ago, and
+    its bounded batches log what changes. Files come in no particular order, so orders are judged
+    only once all waiting files are in. An order without a delivery waits in a small table until
+    both feeds have moved past its deadline, so a feed that has stalled raises no alerts.
+
+    A row that is older than what an earlier run has seen of its feed cannot withdraw an alert. Its
+    order is listed in ``monitoring.late_order_records``.
     """
-    arrived = F.col("arrived_at")
-    clocks = ["orders_until", "deliveries_until"]
-    events = union_all(
-        [
-            raw_orders.select(
-                F.when(is_delivered(), F.col("order_id")).alias("order_id"),
-                arrived.alias("reported_at"),
-                arrived.alias("orders_until"),
-            ),
-            refine(raw_deliveries, DELIVERIES, "arrived_at").select(
-                "order_id", arrived.alias("delivered_at")
-            ),
-            raw_deliveries.select(arrived.alias("deliveries_until")),
-        ]
+    progress = warehouse.table("streams", "feed_progress")
+    progress.create(", ".join(f"{clock} timestamp_ntz" for clock in _CLOCKS))
+    judged = _clocks(progress.read()).first()
+    # A delivery row that refinement drops names no order, but still moves its feed's clock.
+    readings = F.array(
+        F.when(is_aligned_line(), F.col("order_id")),
+        F.when(is_shifted_line(), F.col("actual_delivery_date")),
     )
-    orders = (
-        events.groupBy("order_id")
-        .agg(
-            F.min("reported_at").alias("reported_at"),
-            F.min("delivered_at").alias("delivered_at"),
-            *(F.max(clock).alias(clock) for clock in clocks),
-        )
-        .withColumn("deadline", F.col("reported_at") + F.lit(DELIVERY_GRACE))
-    )
-    alert_schema = orders.select("order_id", "reported_at", "deadline").schema
-    progress = warehouse.table("streams", "feed_progress").create(orders.select(*clocks).schema)
-    waiting = warehouse.table("streams", "awaited_deliveries").create(orders.drop(*clocks).schema)
-    alerts = warehouse.table("monitoring", "missing_delivery_alerts").create(alert_schema)
-
-    def check(batch: DataFrame, tag: str) -> None:
-        changed = materialize(batch)
-        reached = union_all([progress.read(), changed]).agg(*(F.max(c).alias(c) for c in clocks))
-        times = progress.replace(reached, tag).read().where(known(*clocks))
-        now = times.select(F.least(*clocks)).scalar()
-        in_time = F.coalesce(F.col("delivered_at") <= F.col("deadline"), F.lit(False))
-        overdue = F.coalesce(F.col("deadline") < now, F.lit(False))
-        uncovered = upsert(waiting.read(), changed, ["order_id"]).where(
-            known("order_id", "reported_at") & ~in_time
-        )
+    reported = F.when(is_delivered(), F.col("order_id"))
+    delivered = F.explode_outer(F.array_compact(readings))
+    events = [
+        _events(raw_orders, reported, "reported_at", "orders_until", judged),
+        _events(raw_deliveries, delivered, "delivered_at", "deliveries_until", judged),
+    ]
+    orders = _earliest_events(union_all(events), *_CLOCKS, "late_arrival")
+    changes = warehouse.table("streams", "order_record_changes").create(orders.schema)
+    run_stream(orders, changes.append, warehouse, "missing_deliveries", computed_by=changes)
+    late = _LATE.format(changes=changes.register().name)
+    warehouse.publish_view("monitoring", "late_order_records", late)
+    return _judge_orders(changes, progress, warehouse)
+
+
+def _judge_orders(changes: Table, progress: Table, warehouse: Warehouse) -> DataFrame:
+    """Alert on the changed and the waiting orders that are overdue, and return all alerts."""
+    tag = changes.version()
+    waiting = warehouse.table("streams", "awaited_deliveries")
+    waiting.create(_earliest_events(changes.read()).schema)
+    alerts = warehouse.table("monitoring", "missing_delivery_alerts")
+    alerts.create("order_id string, reported_at timestamp_ntz, deadline timestamp_ntz")
+    if (done := waiting.version()) != tag:
+        changed = changes.read(after=done) if changes.has(done) else changes.read()
+        reached = progress.replace(_clocks(progress.read(), changed), tag).read().first()
+        deadline = (F.col("reported_at") + F.lit(DELIVERY_GRACE)).alias("deadline")
+        in_time = F.coalesce(F.col("delivered_at") <= deadline, F.lit(False))
+        overdue = deadline < moment(min(clock or datetime.min for clock in reached))
+        candidates = union_all([waiting.read(), changed]).where(known("order_id", "reported_at"))
+        uncovered = materialize(_earliest_events(candidates).where(~in_time))
         raised = uncovered.where(overdue).join(alerts.read(), "order_id", "anti")
-        alerts.append(raised.select(*alert_schema.names), tag)
+        alerts.append(raised.select("order_id", "reported_at", deadline), tag)
         waiting.replace(uncovered.where(~overdue), tag)
-
-    run_stream(orders, check, warehouse, "missing_deliveries")
     return alerts.read()

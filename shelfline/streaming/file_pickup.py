@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,38 +11,53 @@ from shelfline.feeds import FEEDS, Feed, ddl
 from shelfline.operators.csv_load import lines_set_aside, parse_feed
 from shelfline.session import concurrently
 from shelfline.sources.inputs import ANY_FILE_AGE, BOUNDED_BATCHES
-from shelfline.sources.landing import number_lines, scan_text
-from shelfline.sources.table import BY_LOAD_DATE, Layout, Table
+from shelfline.sources.landing import LinesToLoad, lines_to_load
+from shelfline.sources.table import Layout, Table
 from shelfline.sources.warehouse import Warehouse
 from shelfline.streaming.runner import run_stream
 
+# A landed file holds one date, so its rows need no shuffle to be filed by date.
+_AS_LANDED = Layout("ingest_date", regroup=False)
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
-def raw_tables(warehouse: Warehouse, layout: Layout = BY_LOAD_DATE) -> dict[Feed, Table]:
+
+def raw_tables(warehouse: Warehouse) -> dict[Feed, Table]:
     """The raw layer's tables, created without rows where they are missing."""
     return {
-        feed: warehouse.table("raw", feed.name, layout).create(ddl(feed.loaded_types))
+        feed: warehouse.table("raw", feed.name, _AS_LANDED).create(ddl(feed.loaded_types))
         for feed in FEEDS
     }
 
 
 def store_lines(
-    lines: DataFrame, warehouse: Warehouse, write: Callable[[Table, DataFrame], Table]
+    lines: LinesToLoad,
+    warehouse: Warehouse,
+    write: Callable[[Table, DataFrame], Table],
+    feeds: Sequence[Feed] = FEEDS,
 ) -> None:
     """``write`` each feed's rows to its raw table, and the badly quoted lines to quarantine."""
+    every_line = lines.plain.unionByName(lines.odd)
     contents = {
-        warehouse.table("raw", feed.name, BY_LOAD_DATE): partial(parse_feed, feed=feed)
-        for feed in FEEDS
-    } | {warehouse.table("quarantine", "lines_set_aside"): lines_set_aside}
-    concurrently(warehouse.spark, lambda table: write(table, contents[table](lines)), contents)
+        warehouse.table("raw", feed.name, _AS_LANDED): partial(parse_feed, every_line, feed)
+        for feed in feeds
+    } | {warehouse.table("quarantine", "lines_set_aside"): partial(lines_set_aside, lines.odd)}
+    concurrently(warehouse.spark, lambda table: write(table, contents[table]()), contents)
 
 
 def pick_up_files(landing_dir: str, warehouse: Warehouse) -> dict[Feed, Table]:
-    """Append the rows of all files that no earlier run has seen, and return the raw tables."""
-    tables = raw_tables(warehouse)
+    """Append the rows of all files that no earlier run has seen, and return the raw tables.
 
-    def load(batch: DataFrame, tag: str) -> None:
-        store_lines(number_lines(batch, landing_dir), warehouse, partial(Table.append, tag=tag))
+    The stream reads no file. It hands out their names, a bounded batch at a time.
+    """
+    spark, tables = warehouse.spark, raw_tables(warehouse)
 
-    reader = warehouse.spark.readStream.options(**ANY_FILE_AGE, **BOUNDED_BATCHES)
-    run_stream(scan_text(reader, landing_dir), load, warehouse, "file_pickup")
+    def load(batch: DataFrame, tag: str) -> None:
+        files = [file.path for file in batch.collect()]
+        if feeds := [feed for feed in FEEDS if any(f"/{feed.name}/" in file for file in files)]:
+            lines = lines_to_load(spark, landing_dir, files)
+            store_lines(lines, warehouse, partial(Table.append, tag=tag), feeds)
+
+    reader = spark.readStream.options(recursiveFileLookup=True, **ANY_FILE_AGE, **BOUNDED_BATCHES)
+    names = reader.load(landing_dir, "binaryFile", _FILE_SCHEMA).select("path")
+    run_stream(names, load, warehouse, "file_pickup")
     return tables

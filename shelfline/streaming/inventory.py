@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfline.functions.parsing import moment
 from shelfline.functions.rules import reorder_flag
 from shelfline.operators.facts import COUNT_PRECEDENCE, PAIR, usable_counts
-from shelfline.operators.merge import upsert
 from shelfline.operators.relational import known, union_all
 from shelfline.session import materialize
+from shelfline.sources.keyed import KeyedTable
+from shelfline.sources.table import Layout, Table
 from shelfline.sources.warehouse import Warehouse
 from shelfline.streaming.runner import run_stream
 
+# Queued counts are judged in spans of whole days, which end once they have so many rows.
+SPAN_ROWS = 1_000_000_000
+
 _FIGURES = ["snapshot_date", "quantity_on_hand", "reorder_level"]
+_INSTANT = timedelta(microseconds=1)
+_UNTIL = "until"
+_LATE = "SELECT store_id, sku_id, arrived_at FROM {queue} WHERE due_at > arrived_at"
 
 
 def _ranked_counts(raw_inventory: DataFrame) -> DataFrame:
@@ -28,7 +39,7 @@ def _unpack(positions: DataFrame) -> DataFrame:
 
 
 def track_positions(raw_inventory: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Keep the latest known stock and reorder flag of each store and product."""
+    """Keep the latest known stock and reorder flag of each pair. A batch writes only its pairs."""
     latest = (
         _ranked_counts(raw_inventory)
         .groupBy(*PAIR)
@@ -36,22 +47,19 @@ def track_positions(raw_inventory: DataFrame, warehouse: Warehouse) -> DataFrame
         .transform(_unpack)
         .drop("position")
     )
-    table = warehouse.table("streams", "stock_positions").create(latest.schema)
-
-    def store(batch: DataFrame, tag: str) -> None:
-        table.replace(upsert(table.read(), materialize(batch), PAIR), tag)
-
-    run_stream(latest, store, warehouse, "stock_positions")
+    table = KeyedTable(warehouse, "streams", "stock_positions", PAIR).create(latest.schema)
+    run_stream(latest, table.upsert, warehouse, "stock_positions", computed_by=table.log)
     return table.read()
 
 
-def _position_changes(before: DataFrame, counts: DataFrame) -> DataFrame:
-    """Follow each pair from its earlier position through every landing that concerns it.
+def _position_changes(positions: DataFrame, landings: DataFrame) -> DataFrame:
+    """Follow the pairs of some landings from their earlier position through each of them.
 
     Keeps the steps that raise an alert, and each pair's last step. A pair's window has one row
     per time of arrival, however many counts came at that time.
     """
-    landings = counts.groupBy(*PAIR, "arrived_at").agg(F.max("position").alias("position"))
+    landings = _best_per_arrival(landings)
+    before = positions.join(landings, PAIR, "semi")
     in_time = Window.partitionBy(*PAIR).orderBy(F.asc_nulls_first("arrived_at"))
     was_fine = F.lag("reorder_flag", default="NO").over(in_time) == "NO"
     return (
@@ -64,21 +72,89 @@ def _position_changes(before: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
-def alert_reorders(raw_inventory: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Alert each time a pair falls to its reorder level. The feed must come in order of arrival."""
+def _best_per_arrival(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*PAIR, "arrived_at").agg(F.max("position").alias("position"))
+
+
+def _alerts(steps: DataFrame) -> DataFrame:
+    return steps.where("is_alert").select(*PAIR, F.col("arrived_at").alias("alerted_at"), *_FIGURES)
+
+
+def _month(time: Column) -> Column:
+    return F.trunc(time.cast("date"), "month")
+
+
+def _queued(counts: DataFrame, judged_until: datetime) -> DataFrame:
+    """Counts with the time they are due: their arrival or, if that has been judged, right after."""
+    due_at = F.greatest("arrived_at", moment(judged_until + _INSTANT))
+    return _best_per_arrival(counts).withColumns({"due_at": due_at, "due_month": _month(due_at)})
+
+
+def _is_due(after: datetime, until: datetime = datetime.max) -> Column:
+    months = F.col("due_month").between(_month(moment(after)), _month(moment(until)))
+    return months & (F.col("due_at") > moment(after)) & (F.col("due_at") <= moment(until))
+
+
+def _span_ends(queue: DataFrame, judged_until: datetime, complete: bool) -> Iterator[datetime]:
+    """Cut the queue into spans. The newest arrival is left out, unless it is ``complete``."""
+    days = queue.where(_is_due(judged_until)).groupBy(F.col("due_at").cast("date"))
+    days, rows = sorted(days.agg(F.max("due_at"), F.count("*")).collect()), 0
+    for number, (_, newest, count) in enumerate(days, 1):
+        rows += count
+        if number == len(days):
+            if (end := newest if complete else newest - _INSTANT) > judged_until:
+                yield end
+        elif rows >= SPAN_ROWS:
+            judged_until, rows = newest, 0
+            yield newest
+
+
+def _judged_until(table: Table) -> datetime:
+    """The end of the last span that a table has been written for, which is that write's tag."""
+    tag = table.version()
+    if not tag.startswith(_UNTIL):
+        return datetime.min
+    return datetime.fromisoformat(tag.removeprefix(_UNTIL).replace("_", ":"))
+
+
+def alert_reorders(raw_inventory: DataFrame, warehouse: Warehouse, complete: bool) -> DataFrame:
+    """Alert each time a pair falls to its reorder level, and return all alerts.
+
+    Files come in no particular order, so the stream only queues its batches by arrival. The queue
+    is then judged in order, a bounded span at a time. More rows of the newest arrival may follow,
+    so its alerts are returned but not yet stored, unless the input is declared ``complete``.
+
+    A count that turns up after its time of arrival has been judged cannot withdraw an alert. It
+    takes effect next, and is listed in ``monitoring.late_counts``.
+    """
     counts = _ranked_counts(raw_inventory)
-    positions = warehouse.table("streams", "watched_positions")
+    queue = warehouse.table("streams", "queued_counts", Layout("due_month", regroup=False))
+    queue.create(_queued(counts, datetime.min).schema)
+    positions = KeyedTable(warehouse, "streams", "watched_positions", PAIR)
     positions.create(counts.drop("arrived_at").schema)
     alerts = warehouse.table("monitoring", "reorder_alerts").create(
         "store_id string, sku_id string, alerted_at timestamp_ntz, snapshot_date date, "
         "quantity_on_hand bigint, reorder_level bigint"
     )
 
-    def watch(batch: DataFrame, tag: str) -> None:
-        steps = materialize(_position_changes(positions.read(), batch))
-        alerted_at = F.col("arrived_at").alias("alerted_at")
-        alerts.append(steps.where("is_alert").select(*PAIR, alerted_at, *_FIGURES), tag)
-        positions.replace(steps.where("is_last").select(*PAIR, "position"), tag)
+    def steps_until(end: datetime) -> DataFrame:
+        landings = queue.read().where(_is_due(_judged_until(positions.log), end))
+        return _position_changes(positions.read(), landings)
+
+    def judge_until(end: datetime) -> None:
+        steps, tag = materialize(steps_until(end)), _UNTIL + end.isoformat().replace(":", "_")
+        alerts.append(_alerts(steps), tag)
+        positions.upsert(steps.where("is_last").select(*PAIR, "position"), tag)
+
+    judged_until = _judged_until(alerts)
+    if _judged_until(positions.log) < judged_until:
+        judge_until(judged_until)
+
+    def enqueue(batch: DataFrame, tag: str) -> None:
+        queue.append(_queued(batch, judged_until), tag)
 
-    run_stream(counts, watch, warehouse, "reorder_alerts")
-    return alerts.read()
+    run_stream(counts, enqueue, warehouse, "reorder_alerts")
+    warehouse.publish_view("monitoring", "late_counts", _LATE.format(queue=queue.register().name))
+    for end in _span_ends(queue.read(), judged_until, complete):
+        judge_until(end)
+    return alerts.read() if complete else alerts.read().union(_alerts(steps_until(datetime.max)))

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shelfline.session import default_settings, is_local
+from shelfline.session import default_settings
 from shelfline.sources.table import Table
 from shelfline.sources.warehouse import Warehouse
 
@@ -43,10 +43,9 @@ def run_stream(
         sink(batch, tag)
 
     spark = warehouse.spark
-    settings = dict(STATE_SETTINGS)
-    if is_local(spark):
-        # State partitions are never merged at run time, and one machine has no use for 200.
-        settings["spark.sql.shuffle.partitions"] = spark.sparkContext.defaultParallelism
+    # State partitions are never merged or split at run time. Unless told, there is one per core.
+    cores = spark.sparkContext.defaultParallelism
+    settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
     with default_settings(spark, settings):
         query = writer.start(checkpointLocation=warehouse.path("checkpoints", name))

@@ -9,7 +9,7 @@ import random
 from datetime import timedelta
 
 from shelfline.feeds import DELIVERIES, FEEDS, INVENTORY, ORDERS, PRODUCTS, STORES, Feed
-from tests.rows import SOUND_LINES, csv_file, day, due, header, night_after
+from tests.rows import SOUND_LINES, csv_file, day, due, header, night_after, receipt
 
 DAYS = 70
 
@@ -127,6 +127,14 @@ def landing_lines(seed: int = 0) -> list[dict]:
     return lines
 
 
+def receipts(seed: int = 0) -> list[dict]:
+    """Receipts that are corrected, blank, negative, repeated or for no known delivery."""
+    draw = random.Random(seed)
+    units = [0, 1, 5, 7, 12, 80, 3_000_000_000, -1, None]
+    rows = [receipt(number, _delivery(draw, 1)[0], draw.choice(units)) for number in range(1200)]
+    return draw.sample(rows + rows[:100], 1300)
+
+
 def tables(seed: int = 0) -> dict[str, list[dict]]:
     """All input tables, by name."""
     sizes = {ORDERS: 700, DELIVERIES: 700, INVENTORY: 500, PRODUCTS: 30, STORES: 30}
@@ -135,4 +143,5 @@ def tables(seed: int = 0) -> dict[str, list[dict]]:
         **{f"raw_{feed.name}": raw_rows(feed, size, seed) for feed, size in sizes.items()},
         "landing_lines": landing_lines(seed),
         "load_schedule": schedule,
+        "delivery_receipts": receipts(seed),
     }

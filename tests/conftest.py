@@ -32,15 +32,22 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def data_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_dir) -> str:
     """The smallest set of sample tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{data_dir}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def larger_sample_dir() -> str:
+def larger_sample_dir(data_dir) -> str:
     """Sample tables with enough rows to judge a model or an estimate by."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{data_dir}/sf0.01"
 
 
 @pytest.fixture(scope="session")

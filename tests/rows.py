@@ -12,12 +12,13 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.feeds import DELIVERIES, FEEDS, INVENTORY, ORDERS, PRODUCTS, STORES, Feed
-from shelfline.sources.inputs import LINE_TYPES, SCHEDULE_TYPES
+from shelfline.sources.inputs import LINE_TYPES, RECEIPT_TYPES, SCHEDULE_TYPES
 
 TABLE_TYPES = {
     **{f"raw_{feed.name}": feed.raw_types for feed in FEEDS},
     "landing_lines": LINE_TYPES,
     "load_schedule": SCHEDULE_TYPES,
+    "delivery_receipts": RECEIPT_TYPES,
 }
 SOUND_LINES = {
     ORDERS: "O1,S1,K1,V1,10,2.5,2026-01-05,2026-01-08,Delivered",
@@ -82,6 +83,10 @@ def due(feed: str, on: int) -> dict:
     return {"feed": feed, "ingest_date": day(on), "due_at": night_after(on, hour=2)}
 
 
+def receipt(number: int, delivery_id: str | None, units: int | None) -> dict:
+    return dict(zip(RECEIPT_TYPES, (number, delivery_id, units, night_after(7)), strict=True))
+
+
 def _arrow_table(name: str, rows: Iterable[dict]) -> pa.Table:
     schema = pa.schema((column, _ARROW_TYPES[kind]) for column, kind in TABLE_TYPES[name].items())
     return pa.Table.from_pylist(list(rows), schema)

@@ -4,10 +4,24 @@ from __future__ import annotations
 
 import pytest
 
-from shelfline.feeds import DELIVERIES, ORDERS, STORES
-from shelfline.plans import late_data, marts
+from shelfline.feeds import DELIVERIES, FEEDS, INVENTORY, ORDERS, PRODUCTS, STORES
+from shelfline.plans import fill_rate, late_data, marts, reporting_layer
+from shelfline.plans.runs import run_warehouse
+from shelfline.session import concurrently
+from shelfline.sources.archive import restore_files
+from shelfline.sources.inputs import read_landing_lines
 from tests.comparing import assert_same_rows, sql_rows, values
-from tests.rows import add_rows, day, delivery, landed_file, order, store
+from tests.rows import (
+    add_rows,
+    count,
+    day,
+    delivery,
+    landed_file,
+    night_after,
+    order,
+    product,
+    store,
+)
 
 
 def files_of(table, on: int) -> set[str]:
@@ -17,7 +31,7 @@ def files_of(table, on: int) -> set[str]:
 def test_a_refresh_touches_only_the_dates_of_new_files(spark, warehouse, tmp_path):
     source = add_rows(tmp_path, raw_orders=[order("O1", on=1), order("O2", on=2)])
     late_data.late_partition_refresh(spark, source, warehouse)
-    table = warehouse.table("refined", "orders_by_date")
+    table = warehouse.table("refined", "orders")
     untouched = files_of(table, 1)
 
     late = landed_file(ORDERS, 2, order("O2")) + landed_file(DELIVERIES, 3, delivery())
@@ -48,7 +62,7 @@ def test_only_newer_orders_are_merged_and_only_their_dates_rewritten(
     spark, warehouse, order_changes
 ):
     marts.order_fact(spark, order_changes, warehouse)
-    table = marts.fact_table(warehouse, ORDERS)
+    table = warehouse.table("marts", "order_fact")
     untouched = files_of(table, 1) | files_of(table, 4)
 
     merged = late_data.orders_upsert(spark, order_changes, warehouse)
@@ -115,4 +129,158 @@ def test_refreshed_metrics_equal_a_full_rebuild(spark, warehouse, sample_dir):
     for _ in range(2):
         refreshed = late_data.store_sku_metrics_refresh(spark, sample_dir, warehouse)
         assert 0 < refreshed.count() < len(rebuilt)
-        assert_same_rows(warehouse.table("marts", "store_sku_metrics").read(), rebuilt)
+        assert_same_rows(warehouse.view("marts", "store_sku_metrics"), rebuilt)
+
+
+def test_a_refresh_of_one_pair_writes_one_row(spark, warehouse, tmp_path):
+    source = add_rows(
+        tmp_path,
+        raw_orders=[order(store_id=f"S{n}") for n in range(9)],
+        raw_inventory=[count(store_id=f"S{n}") for n in range(9)],
+        raw_products=[product()],
+        landing_lines=landed_file(INVENTORY, 6, count(quantity_on_hand="500")),
+    )
+    assert_same_rows(
+        late_data.store_sku_metrics_refresh(spark, source, warehouse),
+        [("S1", "K1", 10, 55.0, "NO", -45.0, "HIGH RISK", "NO", "LOW RISK")],
+    )
+    for name in ("store_sku_totals", "store_sku_metrics_log"):
+        table = warehouse.table("marts", name)
+        assert table.read(only=table.version()).count() == 1
+    assert warehouse.view("marts", "store_sku_metrics").count() == 9
+
+
+def test_a_late_file_shows_in_the_views(spark, warehouse, tmp_path):
+    source = add_rows(tmp_path, raw_orders=[order("O1")])
+    reporting_layer.store_fill_rate(spark, source, warehouse)
+    add_rows(tmp_path, landing_lines=landed_file(ORDERS, 2, order("O2")))
+    late_data.late_partition_refresh(spark, source, warehouse)
+    assert values(warehouse.view("reporting", "store_fill_rate"), "order_count") == [2]
+
+
+def test_a_delivery_moves_to_its_corrected_date(spark, warehouse, tmp_path):
+    stored = [
+        delivery("DEL-1", actual_delivery_date="2026-01-01"),
+        delivery("DEL-2", actual_delivery_date="soon"),
+        delivery("DEL-3"),
+        delivery("DEL-4", actual_delivery_date="2026-01-01", on=9),
+    ]
+    shifted = dict(zip(DELIVERIES.columns, [None, "DEL-2", "O1", "2026-01-02", "Swift"]))
+    changes = [shifted, delivery("DEL-3", actual_delivery_date=None), delivery("DEL-4")]
+    landed = landed_file(DELIVERIES, 6, *changes, delivery("MANUAL"))
+    source = add_rows(tmp_path, raw_deliveries=stored, landing_lines=landed)
+    table = late_data.update_versions(source, warehouse, DELIVERIES)
+    untouched = files_of(table, 1)
+
+    merged = late_data.deliveries_upsert(spark, source, warehouse)
+    assert_same_rows(
+        merged.select("delivery_id", "actual_delivery_date", "was_shifted", "merge_action"),
+        [
+            ("DEL-1", day(1), False, "UNCHANGED"),
+            ("DEL-2", day(2), True, "UPDATED"),
+            ("DEL-3", None, False, "UPDATED"),
+            ("DEL-4", day(1), False, "UNCHANGED"),
+            ("MANUAL", day(7), False, "INSERTED"),
+        ],
+    )
+    assert untouched and files_of(table, 1) == untouched
+
+
+def test_a_late_count_is_linked_in_between_its_neighbours(spark, warehouse, tmp_path):
+    def counted(on: int, units: int = 50, at: str = "08") -> dict:
+        updated = f"{day(on)} {at}:00:00"
+        return count(snapshot_date=str(day(on)), quantity_on_hand=str(units), last_updated=updated)
+
+    changes = [counted(1, 7, at="07"), counted(3), counted(4, 8, at="09")]
+    source = add_rows(
+        tmp_path,
+        raw_inventory=[counted(1), counted(2), counted(4), counted(5)],
+        landing_lines=landed_file(INVENTORY, 9, *changes, counted(5), counted(6)),
+    )
+    table = late_data.update_versions(source, warehouse, INVENTORY)
+    untouched = files_of(table, 1)
+
+    merged = late_data.inventory_upsert(spark, source, warehouse)
+    assert_same_rows(
+        merged.select("snapshot_date", "quantity_on_hand", "next_snapshot_date", "merge_action"),
+        [
+            (day(1), 50, day(2), "UNCHANGED"),
+            (day(2), 50, day(3), "RELINKED"),
+            (day(3), 50, day(4), "INSERTED"),
+            (day(4), 8, day(5), "UPDATED"),
+            (day(5), 50, day(6), "RELINKED"),
+            (day(6), 50, None, "INSERTED"),
+        ],
+    )
+    assert untouched and files_of(table, 1) == untouched
+
+
+# Each job, a table that it keeps, and the job that builds such a table from nothing.
+KEPT_TABLES = {
+    late_data.late_partition_refresh: ("refined.orders", "refine_orders"),
+    late_data.orders_upsert: ("marts.order_fact", "order_fact"),
+    late_data.deliveries_upsert: ("marts.delivery_fact", "delivery_fact"),
+    late_data.inventory_upsert: ("marts.inventory_fact", "inventory_fact"),
+    late_data.stores_upsert: ("marts.store_dimension", "refine_stores"),
+    late_data.store_sku_metrics_refresh: ("marts.store_sku_metrics", "store_sku_metrics"),
+}
+
+
+def landing(night: int) -> tuple[dict[str, list[dict]], list[dict]]:
+    """What one night brings for every feed, as raw rows and as the lines of files."""
+    folder = night % 3
+    arrival = {"on": folder, "arrived_at": night_after(night)}
+    rows = {
+        ORDERS: [order(key, quantity_ordered=str(night), **arrival) for key in ("O", f"O{night}")],
+        DELIVERIES: [delivery(f"DEL-{n}", carrier=f"C{night}", **arrival) for n in (1, night)],
+        INVENTORY: [count(snapshot_date=str(day(night * 3 % 7)), **arrival)],
+        PRODUCTS: [product(shelf_life_days=str(night % 2), **arrival)],
+        STORES: [store(key, city=f"C{night}", **arrival) for key in ("S", f"S{night}")],
+    }
+    files = (landed_file(feed, folder, *rows[feed], on=night) for feed in FEEDS)
+    return {f"raw_{feed.name}": rows[feed] for feed in FEEDS}, sum(files, [])
+
+
+def assert_jobs_keep_their_tables_whole(spark, source, warehouse, everything: str):
+    def check(job):
+        job(spark, source, warehouse)
+        table, rebuild = KEPT_TABLES[job]
+        columns = [name for name, *_ in sql_rows(everything, f"DESCRIBE FROM {{{rebuild}}}")]
+        stored = spark.table(f"{warehouse.name}_{table}").select(columns)
+        assert_same_rows(stored, sql_rows(everything, f"FROM {{{rebuild}}}"))
+
+    concurrently(spark, check, KEPT_TABLES)
+
+
+def test_jobs_and_warehouse_runs_may_alternate(spark, warehouse, tmp_path):
+    def land(night: int):
+        raw, lines = landing(night)
+        return add_rows(tmp_path, **raw, landing_lines=lines)
+
+    # Each run loads a night that the jobs have taken already, and one that they have never seen.
+    for night in (10, 12, 14):
+        lines = read_landing_lines(spark, land(night))
+        run_warehouse(restore_files(lines, warehouse.path("landing")), warehouse)
+        everything = land(night + 1)
+        warehouse.save("raw", "landing_lines", read_landing_lines(spark, everything))
+        assert_jobs_keep_their_tables_whole(spark, warehouse, warehouse, everything)
+    assert values(fill_rate.store_fill_rate_ratio(spark, warehouse), "order_count") == [7]
+    assert warehouse.table("refined", "orders").superseded() == []
+
+
+def test_jobs_follow_a_folder_whose_files_move_into_its_raw_tables(spark, warehouse, tmp_path):
+    folder = tmp_path / "source"
+    for night in (10, 12, 14):
+        (loaded, _), (waiting, lines) = landing(night), landing(night + 1)
+        source = add_rows(folder, **loaded, landing_lines=lines)
+        add_rows(tmp_path / "everything", **loaded)
+        everything = add_rows(tmp_path / "everything", **waiting)
+        assert_jobs_keep_their_tables_whole(spark, source, warehouse, everything)
+
+        add_rows(folder, **waiting)
+        for file in folder.glob("landing_lines.parquet/*"):
+            file.unlink()
+    assert warehouse.table("refined", "orders").superseded() == []
+
+    other = add_rows(tmp_path / "other", **landing(20)[0])
+    assert_jobs_keep_their_tables_whole(spark, other, warehouse, other)

@@ -6,9 +6,10 @@ import pytest
 
 from shelfline.feeds import DELIVERIES, FEEDS, ORDERS, PRODUCTS
 from shelfline.plans import raw_layer
+from shelfline.session import materialize
 from shelfline.sources import archive, formats
 from shelfline.sources.inputs import read_landing_lines
-from shelfline.sources.landing import read_landed_files
+from shelfline.sources.landing import lines_to_load, read_landed_files
 from shelfline.streaming.file_pickup import pick_up_files
 from tests.comparing import assert_same_rows, values
 from tests.rows import (
@@ -59,6 +60,19 @@ def test_a_file_that_many_tasks_read_keeps_its_line_numbers(spark, tmp_path):
     assert_same_rows(read.select("line_no", "line_text"), enumerate(lines, 1))
 
 
+def test_a_load_numbers_only_the_odd_lines_of_a_file_that_many_tasks_read(spark, tmp_path):
+    lines = [f"line {number}" + "x" * (number % 300) for number in range(1, 601)]
+    odd = {1: "header", 2: "header", 77: 'a"b', 300: "header", 600: '"open'}
+    lines = [odd.get(number, line) for number, line in enumerate(lines, 1)]
+    write_file(tmp_path, "orders/2026/01/05/a[1].csv", *lines)
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+
+    read = lines_to_load(small_splits, str(tmp_path), [f"{tmp_path}/orders/2026/01/05/a[1].csv"])
+    assert_same_rows(read.odd.select("line_no", "line_text"), odd.items())
+    assert sorted(values(read.plain, "line_text")) == sorted(set(lines) - set(odd.values()))
+
+
 def test_a_long_archived_file_is_restored_in_parts_and_read_as_one(spark, tmp_path):
     lines = csv_file("orders/2026/01/05/a b.csv", *(f"line {number}" for number in range(35)))
     archived = read_landing_lines(spark, add_rows(tmp_path / "source", landing_lines=lines))
@@ -111,6 +125,27 @@ def test_no_format_changes_a_value(spark, tmp_path, file_format):
     assert_same_rows(loaded, raw.drop("arrived_at"))
 
 
+def test_an_export_has_one_file_per_date_however_many_files_it_reads(spark, tmp_path):
+    raw = raw_frame(spark, ORDERS, [order(on=n % 3) for n in range(40)]).repartition(4)
+    formats.write_date_folders(materialize(raw), ORDERS, str(tmp_path), "json")
+    assert len(list(tmp_path.glob("orders/*/*/*/part-*"))) == 3
+
+
+def test_external_tables_lose_no_row_of_a_file_in_parts_or_without_a_header(
+    spark, warehouse, tmp_path
+):
+    rows = [f"O{number}" for number in range(25)]
+    lines = csv_file("orders/2026/01/05/headless.csv", "dropped", *rows)[1:]
+    for number, first in enumerate([header(ORDERS), "", " \t", "\N{BYTE ORDER MARK}"]):
+        lines += csv_file(f"orders/2026/01/05/{number}.csv", first, *rows)
+    archived = read_landing_lines(spark, add_rows(tmp_path / "source", landing_lines=lines))
+    landing_dir = str(tmp_path / "landing")
+    archive.land(spark, archive.stage_files(archived, landing_dir, lines_per_part=10))
+
+    for read in (raw_layer.publish_external_tables, raw_layer.load_raw_layer):
+        assert sorted(values(read(landing_dir, warehouse)[ORDERS], "order_id")) == sorted(rows * 5)
+
+
 def test_external_tables_show_the_files_where_they_lie(spark, warehouse, tmp_path):
     def names() -> list[str]:
         raw_layer.publish_external_tables(str(tmp_path), warehouse, sep=";")

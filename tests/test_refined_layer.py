@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 
 from shelfline.feeds import DELIVERIES, FEEDS, STORES
+from shelfline.functions.dispatch import Sheet
 from shelfline.operators.quality import dropped_deliveries
 from shelfline.operators.refine import refine
 from shelfline.operators.schemas import SchemaMismatch
@@ -48,6 +49,15 @@ def test_deliveries_are_realigned_by_their_line_number(spark):
     assert reasons == ["ALIGNED_ABOVE_200", "NO_NUMBER", "SHIFTED_UP_TO_200", "DOUBLED"]
 
 
+def test_another_export_has_its_own_prefix_and_sheet_length(spark, warehouse, tmp_path):
+    rows = [delivery("D.50"), delivery("D.51"), shifted("D.51"), delivery("DX5"), delivery("DEL-1")]
+    source = add_rows(tmp_path, raw_deliveries=rows)
+    refined = refined_layer.refine_deliveries(spark, source, warehouse, sheet=Sheet("D.", 50))
+    assert_same_rows(refined.select("delivery_id", "order_id"), [("D.50", "O1"), ("D.51", "O9")])
+    losses = warehouse.table("monitoring", "refinement_losses").read().where("lost_count > 0")
+    assert_same_rows(losses.select("subject", "lost_count"), [("dropped_rows", 3)])
+
+
 def test_the_store_record_with_the_latest_opening_date_is_kept(spark):
     rows = [
         store("by date", opened_date="2020-9-1", on=9),
@@ -83,7 +93,7 @@ def test_strict_mode_keeps_the_old_table(spark, warehouse, tmp_path, feed, toler
     old = job(spark, add_rows(tmp_path, **{f"raw_{feed}": [tolerated]}), warehouse, strict=True)
     with pytest.raises(refined_layer.UnreadableValues, match=f"1 in {feed}"):
         job(spark, add_rows(tmp_path, **{f"raw_{feed}": [unreadable]}), warehouse, strict=True)
-    assert_same_rows(spark.table(f"{warehouse.name}_refined.{feed}"), old)
+    assert_same_rows(spark.table(f"{warehouse.name}_refined.{feed}").drop("ingest_date"), old)
 
 
 def test_the_losses_that_are_logged_are_those_in_quarantine(spark, warehouse, awkward_dir):

@@ -20,7 +20,7 @@ from shelfline.plans import (
 )
 from shelfline.sources.inputs import read_raw
 from tests.comparing import assert_same_rows, values
-from tests.rows import add_rows, count, csv_file, day, delivery, order, product, store
+from tests.rows import add_rows, count, csv_file, day, delivery, order, product, receipt, store
 
 
 def counts(*stocks: int, every: int = 1, **changes: str | None) -> list[dict]:
@@ -174,6 +174,42 @@ def test_a_reorder_level_must_last_until_the_next_count_and_its_delivery(spark,
     assert_same_rows(levels, [("S1", "K1", 2.0, 7.0 + 2.0, 18.0, 17, "TOO_LOW")])
 
 
+def test_every_counted_pair_says_whether_its_use_can_be_judged(spark, tmp_path):
+    stocks = {"once": [5], "gain": [5, 9], "idle": [5, 5], "sold out": [5, -2]}
+    stocks |= {"partial": [12, 5], "receipted": [8, 5]}
+    source = add_rows(
+        tmp_path,
+        raw_inventory=[c for name in stocks for c in counts(*stocks[name], every=7, store_id=name)],
+        raw_orders=[
+            order("O1", store_id="partial", status="Partial"),
+            order("O2", store_id="receipted", status="Partial"),
+        ],
+        raw_deliveries=[delivery("DEL-1"), delivery("DEL-2", order_id="O2")],
+        delivery_receipts=[receipt(1, "DEL-2", 4)],
+    )
+    figures = ["store_id", "unmeasured_partials", "use_state", "daily_use", "days_of_cover"]
+    assert_same_rows(
+        stock.stock_consumption(spark, source).select(figures),
+        [
+            ("once", 0, "COUNTED_ONCE", None, None),
+            ("gain", 0, "UNEXPLAINED_GAIN", None, None),
+            ("idle", 0, "NO_USE", 0.0, None),
+            ("sold out", 0, "MEASURED", 1.0, 0.0),
+            ("partial", 1, "LOWER_BOUND", 1.0, 5.0),
+            ("receipted", 0, "MEASURED", 1.0, 5.0),
+        ],
+    )
+    verdicts = stock.reorder_level_review(spark, source).select("store_id", "verdict")
+    assert dict(verdicts.collect()) == {
+        "once": "COUNTED_ONCE",
+        "gain": "UNEXPLAINED_GAIN",
+        "idle": "NO_USE",
+        "sold out": "NO_LEAD_TIME",
+        "partial": "LOWER_BOUND",
+        "receipted": "TOO_HIGH",
+    }
+
+
 @pytest.mark.parametrize(
     ("job", "table", "is_alert"),
     [

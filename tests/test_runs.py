@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 
 from shelfline import Warehouse, cli
-from shelfline.feeds import FEEDS, ORDERS
+from shelfline.feeds import FEEDS, INVENTORY, ORDERS, STORES
 from shelfline.plans import marts, reporting_layer
 from shelfline.plans.datasets import Datasets
+from shelfline.plans.report_history import nightly_report_history
 from shelfline.plans.runs import StageFailed, run_history, run_warehouse, warehouse_full_run
 from shelfline.plans.scheduled import run_and_alert, run_journal, scheduled_run_monitoring
 from shelfline.sources.inputs import read_load_schedule
@@ -15,12 +16,16 @@ from tests.comparing import assert_matches_sql, assert_same_rows, values
 from tests.rows import (
     SOUND_LINES,
     add_rows,
+    count,
     day,
+    delivery,
     due,
     header,
     landed_file,
     night_after,
     order,
+    product,
+    store,
     write_file,
 )
 
@@ -126,22 +131,35 @@ def test_a_landing_folder_that_cannot_be_read_is_critical(spark, warehouse, tmp_
     assert_same_rows(journal, [("raw", "FAILED", "CRITICAL", "INGESTION_FAILED")])
 
 
-def test_each_scheduled_run_sees_only_the_files_that_had_arrived(spark, tmp_path):
+def test_every_deadline_has_a_run_that_sees_only_the_files_that_had_arrived(
+    spark, warehouse, tmp_path
+):
     source = add_rows(
         tmp_path,
         raw_orders=[order("O1", on=4)],
-        load_schedule=[due("orders", 4), due("orders", 5)],
+        raw_stores=[store(on=-6), store(on=1)],
+        load_schedule=[due("orders", 4), due("orders", 5), due("stores", -6), due("stores", 1)],
         landing_lines=landed_file(ORDERS, 6, order("O2"), on=6)
-        + landed_file(ORDERS, 5, order("O3"), on=15),
+        + landed_file(ORDERS, 5, order("O3"), on=8)
+        + landed_file(ORDERS, 8, order("O4"), on=8),
     )
-    journal = scheduled_run_monitoring(spark, source).where("alert LIKE 'LOAD%'")
+    journal = scheduled_run_monitoring(spark, source, warehouse)
+    assert set(values(journal, "outcome")) == {"SUCCEEDED"}
+    loading = journal.where("stage = 'raw'")
     assert_same_rows(
-        journal.select("run_id", "outcome", "row_count", "alert", "subject"),
+        loading.select("run_id", "row_count", "severity", "alert", "subject"),
         [
-            (f"{day(13)}T02:00:00", "SUCCEEDED", 2, "LOAD_MISSING", "orders/2026-01-05"),
-            (f"{day(20)}T02:00:00", "SUCCEEDED", 3, "LOAD_LATE", "orders/2026-01-05"),
+            (f"{day(6)}T02:00:00", 3, "WARNING", "LOAD_MISSING", "orders/2026-01-05"),
+            (f"{day(6)}T02:00:00", 3, "CRITICAL", "NOTHING_ARRIVED", "2026-01-05"),
+            (f"{day(7)}T02:00:00", 4, "OK", None, None),
+            (f"{day(8)}T02:00:00", 4, "WARNING", "LOAD_MISSING", "orders/2026-01-07"),
+            (f"{day(8)}T02:00:00", 4, "CRITICAL", "NOTHING_ARRIVED", "2026-01-07"),
+            (f"{day(9)}T02:00:00", 6, "WARNING", "LOAD_LATE", "orders/2026-01-05"),
+            (f"{day(9)}T02:00:00", 6, "WARNING", "LOAD_MISSING", "stores/2026-01-08"),
         ],
     )
+    # The silent night has counted no keys.
+    assert len(warehouse.table("monitoring", "raw_load_keys").folders()) == 3
 
 
 def test_no_stage_fails_on_the_sample_tables(spark, sample_dir):
@@ -149,6 +167,46 @@ def test_no_stage_fails_on_the_sample_tables(spark, sample_dir):
     assert set(values(journal, "outcome")) == {"SUCCEEDED"}
 
 
+def test_the_history_has_every_night_once_as_the_reports_then_stood(
+    spark, warehouse, tmp_path, stopped_before
+):
+    # The first file ends right at the deadline, and the second just after that of the night before.
+    punctual = landed_file(ORDERS, 6, order("O2", status="Pending"), on=6)
+    punctual[-1]["arrived_at"] = night_after(6, hour=2)
+    late = landed_file(INVENTORY, 7, count(reorder_level="99"), on=7)
+    late[0]["arrived_at"] = night_after(7, hour=3)
+    source = add_rows(
+        tmp_path,
+        raw_orders=[order()],
+        raw_deliveries=[delivery()],
+        raw_inventory=[count()],
+        raw_products=[product()],
+        landing_lines=punctual + late + landed_file(STORES, 8, on=8),
+    )
+
+    def night(on: int, reorders: int, *files: object) -> list[tuple]:
+        shown = [
+            ("store_fill_rate", 2, 2, 1, None),
+            ("supplier_reliability_score", 1, 1, 1, None),
+            ("store_sku_metrics", 1, None, None, reorders),
+        ]
+        return [(night_after(on, hour=2), *figures, *files) for figures in shown]
+
+    expected = night(6, 0, 1, 0, "OK") + night(7, 0, 0, 0, "CRITICAL")
+    expected += night(8, 1, 2, 1, "OK") + night(9, 1, 0, 0, "CRITICAL")
+    for table in ("refined.inventory", "report_history", "silent_night_alerts"):
+        with stopped_before(table):
+            nightly_report_history(spark, source, warehouse)
+    assert_same_rows(nightly_report_history(spark, source, warehouse), expected)
+
+    add_rows(tmp_path, landing_lines=landed_file(STORES, 7, store(), on=7))
+    expected += night(10, 1, 1, 1, "OK") + night(11, 1, 0, 0, "CRITICAL")
+    assert_same_rows(nightly_report_history(spark, source, warehouse), expected)
+    assert [warehouse.table("refined", f.name).read().count() for f in FEEDS] == [2, 1, 2, 1, 1]
+    alerted = values(warehouse.table("monitoring", "silent_night_alerts").read(), "run_at")
+    assert sorted(alerted) == [night_after(on, hour=2) for on in (7, 9, 11)]
+
+
 def test_the_command_line_keeps_a_warehouse_and_reports_from_it(spark, landing_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "warehouse"), "from_command_line")
     place = ["--landing", str(landing_dir), "--warehouse", warehouse.root, "--name", warehouse.name]
@@ -157,16 +215,16 @@ def test_the_command_line_keeps_a_warehouse_and_reports_from_it(spark, landing_d
         assert cli.main(["job", job, "--output", str(tmp_path / job), *place]) == 0
         return spark.read.parquet(str(tmp_path / job))
 
-    assert cli.main(["run", "--order-fact", *place]) == 0
+    assert cli.main(["run", "--facts", *place]) == 0
     cancelled = SOUND_LINES[ORDERS].replace("Delivered", "Cancelled")
     write_file(landing_dir, "orders/2026/01/06/a.csv", "renamed", cancelled)
     refreshed = result_of("late_partition_refresh").where("refresh_action <> 'UNTOUCHED'")
     assert_same_rows(refreshed, [("orders", day(6), 0, 1, "CREATED")])
     assert sorted(values(result_of("csv_header_drift"), "verdict")) == ["CHANGED"] + ["MATCH"] * 5
 
-    assert cli.main(["run", "--order-fact", *place]) == 0
+    assert cli.main(["run", "--facts", *place]) == 0
     assert_same_rows(result_of("stream_store_fill_rate"), [("S1", 1, 0, 0.0)])
-    facts = marts.fact_table(warehouse, ORDERS)
+    facts = warehouse.table("marts", "order_fact")
     assert values(facts.read(), "status") == ["Cancelled"]
     assert facts.version() == warehouse.table("raw", "orders").version()
     assert facts.superseded() == []

@@ -10,6 +10,7 @@ import pytest
 from shelfline.feeds import ORDERS
 from shelfline.plans import raw_layer, streams
 from shelfline.sources import inputs
+from shelfline.streaming import inventory
 from tests import awkward
 from tests.comparing import assert_matches_sql, assert_same_rows, values
 from tests.rows import add_rows, count, day, delivery, landed_file, night_after, order
@@ -20,11 +21,10 @@ LAST_TABLES = {
     streams.stream_store_fill_rate: "store_fill_rate",
     streams.stream_order_delivery_match: "matches_found",
     streams.stream_missing_delivery_alerts: "awaited_deliveries",
-    streams.stream_inventory_position: "stock_positions",
-    streams.stream_reorder_alerts: "watched_positions",
+    streams.stream_inventory_position: "stock_positions_log",
+    streams.stream_reorder_alerts: "watched_positions_log",
     streams.stream_quality_monitor: "weekly_quality",
 }
-NEED_ARRIVAL_ORDER = [streams.stream_missing_delivery_alerts, streams.stream_reorder_alerts]
 RAW_TABLES = {name: rows for name, rows in awkward.tables().items() if name.startswith("raw_")}
 
 
@@ -51,12 +51,13 @@ def test_a_stopped_stream_resumes_with_no_row_lost_or_doubled(
         assert_matches_sql(job(spark, source, warehouse), job.__name__, source)
 
 
-@pytest.mark.parametrize("job", [job for job in LAST_TABLES if job not in NEED_ARRIVAL_ORDER])
+@pytest.mark.parametrize("job", LAST_TABLES)
 def test_rows_may_come_in_any_order_and_any_batches(spark, tmp_path, monkeypatch, job):
     shuffled = {name: random.Random(4).sample(rows, len(rows)) for name, rows in RAW_TABLES.items()}
     for part in range(3):
         source = add_rows(tmp_path, **{name: rows[part::3] for name, rows in shuffled.items()})
     monkeypatch.setitem(inputs.BOUNDED_BATCHES, "maxBytesPerTrigger", 1)
+    monkeypatch.setattr(inventory, "SPAN_ROWS", 60)
     assert_matches_sql(job(spark, source), job.__name__, source)
 
 
@@ -100,6 +101,10 @@ def test_a_missing_delivery_is_reported_once_both_feeds_have_moved_on(spark, war
     assert alerts_after(raw_deliveries=[delivery(order_id="O1", on=4)]) == []
     assert alerts_after(raw_deliveries=[delivery("MANUAL", on=5)]) == ["O2"]
     assert alerts_after(raw_deliveries=[delivery(order_id="O2", on=6)]) == ["O2"]
+    assert warehouse.view("monitoring", "late_order_records").collect() == []
+
+    assert alerts_after(raw_deliveries=[delivery(order_id="O2", on=2)]) == ["O2"]
+    assert_same_rows(warehouse.view("monitoring", "late_order_records"), [("O2", night_after(2))])
 
 
 def test_a_reorder_alert_is_repeated_only_after_the_stock_has_recovered(spark, tmp_path):
@@ -112,3 +117,28 @@ def test_a_reorder_alert_is_repeated_only_after_the_stock_has_recovered(spark, t
     assert_same_rows(
         alerts.select("alerted_at", "quantity_on_hand"), [(night_after(1), 5), (night_after(6), 20)]
     )
+
+
+def test_one_arrival_takes_effect_together_even_if_two_runs_share_it(spark, warehouse, tmp_path):
+    def alerts_after(arrival: int, on: int, units: int, **options) -> tuple[int, int]:
+        row = count(on=arrival, snapshot_date=str(day(on)), quantity_on_hand=str(units))
+        source = add_rows(tmp_path, raw_inventory=[row])
+        returned = streams.stream_reorder_alerts(spark, source, warehouse, **options)
+        return returned.count(), warehouse.table("monitoring", "reorder_alerts").read().count()
+
+    assert alerts_after(5, on=1, units=3) == (1, 0)
+    assert alerts_after(5, on=2, units=99) == (0, 0)
+    assert alerts_after(6, on=3, units=3, complete=True) == (1, 1)
+    assert warehouse.view("monitoring", "late_counts").collect() == []
+
+    assert alerts_after(4, on=4, units=99) == (1, 1)
+    assert_same_rows(warehouse.view("monitoring", "late_counts"), [("S1", "K1", night_after(4))])
+
+
+@pytest.mark.parametrize("job", [streams.stream_inventory_position, streams.stream_reorder_alerts])
+def test_a_change_to_one_pair_writes_one_row(spark, warehouse, tmp_path, job):
+    counts = [count(store_id=f"S{n}", on=1) for n in range(9)] + [count(on=2)]
+    job(spark, add_rows(tmp_path, raw_inventory=counts), warehouse)
+    job(spark, add_rows(tmp_path, raw_inventory=[count(on=3)]), warehouse)
+    log = warehouse.table("streams", LAST_TABLES[job])
+    assert (log.read().count(), log.read(only=log.version()).count()) == (10, 1)

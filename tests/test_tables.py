@@ -10,9 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline import Warehouse, session
-from shelfline.plans import marts
+from shelfline.plans import marts, refined_layer
 from shelfline.session import literal_rows
-from shelfline.sources.table import UNPARTITIONED, Layout
+from shelfline.sources import keyed
+from shelfline.sources.table import PATCH, UNPARTITIONED, Layout
 from tests.comparing import assert_same_rows, values
 from tests.rows import day
 
@@ -31,7 +32,7 @@ def frame(spark):
 def assert_holds(table, rows):
     """The table must give these rows, both from its folder and by its name in the catalog."""
     assert_same_rows(table.read(), rows)
-    assert_same_rows(table.spark.table(table.name).drop("write_id"), rows)
+    assert_same_rows(table.spark.table(table.name), rows)
 
 
 @either_layout
@@ -74,7 +75,38 @@ def test_a_tagged_write_takes_effect_once(warehouse, frame, layout):
 
 def test_replacing_dates_can_empty_one_and_leaves_the_others(warehouse, frame):
     table = warehouse.table("marts", "things", BY_DAY).replace(frame(OLD))
-    assert_holds(table.replace_dates(frame(NEW), map(day, [1, 2, 3])), [("c", None), *NEW])
+    table.publish(table.stage_dates(frame(NEW), map(day, [1, 2, 3])), PATCH)
+    assert_holds(table, [("c", None), *NEW])
+    assert_holds(table.publish(table.stage_dates(frame([]), [None]), PATCH), NEW)
+
+
+@either_layout
+def test_a_reader_by_name_finds_a_whole_table_at_every_step_of_a_replacement(
+    spark, warehouse, frame, layout, monkeypatch
+):
+    table = warehouse.table("marts", "things", layout).replace(frame([])).replace(frame(OLD))
+    run, seen = spark.sql, set()
+
+    def run_and_look(statement):
+        result = run(statement)
+        seen.add(spark.table(table.name).count())
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    table.replace(frame(NEW))
+    assert seen == {len(OLD), len(NEW)}
+
+
+def test_a_keyed_table_writes_only_its_changes_until_it_is_compacted(warehouse, frame, monkeypatch):
+    monkeypatch.setattr(keyed, "MAX_WRITES", 3)
+    table = keyed.KeyedTable(warehouse, "marts", "things", ["id"]).create(frame([]).schema)
+    table.replace(frame(OLD))
+    for step, written in enumerate([1, 1, 3, 1], 10):
+        for _ in range(2):
+            table.upsert(frame([("a", day(step))]), f"step{step}")
+        assert table.log.read(only=f"step{step}").count() == written
+        assert_same_rows(table.read(), [("a", day(step)), *OLD[1:]])
+        assert_same_rows(warehouse.view("marts", "things"), table.read())
 
 
 def test_columns_change_by_replacing_and_not_by_appending(spark, warehouse, frame):
@@ -100,11 +132,19 @@ def test_stored_tables_can_be_listed_in_another_catalog(spark, tmp_path, frame):
 
 
 @pytest.mark.parametrize(
-    ("job", "date_column"),
-    [(marts.order_fact, "ingest_date"), (marts.inventory_fact, "snapshot_date")],
+    ("job", "table", "date_column"),
+    [
+        (marts.order_fact, "marts.order_fact", "ingest_date"),
+        (marts.inventory_fact, "marts.inventory_fact", "snapshot_date"),
+        (refined_layer.refine_orders, "refined.orders", "ingest_date"),
+        (refined_layer.refine_inventory, "refined.inventory", "ingest_date"),
+    ],
 )
-def test_facts_lie_by_date_and_in_order_of_store_and_product(spark, awkward_dir, job, date_column):
-    facts = job(spark, awkward_dir)
+def test_rows_lie_by_date_and_in_order_of_store_and_product(
+    spark, warehouse, awkward_dir, job, table, date_column
+):
+    job(spark, awkward_dir, warehouse)
+    facts = spark.table(f"{warehouse.name}_{table}")
     chosen = facts.first()[date_column]
     one_date = facts.where(F.col(date_column) == chosen)
     files = values(one_date.select(F.input_file_name().alias("file")), "file")
