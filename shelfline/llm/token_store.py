@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from itertools import chain
+from itertools import batched, chain, repeat
 from pathlib import Path
 from typing import Literal
 
@@ -20,15 +20,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfline.llm.batches import arrow_schema, lists, offsets, ranges, slices
+from shelfline.llm.batches import arrow_schema, lists, offsets, ranges, slices, unpack
 from shelfline.llm.corpus import documents, parts_for, text_bytes
+from shelfline.llm.words import hash_spans
 from shelfline.operators.relational import look_up
 
 STORED = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 
 ENCODED_SLICE_BYTES = 2**21
-STRINGS_PER_CALL = 4096
-MAX_CACHED_WORDS = 1_300_000
+STRINGS_PER_CALL = 64
+MAX_CACHED_WORDS = 2_000_000
+# Words are encoded so many to a string, with a rare word between them that marks where each ends.
+WORDS_PER_STRING = 128
+SEPARATOR = "^"
 
 
 def _encode(tokenizer: Tokenizer, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +46,26 @@ def _encode(tokenizer: Tokenizer, strings: list[str]) -> tuple[np.ndarray, np.nd
     return np.array(ids, np.int32), np.array(sizes, np.int64)
 
 
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_encode``, at half the cost per word. Where the marks are unclear, word by word."""
+    mark, parts = _encode(tokenizer, [SEPARATOR])[0], [_encode(tokenizer, [])]
+    for some in batched(words, WORDS_PER_STRING):
+        ids, _ = _encode(tokenizer, [f" {SEPARATOR} ".join([*some, ""])])
+        if len(mark) == 1 and len(ends := np.flatnonzero(ids == mark)) == len(some):
+            parts.append((ids[ids != mark], np.diff(ends, prepend=-1) - 1))
+        else:
+            parts.append(_encode(tokenizer, list(some)))
+    return tuple(map(np.concatenate, zip(*parts, strict=True)))
+
+
+def _fingerprints(words: pa.Array) -> np.ndarray:
+    """Two rows of hashes, 128 bits for each word: of its bytes, and of its bytes reversed."""
+    data, sizes = unpack(words, np.uint8)
+    starts, ends = offsets(sizes)[:-1], offsets(sizes)[1:]
+    backwards = hash_spans(~data[::-1], len(data) - ends, len(data) - starts)
+    return np.stack([hash_spans(data, starts, ends), backwards]).view(np.int64)
+
+
 class _WordCache:
     """Encodes texts word by word, and asks the tokenizer only for words it has not met."""
 
@@ -50,27 +74,35 @@ class _WordCache:
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers, self._ids, self._bounds = {}, array("i"), array("q", [0])
-
-    def _numbered(self, words: list[str]) -> np.ndarray:
-        if len(self._numbers) + len(words) > MAX_CACHED_WORDS:
+        # A column per word, in the order of the first row: its two hashes, and the start and the
+        # number of its ids. The last column is no word, and ends every search.
+        self._known = np.array([[np.iinfo(np.int64).max], [0], [0], [0]])
+        self._ids = np.zeros(0, np.int32)
+
+    def _located(self, words: pa.Array) -> np.ndarray:
+        """The start and the number of the ids of each of some distinct words."""
+        if self._known.shape[1] > MAX_CACHED_WORDS:
             self._forget()
-        known, before = self._numbers, len(self._numbers)
-        numbers = np.array([known.setdefault(word, len(known)) for word in words], np.int64)
-        ids, sizes = _encode(self._tokenizer, [words[i] for i in np.flatnonzero(numbers >= before)])
-        self._bounds.frombytes((offsets(sizes)[1:] + len(self._ids)).tobytes())
-        self._ids.frombytes(ids.tobytes())
-        return numbers
+        prints = _fingerprints(words)
+        order = np.argsort(prints[0])
+        prints = prints[:, order]
+        places = np.searchsorted(self._known[0], prints[0])
+        entries = self._known.take(places, axis=1)
+        new = (entries[:2] != prints).any(axis=0)
+
+        unmet = words.take(order[new]).to_numpy(zero_copy_only=False).tolist()
+        ids, sizes = _encode_words(self._tokenizer, unmet)
+        entries[:, new] = *prints[:, new], len(self._ids) + offsets(sizes)[:-1], sizes
+        self._known = np.stack([*map(np.insert, self._known, repeat(places[new]), entries[:, new])])
+        self._ids = np.append(self._ids, ids)
+        return entries[2:, np.argsort(order)]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        numbers = self._numbered(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        bounds, places = np.frombuffer(self._bounds, np.int64), words.indices.to_numpy()
-        starts, sizes = bounds[numbers][places], (bounds[numbers + 1] - bounds[numbers])[places]
+        starts, sizes = self._located(words.dictionary).take(words.indices.to_numpy(), axis=1)
         first_words = offsets(pc.list_value_length(split).to_numpy())
-        ids = np.frombuffer(self._ids, np.int32)[ranges(starts, sizes)]
-        return ids, np.diff(offsets(sizes)[first_words])
+        return self._ids[ranges(starts, sizes)], np.diff(offsets(sizes)[first_words])
 
 
 def _parquet_options(encoding: str, row_group_bytes: int, page_bytes: int) -> dict[str, object]:

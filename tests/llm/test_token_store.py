@@ -29,6 +29,7 @@ def test_round_trip_equals_encoding_each_whole_text(spark, tmp_path, monkeypatch
     monkeypatch.setattr(token_store, "ENCODED_SLICE_BYTES", 2000)
     monkeypatch.setattr(token_store, "MAX_CACHED_WORDS", 500)
     rows = [*numbered([prose(n) for n in range(90)])[::-1], *odd_rows()]
+    rows += [(100, f"x{token_store.SEPARATOR}2 {token_store.SEPARATOR} y", None)]
     path = str(tmp_path / "store")
     write_token_store(table(spark, rows), path, tokenizer_file(name), end_id=2, **options)
     stored = read_token_store(spark, path).orderBy("start").collect()
