@@ -1,8 +1,9 @@
 """Tokenised documents as Parquet files that can be read selectively.
 
-Files and rows ascend by ``doc_id``. The token ids are a list column, with dictionary or delta
-encoding. Row groups and pages are small and carry a page index, so a lookup by id decodes a few
-pages, and a question about lengths reads no token at all.
+In a store's folder ``documents``, files and rows ascend by ``doc_id``. The token ids are a list
+column, with dictionary or delta encoding. Row groups and pages are small and carry a page index, so
+a lookup by id decodes a few pages, and a question about lengths reads no token at all. The table
+``shards`` says how many ids precede each file. It is written last, so it also marks a whole store.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from shelfline.llm.words import hash_spans
 from shelfline.operators.relational import look_up
 
 STORED = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
+SHARDS = "shard int, before long"
 
 ENCODED_SLICE_BYTES = 2**21
 STRINGS_PER_CALL = 64
@@ -165,8 +167,16 @@ def write_token_store(
         .select("doc_id", "text", F.spark_partition_id().alias("shard"))
         .mapInArrow(encode_shard, STORED)
         .write.options(**options)
-        .parquet(path)
+        .parquet(f"{path}/documents")
     )
+    totals = _stored(docs.sparkSession, path).groupBy("shard").agg(F.sum("n_tokens").alias("total"))
+    # This window has one row per file.
+    before = F.sum("total").over(Window.orderBy("shard")) - F.col("total")
+    totals.select("shard", before.alias("before")).write.parquet(f"{path}/shards")
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(STORED).parquet(f"{path}/documents")
 
 
 def read_token_store(spark: SparkSession, path: str) -> DataFrame:
@@ -174,10 +184,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
     A filter on ``doc_id`` reaches the page index, and ``ids`` is read only if it is selected.
     """
-    rows = spark.read.schema(STORED).parquet(path)
-    totals = rows.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
-    # This window has one row per file.
-    before = F.sum("total").over(Window.orderBy("shard")) - F.col("total")
-    rows = look_up(rows, totals.select("shard", before.alias("before")), "shard")
+    shards = spark.read.schema(SHARDS).parquet(f"{path}/shards")
+    rows = look_up(_stored(spark, path), shards, "shard")
     start = F.col("before") + F.col("offset")
     return rows.select("doc_id", start.alias("start"), "n_tokens", "ids")

@@ -38,7 +38,7 @@ def test_round_trip_equals_encoding_each_whole_text(spark, tmp_path, monkeypatch
     ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for _, text, _ in rows]
     starts = accumulate(map(len, ids), initial=0)
     assert list(map(tuple, stored)) == [(r[0], s, len(i), i) for r, s, i in zip(rows, starts, ids)]
-    files = sorted((tmp_path / "store").glob("*.parquet"))
+    files = sorted(tmp_path.glob("store/documents/*.parquet"))
     assert [own for file in files for own in pq.read_table(file)["ids"].to_pylist()] == ids
 
 
@@ -49,7 +49,7 @@ def test_files_allow_selective_reads(spark, tmp_path, capsys, encoding, stored_a
     docs, path = table(spark, numbered([prose(n, 300) for n in range(1200)])), tmp_path / "store"
     options = {"encoding": encoding, "row_group_bytes": 2**15, "page_bytes": 2**12}
     write_token_store(docs, str(path), tokenizer_file(), 2, by_word=True, **options)
-    layout = pq.read_metadata(min(path.glob("*.parquet")))
+    layout = pq.read_metadata(min(path.glob("documents/*.parquet")))
     doc_ids, *_, ids = map(layout.row_group(0).column, range(layout.num_columns))
     assert layout.num_row_groups > 1
     assert stored_as in ids.encodings and "DELTA_BINARY_PACKED" in doc_ids.encodings
