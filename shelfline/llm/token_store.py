@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 from array import array
-from itertools import batched, chain, repeat
+from itertools import batched, chain
 from pathlib import Path
 from typing import Literal
 
@@ -21,17 +21,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfline.llm.batches import arrow_schema, lists, offsets, ranges, slices, unpack
+from shelfline.llm import words as w
+from shelfline.llm.batches import arrow_schema, lists, offsets, pack, ranges, slices
 from shelfline.llm.corpus import documents, parts_for, text_bytes
-from shelfline.llm.words import hash_spans
 from shelfline.operators.relational import look_up
 
 STORED = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 SHARDS = "shard int, before long"
 
-ENCODED_SLICE_BYTES = 2**21
 STRINGS_PER_CALL = 64
-MAX_CACHED_WORDS = 2_000_000
+CACHE_SLOTS = 2**21
 # Words are encoded so many to a string, with a rare word between them that marks where each ends.
 WORDS_PER_STRING = 128
 SEPARATOR = "^"
@@ -60,51 +59,61 @@ def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, n
     return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
 
-def _fingerprints(words: pa.Array) -> np.ndarray:
-    """Two rows of hashes, 128 bits for each word: of its bytes, and of its bytes reversed."""
-    data, sizes = unpack(words, np.uint8)
-    starts, ends = offsets(sizes)[:-1], offsets(sizes)[1:]
-    backwards = hash_spans(~data[::-1], len(data) - ends, len(data) - starts)
-    return np.stack([hash_spans(data, starts, ends), backwards]).view(np.int64)
+def _word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words end at white space, and between a letter and a full stop or comma."""
+    visible = w.is_visible(data)
+    stop = w.between(data[:-1], "a", "z") & w.among(data[1:], ".,")
+    joined = visible[:-1] & visible[1:] & ~stop
+    starts, lasts = visible & ~np.append(False, joined), visible & ~np.append(joined, False)
+    return np.flatnonzero(starts), np.flatnonzero(lasts) + 1
 
 
-class _WordCache:
-    """Encodes texts word by word, and asks the tokenizer only for words it has not met."""
+class WordCache:
+    """Encodes texts word by word, and asks the tokenizer only for words it has not met.
+
+    Words are known by their 64-bit hash, in a table that all words of a slice probe at once.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._forget()
-
-    def _forget(self) -> None:
-        # A column per word, in the order of the first row: its two hashes, and the start and the
-        # number of its ids. The last column is no word, and ends every search.
-        self._known = np.array([[np.iinfo(np.int64).max], [0], [0], [0]])
-        self._ids = np.zeros(0, np.int32)
-
-    def _located(self, words: pa.Array) -> np.ndarray:
-        """The start and the number of the ids of each of some distinct words."""
-        if self._known.shape[1] > MAX_CACHED_WORDS:
-            self._forget()
-        prints = _fingerprints(words)
-        order = np.argsort(prints[0])
-        prints = prints[:, order]
-        places = np.searchsorted(self._known[0], prints[0])
-        entries = self._known.take(places, axis=1)
-        new = (entries[:2] != prints).any(axis=0)
-
-        unmet = words.take(order[new]).to_numpy(zero_copy_only=False).tolist()
-        ids, sizes = _encode_words(self._tokenizer, unmet)
-        entries[:, new] = *prints[:, new], len(self._ids) + offsets(sizes)[:-1], sizes
-        self._known = np.stack([*map(np.insert, self._known, repeat(places[new]), entries[:, new])])
-        self._ids = np.append(self._ids, ids)
-        return entries[2:, np.argsort(order)]
+        self._start_anew(0)
+
+    def _start_anew(self, slots: int) -> None:
+        self._hashes, self._ids, self._room = np.zeros(slots, np.uint64), array("i"), slots * 3 // 4
+        self._starts, self._sizes = np.zeros(slots, np.int32), np.full(slots, -1, np.int32)
+
+    def _slots(self, hashes: np.ndarray) -> np.ndarray:
+        """The slot of each hash. New ones take the first that is free, from their own onwards."""
+        if len(hashes) >= self._room:
+            self._start_anew(max(CACHE_SLOTS, 2 * len(hashes)))
+        slots = ((hashes >> 32) * len(self._hashes) >> 32).view(np.int64)
+        waiting = np.flatnonzero(self._hashes[slots] != hashes)
+        while len(waiting):
+            taking = waiting[self._hashes[slots[waiting]] == 0]
+            self._hashes[slots[taking]] = hashes[taking]
+            waiting = waiting[self._hashes[slots[waiting]] != hashes[waiting]]
+            slots[waiting] = (slots[waiting] + 1) % len(self._hashes)
+        return slots
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        starts, sizes = self._located(words.dictionary).take(words.indices.to_numpy(), axis=1)
-        first_words = offsets(pc.list_value_length(split).to_numpy())
-        return self._ids[ranges(starts, sizes)], np.diff(offsets(sizes)[first_words])
+        text = w.concatenated(texts)
+        starts, ends = _word_spans(text.data)
+        slots = self._slots(w.hash_spans(text.data, starts, ends))
+
+        unmet = np.flatnonzero(self._sizes[slots] < 0)
+        new = unmet[np.unique(slots[unmet], return_index=True)[1]]
+        lengths = ends[new] - starts[new]
+        words = pack(text.data[ranges(starts[new], lengths)], lengths).view(pa.string())
+        ids, sizes = _encode_words(self._tokenizer, words.to_numpy(zero_copy_only=False).tolist())
+        self._starts[slots[new]] = len(self._ids) + offsets(sizes)[:-1]
+        self._sizes[slots[new]] = sizes
+        self._ids.frombytes(ids.tobytes())
+        # Long words use up more room, which bounds the stored ids as well.
+        self._room -= max(len(new), len(ids) // 8)
+
+        sizes = self._sizes[slots]
+        ids = np.frombuffer(self._ids, np.int32)[ranges(self._starts[slots], sizes)]
+        return ids, np.diff(offsets(sizes)[np.searchsorted(starts, text.bounds)])
 
 
 def _parquet_options(encoding: str, row_group_bytes: int, page_bytes: int) -> dict[str, object]:
@@ -139,7 +148,7 @@ def write_token_store(
 
     ``path`` must be new. An empty text is just the end id. Rows of one id are ordered by their
     digest, and repeated rows are all written. ``by_word`` is several times faster, and gives the
-    same ids if the tokenizer drops white space and never joins across it.
+    same ids if the tokenizer drops white space and splits letters from punctuation.
     """
     options, target = _parquet_options(encoding, row_group_bytes, page_bytes), arrow_schema(STORED)
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
@@ -150,8 +159,8 @@ def write_token_store(
         tokenizer, written = Tokenizer.from_str(definition.value), 0
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        cache = _WordCache(tokenizer)
-        for batch in slices(batches, ENCODED_SLICE_BYTES):
+        cache = WordCache(tokenizer)
+        for batch in slices(batches):
             texts = batch["text"]
             ids, sizes = cache.encode(texts) if by_word else _encode(tokenizer, texts.to_pylist())
             ids, sizes = np.insert(ids, offsets(sizes)[1:], end_id), sizes + 1

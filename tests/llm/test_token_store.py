@@ -2,8 +2,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 from itertools import accumulate
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
@@ -25,11 +27,8 @@ def in_stored_order(row):
     ("name", "options"),
     [("word_bpe_49k.json", {"by_word": True}), ("byte_bpe_50k.json", {"encoding": "delta"})],
 )
-def test_round_trip_equals_encoding_each_whole_text(spark, tmp_path, monkeypatch, name, options):
-    monkeypatch.setattr(token_store, "ENCODED_SLICE_BYTES", 2000)
-    monkeypatch.setattr(token_store, "MAX_CACHED_WORDS", 500)
+def test_round_trip_equals_encoding_each_whole_text(spark, tmp_path, name, options):
     rows = [*numbered([prose(n) for n in range(90)])[::-1], *odd_rows()]
-    rows += [(100, f"x{token_store.SEPARATOR}2 {token_store.SEPARATOR} y", None)]
     path = str(tmp_path / "store")
     write_token_store(table(spark, rows), path, tokenizer_file(name), end_id=2, **options)
     stored = read_token_store(spark, path).orderBy("start").collect()
@@ -42,6 +41,18 @@ def test_round_trip_equals_encoding_each_whole_text(spark, tmp_path, monkeypatch
     assert [own for file in files for own in pq.read_table(file)["ids"].to_pylist()] == ids
 
 
+def test_a_small_word_cache_encodes_like_the_tokenizer(monkeypatch):
+    monkeypatch.setattr(token_store, "CACHE_SLOTS", 256)
+    tokenizer, dice = Tokenizer.from_file(tokenizer_file()), random.Random(0)
+    fragments = [*"asE.,'!^7 \n\t\x1f\x85éΣİ\u0301\u00a0漢", " the ", "'ll", "<|endoftext|>"]
+    cache = token_store.WordCache(tokenizer)
+    for _ in range(1000):
+        texts = ["".join(dice.choices(fragments, k=dice.choice([0, 9, 99, 999]))) for _ in range(2)]
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        ids, sizes = cache.encode(pa.array(texts))
+        assert (ids.tolist(), sizes.tolist()) == (sum(expected, []), [*map(len, expected)])
+
+
 @pytest.mark.parametrize(
     ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
