@@ -1,15 +1,21 @@
 """Giving every text corpus-wide figures about its shingles, n-grams or words.
 
 A join with one Spark row per occurrence would move some twenty times the corpus. Instead, the
-distinct texts are dealt into blocks of a few megabytes. Each block sends its distinct keys, packed
-into one row per key bucket, and gets a packed row of answers back in the same order. A key that
-occurs everywhere therefore costs one entry per block, and nothing is broadcast.
+distinct texts are dealt into blocks of a few megabytes, and the keys into as many buckets. A block
+sends its distinct keys, packed into one row per receiver, and gets a packed row of answers back in
+the same order. Nothing is broadcast.
+
+No sender writes to more than a few thousand receivers. Where there are more buckets than that,
+keys reach them in several hops, and each relay on the way merges equal keys. So at any corpus size
+the rows stay well filled, and a key that occurs everywhere arrives only a few thousand times.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +31,13 @@ from shelfline.llm.corpus import documents, parts_for, text_bytes
 BLOCK_BYTES = 4 * 2**20
 # The texts that a task remembers in order not to send their copies.
 MAX_REMEMBERED_TEXTS = 200_000
+MAX_FAN_OUT = 5001
 LAST_ID = np.iinfo(np.int64).max
 
-REQUEST = "block int, bucket int, keys binary, holders binary"
-REPLY = "block int, bucket int, answers binary"
+# In how many distinct texts a key occurs, and how often in all of these.
+FREQUENCY = np.dtype([("texts", np.float32), ("occurrences", np.float32)])
+REQUEST = "sender int, receiver int, keys binary, frequencies binary"
+REPLY = "sender int, receiver int, answers binary"
 
 # Gives, for each occurrence of a key in some texts: the text's row, the key, and anything else.
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, ...]]
@@ -77,24 +86,97 @@ def _find(texts: pa.RecordBatch, keys_of: KeysOf) -> tuple[np.ndarray, ...]:
     return tuple(map(np.concatenate, zip(*parts, strict=True)))
 
 
-def _by_bucket(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in the order of their buckets, and where each given key stands in it."""
-    codes, distinct = pd.factorize(keys.view(np.int64))
-    order = np.argsort((distinct % buckets).astype(np.min_scalar_type(buckets)), kind="stable")
-    places = np.empty(len(order), np.int32)
-    places[order] = np.arange(len(order))
-    return distinct[order], places[codes]
+def _frequencies(texts: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+    return np.column_stack([texts, occurrences]).astype(np.float32).view(FREQUENCY).ravel()
+
+
+def _counted(places: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The frequencies of numbered keys, from the key and the text of each occurrence."""
+    pairs = np.sort(places.astype(np.int64) << 32 | rows)
+    held = pairs[np.diff(pairs, prepend=-1) != 0] >> 32
+    return _frequencies(np.bincount(held), np.bincount(places))
+
+
+def _summed(places: np.ndarray, requests: pa.Table) -> np.ndarray:
+    """The frequencies of numbered keys, from those that came with the requests."""
+    parts, _ = unpack(requests["frequencies"], FREQUENCY)
+    return _frequencies(*(np.bincount(places, parts[name]) for name in FREQUENCY.names))
+
+
+class _Hop(NamedTuple):
+    """A step that replaces one digit of the sender's number by that of each key's bucket."""
+
+    digit_value: int
+    fan_out: int
+    key_type: type
+
+    def _deal(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct keys and their digits, by digit, and where each given key stands there."""
+        codes, distinct = pd.factorize(keys.view(np.int64))
+        digits = (distinct // self.digit_value % self.fan_out).astype(np.uint16)
+        order = np.argsort(digits, kind="stable")
+        places = np.empty(len(order), np.int32)
+        places[order] = np.arange(len(order))
+        return distinct[order], digits[order], places[codes]
+
+    def send(self, sender: int, keys: np.ndarray, frequencies_of: Callable | None) -> pa.Table:
+        distinct, digits, places = self._deal(keys)
+        digits, sizes = np.unique(digits.astype(np.int32), return_counts=True)
+        own_digit = sender // self.digit_value % self.fan_out
+        unsent = pa.nulls(len(sizes), pa.binary())
+        return pa.table(
+            {
+                "sender": np.full(len(sizes), sender, np.int32),
+                "receiver": sender + (digits - own_digit) * self.digit_value,
+                "keys": pack(distinct.astype(self.key_type), sizes),
+                "frequencies": pack(frequencies_of(places), sizes) if frequencies_of else unsent,
+            }
+        )
+
+    def answers(self, keys: np.ndarray, replies: pa.Table, answer_type: type) -> np.ndarray:
+        """The answer to each of the keys that were sent."""
+        answers, _ = unpack(replies.sort_by("receiver")["answers"], answer_type)
+        return answers[self._deal(keys)[2]]
 
 
 def _replies(requests: pa.Table, answers: np.ndarray, sizes: np.ndarray) -> pa.Table:
-    return requests.select(["block", "bucket"]).append_column("answers", pack(answers, sizes))
+    return requests.select(["sender", "receiver"]).append_column("answers", pack(answers, sizes))
+
+
+def _cogrouped(rows: DataFrame, key: str, derived: DataFrame, derived_key: str):
+    """The fresh column ids let rows be grouped together with others that derive from them."""
+    return rows.toDF(*rows.columns).groupBy(key).cogroup(derived.groupBy(derived_key))
 
 
-def _sum_holders(requests: pa.Table) -> pa.Table:
+def _relayed(
+    requests: DataFrame, hops: list[_Hop], answer: Callable[[DataFrame], DataFrame], kind: type
+) -> DataFrame:
+    """The replies to requests that have these hops yet to go before their buckets ``answer``."""
+    requests = requests.repartition("receiver")
+    if not hops:
+        return answer(requests)
+    hop, *further = hops
+
+    def pass_on(received):
+        received = received.sort_by("sender")
+        keys, _ = unpack(received["keys"], np.int64)
+        summed = partial(_summed, requests=received) if kind == FREQUENCY else None
+        return hop.send(received["receiver"][0].as_py(), keys, summed)
+
+    def pass_back(received, replies):
+        received = received.sort_by("sender")
+        keys, sizes = unpack(received["keys"], np.int64)
+        return _replies(received, hop.answers(keys, replies, kind), sizes)
+
+    passed_on = requests.groupBy("receiver").applyInArrow(pass_on, REQUEST)
+    replies = _relayed(passed_on, further, answer, kind)
+    return _cogrouped(requests, "receiver", replies, "sender").applyInArrow(pass_back, REPLY)
+
+
+def _total_frequencies(requests: pa.Table) -> pa.Table:
     keys, sizes = unpack(requests["keys"], np.uint32)
     codes, _ = pd.factorize(keys)
-    totals = np.bincount(codes, unpack(requests["holders"], np.uint32)[0])
-    return _replies(requests, totals.astype(np.float32)[codes], sizes)
+    return _replies(requests, _summed(codes, requests)[codes], sizes)
 
 
 def _distinct_keys(requests: pa.Table) -> pa.Table:
@@ -130,33 +212,30 @@ class Blocks:
         )
         return cls(rows, count)
 
-    @property
-    def buckets(self) -> int:
-        """About one bucket per block. An odd number makes all bits of a key count."""
-        return self.count | 1
-
     def map_with(
         self, other: DataFrame, finish: Callable[[pa.Table, pa.Table], Columns], schema: str
     ) -> DataFrame:
         """Call ``finish`` with the rows of each block and those of ``other`` for that ``block``."""
         target = arrow_schema(schema)
-        # Fresh column ids, because ``other`` is itself derived from these rows.
-        own = self.rows.toDF(*self.rows.columns).groupBy("block")
-        return own.cogroup(other.groupBy("block")).applyInArrow(
+        return _cogrouped(self.rows, "block", other, "block").applyInArrow(
             lambda block, rows: pa.table(finish(block, rows), schema=target), schema
         )
 
     def map_with_frequencies(
         self, keys_of: KeysOf, finish: Callable[[Block], Columns], schema: str
     ) -> DataFrame:
-        """Answer each key, a hash, with the number of distinct texts that hold it.
+        """Answer each key, a hash, with its ``FREQUENCY`` in the distinct texts.
 
-        Keys travel as their bucket and 32 bits. At any corpus size about one in ten thousand
-        therefore shares its count with another; no count is ever too low.
+        Keys arrive in their bucket as 32 bits. At any corpus size about one in ten thousand
+        therefore shares its counts with another; no count is ever too low.
         """
-        requests = self._requests(keys_of, np.uint32, count_holders=True)
-        replies = requests.groupBy("bucket").applyInArrow(_sum_holders, REPLY)
-        return self._finished(replies, np.float32, keys_of, finish, schema)
+
+        def answer(requests: DataFrame) -> DataFrame:
+            return requests.groupBy("receiver").applyInArrow(_total_frequencies, REPLY)
+
+        *hops, last = self._hops()
+        hops.append(last._replace(key_type=np.uint32))
+        return self._answered(keys_of, hops, answer, FREQUENCY, finish, schema)
 
     def map_with_values(
         self,
@@ -169,43 +248,37 @@ class Blocks:
 
         ``values_of`` makes that table from a table of every ``key`` that occurs.
         """
-        requests = self._requests(keys_of, np.int64, count_holders=False).repartition("bucket")
-        wanted = requests.groupBy("bucket").applyInArrow(_distinct_keys, "key long")
-        table = values_of(wanted).select(
-            F.pmod("key", F.lit(self.buckets)).cast("int").alias("bucket"),
-            "key",
-            F.col("value").cast("double"),
-        )
-        both = requests.toDF(*requests.columns).groupBy("bucket").cogroup(table.groupBy("bucket"))
-        replies = both.applyInArrow(_read_values, REPLY)
-        return self._finished(replies, np.float64, keys_of, finish, schema)
+        hops = self._hops()
+        bucket = F.pmod("key", F.lit(math.prod(hop.fan_out for hop in hops))).cast("int")
+
+        def answer(requests: DataFrame) -> DataFrame:
+            table = values_of(requests.groupBy("receiver").applyInArrow(_distinct_keys, "key long"))
+            table = table.select(bucket.alias("bucket"), "key", F.col("value").cast("double"))
+            both = _cogrouped(requests, "receiver", table, "bucket")
+            return both.applyInArrow(_read_values, REPLY)
 
-    def _requests(self, keys_of: KeysOf, key_type: type, count_holders: bool) -> DataFrame:
-        buckets, target = self.buckets, arrow_schema(REQUEST)
+        return self._answered(keys_of, hops, answer, np.float64, finish, schema)
+
+    def _hops(self) -> list[_Hop]:
+        """The steps to about one bucket per block. An odd fan-out makes all bits of a key count."""
+        count = max(math.ceil(math.log(self.count, MAX_FAN_OUT)), 1)
+        fan_out = math.ceil(self.count ** (1 / count)) | 1
+        return [_Hop(fan_out**place, fan_out, np.int64) for place in range(count)]
+
+    def _answered(self, keys_of, hops, answer, kind, finish, schema) -> DataFrame:
+        hop, *further = hops
 
         def ask(block):
             rows, keys, *_ = _find(texts_of(block), keys_of)
-            distinct, places = _by_bucket(keys, buckets)
-            bucket, sizes = np.unique(distinct % buckets, return_counts=True)
-            holders = pa.nulls(len(bucket))
-            if count_holders:
-                pairs = np.sort(places.astype(np.int64) << 32 | rows)
-                held = pairs[np.diff(pairs, prepend=-1) != 0] >> 32
-                holders = pack(np.bincount(held).astype(np.uint32), sizes)
-            number = np.full(len(bucket), block["block"][0].as_py())
-            keys = pack(distinct.astype(key_type), sizes)
-            return pa.table([number, bucket, keys, holders], schema=target)
-
-        return self.rows.groupBy("block").applyInArrow(ask, REQUEST)
-
-    def _finished(self, replies, answer_type, keys_of, finish, schema) -> DataFrame:
-        buckets = self.buckets
-
-        def run(block, answered):
+            counted = partial(_counted, rows=rows) if kind == FREQUENCY else None
+            return hop.send(block["block"][0].as_py(), keys, counted)
+
+        def hand_over(block, replies):
             texts = texts_of(block)
             found = _find(texts, keys_of)
-            answers, _ = unpack(answered.sort_by("bucket")["answers"], answer_type)
-            _, places = _by_bucket(found[1], buckets)
-            return finish(Block(block["block"][0].as_py(), texts, found, answers[places]))
+            answers = hop.answers(found[1], replies, kind)
+            return finish(Block(block["block"][0].as_py(), texts, found, answers))
 
-        return self.map_with(replies, run, schema)
+        requests = self.rows.groupBy("block").applyInArrow(ask, REQUEST)
+        replies = _relayed(requests, further, answer, kind).withColumnRenamed("sender", "block")
+        return self.map_with(replies, hand_over, schema)

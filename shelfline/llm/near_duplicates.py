@@ -70,7 +70,7 @@ def _vectors(block: Block, texts: int, threshold: float, bands: int, band_size:
     codes, _ = pd.factorize(salted(keys, rows))
     firsts = np.flatnonzero(np.diff(np.maximum.accumulate(codes), prepend=-1))
     firsts = firsts[np.argsort(rows[firsts], kind="stable")]
-    rows, keys, holders = rows[firsts], keys[firsts], block.answers[firsts]
+    rows, keys, holders = rows[firsts], keys[firsts], block.answers["texts"][firsts]
     rarity = inverse_frequency(holders, texts)
     weights = (np.bincount(codes)[codes[firsts]] * rarity).astype(np.float32)
 

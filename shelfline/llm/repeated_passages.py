@@ -90,8 +90,9 @@ def _pieces(block: Block, length: int, groups: int, hot_anchor: int) -> Columns:
     """
     text = concatenated(block.texts["text"], TERMINATOR)
     rows, anchors, firsts, counts = block.found
-    hot = block.answers > hot_anchor
-    parts = np.where(hot, counts, block.answers > 1)
+    shared = block.answers["texts"] > 1
+    hot = shared & (block.answers["occurrences"] > hot_anchor)
+    parts = np.where(hot, counts, shared)
     run = np.repeat(np.arange(len(rows)), parts)
     starts = ranges(text.bounds[rows] + firsts, parts)
     sizes = np.where(hot, 1, counts)[run] + length - 1
@@ -210,7 +211,7 @@ def remove_repeated_passages(
     and never cross documents. A repeat within one text, or between texts of one id, stays, as does
     a text shorter than ``min_bytes``. Rows that agree in id and text are one document.
 
-    An anchor in more than ``hot_anchor`` texts is spread over all groups; the result is the same.
+    An anchor that occurs over ``hot_anchor`` times is spread over all groups, to the same result.
     """
     if not 16 <= min_bytes <= 4096:
         raise ValueError("min_bytes must lie between 16 and 4096.")
