@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.corpus import documents, identity
+from shelfline.operators.relational import look_up
 from shelfline.session import materialize
 
 # Sketches have 2**SKETCH_BITS registers.
@@ -72,7 +73,7 @@ def _widespread(lines: DataFrame, sketches: DataFrame, min_sites: int) -> DataFr
     estimates = sketches.select("line", F.hll_sketch_estimate("sketch").alias("sites"))
     estimates = materialize(estimates.where(F.col("sites") >= min_sites - margin))
     certain = F.col("sites") >= min_sites + margin
-    doubtful = lines.join(estimates.where(~certain), "line", "semi")
+    doubtful = look_up(lines, estimates.where(~certain), "line", "semi")
     counted = doubtful.groupBy("line").agg(F.count_distinct("site").alias("sites"))
     spread = estimates.where(certain).unionByName(counted.where(F.col("sites") >= min_sites))
     return materialize(spread.select("line"))
