@@ -18,7 +18,7 @@ from shelfline.llm.corpus import documents, identity
 from shelfline.llm.decontamination import find_benchmark_overlaps
 from shelfline.llm.line_quality import score_quality, train_line_model
 from shelfline.llm.lm_scoring import UnigramModel, score_documents
-from shelfline.llm.mixing import cycling_weights, plan_mix
+from shelfline.llm.mixing import CYCLING_WEIGHTS, plan_mix
 from shelfline.llm.near_duplicates import near_duplicate_classes
 from shelfline.llm.personal_data import PATTERNS, sanitise, span_list
 from shelfline.llm.ppm import PpmModel
@@ -70,7 +70,7 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes of every document."""
-    usage = plan_mix(read_table(spark, folder), cycling_weights).usage()
+    usage = plan_mix(read_table(spark, folder), CYCLING_WEIGHTS).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -86,13 +86,20 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's measurements, and the verdicts of the basic and the standard policy."""
-    return quality_rules.write_ledger(read_table(spark, folder)).select(
+    """Every document's measurements, and the verdicts of the basic and the standard policy.
+
+    Where one rule alone rejects a document, the ablation adds how many dropping it would save.
+    """
+    ledger, policy = quality_rules.write_ledger(read_table(spark, folder)), quality_rules.STANDARD
+    decided = ledger.withColumn("rule", policy.deciding_rule())
+    return decided.join(F.broadcast(quality_rules.ablation(ledger, policy)), "rule", "left").select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         quality_rules.BASIC.rejects().alias("base_failed"),
-        (~quality_rules.STANDARD.rejects()).alias("kept"),
+        (~policy.rejects()).alias("kept"),
         "failures",
         F.array_join(quality_rules.failed_rules(), ",").alias("failed_rules"),
+        F.col("rule").alias("deciding_rule"),
+        F.col("decided_documents").alias("saved_without_rule"),
     )
 
 
@@ -119,7 +126,7 @@ def tokenised(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
 
 
 def _checksums(ids: pa.Array) -> pa.Array:
-    values = ids.flatten().to_numpy().astype("<u4")
+    values = ids.flatten().to_numpy().astype("<i4", copy=False)
     bounds = pairwise(offsets(pc.list_value_length(ids).to_numpy()))
     return pa.array([zlib.crc32(values[start:end]) for start, end in bounds], pa.int64())
 

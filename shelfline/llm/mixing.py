@@ -9,9 +9,8 @@ that source's slots then picks one of the source's shuffled blocks.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
-from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -21,40 +20,35 @@ from pyspark.sql import functions as F
 from shelfline.llm.batches import Columns, map_slices
 from shelfline.llm.corpus import documents, identified, identity, parts_for
 from shelfline.llm.words import concatenated, is_visible
-from shelfline.operators.relational import look_up
+from shelfline.operators.merge import join_on_keys
+from shelfline.operators.relational import look_up, sum_if
 from shelfline.session import literal_rows, materialize
 
-Source = str | None
-Weights = Mapping[Source, float]
+# The weights 1, 2, 3, 1, 2, ... in the order of the sources.
+CYCLING_WEIGHTS = "number % 3 + 1"
 
-# The plan holds one row per source, and is made in one place and broadcast.
-MAX_SOURCES = 100_000
 # Running totals are taken within so many cells of a source, so that no task sorts a whole source.
 CELLS = 1024
 SLOTS_PER_TASK = 2**22
 
 SIZES = "doc_id long, digest binary, source string, size long"
-PLAN = """source string, number int, source_size long, target double, words long, blocks long,
-    stride long"""
 
 
-def cycling_weights(sources: Sequence[Source]) -> Weights:
-    """The weights 1, 2, 3, 1, 2, ... in the given order."""
-    return {source: place % 3 + 1 for place, source in enumerate(sources)}
+def with_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFrame:
+    """Share ``budget`` times all ``source_size`` by ``weight``, as the column ``target``.
 
-
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Weights, total: float, max_epochs: float
-) -> dict[Source, Fraction]:
-    """Share ``total`` by weight. What a source cannot give in ``max_epochs`` goes to the others."""
-    shares = {source: Fraction(weights[source]) for source in sizes if weights.get(source, 0) > 0}
-    targets = dict.fromkeys(sizes, Fraction(0))
-    left, weight_left = Fraction(total), sum(shares.values())
-    for source in sorted(shares, key=lambda source: sizes[source] / shares[source]):
-        fair = left * shares[source] / weight_left
-        targets[source] = min(fair, Fraction(max_epochs) * sizes[source])
-        left, weight_left = left - targets[source], weight_left - shares[source]
-    return targets
+    What a source cannot give in ``max_epochs`` is shared again, until none is above its cap.
+    """
+    cap, full, known_full = F.col("source_size") * float(max_epochs), F.lit(False), None
+    while True:
+        sums = F.sum("source_size"), sum_if(full, "source_size"), sum_if(~full, "weight")
+        size, full_size, weight_left, now_full = sources.agg(*sums, F.count_if(full)).first()
+        fair = F.lit(0.0)
+        if weight_left:
+            fair = F.col("weight") * (budget * size - max_epochs * full_size) / weight_left
+        if now_full == known_full:
+            return sources.withColumn("target", F.when(full, cap).otherwise(fair))
+        full, known_full = full | (fair > cap), now_full
 
 
 def golden_stride(count: int) -> int:
@@ -81,12 +75,12 @@ def _multiple(number: Column, stride: Column, count: Column) -> Column:
 
 
 def _with_running_total(
-    rows: DataFrame, name: str, amount: Column, cell: Column, *order: Column | str
+    rows: DataFrame, name: str, amount: Column, group: Column, cell: Column, *order: Column | str
 ) -> DataFrame:
-    """Add the sum of ``amount`` over the earlier rows of the source, by ``cell`` and ``order``."""
-    rows = rows.withColumn("cell", F.struct("number", cell.alias("place")))
+    """Add the sum of ``amount`` over the earlier rows of the group, by ``cell`` and ``order``."""
+    rows = rows.withColumn("cell", F.struct(group.alias("group"), cell.alias("place")))
     totals = rows.groupBy("cell").agg(F.sum(amount).alias("total"))
-    up_to_cell = F.sum("total").over(Window.partitionBy("cell.number").orderBy("cell.place"))
+    up_to_cell = F.sum("total").over(Window.partitionBy("cell.group").orderBy("cell.place"))
     bases = totals.select("cell", (up_to_cell - F.col("total")).alias("base"))
     within = Window.partitionBy("cell").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("base") + F.sum(amount).over(within) - amount
@@ -100,30 +94,68 @@ def _sizes(batch: pa.RecordBatch) -> Columns:
     return {**named, "size": text.count(visible & ~np.roll(visible, 1))}
 
 
+def _sources(
+    sized: DataFrame, weights: Mapping | str, budget: float, max_epochs: float, block_words: int
+) -> DataFrame:
+    """Each source's ``number``, ``target``, its ``words`` and ``blocks``, and the blocks before."""
+    by_name = F.col("source").asc_nulls_last()
+
+    def with_total(rows: DataFrame, name: str, amount: Column) -> DataFrame:
+        return _with_running_total(rows, name, amount, F.lit(0), F.col("part"), by_name)
+
+    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sources = sources.repartitionByRange(by_name).withColumn("part", F.spark_partition_id())
+    sources = with_total(materialize(sources), "number", F.lit(1))
+    if isinstance(weights, str):
+        sources = sources.withColumn("weight", F.expr(weights).cast("double"))
+    else:
+        given = literal_rows(sized.sparkSession, weights.items(), "source string, weight double")
+        sources = join_on_keys(sources, given, ["source"], "left")
+    sources = materialize(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))))
+
+    strides = F.pandas_udf(lambda counts: counts.map(golden_stride), "long")
+    sources = (
+        with_targets(sources, budget, max_epochs)
+        .withColumn("words", F.round("target").cast("long"))
+        .withColumn("blocks", F.expr(f"(words + {block_words - 1}) div {block_words}"))
+        .transform(with_total, "blocks_before", F.col("blocks"))
+        .withColumn("stride", strides("blocks"))
+    )
+    return materialize(sources.drop("part"))
+
+
 @dataclass(frozen=True)
 class Mix:
     """A planned mix: a row for each source, and each document's ``start`` within its source."""
 
     sources: DataFrame
     placed: DataFrame
-    quotas: tuple[int, ...]
     block_words: int
 
+    def _with_source(self, rows: DataFrame) -> DataFrame:
+        return look_up(rows, self.sources.drop("source"), "number", "inner")
+
     def schedule(self) -> DataFrame:
         """For each ``slot`` of the training order, the source's ``number`` and its ``block``."""
-        count, cumulative = sum(self.quotas), np.cumsum(self.quotas)
-        tasks = parts_for(self.placed, count, SLOTS_PER_TASK)
-        slots = self.placed.sparkSession.range(0, count, 1, tasks).toDF("slot")
-        source_at = F.arrow_udf(
-            lambda points: pa.array(np.searchsorted(cumulative, points, "right"), pa.int32()), "int"
+        drawn = self.sources.where("blocks > 0")
+        count, sources = (n or 1 for n in drawn.agg(F.sum("blocks"), F.count("*")).first())
+        tasks = parts_for(drawn, count, SLOTS_PER_TASK)
+        slots = drawn.sparkSession.range(0, count, 1, tasks).toDF("slot")
+        point = _multiple(F.col("slot"), F.lit(golden_stride(count)), F.lit(count))
+
+        # A point finds its source among the few that touch its stretch of the cumulative weights.
+        width, last = count // sources, "blocks_before + blocks - 1"
+        stretches = F.expr(f"explode(sequence(blocks_before div {width}, ({last}) div {width}))")
+        slots = (
+            slots.withColumn("point", point)
+            .withColumn("stretch", F.expr(f"point div {width}"))
+            .join(drawn.withColumn("stretch", stretches), "stretch")
+            .where(f"point BETWEEN blocks_before AND {last}")
         )
-        point = _multiple(F.col("slot"), F.lit(golden_stride(count)), F.lit(max(count, 1)))
         cell = F.expr(f"slot div {count // CELLS + 1}")
-        slots = _with_running_total(
-            slots.withColumn("number", source_at(point)), "rank", F.lit(1), cell, "slot"
-        )
-        block = _multiple(F.col("rank"), F.col("stride"), F.col("blocks")).alias("block")
-        return slots.join(F.broadcast(self.sources), "number").select("slot", "number", block)
+        slots = _with_running_total(slots, "rank", F.lit(1), F.col("number"), cell, "slot")
+        block = _multiple(F.col("rank"), F.col("stride"), F.col("blocks"))
+        return slots.select("slot", "number", block.alias("block"))
 
     def pieces(self) -> DataFrame:
         """What fills the slots: at ``offset`` of ``slot``, ``n_words`` from ``first_word`` on.
@@ -131,8 +163,7 @@ class Mix:
         Every slot holds ``block_words`` words, except one per source that holds the remainder.
         """
         size = self.block_words
-        rows = self.placed.join(F.broadcast(self.sources.drop("source")), "number")
-        rows = rows.where("size > 0 AND start < words")
+        rows = self._with_source(self.placed).where("size > 0 AND start < words")
         begins = F.sequence("start", F.col("words") - 1, "source_size")
         rows = rows.withColumn("begin", F.explode(begins))
         rows = rows.withColumn("stop", F.least(F.col("begin") + F.col("size"), "words"))
@@ -152,8 +183,7 @@ class Mix:
         """For every input row its ``size``, its source's figures, and the words ``taken`` of it."""
         taken = self.pieces().groupBy("number", "start").agg(F.sum("n_words").alias("taken"))
         rows = self.placed.withColumn("start", F.when(F.col("size") > 0, F.col("start")))
-        rows = look_up(rows, taken, ["number", "start"]).fillna({"taken": 0})
-        rows = rows.join(F.broadcast(self.sources.drop("source")), "number")
+        rows = self._with_source(look_up(rows, taken, ["number", "start"]).fillna({"taken": 0}))
         return rows.select("doc_id", "digest", "source", "size", "source_size", "target", "taken")
 
     def whole_documents(self, docs: DataFrame) -> DataFrame:
@@ -173,7 +203,7 @@ class Mix:
 
 def plan_mix(
     docs: DataFrame,
-    weights: Weights | Callable[[Sequence[Source]], Weights],
+    weights: Mapping[str | None, float] | str,
     budget: float = 1.0,
     max_epochs: float = 3.0,
     block_words: int = 1024,
@@ -181,32 +211,18 @@ def plan_mix(
 ) -> Mix:
     """Plan a mix of ``budget`` times the words of ``docs``; a word is what white space separates.
 
-    ``weights`` maps sources to weights, or makes that mapping from the sources in code point order.
-    The null source is a source, and comes last. A source without a weight, or a text without words,
+    ``weights`` maps sources to weights, or is an SQL expression over a ``source``, its
+    ``source_size`` and its ``number`` in code point order, such as ``pow(source_size, 0.7)``. The
+    null source is a source, and comes last. A source without a weight, or a text without words,
     gives nothing. Each source gives its target to the word, and no document is taken more than
     ``max_epochs`` times, rounded up. Repeated rows are separate documents. The mix depends only on
-    the rows and the seed, not on their order or partitioning.
+    the rows and the seed, not on their order or partitioning. There may be any number of sources.
     """
     rows = documents(docs, F.col("source").cast("string").alias("source"))
     rows = materialize(map_slices(rows, _sizes, SIZES))
-    sizes = dict(rows.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect())
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"A mix has at most {MAX_SOURCES} sources; group them first.")
-    names = sorted(sizes, key=lambda source: (source is None, source))
-    weights = weights(names) if callable(weights) else weights
-    targets = capped_targets(sizes, weights, Fraction(budget) * sum(sizes.values()), max_epochs)
-
-    plan, quotas = [], []
-    for number, name in enumerate(names):
-        words = round(targets[name])
-        quotas.append(blocks := -(-words // block_words))
-        target = float(targets[name])
-        plan.append((name, number, sizes[name], target, words, blocks, golden_stride(blocks)))
-    sources = literal_rows(docs.sparkSession, plan, PLAN)
-
-    numbers = F.broadcast(sources.select(F.col("source").alias("name"), "number"))
-    rows = rows.join(numbers, F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    sources = _sources(rows, weights, budget, max_epochs, block_words)
+    rows = join_on_keys(rows, sources.select("source", "number"), ["source"], "inner")
     draw = F.xxhash64(F.lit(seed), "doc_id", "digest")
-    cell = F.pmod(draw, F.lit(CELLS))
-    placed = _with_running_total(rows, "start", F.col("size"), cell, draw, "doc_id", "digest")
-    return Mix(sources, materialize(placed), tuple(quotas), block_words)
+    shuffled = F.pmod(draw, F.lit(CELLS)), draw, "doc_id", "digest"
+    placed = _with_running_total(rows, "start", F.col("size"), F.col("number"), *shuffled)
+    return Mix(sources, materialize(placed), block_words)

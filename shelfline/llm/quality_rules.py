@@ -70,6 +70,11 @@ class Policy:
         """The verdict on a row of the ledger."""
         return F.col("failures").bitwiseAND(self.mask) != 0
 
+    def deciding_rule(self) -> Column:
+        """The rule that alone makes the policy reject a row of the ledger, if there is one."""
+        failed = F.col("failures").bitwiseAND(self.mask)
+        return F.coalesce(*(F.when(failed == 1 << bit, rule) for bit, rule in enumerate(RULES)))
+
     def extended(self, version: str, *rules: str) -> Policy:
         return Policy(version, (*self.rules, *rules))
 

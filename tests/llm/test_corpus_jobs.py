@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from shelfline.llm import jobs
+from shelfline.llm.__main__ import main
 from shelfline.session import literal_rows, materialize
 from tests.llm.corpora import bag, edited, numbered, odd_rows, prose, table
 
@@ -69,6 +70,18 @@ def test_reports_have_a_row_for_every_document(spark, tmp_path):
     assert (3, size + 2, size, 1, hashlib.sha256("é".encode()).hexdigest()) in removal
 
 
+def test_the_command_line_writes_verdicts_with_the_rule_that_decided(spark, tmp_path):
+    folder = folder_of(spark, tmp_path, numbered([prose(0), "short", None, "LOUD"]))
+    main(["quality_rule_verdicts", "--source", folder, "--output", f"{folder}/verdicts"])
+    verdicts = spark.read.parquet(f"{folder}/verdicts").orderBy("doc_id")
+    assert verdicts.select("kept", "deciding_rule", "saved_without_rule").collect() == [
+        (True, None, None),
+        (False, "too_short", 2),
+        (False, "too_short", 2),
+        (False, None, None),
+    ]
+
+
 def test_held_out_quality_labels_are_predicted(spark, larger_sample_dir):
     scores = jobs.quality_scores(spark, larger_sample_dir).toPandas()
     assert scores.held_out.tolist() == in_fold(scores.doc_id, 3)

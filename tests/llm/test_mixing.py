@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shelfline.llm.mixing import capped_targets, cycling_weights, golden_stride, plan_mix
+from shelfline.llm.mixing import CYCLING_WEIGHTS, golden_stride, plan_mix, with_targets
+from shelfline.session import literal_rows
 from tests.llm.corpora import bag, odd_rows, prose, table, words_of
 
 ROWS = [(n, prose(n, 20 + n % 90), ["a", "b", "b", "b", "c", None][n % 6]) for n in range(300)]
@@ -14,13 +15,13 @@ ROWS += [(300, prose(300, 10), "tiny")]
 
 @pytest.fixture(scope="module")
 def mix(spark):
-    return plan_mix(table(spark, ROWS), cycling_weights, block_words=16)
+    return plan_mix(table(spark, ROWS), CYCLING_WEIGHTS, block_words=16)
 
 
-def test_excess_is_shared_again_until_no_source_is_above_its_cap():
-    sizes = {"a": 10, "b": 100, "c": 890, "d": 0, "unweighted": 5}
-    targets = capped_targets(sizes, {"a": 1, "b": 1, "c": 2, "d": 1}, 1000, 3)
-    assert targets == {"a": 30, "b": 300, "c": 670, "d": 0, "unweighted": 0}
+def test_excess_is_shared_again_until_no_source_is_above_its_cap(spark):
+    sources = [(10, 1), (100, 1), (885, 2), (0, 1), (5, 0)]
+    targets = with_targets(literal_rows(spark, sources, "source_size long, weight double"), 1, 3)
+    assert [row.target for row in targets.collect()] == [30, 300, 670, 0, 0]
 
 
 @pytest.mark.parametrize("count", [1, 2, 6, 210, 1024, 30030])
@@ -43,20 +44,26 @@ def test_every_source_gives_its_target_and_documents_are_used_evenly(mix):
 
 def test_slots_are_full_and_every_prefix_is_near_the_weights(mix):
     pieces = mix.pieces().toPandas().sort_values(["slot", "offset"])
-    slots = pieces.groupby("slot")
+    slots, quotas = pieces.groupby("slot"), dict(mix.sources.select("number", "blocks").collect())
     assert (slots.n_words.cumsum() - pieces.n_words == pieces.offset).all()
-    assert list(slots.groups) == list(range(sum(mix.quotas)))
+    assert list(slots.groups) == list(range(sum(quotas.values())))
     assert (slots.number.nunique() == 1).all()
-    assert (slots.n_words.sum() != 16).sum() <= len(mix.quotas)
+    assert (slots.n_words.sum() != 16).sum() <= len(quotas)
     order = slots.number.first().to_numpy()
-    for number, quota in enumerate(mix.quotas):
+    for number, quota in quotas.items():
         assert np.abs(np.cumsum((order == number) - quota / len(order))).max() < 4
 
 
 def test_the_mix_follows_the_seed_but_not_the_order_of_rows(spark, mix):
     docs, pieces = table(spark, ROWS[::-1]).repartition(3), bag(mix.pieces())
-    assert bag(plan_mix(docs, cycling_weights, block_words=16).pieces()) == pieces
-    assert bag(plan_mix(docs, cycling_weights, block_words=16, seed=1).pieces()) != pieces
+    assert bag(plan_mix(docs, CYCLING_WEIGHTS, block_words=16).pieces()) == pieces
+    assert bag(plan_mix(docs, CYCLING_WEIGHTS, block_words=16, seed=1).pieces()) != pieces
+
+
+def test_every_document_may_be_a_source_of_its_own(spark):
+    docs = spark.range(120_000).selectExpr("id AS doc_id", "'a b' AS text", "id + 1e6 AS source")
+    usage = plan_mix(docs, CYCLING_WEIGHTS).usage()
+    assert usage.where("taken = doc_id % 3 + 1").count() == 120_000
 
 
 def test_whole_documents_are_repeated_as_often_as_they_are_taken(spark):
@@ -71,7 +78,7 @@ def test_whole_documents_are_repeated_as_often_as_they_are_taken(spark):
 
 @pytest.mark.parametrize("rows", [odd_rows(), [(1, None, None)], []])
 def test_every_row_is_accounted_for(spark, rows):
-    usage = plan_mix(table(spark, rows), cycling_weights).usage().collect()
+    usage = plan_mix(table(spark, rows), CYCLING_WEIGHTS).usage().collect()
     sizes = [(doc_id, source, len(words_of(text))) for doc_id, text, source in rows]
     assert Counter((row.doc_id, row.source, row.size) for row in usage) == Counter(sizes)
     assert abs(sum(row.taken - row.size for row in usage)) <= 4
