@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.llm.decontamination import decontaminate
 from shelfline.llm.jobs import read_table, tokenised
-from shelfline.llm.mixing import cycling_weights, plan_mix
+from shelfline.llm.mixing import CYCLING_WEIGHTS, plan_mix
 from shelfline.llm.near_duplicates import drop_near_duplicates
 from shelfline.llm.quality_rules import apply_policy, write_ledger
 from shelfline.session import materialize
@@ -34,7 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Return each document as often as the mix takes it: not at all, or up to three times."""
-    return plan_mix(docs, cycling_weights).whole_documents(docs)
+    return plan_mix(docs, CYCLING_WEIGHTS).whole_documents(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
