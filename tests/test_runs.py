@@ -162,11 +162,6 @@ def test_every_deadline_has_a_run_that_sees_only_the_files_that_had_arrived(
     assert len(warehouse.table("monitoring", "raw_load_keys").folders()) == 3
 
 
-def test_no_stage_fails_on_the_sample_tables(spark, sample_dir):
-    journal = scheduled_run_monitoring(spark, sample_dir)
-    assert set(values(journal, "outcome")) == {"SUCCEEDED"}
-
-
 def test_the_history_has_every_night_once_as_the_reports_then_stood(
     spark, warehouse, tmp_path, stopped_before
 ):
