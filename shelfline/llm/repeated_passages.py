@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm import bwt
-from shelfline.llm.batches import Columns, arrow_schema, cuts, lists, pack, ranges
+from shelfline.llm.batches import Columns, arrow_schema, cuts, lists, offsets, pack, ranges
 from shelfline.llm.blocks import LAST_ID, Block, Blocks, texts_of
 from shelfline.llm.corpus import documents
 from shelfline.llm.words import (
@@ -74,12 +74,16 @@ def _anchors(texts: pa.Array, length: int) -> tuple[np.ndarray, ...]:
     return rows[whole], mix(anchors[starts[whole]]), firsts[whole], counts[whole]
 
 
+def _lowest_ids(codes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    lowest = np.full(codes.max(initial=-1) + 1, LAST_ID)
+    np.minimum.at(lowest, codes, ids)
+    return lowest
+
+
 def _is_later(pieces: pa.Array, ids: np.ndarray) -> np.ndarray:
     """Which pieces also occur, just as they are, under a lower id."""
     codes = pieces.dictionary_encode().indices.to_numpy()
-    lowest = np.full(len(codes), LAST_ID)
-    np.minimum.at(lowest, codes, ids)
-    return ids > lowest[codes]
+    return ids > _lowest_ids(codes, ids)[codes]
 
 
 def _pieces(block: Block, length: int, groups: int, hot_anchor: int) -> Columns:
@@ -135,20 +139,18 @@ def _repeats_within(pieces: pa.RecordBatch, length: int) -> Columns:
     """The spans of a group's pieces that are covered by a window of an earlier document."""
     encoded = pieces["piece"].dictionary_encode()
     codes, strings = encoded.indices.to_numpy(), concatenated(encoded.dictionary, TERMINATOR)
-    ids = np.empty(len(encoded.dictionary), np.int64)
-    ids[codes] = pieces["doc_id"].to_numpy()
-    repeated = _first_holders(strings, ids, length) < np.repeat(ids, np.diff(strings.bounds))
-    repeated[ranges(strings.bounds[1:] - length, np.full(len(ids), length))] = False
+    ids, windows = pieces["doc_id"].to_numpy(), pieces["size"].to_numpy() - length + 1
+    holders = _first_holders(strings, _lowest_ids(codes, ids), length)
 
+    # A place that is no window follows each piece, so that no run reaches into the next.
+    bounds, owners = offsets(windows + 1), np.repeat(np.arange(len(ids)), windows + 1)
+    repeated = holders[ranges(strings.bounds[codes], windows + 1)] < ids[owners]
+    repeated[bounds[1:] - 1] = False
     starts, ends = runs(repeated)
-    first_span = np.searchsorted(starts, strings.bounds)
-    counts = np.diff(first_span)[codes]
-    spans, owners = ranges(first_span[codes], counts), np.repeat(np.arange(len(codes)), counts)
-    shifts = pieces["start"].to_numpy() - strings.bounds[codes]
     return {
-        "block": pieces["block"].take(owners),
-        "start": starts[spans] + shifts[owners],
-        "size": (ends - starts)[spans] + length - 1,
+        "block": pieces["block"].take(owners[starts]),
+        "start": starts + (pieces["start"].to_numpy() - bounds[:-1])[owners[starts]],
+        "size": ends - starts + length - 1,
     }
 
 
@@ -156,14 +158,15 @@ def _repeated_spans(pieces: DataFrame, length: int) -> DataFrame:
     target = arrow_schema(SPANS)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Stream through a group, holding only the earliest occurrences of its distinct pieces."""
+        """Search a group. If it has many batches, only first occurrences wait for the next."""
         held = []
         for batch in batches:
             yield batch.filter(batch["piece"].is_null()).select(target.names)
-            both = pa.concat_batches([*held, batch.filter(batch["piece"].is_valid())])
-            later = _is_later(both["piece"], both["doc_id"].to_numpy())
-            yield both.filter(later).select(target.names)
-            held = [both.filter(~later)]
+            if held:
+                later = _is_later(held[0]["piece"], held[0]["doc_id"].to_numpy())
+                yield held[0].filter(later).select(target.names)
+                held = [held[0].filter(~later)]
+            held = [pa.concat_batches([*held, batch.filter(batch["piece"].is_valid())])]
         if len(held[0]):
             yield pa.record_batch(_repeats_within(held[0], length), schema=target)
 

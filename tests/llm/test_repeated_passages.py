@@ -80,6 +80,13 @@ def test_removal_equals_brute_force(spark, options):
     assert found(spark, rows, **options) == brute_force(rows, options.get("min_bytes", 50))
 
 
+def test_a_group_may_come_in_many_batches(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    rows = numbered([edited(prose(3, 200), 4, seed) for seed in range(30)])
+    assert found(session, rows) == brute_force(rows, 50)
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_nothing_to_remove(spark, texts):
     assert found(spark, numbered(texts)) == brute_force(numbered(texts), 50)
