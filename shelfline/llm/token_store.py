@@ -9,6 +9,7 @@ a lookup by id decodes a few pages, and a question about lengths reads no token
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from itertools import batched, chain
 from pathlib import Path
@@ -31,9 +32,7 @@ SHARDS = "shard int, before long"
 
 STRINGS_PER_CALL = 64
 CACHE_SLOTS = 2**21
-# Words are encoded so many to a string, with a rare word between them that marks where each ends.
 WORDS_PER_STRING = 128
-SEPARATOR = "^"
 
 
 def _encode(tokenizer: Tokenizer, strings: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -47,23 +46,12 @@ def _encode(tokenizer: Tokenizer, strings: list[str]) -> tuple[np.ndarray, np.nd
     return np.array(ids, np.int32), np.array(sizes, np.int64)
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``_encode``, at half the cost per word. Where the marks are unclear, word by word."""
-    mark, parts = _encode(tokenizer, [SEPARATOR])[0], [_encode(tokenizer, [])]
-    for some in batched(words, WORDS_PER_STRING):
-        ids, _ = _encode(tokenizer, [f" {SEPARATOR} ".join([*some, ""])])
-        if len(mark) == 1 and len(ends := np.flatnonzero(ids == mark)) == len(some):
-            parts.append((ids[ids != mark], np.diff(ends, prepend=-1) - 1))
-        else:
-            parts.append(_encode(tokenizer, list(some)))
-    return tuple(map(np.concatenate, zip(*parts, strict=True)))
-
-
-def _word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words end at white space, and between a letter and a full stop or comma."""
-    visible = w.is_visible(data)
-    stop = w.between(data[:-1], "a", "z") & w.among(data[1:], ".,")
-    joined = visible[:-1] & visible[1:] & ~stop
+def _word_spans(data: np.ndarray, punctuation: str) -> tuple[np.ndarray, np.ndarray]:
+    """Words end at white space, and between a letter and a punctuation mark."""
+    visible, letter = w.is_visible(data), w.between(data | 0x20, "a", "z")
+    joined = visible[:-1] & visible[1:]
+    changes = np.flatnonzero(joined & letter[:-1] & ~letter[1:])
+    joined[changes[w.among(data[changes + 1], punctuation)]] = False
     starts, lasts = visible & ~np.append(False, joined), visible & ~np.append(joined, False)
     return np.flatnonzero(starts), np.flatnonzero(lasts) + 1
 
@@ -76,6 +64,12 @@ class WordCache:
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
+        # Special tokens must stay in one piece.
+        special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self._punctuation = "".join(mark for mark in string.punctuation if mark not in special)
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        tokens = tokenizer.get_vocab().items() if suffix else ()
+        self._closing_ids = np.array([number for token, number in tokens if token.endswith(suffix)])
         self._start_anew(0)
 
     def _start_anew(self, slots: int) -> None:
@@ -95,21 +89,33 @@ class WordCache:
             slots[waiting] = (slots[waiting] + 1) % len(self._hashes)
         return slots
 
+    def _encode_lettered(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words to a string, at half the cost, if the tokenizer marks their ends."""
+        ids, _ = _encode(self._tokenizer, list(map(" ".join, batched(words, WORDS_PER_STRING))))
+        ends = np.flatnonzero(np.isin(ids, self._closing_ids))
+        if len(ends) != len(words):
+            return _encode(self._tokenizer, words)
+        return ids, np.diff(ends, prepend=-1)
+
+    def _store(self, slots: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> None:
+        self._starts[slots], self._sizes[slots] = len(self._ids) + offsets(sizes)[:-1], sizes
+        self._ids.frombytes(ids.tobytes())
+        # Long words use up more room, which bounds the stored ids as well.
+        self._room -= max(len(slots), len(ids) // 8)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         text = w.concatenated(texts)
-        starts, ends = _word_spans(text.data)
+        starts, ends = _word_spans(text.data, self._punctuation)
         slots = self._slots(w.hash_spans(text.data, starts, ends))
 
         unmet = np.flatnonzero(self._sizes[slots] < 0)
         new = unmet[np.unique(slots[unmet], return_index=True)[1]]
         lengths = ends[new] - starts[new]
         words = pack(text.data[ranges(starts[new], lengths)], lengths).view(pa.string())
-        ids, sizes = _encode_words(self._tokenizer, words.to_numpy(zero_copy_only=False).tolist())
-        self._starts[slots[new]] = len(self._ids) + offsets(sizes)[:-1]
-        self._sizes[slots[new]] = sizes
-        self._ids.frombytes(ids.tobytes())
-        # Long words use up more room, which bounds the stored ids as well.
-        self._room -= max(len(new), len(ids) // 8)
+        lettered = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        words = words.to_numpy(zero_copy_only=False)
+        self._store(slots[new[lettered]], *self._encode_lettered(words[lettered].tolist()))
+        self._store(slots[new[~lettered]], *_encode(self._tokenizer, words[~lettered].tolist()))
 
         sizes = self._sizes[slots]
         ids = np.frombuffer(self._ids, np.int32)[ranges(self._starts[slots], sizes)]

@@ -44,7 +44,7 @@ def test_round_trip_equals_encoding_each_whole_text(spark, tmp_path, name, optio
 def test_a_small_word_cache_encodes_like_the_tokenizer(monkeypatch):
     monkeypatch.setattr(token_store, "CACHE_SLOTS", 256)
     tokenizer, dice = Tokenizer.from_file(tokenizer_file()), random.Random(0)
-    fragments = [*"asE.,'!^7 \n\t\x1f\x85éΣİ\u0301\u00a0漢", " the ", "'ll", "<|endoftext|>"]
+    fragments = [*"asE.,'!^7 \n\t\x1f\x85éΣİ\u0301\u00a0\ufb2a漢", " the ", "'ll", "<|endoftext|>"]
     cache = token_store.WordCache(tokenizer)
     for _ in range(1000):
         texts = ["".join(dice.choices(fragments, k=dice.choice([0, 9, 99, 999]))) for _ in range(2)]
