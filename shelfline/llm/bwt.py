@@ -33,15 +33,16 @@ def shard_transform(symbols: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray,
     positions, ranks = np.arange(len(symbols), dtype=np.uint64), symbols.astype(np.uint64)
     depth = 1
     while True:
-        further = ahead[ahead]
-        keys = np.sort(ranks << 48 | ranks[ahead] << 32 | ranks[further] << 16 | positions)
+        further = ahead.take(ahead)
+        triples = ranks << 48 | ranks.take(ahead) << 32 | ranks.take(further) << 16
+        keys = np.sort(triples | positions)
         suffixes = (keys & 0xFFFF).astype(np.intp)
         differs = (keys[1:] ^ keys[:-1]) > 0xFFFF
         depth *= 3
         if differs.all() or depth >= 2 * sizes.max():
             return before[suffixes], suffixes
         ranks[suffixes] = offsets(differs)
-        ahead = ahead[further]
+        ahead = ahead.take(further)
 
 
 def _last_to_first(transform: np.ndarray) -> np.ndarray:
@@ -63,7 +64,7 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     longer = np.concatenate([_last_to_first(t) + at for t, at in zip(transforms, firsts)])
     interleave = np.arange(len(symbols))
     common = np.full(len(symbols), depth, np.int16)
-    tied = np.ones(len(symbols), bool)
+    leads_to_tie = np.ones(len(symbols), bool)
 
     # ``places`` still share an interval. ``rows``, with their ``intervals``, can tell them apart.
     places, rows, intervals = interleave.copy(), interleave.copy(), np.zeros(len(symbols), np.int32)
@@ -71,18 +72,19 @@ def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.
     for known in range(depth):
         if not len(places):
             break
-        useful = np.flatnonzero(tied[longer[rows]])
-        dealt = useful[np.argsort(symbols[rows[useful]], kind="stable")]
-        shorter, interval = rows[dealt], intervals[dealt]
-        symbol, rows = symbols[shorter], longer[shorter]
-        interleave[places] = rows
+        useful = np.flatnonzero(leads_to_tie.take(rows))
+        symbol = symbols.take(rows).take(useful)
+        order = np.argsort(symbol, kind="stable")
+        symbol, dealt = symbol.take(order), useful.take(order)
+        shorter, interval = rows.take(dealt), intervals.take(dealt)
+        interleave[places] = rows = longer.take(shorter)
 
         apart = np.ones(len(rows) + 1, bool)
         apart[1:-1] = (symbol[1:] != symbol[:-1]) | (interval[1:] != interval[:-1])
-        common[places[apart[:-1] & ~opens]] = known
-        intervals = np.cumsum(apart[:-1], dtype=np.int32)
+        common[places.compress(apart[:-1] & ~opens)] = known
+        intervals = np.cumsum(apart[:-1].astype(np.int32), dtype=np.int32)
         alone = apart[:-1] & apart[1:]
-        tied[rows[alone]] = False
+        leads_to_tie[shorter.compress(alone)] = False
         shared = np.flatnonzero(~alone)
-        places, opens = places[shared], apart[shared]
+        places, opens = places.take(shared), apart.take(shared)
     return interleave, common

@@ -36,7 +36,9 @@ from shelfline.operators.relational import look_up
 
 # A byte that UTF-8 never uses.
 TERMINATOR = b"\xff"
-GROUPS_PER_BLOCK = 8
+# Groups and shards are small enough for their arrays to stay in the processor's cache.
+GROUPS_PER_BLOCK = 16
+SHARD_SYMBOLS = 2**15
 
 PIECES = "group int, block int, start int, size int, doc_id long, piece binary"
 SPANS = "block int, start int, size int"
@@ -89,8 +91,8 @@ def _is_later(pieces: pa.Array, ids: np.ndarray) -> np.ndarray:
 def _pieces(block: Block, length: int, groups: int, hot_anchor: int) -> Columns:
     """The text of every run whose anchor is shared, and the group to send it to.
 
-    Windows of a hot anchor go one by one to the group of their own hash. A piece that the block
-    already sends under a lower id is a repeat in any case, and goes without its text to any group.
+    Windows of a hot anchor go one by one to the group of their own hash. Pieces that the block
+    already sends under a lower id are repeats in any case, and pass through as bare spans.
     """
     text = concatenated(block.texts["text"], TERMINATOR)
     rows, anchors, firsts, counts = block.found
@@ -106,21 +108,23 @@ def _pieces(block: Block, length: int, groups: int, hot_anchor: int) -> Columns:
     ids = block.texts["doc_id"].fill_null(LAST_ID).to_numpy()[rows[run]]
     pieces = pack(text.data[ranges(starts, sizes)], sizes)
     later = _is_later(pieces, ids)
-    routes[later] = block.number * GROUPS_PER_BLOCK + starts[later] % GROUPS_PER_BLOCK
+    sent = np.flatnonzero(~later)
+    bare, ends = runs(covered(starts[later], (starts + sizes)[later], len(text.data)))
+    any_group = block.number * GROUPS_PER_BLOCK + bare % GROUPS_PER_BLOCK
     return {
-        "group": (routes % groups).astype(np.int32),
-        "block": np.full(len(run), block.number),
-        "start": starts,
-        "size": sizes,
-        "doc_id": ids,
-        "piece": pieces.take(pa.array(np.arange(len(run)), mask=later)),
+        "group": np.append((routes[sent] % groups).astype(np.int64), any_group),
+        "block": np.full(len(sent) + len(bare), block.number),
+        "start": np.append(starts[sent], bare),
+        "size": np.append(sizes[sent], ends - bare),
+        "doc_id": np.append(ids[sent], np.full(len(bare), LAST_ID)),
+        "piece": pa.concat_arrays([pieces.take(sent), pa.nulls(len(bare), pa.binary())]),
     }
 
 
 def _first_holders(strings: Text, ids: np.ndarray, length: int) -> np.ndarray:
     """For each position, the lowest id among the strings that hold its next ``length`` symbols."""
     sizes, transforms, suffixes = np.diff(strings.bounds), [], []
-    for first, end in cuts(sizes, bwt.MAX_SHARD_SYMBOLS - 2 * length):
+    for first, end in cuts(sizes, SHARD_SYMBOLS):
         start, stop = strings.bounds[[first, end]]
         transform, order = bwt.shard_transform(strings.data[start:stop], sizes[first:end])
         transforms.append(transform)
