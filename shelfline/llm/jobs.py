@@ -23,8 +23,8 @@ from shelfline.llm.near_duplicates import near_duplicate_classes
 from shelfline.llm.personal_data import PATTERNS, sanitise, span_list
 from shelfline.llm.ppm import PpmModel
 from shelfline.llm.repeated_passages import remove_repeated_passages
-from shelfline.llm.token_store import read_token_store, write_token_store
-from shelfline.session import scratch_path
+from shelfline.llm.token_store import SMALL_BATCHES, read_token_store, write_token_store
+from shelfline.session import default_settings, materialize, scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
@@ -134,7 +134,9 @@ def _checksums(ids: pa.Array) -> pa.Array:
 def token_checksums(spark: SparkSession, folder: str) -> DataFrame:
     """The place, length and CRC-32 of every document's ids, as read back from a token store."""
     checksum = F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32")
-    return tokenised(read_table(spark, folder)).select("doc_id", "start", "n_tokens", checksum)
+    stored = tokenised(read_table(spark, folder))
+    with default_settings(spark, SMALL_BATCHES):
+        return materialize(stored.select("doc_id", "start", "n_tokens", checksum))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,10 +26,16 @@ from shelfline.llm import words as w
 from shelfline.llm.batches import arrow_schema, lists, offsets, pack, ranges, slices
 from shelfline.llm.corpus import documents, parts_for, text_bytes
 from shelfline.operators.relational import look_up
+from shelfline.session import default_settings
 
 STORED = "doc_id long, shard int, offset long, n_tokens long, ids array<int>"
 SHARDS = "shard int, before long"
 
+# Spark sizes its batches for short rows. Rows of texts or ids take far less memory with these.
+SMALL_BATCHES = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 1024,
+    "spark.sql.parquet.columnarReaderBatchSize": 512,
+}
 STRINGS_PER_CALL = 64
 CACHE_SLOTS = 2**21
 WORDS_PER_STRING = 128
@@ -175,15 +181,15 @@ def write_token_store(
             written += len(ids)
 
     order = F.col("doc_id").asc_nulls_last(), "digest"
-    (
+    encoded = (
         documents(docs)
         .repartitionByRange(parts_for(docs, text_bytes(docs), shard_bytes), *order)
         .sortWithinPartitions(*order)
         .select("doc_id", "text", F.spark_partition_id().alias("shard"))
         .mapInArrow(encode_shard, STORED)
-        .write.options(**options)
-        .parquet(f"{path}/documents")
     )
+    with default_settings(docs.sparkSession, SMALL_BATCHES):
+        encoded.write.options(**options).parquet(f"{path}/documents")
     totals = _stored(docs.sparkSession, path).groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     # This window has one row per file.
     before = F.sum("total").over(Window.orderBy("shard")) - F.col("total")
