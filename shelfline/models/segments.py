@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -14,7 +12,8 @@ from shelfline.operators.relational import known, look_up
 from shelfline.session import materialize
 
 SEGMENTS = 5
-MIXES_PER_TASK = 200_000
+# The same for any number of stores and on any cluster, because the seeding depends on it.
+PARTITIONS = 16
 SEEDS = range(10)
 
 
@@ -52,7 +51,7 @@ def _assign_segments(stores: DataFrame, segments: int) -> DataFrame:
 
     # The seeding draws by position, so the mixes are laid out by their values alone.
     points = (
-        mixes.repartition(math.ceil(mix_count / MIXES_PER_TASK), "mix")
+        mixes.repartition(PARTITIONS, "mix")
         .sortWithinPartitions("mix")
         .withColumn("features", array_to_vector("mix"))
     )
