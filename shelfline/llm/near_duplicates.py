@@ -4,7 +4,9 @@ Texts that share a band of their samples are candidates, and candidates are link
 weighted Jaccard similarity reaches the threshold. Candidate pairs never become rows. They are
 compared within tiles of two bounded chunks of texts, which return only the links that join two
 classes. Crowded buckets are first tried against their most typical text, so a huge family of
-copies becomes one class in linear time and needs no tiles among its own members.
+copies becomes one class in linear time and needs no tiles among its own members. Where a crowd
+still holds several classes, its texts meet only if they share one of their rarest shingles. That
+prefix and position filter (Xiao et al., 2008) loses no link.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from shelfline.llm.blocks import Block, Blocks
 from shelfline.llm.components import components
 from shelfline.llm.corpus import documents, identified, identity
 from shelfline.llm.words import concatenated, phrases, salted, spaced_words
-from shelfline.operators.relational import look_up
+from shelfline.operators.relational import look_up, union_all
 from shelfline.session import materialize
 
 CHUNK_BYTES = 8 * 2**20
@@ -37,6 +39,7 @@ ROUNDING = 1e-6
 
 VECTORS = """node long, digest binary, total double, shared double, rarity double, size int,
     shingles binary, weights binary, bands array<long>"""
+PREFIXES = "bucket long, node long, chunk long, label long, total double, reach double"
 
 
 def shingles_of(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +67,7 @@ def _vectors(block: Block, texts: int, threshold: float, bands: int, band_size:
     """Weigh and sample the texts that can have a partner.
 
     A shingle that no other text holds adds to no intersection. So only shared shingles are stored,
-    and a text whose shared weight is below the threshold is similar to none.
+    rarest first, and a text whose shared weight is below the threshold is similar to none.
     """
     rows, keys = block.found
     codes, _ = pd.factorize(salted(keys, rows))
@@ -77,7 +80,8 @@ def _vectors(block: Block, texts: int, threshold: float, bands: int, band_size:
     sizes, total = np.bincount(rows), np.bincount(rows, weights)
     shared = np.bincount(rows, weights * (holders > 1))
     eligible = shared >= (threshold - ROUNDING) * total
-    chosen, stored = np.flatnonzero(eligible), eligible[rows] & (holders > 1)
+    chosen, stored = np.flatnonzero(eligible), np.flatnonzero(eligible[rows] & (holders > 1))
+    stored = stored[np.lexsort((keys[stored], holders[stored], rows[stored]))]
     stored_sizes = np.bincount(rows[stored], minlength=len(sizes))[chosen]
 
     bounds, spread = offsets(sizes), weighted_minhash.multipliers(bands * band_size)
@@ -139,16 +143,21 @@ def _verified(seats: DataFrame, vectors: DataFrame, threshold: float) -> DataFra
 
 
 def _memberships(vectors: DataFrame) -> DataFrame:
-    """Each ``node`` of each ``bucket`` with several ``members``, and its most ``typical`` one."""
-    rows = vectors.select("node", "rarity", F.explode("bands").alias("bucket"))
+    """Each ``node`` of each ``bucket`` with several ``members``.
+
+    Beside it stand the bucket's most ``typical`` node and the total weight of its ``lightest``.
+    """
+    rows = vectors.select("node", "rarity", "total", F.explode("bands").alias("bucket"))
     buckets = rows.groupBy("bucket").agg(
-        F.count("*").alias("members"), F.min(F.struct("rarity", "node"))["node"].alias("typical")
+        F.count("*").alias("members"),
+        F.min(F.struct("rarity", "node"))["node"].alias("typical"),
+        F.min("total").alias("lightest"),
     )
-    return look_up(rows.drop("rarity"), buckets.where("members > 1"), "bucket", "inner")
+    return look_up(rows.select("node", "bucket"), buckets.where("members > 1"), "bucket", "inner")
 
 
 def _chunks(vectors: DataFrame, members: DataFrame, chunk_texts: int) -> DataFrame:
-    """A bounded ``chunk`` for each ``node``. Nodes that buckets connect stay together."""
+    """A bounded ``chunk`` for each ``node``. A ``family`` that buckets connect stays together."""
     load = F.greatest(F.col("size") / CHUNK_BYTES, F.lit(1 / chunk_texts))
     nodes = vectors.select("node", load.alias("load"))
     # Chunks are a quarter full on average, since families are dealt to them by hash.
@@ -157,7 +166,9 @@ def _chunks(vectors: DataFrame, members: DataFrame, chunk_texts: int) -> DataFra
     families = families.withColumn("root", F.coalesce("root", "node"))
     parts = families.groupBy("root").agg(F.ceil(F.sum("load")).alias("parts"))
     chunk = F.pmod(F.xxhash64("root"), F.lit(count)) + F.pmod(F.xxhash64("node"), "parts")
-    return look_up(families, parts, "root").select("node", (chunk % count).alias("chunk"))
+    return look_up(families, parts, "root").select(
+        "node", F.col("root").alias("family"), (chunk % count).alias("chunk")
+    )
 
 
 def _seats_with_typical(crowds: DataFrame) -> DataFrame:
@@ -168,35 +179,77 @@ def _seats_with_typical(crowds: DataFrame) -> DataFrame:
     return hosts.union(visitors).withColumn("label", F.col("node"))
 
 
-def _remaining_seats(members: DataFrame) -> DataFrame:
-    """Tiles in which any two members of a bucket meet, unless both have its commonest ``label``."""
+def _contested(members: DataFrame) -> DataFrame:
+    """The members of buckets with several labels; a ``stray`` lacks the commonest ``label``."""
     labels = members.groupBy("bucket", "label").count()
     commonest = F.max(F.struct("count", "label"))["label"].alias("commonest")
     buckets = labels.groupBy("bucket").agg(commonest, F.count("*").alias("labels"))
-    mixed = buckets.where("labels > 1")
+    mixed = look_up(members, buckets.where("labels > 1"), "bucket", "inner")
     stray = (F.col("label") != F.col("commonest")).alias("stray")
-    members = materialize(
-        look_up(members, mixed, "bucket", "inner").select("bucket", "node", "chunk", "label", stray)
+    return materialize(mixed.select(*members.columns, stray))
+
+
+def _prefixes(texts: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    """A ``bucket`` for each shingle that could be the rarest that a text shares with a partner.
+
+    The two then have no more in common than the weight from that shingle on, so the partner's
+    total weight cannot exceed ``reach``.
+    """
+    keys, sizes = unpack(texts["shingles"], np.uint64)
+    weights, _ = unpack(texts["weights"], np.float32)
+    rows, passed = np.repeat(np.arange(len(texts)), sizes), np.cumsum(weights, dtype=np.float64)
+    rest = passed[offsets(sizes)[1:] - 1][rows] - passed + weights
+    total, enough = texts["total"].to_numpy()[rows], threshold - 2 * ROUNDING
+    reach = rest * (1 + 1 / enough) - total
+    early = reach >= np.maximum(enough * total, texts["lightest"].to_numpy()[rows])
+    owners = texts.select(["family", "node", "chunk", "label", "total"]).take(rows[early])
+    return pa.record_batch(
+        {
+            "bucket": salted(keys[early], owners["family"].to_numpy()).view(np.int64),
+            **{name: owners[name] for name in ("node", "chunk", "label", "total")},
+            "reach": reach[early],
+        }
     )
 
-    def meeting(some: DataFrame, others: DataFrame) -> DataFrame:
-        chunks = others.select("bucket", F.col("chunk").alias("other")).distinct()
-        return look_up(some, chunks, "bucket", "inner")
 
-    strays = members.where("stray")
-    met = meeting(strays, members).union(meeting(members.where("NOT stray"), strays))
+def _regrouped(crowds: DataFrame, vectors: DataFrame, threshold: float) -> DataFrame:
+    """The members of crowded buckets, moved to the far smaller buckets of :func:`_prefixes`."""
+    nodes = crowds.groupBy("node", "family", "chunk", "label")
+    texts = nodes.agg(F.min("lightest").alias("lightest")).join(
+        vectors.select("node", "total", "shingles", "weights"), "node"
+    )
+    prefixes = partial(_prefixes, threshold=threshold)
+    return materialize(texts.mapInArrow(lambda batches: map(prefixes, batches), PREFIXES))
+
+
+def _remaining_seats(members: DataFrame) -> DataFrame:
+    """Tiles in which the strays of a bucket meet each other and the rest of it.
+
+    A member that has a ``reach`` faces a side only if it could be similar to some text there.
+    """
+    sides = members.groupBy("bucket", F.col("stray").alias("facing")).agg(
+        F.min("total").alias("least_total"), F.max("reach").alias("most_reach")
+    )
+    hopeful = look_up(members, sides, "bucket", "inner").where(
+        "(stray OR facing) AND (reach IS NULL OR reach >= least_total AND total <= most_reach)"
+    )
+    opposite = hopeful.selectExpr("bucket", "facing AS stray", "stray AS facing", "chunk AS other")
+    met = look_up(hopeful, opposite.distinct(), ["bucket", "stray", "facing"], "inner")
     tile = F.least("chunk", "other").alias("first"), F.greatest("chunk", "other").alias("second")
     return met.select(*tile, "node", "chunk", "label")
 
 
 def _linked_texts(vectors: DataFrame, threshold: float, chunk_texts: int) -> DataFrame:
     """For the ``digest`` of each vector, the node (``root``) that stands for its class."""
-    members = materialize(_memberships(vectors))
+    members, crowded = materialize(_memberships(vectors)), F.col("members") > CROWDED * chunk_texts
     members = members.join(materialize(_chunks(vectors, members, chunk_texts)), "node")
-    crowds = members.where(F.col("members") > CROWDED * chunk_texts)
-    settled = components(_verified(_seats_with_typical(crowds), vectors, threshold))
+    settled = components(_verified(_seats_with_typical(members.where(crowded)), vectors, threshold))
+
     members = members.join(settled, "node", "left").withColumn("label", F.coalesce("root", "node"))
-    roots = components(settled.union(_verified(_remaining_seats(members), vectors, threshold)))
+    members = _contested(members.drop("root", "typical"))
+    crowds = _contested(_regrouped(members.where(crowded), vectors, threshold))
+    seats = _remaining_seats(union_all([members.where(~crowded), crowds]))
+    roots = components(settled.union(_verified(seats, vectors, threshold)))
     texts = vectors.select("node", "digest").join(roots, "node", "left")
     return texts.select("digest", F.coalesce("root", "node").alias("root"))
 

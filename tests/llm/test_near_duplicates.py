@@ -8,7 +8,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from shelfline.llm import weighted_minhash
+from shelfline.llm import near_duplicates, weighted_minhash
 from shelfline.llm.components import components
 from shelfline.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from shelfline.session import literal_rows
@@ -70,6 +70,35 @@ def test_classes_equal_brute_force(spark, chunk_texts):
     assert bag(classes, "doc_id", "class_id", "class_size") == brute_force(rows)
 
 
+def test_links_that_bypass_the_typical_text_of_a_crowd_are_found(spark):
+    base = prose(80, 200)
+    texts = [base, *(edited(base, 1 + seed % 2, seed) for seed in range(40))]
+    # These share an edit with one member of the family, or are cut shorter and shorter.
+    texts += [edited(text, 1 + seed % 2, 100 + seed) for seed, text in enumerate(texts)]
+    texts += [" ".join(base.split(" ")[:-cut]) for cut in range(15, 120, 15)]
+    rows = numbered(texts)
+    classes = near_duplicate_classes(table(spark, rows), chunk_texts=8)
+    assert bag(classes, "doc_id", "class_id", "class_size") == brute_force(rows)
+
+
+def test_families_and_strays_that_share_buckets_are_not_compared_in_pairs(spark, monkeypatch):
+    bases = [f"{prose(90, 170)} {prose(seed, 30)}" for seed in (91, 92)]
+    texts = [*bases, " ".join(bases[0].split(" ")[:-28])]
+    for number, base in enumerate(bases):
+        seeds = range(1000 * number, 1000 * number + 200)
+        texts += [edited(base, 3 if seed % 4 == 0 else 1, seed) for seed in seeds]
+    seats, verified = [], near_duplicates._verified
+
+    def counted(tiles, *args):
+        seats.append(tiles.distinct().count())
+        return verified(tiles, *args)
+
+    monkeypatch.setattr(near_duplicates, "_verified", counted)
+    classes = near_duplicate_classes(table(spark, numbered(texts)), chunk_texts=10)
+    assert bag(classes, "doc_id", "class_id", "class_size") == brute_force(numbered(texts))
+    assert seats[-1] < 2 * len(texts)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = prose(0, 300)
     rows = [(3, text, "a"), (1, edited(text, 1, 0), None), (1, edited(text, 1, 0), None)]
