@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -27,6 +27,7 @@ RECOMMENDED_SETTINGS = {
     # Join by hashing instead of sorting where every partition has been measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def build_session(
@@ -36,7 +37,11 @@ def build_session(
     builder = SparkSession.builder.appName("shelfline")
     if master:
         builder = builder.master(master)
-    return builder.config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
+    spark = builder.config(map=RECOMMENDED_SETTINGS | dict(settings or {})).getOrCreate()
+    # One machine keeps its cores, so ``listing_by_core`` can hold for the caller's queries too.
+    if is_local(spark) and spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager
@@ -52,6 +57,11 @@ def default_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
             spark.conf.unset(key)
 
 
+def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block that lists files with one task per core. Spark's own way is one per date folder."""
+    return default_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism})
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether Spark runs on this machine alone."""
     return spark.sparkContext.master.startswith("local")

@@ -72,7 +72,6 @@ def stage_files(
     listing = parts.groupBy("file_path", folder).agg(
         F.max("arrived_at").alias("arrived_at"),
         F.unix_millis(F.max("arrived_at").cast("timestamp")).alias("arrived_millis"),
-        F.count("*").alias("part_count"),
     )
     files = listing.collect()
     blank_headers = parts.where("lacks_header").withColumns(
@@ -81,7 +80,7 @@ def stage_files(
     (
         lines.unionByName(blank_headers, allowMissingColumns=True)
         .select(folder, "part", "is_data", "line_no", text.alias("line_text"))
-        .repartition(max(1, sum(file.part_count for file in files)), "folder", "part")
+        .repartition("folder", "part")
         .sortWithinPartitions("folder", "part", "is_data", "line_no")
         .drop("is_data", "line_no")
         .write.partitionBy("folder", "part")

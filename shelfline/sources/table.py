@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shelfline.feeds import ddl
-from shelfline.session import default_settings, literal_rows
+from shelfline.session import listing_by_core, literal_rows
 from shelfline.sources import catalog
 from shelfline.sources.storage import Storage
 
@@ -38,7 +38,6 @@ _WRITE_ID = {"write_id": "string"}
 _WRITE_FOLDER = re.compile(r"write_id=(\d+)-([a-z]+)-(.+)")
 _LAYOUT_FILE = "_layout.json"
 _INPUTS_FILE = "_inputs.json"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 @dataclass(frozen=True)
@@ -136,9 +135,7 @@ class Table:
         if not folders:
             return literal_rows(self.spark, [], ddl(types))
         reader = self.spark.read.schema(ddl(types)).option("basePath", self.path)
-        # Left alone, Spark starts one task per date folder just to list its files.
-        cores = self.spark.sparkContext.defaultParallelism
-        with default_settings(self.spark, {_LISTING_TASKS: cores}):
+        with listing_by_core(self.spark):
             return reader.parquet(*folders).select(*types)
 
     def read_stream(self, **options: object) -> DataFrame:
