@@ -28,7 +28,7 @@ def _check(feed: Feed, name: str, text: Column, applies: Column | bool = True) -
     return _Check(name, text, unreadable & applies)
 
 
-def _checks(feed: Feed, sheet: Sheet = USUAL_SHEET) -> list[_Check]:
+def _checks(feed: Feed, sheet: Sheet) -> list[_Check]:
     """The conversions that a raw row goes through. A shifted delivery's date is in ``carrier``."""
     if feed is DELIVERIES:
         name = "actual_delivery_date"
@@ -48,9 +48,9 @@ def failure_counters(feed: Feed, sheet: Sheet = USUAL_SHEET) -> list[Column]:
     ]
 
 
-def failing_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+def failing_rows(raw: DataFrame, feed: Feed, sheet: Sheet = USUAL_SHEET) -> DataFrame:
     """The raw rows that hold an unreadable value, whole, with a list of their ``failures``."""
-    checks = _checks(feed)
+    checks = _checks(feed, sheet)
     failures = [
         F.when(failed, F.struct(F.lit(name).alias("column_name"), text.alias("raw_value")))
         for name, text, failed in checks

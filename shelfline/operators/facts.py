@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfline.feeds import DELIVERIES, INVENTORY, ORDERS
-from shelfline.functions.dispatch import has_shifted_content
+from shelfline.functions.dispatch import USUAL_SHEET, Sheet, has_shifted_content
 from shelfline.functions.parsing import mixed_date
 from shelfline.functions.rules import canonical_name, is_on_time
 from shelfline.operators.refine import ORDER_DATES, move_back, typed, typed_recency
@@ -52,18 +52,18 @@ def order_fact(raw: DataFrame, up_to: str | None = None) -> DataFrame:
     return current_orders(raw, _up_to(ORDERS.recency, up_to)).select(*_up_to(ORDERS.columns, up_to))
 
 
-def current_deliveries(raw: DataFrame) -> DataFrame:
+def current_deliveries(raw: DataFrame, sheet: Sheet = USUAL_SHEET) -> DataFrame:
     """Each delivery's newest row, realigned and typed, with the ``recency`` that ranked it."""
     true_id = F.when(F.col("was_shifted"), F.col("order_id")).otherwise(F.col("delivery_id"))
-    keyed = raw.withColumn("was_shifted", has_shifted_content()).withColumn("true_id", true_id)
+    keyed = raw.withColumn("was_shifted", has_shifted_content(sheet)).withColumn("true_id", true_id)
     newest = latest_per_key(keyed.where(known("true_id")), ["true_id"], DELIVERIES.recency)
     ranked = newest.withColumn("recency", F.struct(*DELIVERIES.recency))
     return typed(move_back(ranked), DELIVERIES).select(*DELIVERY_FACT_COLUMNS, "recency")
 
 
-def delivery_fact(raw: DataFrame) -> DataFrame:
+def delivery_fact(raw: DataFrame, sheet: Sheet = USUAL_SHEET) -> DataFrame:
     """One row per delivery. Shifted rows are told by their content, so that none is lost."""
-    return current_deliveries(raw).select(*DELIVERY_FACT_COLUMNS)
+    return current_deliveries(raw, sheet).select(*DELIVERY_FACT_COLUMNS)
 
 
 def usable_counts(raw: DataFrame) -> DataFrame:

@@ -42,11 +42,11 @@ def is_dropped_delivery(sheet: Sheet = USUAL_SHEET) -> Column:
     return ~(is_aligned_line(sheet) | is_shifted_line(sheet))
 
 
-def _flaws() -> dict[Feed, dict[str, Column]]:
+def _flaws(sheet: Sheet) -> dict[Feed, dict[str, Column]]:
     order_date, stock = F.col("order_date"), F.col("quantity_on_hand")
     ambiguous = parsing.is_ambiguous_date(order_date)
     unread = order_date.isNotNull() & parsing.mixed_date(order_date).isNull()
-    sent_without_status = F.col("delivery_status").isNull() & is_aligned_line()
+    sent_without_status = F.col("delivery_status").isNull() & is_aligned_line(sheet)
     return {
         ORDERS: {
             "order_date_missing": order_date.isNull(),
@@ -55,9 +55,9 @@ def _flaws() -> dict[Feed, dict[str, Column]]:
             "quantity_negative": parsing.whole_number(F.col("quantity_ordered")) < 0,
         },
         DELIVERIES: {
-            "delivery_realigned": is_shifted_line(),
-            "delivery_dropped": is_dropped_delivery(),
-            "delivery_status_missing": is_shifted_line() | sent_without_status,
+            "delivery_realigned": is_shifted_line(sheet),
+            "delivery_dropped": is_dropped_delivery(sheet),
+            "delivery_status_missing": is_shifted_line(sheet) | sent_without_status,
         },
         INVENTORY: {
             "stock_wala": stock == parsing.NONE_LEFT,
@@ -70,7 +70,7 @@ def _flaws() -> dict[Feed, dict[str, Column]]:
     }
 
 
-def flaw_counts(raw: Mapping[Feed, DataFrame]) -> DataFrame:
+def flaw_counts(raw: Mapping[Feed, DataFrame], sheet: Sheet = USUAL_SHEET) -> DataFrame:
     """How many rows of each load date have each known flaw, from one scan per feed."""
     return union_all(
         raw[feed]
@@ -80,7 +80,7 @@ def flaw_counts(raw: Mapping[Feed, DataFrame]) -> DataFrame:
             *(F.count_if(test).alias(name) for name, test in flaws.items()),
         )
         .unpivot(["ingest_date", "row_count"], list(flaws), "check_name", "flagged_count")
-        for feed, flaws in _flaws().items()
+        for feed, flaws in _flaws(sheet).items()
     ).select("check_name", "ingest_date", "row_count", "flagged_count")
 
 
@@ -167,15 +167,18 @@ def date_suggestions(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def dropped_deliveries(raw: DataFrame) -> DataFrame:
-    """The raw deliveries that realigning by line number loses or doubles, with the reason."""
+def dropped_deliveries(raw: DataFrame, sheet: Sheet = USUAL_SHEET) -> DataFrame:
+    """The raw deliveries that realigning by line number loses or doubles, with the reason.
+
+    In the names of the reasons, 200 stands for the last aligned line of any sheet.
+    """
     reason = (
-        F.when(is_aligned_line(), "DOUBLED")
-        .when(line_number("delivery_id").isNotNull(), "ALIGNED_ABOVE_200")
-        .when(line_number("order_id").isNotNull(), "SHIFTED_UP_TO_200")
+        F.when(is_aligned_line(sheet), "DOUBLED")
+        .when(line_number("delivery_id", sheet).isNotNull(), "ALIGNED_ABOVE_200")
+        .when(line_number("order_id", sheet).isNotNull(), "SHIFTED_UP_TO_200")
         .otherwise("NO_NUMBER")
     )
-    return raw.where(is_aligned_line() == is_shifted_line()).select(
+    return raw.where(is_aligned_line(sheet) == is_shifted_line(sheet)).select(
         *DELIVERIES.columns, "ingest_date", reason.alias("reason")
     )
 

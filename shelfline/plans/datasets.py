@@ -13,6 +13,7 @@ from shelfline.operators.csv_load import parse_feed, without_files_of
 from shelfline.operators.refine import refine
 from shelfline.sources.inputs import Source, read_landing_lines, read_raw, read_receipts
 from shelfline.sources.intake import is_up_to_date
+from shelfline.sources.sheets import sheet_of
 from shelfline.sources.warehouse import Warehouse
 
 
@@ -42,7 +43,7 @@ class Datasets:
 
     def refined(self, feed: Feed, *carried: str) -> DataFrame:
         """A feed's refined table, followed by any ``carried`` columns of its raw rows."""
-        rows = refine(self.raw(feed), feed, *carried)
+        rows = refine(self.raw(feed), feed, *carried, sheet=sheet_of(self.source))
         if carried:
             return rows
         rows = self._stored_or(rows, feed, "refined", feed.name)
@@ -57,7 +58,7 @@ class Datasets:
         return self._stored_or(rows, ORDERS, "marts", "order_fact")
 
     def delivery_fact(self) -> DataFrame:
-        rows = facts.delivery_fact(self.raw(DELIVERIES))
+        rows = facts.delivery_fact(self.raw(DELIVERIES), sheet_of(self.source))
         return self._stored_or(rows, DELIVERIES, "marts", "delivery_fact")
 
     def inventory_fact(self) -> DataFrame:

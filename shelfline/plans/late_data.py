@@ -21,7 +21,7 @@ from shelfline.operators.profiling import labelled
 from shelfline.operators.relational import union_all
 from shelfline.operators.views import STORE_SKU_METRICS
 from shelfline.plans.datasets import Datasets
-from shelfline.plans.marts import VERSIONED, rebuild_versions
+from shelfline.plans.marts import VERSIONED, current_versions, rebuild_versions
 from shelfline.plans.refined_layer import update_refined_tables
 from shelfline.session import materialize
 from shelfline.sources.inputs import Source, raw_version
@@ -68,14 +68,14 @@ def _touched_dates(winners: DataFrame, day: str) -> list[date | None]:
 
 
 def _merge(
-    table: Table, feed: Feed, raw: DataFrame, tag: str | None = None, inputs: Inputs | None = None
+    table: Table, feed: Feed, new: DataFrame, tag: str | None = None, inputs: Inputs | None = None
 ) -> DataFrame:
-    """Merge the raw rows that outrank the stored ones; return their keys and ``merge_action``.
+    """Merge the new rows that outrank the stored ones; return their keys and ``merge_action``.
 
     In a partitioned table, only the dates that gain or lose a row are rewritten.
     """
     kind, stored = VERSIONED[feed], table.read()
-    changes = materialize(kind.current(raw))
+    changes = materialize(new)
     winners = materialize(
         winning_changes(stored, changes, kind.keys, kind.precedence, kind.values, kind.derived)
     )
@@ -101,15 +101,18 @@ def update_versions(source: Source, warehouse: Warehouse, feed: Feed) -> Table:
         if intake.restart:
             rebuild_versions(source, warehouse, feed)
         else:
-            _merge(table, feed, intake.rows, raw_version(source, warehouse, feed), intake.inputs)
+            new = current_versions(intake.rows, source, warehouse, feed)
+            _merge(table, feed, new, raw_version(source, warehouse, feed), intake.inputs)
     return table
 
 
 def _upsert(
     spark: SparkSession, source: Source, warehouse: Warehouse | None, feed: Feed
 ) -> DataFrame:
-    table = update_versions(source, warehouse or Warehouse.scratch(spark), feed)
-    kind, actions = VERSIONED[feed], _merge(table, feed, Datasets(spark, source).landed(feed))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    table = update_versions(source, warehouse, feed)
+    new = current_versions(Datasets(spark, source).landed(feed), source, warehouse, feed)
+    kind, actions = VERSIONED[feed], _merge(table, feed, new)
     merged = join_on_keys(table.read().select(*kind.columns), actions, kind.keys, "left")
     return merged.fillna({"merge_action": "UNCHANGED"})
 

@@ -15,6 +15,7 @@ from shelfline.operators.reliability import store_on_time_rate
 from shelfline.plans.datasets import Datasets
 from shelfline.sources.inputs import Source, raw_version
 from shelfline.sources.intake import all_rows
+from shelfline.sources.sheets import sheet_of
 from shelfline.sources.table import Layout, Table
 from shelfline.sources.warehouse import Warehouse
 
@@ -29,7 +30,7 @@ class Versioned:
 
     name: str
     layout: Layout
-    current: Callable[[DataFrame], DataFrame]
+    current: Callable[..., DataFrame]
     keys: Sequence[str]
     precedence: Sequence[str]
     columns: Sequence[str]
@@ -75,11 +76,18 @@ VERSIONED = {
 }
 
 
+def current_versions(raw: DataFrame, source: Source, warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """The rows that some raw rows of a feed give in its versioned table."""
+    options = {"sheet": sheet_of(warehouse, source)} if feed is DELIVERIES else {}
+    return VERSIONED[feed].current(raw, **options)
+
+
 def rebuild_versions(source: Source, warehouse: Warehouse, feed: Feed) -> DataFrame:
     """Replace a feed's versioned table from all its raw rows, and return it as stored."""
     kind, intake = VERSIONED[feed], all_rows(warehouse.spark, source, feed)
     table, tag = kind.table(warehouse), raw_version(source, warehouse, feed)
-    table.publish(table.stage(kind.current(intake.rows)), tag=tag, inputs=intake.inputs)
+    rows = current_versions(intake.rows, source, warehouse, feed)
+    table.publish(table.stage(rows), tag=tag, inputs=intake.inputs)
     return table.read().select(*kind.columns)
 
 

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from shelfline.feeds import DAILY_FEEDS, DELIVERIES, FEEDS, ORDERS, Feed
 from shelfline.operators import cast_failures, csv_load, profiling, quality, reliability, sketches
+from shelfline.operators.refine import refine
 from shelfline.operators.relational import union_all
 from shelfline.plans.datasets import Datasets
 from shelfline.session import concurrently
 from shelfline.sources.inputs import Source, read_landing_lines
+from shelfline.sources.sheets import sheet_of
 from shelfline.sources.warehouse import Warehouse
 
 
@@ -105,10 +107,10 @@ def cast_failure_quarantine(
     ``quarantine.unreadable_orders`` and its like. One row per column and text.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    data = Datasets(spark, source)
+    data, sheet = Datasets(spark, source), sheet_of(warehouse, source)
 
     def quarantine(feed: Feed) -> DataFrame:
-        failing = cast_failures.failing_rows(data.raw(feed), feed)
+        failing = cast_failures.failing_rows(data.raw(feed), feed, sheet)
         return warehouse.save("quarantine", f"unreadable_{feed.name}", failing)
 
     return cast_failures.failure_summary(concurrently(spark, quarantine, FEEDS))
@@ -122,7 +124,7 @@ def data_quality_report(
     ``monitoring.data_quality`` has one row per check and load date, also where nothing was found.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    flaws = quality.flaw_counts(Datasets(spark, source).raw_feeds())
+    flaws = quality.flaw_counts(Datasets(spark, source).raw_feeds(), sheet_of(warehouse, source))
     return warehouse.save("monitoring", "data_quality", flaws)
 
 
@@ -171,7 +173,8 @@ def dropped_delivery_report(
     ``quarantine.dropped_deliveries`` gets each raw row that came out twice or not at all, and why.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    dropped = quality.dropped_deliveries(Datasets(spark, source).raw(DELIVERIES))
+    raw = Datasets(spark, source).raw(DELIVERIES)
+    dropped = quality.dropped_deliveries(raw, sheet_of(warehouse, source))
     return warehouse.save("quarantine", "dropped_deliveries", dropped)
 
 
@@ -184,8 +187,8 @@ def missing_status_report(
     ``quarantine.deliveries_without_status``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    data = Datasets(spark, source)
-    deliveries = data.refined(DELIVERIES, "was_shifted")
+    data, sheet = Datasets(spark, source), sheet_of(warehouse, source)
+    deliveries = refine(data.raw(DELIVERIES), DELIVERIES, "was_shifted", sheet=sheet)
     without_status = deliveries.where(F.col("delivery_status").isNull())
     warehouse.save("quarantine", "deliveries_without_status", without_status)
     return reliability.missing_statuses(data.refined(ORDERS), deliveries)

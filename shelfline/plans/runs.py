@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfline.feeds import FEEDS, Feed
-from shelfline.functions.dispatch import USUAL_SHEET, Sheet
+from shelfline.functions.dispatch import Sheet
 from shelfline.operators.profiling import key_uniqueness
 from shelfline.operators.relational import union_all
 from shelfline.operators.schemas import require_schema
@@ -92,7 +92,7 @@ def _load_raw(landing_dir: str, warehouse: Warehouse, backlog: Source | None) ->
     return _check_keys(warehouse, "raw", tables)
 
 
-def _refine(warehouse: Warehouse, strict: bool, sheet: Sheet) -> int:
+def _refine(warehouse: Warehouse, strict: bool, sheet: Sheet | None) -> int:
     tables = update_refined_tables(warehouse, warehouse, strict=strict, sheet=sheet)
     require_refined_schemas(tables)
     return _check_keys(warehouse, "refined", tables)
@@ -120,7 +120,7 @@ def run_warehouse(
     backlog: Source | None = None,
     run_id: str | None = None,
     strict: bool = False,
-    sheet: Sheet = USUAL_SHEET,
+    sheet: Sheet | None = None,
 ) -> str:
     """Load the new files, refine their rows and publish the views. Returns the run's id.
 
@@ -128,7 +128,8 @@ def run_warehouse(
     resumed and otherwise a new one begins. ``backlog`` holds rows that were loaded before this
     warehouse existed; they are copied in once. A failed stage is recorded, raises ``StageFailed``
     and leaves the last reports as they were. Only new rows are read, also for the key counts in
-    ``monitoring.raw_load_keys`` and ``monitoring.refined_load_keys``.
+    ``monitoring.raw_load_keys`` and ``monitoring.refined_load_keys``. A ``sheet`` holds for the
+    deliveries of this run and of all later jobs on the warehouse.
     """
     steps: dict[str, Callable[[], int | None]] = {
         "raw": lambda: _load_raw(landing_dir, warehouse, backlog),

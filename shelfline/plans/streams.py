@@ -17,6 +17,7 @@ from shelfline.operators.profiling import labelled
 from shelfline.operators.relational import known, union_all
 from shelfline.sources.archive import land, stage_files
 from shelfline.sources.inputs import Source, read_landing_lines, stream_raw
+from shelfline.sources.sheets import sheet_of
 from shelfline.sources.warehouse import Warehouse
 from shelfline.streaming import deliveries, inventory, orders, quality
 from shelfline.streaming.file_pickup import pick_up_files, raw_tables
@@ -86,9 +87,8 @@ def stream_order_delivery_match(
     was, and whether the delivery was on time.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    return deliveries.match_deliveries(
-        stream_raw(spark, source, ORDERS), stream_raw(spark, source, DELIVERIES), warehouse
-    )
+    streams = stream_raw(spark, source, ORDERS), stream_raw(spark, source, DELIVERIES)
+    return deliveries.match_deliveries(*streams, warehouse, sheet_of(warehouse, source))
 
 
 def stream_missing_delivery_alerts(
@@ -100,9 +100,8 @@ def stream_missing_delivery_alerts(
     it. Orders with rows out of turn are listed in ``monitoring.late_order_records``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    return deliveries.alert_missing_deliveries(
-        stream_raw(spark, source, ORDERS), stream_raw(spark, source, DELIVERIES), warehouse
-    )
+    streams = stream_raw(spark, source, ORDERS), stream_raw(spark, source, DELIVERIES)
+    return deliveries.alert_missing_deliveries(*streams, warehouse, sheet_of(warehouse, source))
 
 
 def stream_inventory_position(
@@ -139,4 +138,4 @@ def stream_quality_monitor(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     streams = {feed: stream_raw(spark, source, feed) for feed in DAILY_FEEDS}
-    return quality.monitor_quality(streams, warehouse)
+    return quality.monitor_quality(streams, warehouse, sheet_of(warehouse, source))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfline.feeds import DELIVERIES
-from shelfline.functions.dispatch import is_aligned_line, is_shifted_line
+from shelfline.functions.dispatch import USUAL_SHEET, Sheet, is_aligned_line, is_shifted_line
 from shelfline.functions.parsing import moment
 from shelfline.functions.rules import is_delivered, is_on_time
 from shelfline.operators.refine import refine
@@ -62,7 +62,10 @@ def _pair_up(order_side: DataFrame, delivery_side: DataFrame) -> DataFrame:
 
 
 def match_deliveries(
-    raw_orders: DataFrame, raw_deliveries: DataFrame, warehouse: Warehouse
+    raw_orders: DataFrame,
+    raw_deliveries: DataFrame,
+    warehouse: Warehouse,
+    sheet: Sheet = USUAL_SHEET,
 ) -> DataFrame:
     """Match deliveries with orders that arrive within ``MATCH_WINDOW``, whichever comes first.
 
@@ -71,7 +74,8 @@ def match_deliveries(
     batch is joined with the weeks within its reach, where Spark is free to split a hot key. A row
     that is sent again finds its match again, so the view that is returned merges these findings.
     """
-    deliveries = refine(raw_deliveries, DELIVERIES, "arrived_at").where(known("delivery_status"))
+    deliveries = refine(raw_deliveries, DELIVERIES, "arrived_at", sheet=sheet)
+    deliveries = deliveries.where(known("delivery_status"))
     on_time = is_on_time().alias("on_time")
     events = union_all(
         [
@@ -122,7 +126,10 @@ def _clocks(*parts: DataFrame) -> DataFrame:
 
 
 def alert_missing_deliveries(
-    raw_orders: DataFrame, raw_deliveries: DataFrame, warehouse: Warehouse
+    raw_orders: DataFrame,
+    raw_deliveries: DataFrame,
+    warehouse: Warehouse,
+    sheet: Sheet = USUAL_SHEET,
 ) -> DataFrame:
     """Alert once for each order reported delivered whose delivery record doesn't come in time.
 
@@ -139,8 +146,8 @@ def alert_missing_deliveries(
     judged = _clocks(progress.read()).first()
     # A delivery row that refinement drops names no order, but still moves its feed's clock.
     readings = F.array(
-        F.when(is_aligned_line(), F.col("order_id")),
-        F.when(is_shifted_line(), F.col("actual_delivery_date")),
+        F.when(is_aligned_line(sheet), F.col("order_id")),
+        F.when(is_shifted_line(sheet), F.col("actual_delivery_date")),
     )
     reported = F.when(is_delivered(), F.col("order_id"))
     delivered = F.explode_outer(F.array_compact(readings))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.feeds import DELIVERIES, INVENTORY, ORDERS, Feed
-from shelfline.functions.dispatch import is_aligned_line, is_shifted_line
+from shelfline.functions.dispatch import USUAL_SHEET, Sheet, is_aligned_line, is_shifted_line
 from shelfline.functions.parsing import mixed_date, stock_count
 from shelfline.operators.profiling import labelled
 from shelfline.operators.relational import share, union_all
@@ -18,10 +18,10 @@ from shelfline.streaming.runner import run_stream
 WINDOW_DAYS = 7
 
 
-def _flaws() -> dict[Feed, Column]:
+def _flaws(sheet: Sheet) -> dict[Feed, Column]:
     return {
         ORDERS: mixed_date(F.col("order_date")).isNull(),
-        DELIVERIES: is_shifted_line() | ~is_aligned_line(),
+        DELIVERIES: is_shifted_line(sheet) | ~is_aligned_line(sheet),
         INVENTORY: stock_count(F.col("quantity_on_hand")).isNull(),
     }
 
@@ -36,13 +36,15 @@ def _sliding_windows(daily: DataFrame) -> DataFrame:
     )
 
 
-def monitor_quality(raw: Mapping[Feed, DataFrame], warehouse: Warehouse) -> DataFrame:
+def monitor_quality(
+    raw: Mapping[Feed, DataFrame], warehouse: Warehouse, sheet: Sheet = USUAL_SHEET
+) -> DataFrame:
     """Keep the rows and the flawed rows of each feed over a week that slides by the day.
 
     Rows are counted once, under their day of arrival, and the windows are summed from the days.
     The state is one row per feed and day, so no watermark is needed and no row is ever too late.
     """
-    flaws = _flaws()
+    flaws = _flaws(sheet)
     day = F.col("arrived_at").cast("date").alias("day")
     daily = (
         union_all(

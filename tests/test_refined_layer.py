@@ -11,7 +11,7 @@ from shelfline.functions.dispatch import Sheet
 from shelfline.operators.quality import dropped_deliveries
 from shelfline.operators.refine import refine
 from shelfline.operators.schemas import SchemaMismatch
-from shelfline.plans import quality, refined_layer
+from shelfline.plans import late_data, marts, quality, refined_layer, streams
 from tests.comparing import assert_same_rows, sql_rows, values
 from tests.rows import add_rows, count, day, delivery, order, product, raw_frame, store
 
@@ -58,6 +58,28 @@ def test_another_export_has_its_own_prefix_and_sheet_length(spark, warehouse, tm
     assert_same_rows(losses.select("subject", "lost_count"), [("dropped_rows", 3)])
 
 
+def test_later_jobs_keep_to_the_sheet_that_the_warehouse_was_refined_with(
+    spark, warehouse, tmp_path
+):
+    source = add_rows(tmp_path, raw_deliveries=[delivery("D.50"), shifted("D.51")])
+    refined_layer.refine_deliveries(spark, source, warehouse, sheet=Sheet("D.", 50))
+    assert marts.delivery_fact(spark, source, warehouse).count() == 2
+    add_rows(tmp_path, raw_deliveries=[shifted("D.52")])
+
+    ids = [("D.50",), ("D.51",), ("D.52",)]
+    refined = refined_layer.update_refined_tables(source, warehouse, [DELIVERIES])[DELIVERIES]
+    assert_same_rows(refined.read().select("delivery_id"), ids)
+    facts = late_data.deliveries_upsert(spark, source, warehouse)
+    assert_same_rows(facts.select("delivery_id"), ids)
+    assert quality.dropped_delivery_report(spark, source, warehouse).count() == 0
+    flaws = quality.data_quality_report(spark, source, warehouse).where("flagged_count > 0")
+    assert_same_rows(
+        flaws.select("check_name", "flagged_count"),
+        [("delivery_realigned", 2), ("delivery_status_missing", 2)],
+    )
+    assert streams.stream_quality_monitor(spark, source, warehouse).first().flawed_count == 2
+
+
 def test_the_store_record_with_the_latest_opening_date_is_kept(spark):
     rows = [
         store("by date", opened_date="2020-9-1", on=9),
