@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.session import materialize
+
 
 def whole_text(column: str = "text") -> Column:
     """A text that is never null, with a replacement mark for any bytes that are not UTF-8."""
@@ -40,8 +42,12 @@ def identified(docs: DataFrame, *more: str) -> DataFrame:
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` with all its columns, less those that ``rejected`` names by id and digest."""
-    return identified(docs).join(rejected.select(identity()), "identity", "anti").select("row.*")
+    """``docs`` with all its columns, less those that ``rejected`` names by id and digest.
+
+    The names are stored first. Spark then knows their size, and moves no text if they are few.
+    """
+    names = materialize(rejected.select("doc_id", "digest")).select(identity())
+    return identified(docs).join(names, "identity", "anti").select("row.*")
 
 
 def text_bytes(docs: DataFrame) -> int:

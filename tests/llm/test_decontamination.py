@@ -75,3 +75,9 @@ def test_only_the_leaking_text_of_a_reused_id_goes(spark):
     assert bag(kept, "doc_id", "text", "source") == Counter([rows[1], rows[3]])
     assert decontaminate(docs, benchmark.limit(0)).count() == 4
     assert decontaminate(table(spark, []), benchmark).count() == 0
+
+
+def test_dropping_a_few_leaks_shuffles_no_text(spark):
+    benchmark = literal_rows(spark, [(1, prose(1, 30))], "item_id long, text string")
+    kept = decontaminate(table(spark, numbered([prose(1, 30), prose(2)])), benchmark)
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
