@@ -133,6 +133,7 @@ def _finds(batch: pa.RecordBatch, shard: dict, vocabulary: pd.Index, min_score:
 
 
 def _search(docs: DataFrame, shard: dict[str, np.ndarray], min_score: float) -> DataFrame:
+    """Store the finds of one shard, so that executors can let go of it before they get the next."""
     shared, target = docs.sparkSession.sparkContext.broadcast(shard), arrow_schema(FINDS)
 
     def search(batches):
@@ -140,7 +141,10 @@ def _search(docs: DataFrame, shard: dict[str, np.ndarray], min_score: float) ->
         for batch in slices(batches):
             yield pa.record_batch(_finds(batch, shared.value, vocabulary, min_score), schema=target)
 
-    return documents(docs).mapInArrow(search, FINDS)
+    try:
+        return materialize(documents(docs).mapInArrow(search, FINDS))
+    finally:
+        shared.destroy()
 
 
 def find_benchmark_overlaps(
@@ -163,7 +167,8 @@ def find_benchmark_overlaps(
     and punctuation are ignored, and repeated rows on either side count once.
 
     The corpus is never shuffled. The index is broadcast in shards of about ``shard_words`` words,
-    some 50 bytes each, and the corpus is read once per shard. The result does not depend on that.
+    some 50 bytes each, one shard at a time, and the corpus is read once per shard. The result does
+    not depend on that.
     """
     items = _items(benchmark, question, answer, max(min_words, 1))
     units, words = items.agg(F.sum(F.ceil(F.col("size") / UNIT_WORDS)), F.sum("size")).first()
