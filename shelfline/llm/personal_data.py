@@ -1,6 +1,6 @@
-"""Removing personal data, and the words around it that would give it away.
+"""Removing personal data, and the other words of a document that would give it away.
 
-Patterns find the protected entities. Masking them is not enough if a word beside one, such as a
+Patterns find the protected entities. Masking one is not enough if a word of its document, such as a
 rare surname, is hardly ever seen without it. Following Sánchez and Batet (2016), the disclosure of
 a term is its pointwise mutual information with the entity, as a share of the entity's information
 content. Both are estimated from the number of documents that hold them, in the whole corpus.
@@ -8,7 +8,6 @@ content. Both are estimated from the number of documents that hold them, in the
 
 from __future__ import annotations
 
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +18,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.batches import Columns, count_keys, map_slices, ranges
+from shelfline.llm.batches import Columns, count_keys, lists, map_slices
 from shelfline.llm.corpus import documents, identity
 from shelfline.llm.words import (
     Text,
@@ -47,7 +46,7 @@ MAY_HOLD_ENTITY = "[@0-9]"
 # A term is generalised to so many of its first bytes, rounded up to whole characters.
 STEM_BYTES = 3
 
-CONTEXTS = "doc_id long, digest binary, entity long, term long, stem long"
+CONTENTS = "document long, copies long, entities array<long>, terms array<long>, stems array<long>"
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 RESULT = f"doc_id long, text string, spans {SPANS}"
 
@@ -116,45 +115,75 @@ class _Reading:
             for places in (text.bounds, words.starts, words.ends, stem_ends)
         )
         mentions = [(row, *span[1:]) for row, own in enumerate(self.entities) for span in own]
-        self.mention_rows, *spans = np.array(mentions, np.int64).reshape(-1, 3).T
-        self.mention_starts, self.mention_ends = spans + self.bounds[self.mention_rows]
+        rows, *spans = np.array(mentions, np.int64).reshape(-1, 3).T
 
-        masked = np.flatnonzero(covered(self.mention_starts, self.mention_ends, self.bounds[-1]))
+        masked = np.flatnonzero(covered(*(spans + self.bounds[rows]), self.bounds[-1]))
         free = np.searchsorted(masked, starts) == np.searchsorted(masked, ends)
         self.starts, self.ends, self.stem_ends = starts[free], ends[free], stem_ends[free]
         self.terms, self.stems = words.hashes[free].view(np.int64), stems[free].view(np.int64)
         self.first_words = np.searchsorted(self.starts, self.bounds)
 
 
-def _contexts(batch: pa.RecordBatch, reach: int) -> Columns:
-    """Each entity of a document with each term near it, and once with no term."""
-    reading = _Reading(batch["text"])
-    values = np.array([value for own in reading.entities for value in own.values()], object)
-    rows, following = reading.mention_rows, np.searchsorted(reading.starts, reading.mention_starts)
-    firsts = np.maximum(following - reach, reading.first_words[rows])
-    counts = np.minimum(following + reach, reading.first_words[rows + 1]) - firsts
-    mentions, words = np.repeat(np.arange(len(rows)), counts + 1), ranges(firsts, counts + 1)
-    words = pa.array(words, mask=words == (firsts + counts)[mentions])
+def _contents(batch: pa.RecordBatch) -> Columns:
+    """The distinct entities and terms of each document that holds an entity.
+
+    Words within an entity are terms too, as they are in the counts of the whole corpus.
+    """
+    entities = [set(find_entities(text).values()) for text in batch["text"].to_pylist()]
+    values = np.array([value for own in entities for value in own], object)
+    sizes = np.array(list(map(len, entities)))
+    batch = batch.filter(sizes > 0)
+    _, words, _, stems = _terms(batch["text"])
+    firsts = ~pd.Index(salted(words.hashes, words.rows)).duplicated()
+    counts = np.bincount(words.rows[firsts], minlength=len(batch))
     return {
-        "doc_id": batch["doc_id"].take(rows[mentions]),
-        "digest": batch["digest"].take(rows[mentions]),
-        "entity": pd.util.hash_array(values).view(np.int64)[mentions],
-        "term": pa.array(reading.terms).take(words),
-        "stem": pa.array(reading.stems).take(words),
+        "document": batch["document"],
+        "copies": batch["copies"],
+        "entities": lists(pd.util.hash_array(values).view(np.int64), sizes[sizes > 0]),
+        "terms": lists(words.hashes[firsts].view(np.int64), counts),
+        "stems": lists(stems[firsts].view(np.int64), counts),
     }
 
 
-def _disclosures(contexts: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``disclosure`` of each term or stem (``key``) about each ``entity`` it is seen near."""
-    seen = contexts.select("identity", "copies", "entity", F.explode(F.array("term", "stem")))
-    pairs = seen.distinct().groupBy("entity", F.col("col").alias("key"))
-    pairs = pairs.agg(F.sum("copies").alias("together"))
-    entities = pairs.where("key IS NULL").select("entity", F.col("together").alias("mentions"))
-    counts = look_up(pairs, count_keys(rows, _held_terms), "key", "inner")
-    information = F.log(rows.count() / F.col("mentions"))
-    mutual = information + F.log(F.col("together") / F.col("count"))
-    disclosure = F.try_divide(mutual, information).alias("disclosure")
-    return look_up(counts, entities, "entity").select("entity", "key", disclosure)
+def _entities(contents: DataFrame) -> DataFrame:
+    """Each ``entity`` of a document, with the number of rows that hold it (``mentions``).
+
+    Entities of just the same documents are disclosed by the same terms, and stand as one. A list
+    of addresses therefore does not pair each of its addresses with each of its names.
+    """
+    held = contents.select("document", "copies", F.explode("entities").alias("value"))
+    entities = held.groupBy("value").agg(
+        F.bit_xor(F.xxhash64("document")).alias("entity"), F.sum("copies").alias("mentions")
+    )
+    return look_up(held, entities, "value").drop("value").distinct()
+
+
+def _disclosure(together: str, total: int) -> Column:
+    """The disclosure of a key that ``count`` of ``total`` rows hold, so many with the entity."""
+    information = F.log(total / F.col("mentions"))
+    return F.try_divide(information + F.log(F.col(together) / F.col("count")), information)
+
+
+def _contexts(contents: DataFrame, counts: DataFrame, total: int, limit: float) -> DataFrame:
+    """Each entity of a document with each of its terms that could reach the ``limit``.
+
+    A term cannot if it would fall short even in every document of the entity. Nor can its stem,
+    which is at least as frequent, so the stems that matter keep all their occurrences.
+    """
+    terms = F.inline(F.arrays_zip("terms", "stems")).alias("term", "stem")
+    terms = contents.select("document", terms)
+    terms = look_up(terms, counts.withColumnRenamed("key", "term"), "term", "inner")
+    pairs = terms.join(materialize(_entities(contents)), "document")
+    return pairs.where(_disclosure("mentions", total) >= limit).drop("count")
+
+
+def _disclosures(contexts: DataFrame, counts: DataFrame, total: int) -> DataFrame:
+    """The ``disclosure`` of each term or stem (``key``) about each ``entity`` it is seen with."""
+    keys = F.explode(F.array("term", "stem")).alias("key")
+    seen = contexts.select("document", "copies", "entity", "mentions", keys).distinct()
+    pairs = seen.groupBy("entity", "mentions", "key").agg(F.sum("copies").alias("together"))
+    disclosure = _disclosure("together", total).alias("disclosure")
+    return look_up(pairs, counts, "key", "inner").select("entity", "key", disclosure)
 
 
 def _verdicts(contexts: DataFrame, risky: DataFrame) -> DataFrame:
@@ -163,7 +192,7 @@ def _verdicts(contexts: DataFrame, risky: DataFrame) -> DataFrame:
     stems = risky.select("entity", F.col("key").alias("stem"), F.lit(True).alias("risky_stem"))
     found = look_up(contexts, terms, ["entity", "term"], "inner")
     found = look_up(found, stems, ["entity", "stem"])
-    return found.groupBy("identity").agg(
+    return found.groupBy("document").agg(
         F.collect_set("term").alias("revealing"),
         F.collect_set(F.when(F.col("risky_stem"), F.col("term"))).alias("to_remove"),
     )
@@ -199,11 +228,11 @@ def _sanitised(batch: pa.RecordBatch) -> Columns:
     return {"doc_id": batch["doc_id"], "text": texts, "spans": spans}
 
 
-def sanitise(docs: DataFrame, max_disclosure: float = 0.8, context_words: int = 8) -> DataFrame:
+def sanitise(docs: DataFrame, max_disclosure: float = 0.8) -> DataFrame:
     """For every row ``doc_id``, the sanitised ``text`` and the ``spans`` that were replaced.
 
     Email addresses, IP addresses, card numbers and phone numbers become a tag such as ``[EMAIL]``.
-    A term within ``context_words`` words of one, with a disclosure of ``max_disclosure`` or more,
+    A term anywhere in a document with one, with a disclosure of ``max_disclosure`` or more,
     is replaced throughout that document: ``generalised`` to its stem (``Ber*``) if the stem stays
     below the limit, and ``removed`` otherwise. A document without an entity is left as it is, and
     an entity that every document holds carries no information to disclose.
@@ -213,15 +242,15 @@ def sanitise(docs: DataFrame, max_disclosure: float = 0.8, context_words: int =
     """
     rows, suspect = documents(docs), F.col("text").rlike(MAY_HOLD_ENTITY)
     once = F.first("text").alias("text"), F.count("*").alias("copies")
-    suspects = materialize(rows.where(suspect).groupBy(identity()).agg(*once))
-    contexts = map_slices(
-        suspects.select("identity.*", "text"), partial(_contexts, reach=context_words), CONTEXTS
-    )
-    contexts = contexts.select(identity(), "entity", "term", "stem")
-    contexts = materialize(contexts.join(suspects.drop("text"), "identity"))
-    risky = materialize(_disclosures(contexts, rows).where(F.col("disclosure") >= max_disclosure))
-
-    judged = suspects.join(_verdicts(contexts, risky), "identity", "left")
+    suspects = rows.where(suspect).groupBy(identity()).agg(*once)
+    suspects = materialize(suspects.withColumn("document", F.monotonically_increasing_id()))
+    contents = materialize(map_slices(suspects.drop("identity"), _contents, CONTENTS))
+    counts, total = materialize(count_keys(rows, _held_terms)), rows.count()
+    contexts = materialize(_contexts(contents, counts, total, max_disclosure))
+    disclosures = _disclosures(contexts, counts, total)
+    risky = materialize(disclosures.where(F.col("disclosure") >= max_disclosure))
+
+    judged = suspects.join(_verdicts(contexts, risky), "document", "left")
     judged = judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     judged = judged.select("identity.doc_id", "text", "revealing", "to_remove")
     clean = rows.where(~suspect).select("doc_id", "text", F.array().cast(SPANS).alias("spans"))

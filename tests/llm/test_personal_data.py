@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import math
+import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -84,3 +87,52 @@ def test_odd_rows_and_no_rows(spark):
     expected = [(doc_id, text or "") for doc_id, text, _ in odd_rows()] + [(None, "[CARD]")] * 2
     assert bag(sanitise(table(spark, rows)), "doc_id", "text") == Counter(expected)
     assert sanitise(table(spark, [])).collect() == []
+
+
+def test_a_revealing_term_goes_however_far_from_the_entity_it_stands(spark):
+    filler = "the " * 300
+    texts = [f"Dear Bergqvist, {filler}zb@farm.example {filler}Žofie", *["Dear the berry"] * 60]
+    found = sanitise(table(spark, numbered(texts))).where("doc_id = 0").first().text
+    assert found == f"Dear Ber*, {filler}[EMAIL] {filler}[REMOVED]"
+
+
+def test_a_term_counts_with_an_entity_wherever_the_document_holds_it(spark):
+    far, spelt = "the " * 20, "quist@farm.example"
+    texts = ["alpha 10.0.0.1", *[f"alpha {far}10.0.0.1"] * 5, f"Quist {spelt}", *[spelt] * 5]
+    expected = ["[REMOVED] [IP]", *[f"[REMOVED] {far}[IP]"] * 5, "[REMOVED] [EMAIL]"]
+    expected += ["[EMAIL]"] * 5 + ["the"] * 60
+    rows = sanitise(table(spark, numbered(texts + ["the"] * 60))).orderBy("doc_id").collect()
+    assert [row.text for row in rows] == expected
+
+
+@pytest.mark.parametrize("limit", [0.45, 0.8, 1.0])
+def test_verdicts_equal_those_of_scoring_every_term_with_every_entity(spark, limit):
+    dice, addresses = random.Random(0), [f"p{n}@farm.example" for n in range(40)]
+    words = [f"{n % 150:03}w{n}" for n in range(600)]
+    texts = [
+        dice.choices(words, [1 / (n + 1) for n in range(600)], k=40)
+        + dice.choices(addresses, [1 / (n + 1) for n in range(40)], k=dice.choice([0, 0, 1, 4]))
+        for _ in range(80)
+    ]
+    rows = numbered(list(map(" ".join, texts)))
+    rows += rows[:10]
+    holders = defaultdict(set)
+    for number, (_, text, _) in enumerate(rows):
+        for word in text.split():
+            holders[word].add(number)
+            holders[word[:3]].add(number)
+
+    def reveals(key, entity):
+        share = len(holders[key] & holders[entity]) / len(holders[key])
+        return 1 + math.log(share) / math.log(len(rows) / len(holders[entity])) >= limit
+
+    def judged(word, text):
+        if "@" in word:
+            return "[EMAIL]"
+        revealed = [other for other in text.split() if "@" in other and reveals(word, other)]
+        if any(reveals(word[:3], entity) for entity in revealed):
+            return "[REMOVED]"
+        return f"{word[:3]}*" if revealed else word
+
+    expected = [(n, " ".join(judged(word, text) for word in text.split())) for n, text, _ in rows]
+    assert bag(sanitise(table(spark, rows), limit), "doc_id", "text") == Counter(expected)
