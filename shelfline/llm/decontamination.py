@@ -3,11 +3,16 @@
 The items are cut into units and put into a BM25 index. Every passage of every document is a query,
 and block-max WAND retrieves all units above a score. Word order plays no part in that, so each
 find is then verified by how much of the item's question and of its answer the document quotes.
+
+A partial quote can score arbitrarily low, as it may leave out the rare words or spread over several
+passages. Items that share enough phrases with a document are therefore verified at any score.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import cache, partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -37,6 +42,12 @@ FINDS = """doc_id long, digest binary, item long, score double, question_quoted
     answer_quoted int"""
 
 
+class _Limits(NamedTuple):
+    min_score: float
+    min_overlap: float
+    min_words: int
+
+
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in lower case and without punctuation, and how many each text has."""
     words = bare_words(concatenated(pc.utf8_lower(texts)))
@@ -75,71 +86,136 @@ def _postings(items: DataFrame, units: int, words: int) -> DataFrame:
     return weighed.select("item", "part", "length", "term", impact.alias("impact"))
 
 
-def _shard(items: pa.Table, postings: pd.DataFrame) -> dict[str, np.ndarray]:
+def _phrase_index(words: np.ndarray, sizes: np.ndarray, min_words: int) -> dict[str, np.ndarray]:
+    """The sections that hold each phrase. Item ``i`` has question ``2 * i``; its answer is next.
+
+    A section shorter than a phrase, such as "yes", would be found nearly everywhere. It is assumed
+    to be quoted until it is verified, unless such sections alone could make their item leak.
+    """
+    short = np.where(sizes < QUOTE_WORDS, sizes, 0)
+    assumed = short * (short.sum(axis=1, keepdims=True) < min_words)
+    indexed, starts = (sizes - assumed).ravel(), offsets(sizes.ravel())
+    lengths = np.minimum(indexed, QUOTE_WORDS)
+    used_lengths, keys, sections = np.unique(lengths[lengths > 0]), [], []
+    for length in used_lengths.tolist():
+        own = np.flatnonzero(lengths == length)
+        counts = indexed[own] - length + 1
+        keys.append(phrase_hashes(words.view(np.uint64), length)[ranges(starts[own], counts)])
+        sections.append(np.repeat(own.astype(np.int32), counts))
+    keys = np.concatenate(keys)
+    phrases, holders = np.unique(keys, return_counts=True)
+    return {
+        "phrases": phrases,
+        "phrase_lengths": used_lengths,
+        "phrase_bounds": offsets(holders),
+        "phrase_sections": np.concatenate(sections)[np.argsort(keys)],
+        "section_words": sizes,
+        "assumed_words": assumed,
+    }
+
+
+def _shard(items: pa.Table, postings: pd.DataFrame, min_words: int) -> dict[str, np.ndarray]:
     """The index of some items, and their words. Short units, whose impacts are high, come first."""
     items = items.sort_by("item")
     units = postings.groupby(["length", "item", "part"])
     numbers = units.ngroup().to_numpy()
+    words = pc.list_flatten(items["words"]).to_numpy()
+    sizes, asked = items["size"].to_numpy(), items["question_words"].to_numpy()
     return {
         **wand.build_index(postings["term"].to_numpy(), numbers, postings["impact"].to_numpy()),
+        **_phrase_index(words, np.column_stack([asked, sizes - asked]), min_words),
         "items": items["item"].to_numpy(),
         "item_of_unit": np.searchsorted(items["item"].to_numpy(), units["item"].first()),
-        "words": pc.list_flatten(items["words"]).to_numpy(),
-        "word_bounds": offsets(items["size"].to_numpy()),
-        "question_words": items["question_words"].to_numpy(),
+        "words": words,
+        "word_bounds": offsets(sizes),
+        "question_words": asked,
     }
 
 
-def _passages(terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A row of terms for every passage, filled up with -1; its text; and its first word there."""
+def _passages(terms: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A row of terms for every passage, filled up with -1, and the text that it belongs to."""
     halves = np.maximum(-(-counts // UNIT_WORDS), 2)
     first_halves = offsets(halves)[:-1]
     padded = np.full(halves.sum() * UNIT_WORDS, -1)
     padded[ranges(first_halves * UNIT_WORDS, counts)] = terms
     padded, firsts = padded.reshape(-1, UNIT_WORDS), ranges(first_halves, halves - 1)
     rows = np.repeat(np.arange(len(counts)), halves - 1)
-    return np.hstack([padded[firsts], padded[firsts + 1]]), rows, ranges(0, halves - 1) * UNIT_WORDS
+    return np.hstack([padded[firsts], padded[firsts + 1]]), rows
 
 
-def _quoted(words: np.ndarray, surroundings: np.ndarray) -> int:
-    """How many of the words lie in a phrase that the surroundings also have."""
+def _quoted(words: np.ndarray, phrases_of: Callable[[int], pd.Index]) -> int:
+    """How many of the words lie in one of a text's phrases, which are given by their length."""
     length = max(min(QUOTE_WORDS, len(words)), 1)
-    own, theirs = (phrase_hashes(some.view(np.uint64), length) for some in (words, surroundings))
-    starts = np.flatnonzero(np.isin(own, theirs))
+    own = phrase_hashes(words.view(np.uint64), length)
+    starts = np.flatnonzero(phrases_of(length).get_indexer(own) >= 0)
     return int(covered(starts, starts + length, len(words)).sum())
 
 
-def _finds(batch: pa.RecordBatch, shard: dict, vocabulary: pd.Index, min_score: float) -> Columns:
+def _possible_leaks(
+    hashes: np.ndarray, counts: np.ndarray, shard: dict, phrases: pd.Index, limits: _Limits
+) -> Iterator[tuple[int, int]]:
+    """Every text and item that would be a leak if none of their shared phrases overlapped."""
+    rows, shared = np.repeat(np.arange(len(counts)), counts), []
+    for length in shard["phrase_lengths"].tolist():
+        numbers = phrases.get_indexer(phrase_hashes(hashes.view(np.uint64), length))
+        firsts = np.flatnonzero((numbers >= 0) & (rows[: len(numbers)] == rows[length - 1 :]))
+        shared.append(rows[firsts] * len(phrases) + numbers[firsts])
+    rows, numbers = np.divmod(np.unique(np.concatenate(shared)), len(phrases))
+    rows, firsts = np.unique(rows, return_index=True)
+    bounds = shard["phrase_bounds"]
+    for row, own in zip(rows, np.split(numbers, firsts)[1:], strict=True):
+        sections = shard["phrase_sections"][ranges(bounds[own], bounds[own + 1] - bounds[own])]
+        items, places = np.unique(sections // 2, return_inverse=True)
+        matches = np.bincount(2 * places + sections % 2, minlength=2 * len(items)).reshape(-1, 2)
+        sizes = shard["section_words"][items]
+        most = np.minimum(QUOTE_WORDS * matches + shard["assumed_words"][items], sizes)
+        overlapping = (most / np.maximum(sizes, 1)).max(axis=1) >= limits.min_overlap
+        for item in items[overlapping & (most.sum(axis=1) >= limits.min_words)]:
+            yield row, item
+
+
+def _finds(
+    batch: pa.RecordBatch, shard: dict, vocabulary: pd.Index, phrases: pd.Index, limits: _Limits
+) -> Columns:
     hashes, counts = _terms(batch["text"])
-    queries, rows, starts = _passages(vocabulary.get_indexer(hashes), counts)
-    found, units, scores = wand.retrieve(shard, queries, min_score)
+    queries, rows = _passages(vocabulary.get_indexer(hashes), counts)
+    found, units, scores = wand.retrieve(shard, queries, limits.min_score)
     hits = {}
-    for passage, item, score in zip(found, shard["item_of_unit"][units], scores, strict=True):
-        hits.setdefault((rows[passage], item), []).append((starts[passage], float(score)))
-
-    bounds, finds = offsets(counts), {"score": [], "question_quoted": [], "answer_quoted": []}
-    for (row, item), passages in hits.items():
-        places, scores = zip(*passages, strict=True)
+    for row, item, score in zip(rows[found], shard["item_of_unit"][units], scores, strict=True):
+        hits[row, item] = max(hits.get((row, item), 0.0), float(score))
+    for row, item in _possible_leaks(hashes, counts, shard, phrases, limits):
+        if (row, item) not in hits:
+            passages = queries[slice(*np.searchsorted(rows, [row, row + 1]))]
+            units = np.flatnonzero(shard["item_of_unit"] == item)
+            hits[row, item] = max(float(wand.score(shard, passages, unit).max()) for unit in units)
+
+    bounds = offsets(counts)
+
+    @cache
+    def phrases_of(row: int, length: int) -> pd.Index:
         text = hashes[bounds[row] : bounds[row + 1]]
-        surroundings = text[max(min(places) - UNIT_WORDS, 0) : max(places) + 3 * UNIT_WORDS]
+        return pd.Index(pd.unique(phrase_hashes(text.view(np.uint64), length)))
+
+    finds = {"score": list(hits.values()), "question_quoted": [], "answer_quoted": []}
+    for row, item in hits:
         words = shard["words"][shard["word_bounds"][item] : shard["word_bounds"][item + 1]]
         question, answer = np.split(words, [shard["question_words"][item]])
-        finds["score"].append(max(scores))
-        finds["question_quoted"].append(_quoted(question, surroundings))
-        finds["answer_quoted"].append(_quoted(answer, surroundings))
+        finds["question_quoted"].append(_quoted(question, partial(phrases_of, row)))
+        finds["answer_quoted"].append(_quoted(answer, partial(phrases_of, row)))
     rows, items = np.array(list(hits), np.int64).reshape(-1, 2).T
     named = {name: batch[name].take(rows) for name in ("doc_id", "digest")}
     return {**named, "item": shard["items"][items], **finds}
 
 
-def _search(docs: DataFrame, shard: dict[str, np.ndarray], min_score: float) -> DataFrame:
+def _search(docs: DataFrame, shard: dict[str, np.ndarray], limits: _Limits) -> DataFrame:
     """Store the finds of one shard, so that executors can let go of it before they get the next."""
     shared, target = docs.sparkSession.sparkContext.broadcast(shard), arrow_schema(FINDS)
 
     def search(batches):
-        vocabulary = pd.Index(shared.value["terms"])
+        vocabulary, phrases = pd.Index(shared.value["terms"]), pd.Index(shared.value["phrases"])
         for batch in slices(batches):
-            yield pa.record_batch(_finds(batch, shared.value, vocabulary, min_score), schema=target)
+            finds = _finds(batch, shared.value, vocabulary, phrases, limits)
+            yield pa.record_batch(finds, schema=target)
 
     try:
         return materialize(documents(docs).mapInArrow(search, FINDS))
@@ -166,11 +242,15 @@ def find_benchmark_overlaps(
     ``answer`` column an item is read as a completion task whose last quarter is the answer. Case
     and punctuation are ignored, and repeated rows on either side count once.
 
+    Quotes count wherever they stand in the document, and every leak is returned. ``min_score`` only
+    decides which other similar items are listed as well.
+
     The corpus is never shuffled. The index is broadcast in shards of about ``shard_words`` words,
-    some 50 bytes each, one shard at a time, and the corpus is read once per shard. The result does
+    some 70 bytes each, one shard at a time, and the corpus is read once per shard. The result does
     not depend on that.
     """
-    items = _items(benchmark, question, answer, max(min_words, 1))
+    limits = _Limits(min_score, min_overlap, max(min_words, 1))
+    items = _items(benchmark, question, answer, limits.min_words)
     units, words = items.agg(F.sum(F.ceil(F.col("size") / UNIT_WORDS)), F.sum("size")).first()
     finds = [literal_rows(docs.sparkSession, [], FINDS)]
     if words:
@@ -178,8 +258,8 @@ def find_benchmark_overlaps(
         for number in range(shards):
             own = F.pmod(F.xxhash64("item"), F.lit(shards)) == number
             if len(some := items.where(own).drop("item_id").toArrow()):
-                shard = _shard(some, postings.where(own).toArrow().to_pandas())
-                finds.append(_search(docs, shard, min_score))
+                shard = _shard(some, postings.where(own).toArrow().to_pandas(), limits.min_words)
+                finds.append(_search(docs, shard, limits))
 
     asked = F.try_divide("question_quoted", "question_words")
     answered = F.try_divide("answer_quoted", F.col("size") - F.col("question_words"))

@@ -95,3 +95,12 @@ def retrieve(
         found = scores >= threshold
         hits.append((active[promising][found], pivot[promising][found], scores[found]))
     return tuple(map(np.concatenate, zip(*hits, strict=True)))
+
+
+def score(index: Index, queries: np.ndarray, unit: int) -> np.ndarray:
+    """The score of one unit, however low, for each of the queries that :func:`retrieve` takes."""
+    terms = np.sort(queries, axis=1)
+    keys = terms * (int(index["unit"][-1]) + 1) + unit
+    places = np.searchsorted(index["keys"], keys)
+    held = (index["keys"][places] == keys) & (np.diff(terms, axis=1, prepend=-1) != 0)
+    return (index["impact"][index["cursor_of_key"][places]] * held).sum(axis=1)

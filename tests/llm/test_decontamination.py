@@ -81,3 +81,46 @@ def test_dropping_a_few_leaks_shuffles_no_text(spark):
     benchmark = literal_rows(spark, [(1, prose(1, 30))], "item_id long, text string")
     kept = decontaminate(table(spark, numbered([prose(1, 30), prose(2)])), benchmark)
     assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("min_words", [8, 2])
+def test_every_partial_or_scattered_quote_that_meets_the_rule_leaks(spark, min_words):
+    dice = np.random.default_rng(0)
+    sizes = [(30, 10), (150, 9), (6, 2), (40, 1), (3, 20), (12, 0), (3, 3)]
+    items = [[[f"w{n}" for n in dice.integers(0, 400, size)] for size in own] for own in sizes]
+    texts = [" ".join(section) for item in items for section in item]
+    for number in range(140):
+        pieces = [
+            section[start : start + 5] + ["filler"] * dice.choice([0, 0, 3, 400])
+            for section in items[number % len(items)]
+            for start in range(0, len(section), 5)
+            if dice.random() < 0.6
+        ]
+        texts.append(" ".join(word for piece in pieces for word in piece))
+
+    def quoted(words, text):
+        length, places = min(4, len(words)), set()
+        for start in range(len(words) - length + 1):
+            if f" {' '.join(words[start : start + length])} " in f" {text} ":
+                places.update(range(start, start + length))
+        return len(places)
+
+    expected = Counter()
+    for doc_id, text in enumerate(texts):
+        for item_id, item in enumerate(items):
+            shares = [quoted(words, text) / len(words) if words else None for words in item]
+            enough = sum(quoted(words, text) for words in item) >= min_words
+            if enough and max(share or 0 for share in shares) >= 0.6:
+                expected[doc_id, item_id, *shares] += 1
+
+    rows = [(item_id, *map(" ".join, item)) for item_id, item in enumerate(items)]
+    benchmark = literal_rows(spark, rows, "item_id long, q string, a string")
+    docs = table(spark, numbered(texts))
+    leaks = find_benchmark_overlaps(docs, benchmark, "q", "a", min_words=min_words).where("leaked")
+    assert bag(leaks, "doc_id", "item_id", "question_overlap", "answer_overlap") == expected
+
+
+def test_a_unit_is_scored_by_the_distinct_terms_of_a_query():
+    index = wand.build_index(np.array([0, 1, 1, 2]), np.array([0, 0, 1, 1]), np.array([1, 2, 4, 8]))
+    queries = np.array([[0, 1, 1], [2, -1, 0], [-1, -1, -1]])
+    assert [wand.score(index, queries, unit).tolist() for unit in (0, 1)] == [[3, 1, 0], [4, 8, 0]]
