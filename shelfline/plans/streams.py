@@ -16,11 +16,12 @@ from shelfline.feeds import DAILY_FEEDS, DELIVERIES, INVENTORY, ORDERS
 from shelfline.operators.profiling import labelled
 from shelfline.operators.relational import known, union_all
 from shelfline.sources.archive import land, stage_files
-from shelfline.sources.inputs import Source, read_landing_lines, stream_raw
+from shelfline.sources.inputs import Source, count_raw, read_landing_lines, stream_raw
 from shelfline.sources.sheets import sheet_of
 from shelfline.sources.warehouse import Warehouse
 from shelfline.streaming import deliveries, inventory, orders, quality
 from shelfline.streaming.file_pickup import pick_up_files, raw_tables
+from shelfline.streaming.runner import state_sized_for
 
 
 def stream_file_pickup(
@@ -63,7 +64,8 @@ def stream_refine_orders(
     however long ago.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    return orders.refine_new_orders(stream_raw(spark, source, ORDERS), warehouse)
+    with state_sized_for(spark, count_raw(spark, source, ORDERS)):
+        return orders.refine_new_orders(stream_raw(spark, source, ORDERS), warehouse)
 
 
 def stream_store_fill_rate(
@@ -101,7 +103,8 @@ def stream_missing_delivery_alerts(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     streams = stream_raw(spark, source, ORDERS), stream_raw(spark, source, DELIVERIES)
-    return deliveries.alert_missing_deliveries(*streams, warehouse, sheet_of(warehouse, source))
+    with state_sized_for(spark, count_raw(spark, source, ORDERS, DELIVERIES)):
+        return deliveries.alert_missing_deliveries(*streams, warehouse, sheet_of(warehouse, source))
 
 
 def stream_inventory_position(
@@ -112,7 +115,8 @@ def stream_inventory_position(
     An old count that comes late changes nothing in ``streams.stock_positions``.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    return inventory.track_positions(stream_raw(spark, source, INVENTORY), warehouse)
+    with state_sized_for(spark, count_raw(spark, source, INVENTORY)):
+        return inventory.track_positions(stream_raw(spark, source, INVENTORY), warehouse)
 
 
 def stream_reorder_alerts(

@@ -27,7 +27,14 @@ RECOMMENDED_SETTINGS = {
     # Join by hashing instead of sorting where every partition has been measured to fit.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
+# A task that groups or sorts rows holds some twenty times their compressed size in memory.
+SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(
@@ -62,6 +69,24 @@ def listing_by_core(spark: SparkSession) -> AbstractContextManager[None]:
     return default_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism})
 
 
+@contextmanager
+def shuffle_partitions(spark: SparkSession, needed: int) -> Iterator[None]:
+    """A block whose shuffles have as many partitions as are ``needed`` for the size of its input.
+
+    There are never fewer than the session has chosen or, if it has not, than it has cores.
+    """
+    chosen = spark.conf.get(_PARTITIONS, None)
+    fewest = int(chosen or spark.sparkContext.defaultParallelism)
+    spark.conf.set(_PARTITIONS, max(fewest, needed))
+    try:
+        yield
+    finally:
+        if chosen:
+            spark.conf.set(_PARTITIONS, chosen)
+        else:
+            spark.conf.unset(_PARTITIONS)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether Spark runs on this machine alone."""
     return spark.sparkContext.master.startswith("local")

@@ -50,6 +50,11 @@ def read_raw(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
     return _read(spark, source, f"raw_{feed.name}", feed.raw_types)
 
 
+def count_raw(spark: SparkSession, source: Source, *feeds: Feed) -> int:
+    """The number of rows in these feeds' raw tables, for which only the files' footers are read."""
+    return sum(read_raw(spark, source, feed).count() for feed in feeds)
+
+
 def raw_version(source: Source, warehouse: Warehouse, feed: Feed) -> str | None:
     """The tag for a table of ``warehouse`` that is built from all of a feed's rows in ``source``.
 

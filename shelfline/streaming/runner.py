@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.session import default_settings
+from shelfline.session import SMALL_TASKS, default_settings, shuffle_partitions
 from shelfline.sources.table import Table
 from shelfline.sources.warehouse import Warehouse
 
@@ -17,7 +19,19 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": True,
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": False,
+    # An executor would otherwise keep the write buffers of all the partitions that it has served.
+    "spark.sql.streaming.stateStore.unloadOnCommit": True,
 }
+# A task holds all keys that a batch brings to its partition, at about a kilobyte each.
+ROWS_PER_STATE_PARTITION = 250_000
+
+
+def state_sized_for(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """A block in which a new stream gets enough state partitions for a backlog of so many rows.
+
+    A stream that has run before keeps the number that it started with.
+    """
+    return shuffle_partitions(spark, math.ceil(row_count / ROWS_PER_STATE_PARTITION))
 
 
 def run_stream(
@@ -47,9 +61,10 @@ def run_stream(
     cores = spark.sparkContext.defaultParallelism
     settings = STATE_SETTINGS | {"spark.sql.shuffle.partitions": cores}
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle).trigger(availableNow=True)
-    with default_settings(spark, settings):
-        query = writer.start(checkpointLocation=warehouse.path("checkpoints", name))
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    with default_settings(spark, SMALL_TASKS):
+        with default_settings(spark, settings):
+            query = writer.start(checkpointLocation=warehouse.path("checkpoints", name))
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

@@ -10,7 +10,8 @@ import pytest
 from shelfline.feeds import ORDERS
 from shelfline.plans import raw_layer, streams
 from shelfline.sources import inputs
-from shelfline.streaming import inventory
+from shelfline.sources.storage import Storage
+from shelfline.streaming import inventory, runner
 from tests import awkward
 from tests.comparing import assert_matches_sql, assert_same_rows, values
 from tests.rows import add_rows, count, day, delivery, landed_file, night_after, order
@@ -142,3 +143,30 @@ def test_a_change_to_one_pair_writes_one_row(spark, warehouse, tmp_path, job):
     job(spark, add_rows(tmp_path, raw_inventory=[count(on=3)]), warehouse)
     log = warehouse.table("streams", LAST_TABLES[job])
     assert (log.read().count(), log.read(only=log.version()).count()) == (10, 1)
+
+
+def state_partitions(warehouse, stream: str) -> int:
+    folder = warehouse.path("checkpoints", stream, "state", "0")
+    return len(Storage(warehouse.spark, folder).names(folder))
+
+
+@pytest.mark.parametrize(
+    ("job", "stream"),
+    [
+        (streams.stream_refine_orders, "refined_orders"),
+        (streams.stream_missing_delivery_alerts, "missing_deliveries"),
+        (streams.stream_inventory_position, "stock_positions"),
+    ],
+)
+def test_a_longer_backlog_gets_more_state_partitions(
+    spark, warehouse, tmp_path, monkeypatch, job, stream
+):
+    monkeypatch.setattr(runner, "ROWS_PER_STATE_PARTITION", 2)
+    source = add_rows(
+        tmp_path,
+        raw_orders=[order(f"O{n}") for n in range(22)],
+        raw_inventory=[count(store_id=f"S{n}") for n in range(22)],
+    )
+    assert_matches_sql(job(spark, source, warehouse), job.__name__, source)
+    assert state_partitions(warehouse, stream) == 11
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
