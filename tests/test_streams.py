@@ -170,3 +170,15 @@ def test_a_longer_backlog_gets_more_state_partitions(
     assert_matches_sql(job(spark, source, warehouse), job.__name__, source)
     assert state_partitions(warehouse, stream) == 11
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_fill_rates_resume_in_as_many_partitions_as_the_first_backlog_needed(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(runner, "ROWS_PER_STATE_PARTITION", 2)
+    for on in (5, 6):
+        orders = [order(f"O{n}", on=on, store_id=f"S{n % on}") for n in range(22)]
+        source = add_rows(tmp_path, raw_orders=orders)
+        rates = streams.stream_store_fill_rate(spark, source, warehouse)
+        assert_matches_sql(rates, "stream_store_fill_rate", source)
+        assert state_partitions(warehouse, "store_fill_rate") == 11
