@@ -46,6 +46,17 @@ def look_up(
     return rows.join(packed, F.struct(*keys) == F.col("_key"), how).drop("_key")
 
 
+def is_scattered(rows: DataFrame, column: str) -> bool:
+    """Whether filing the rows by ``column`` as they lie would make many more files than it needs.
+
+    Every task writes one file for each value that it holds. Only that column is read to find out.
+    """
+    pieces = rows.select(F.spark_partition_id().alias("task"), F.struct(column).alias("value"))
+    sizes = F.count("*"), F.count_distinct("value"), F.coalesce(F.max("task") + 1, F.lit(0))
+    files, values, tasks = pieces.distinct().agg(*sizes).first()
+    return files > 1.5 * values + tasks
+
+
 def share(part: str, whole: str) -> Column:
     """``part / whole``, or null when there is nothing to divide by."""
     return F.try_divide(F.col(part), F.col(whole))

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfline.feeds import FEEDS, Feed
 from shelfline.operators.profiling import column_fingerprint, key_uniqueness, labelled
-from shelfline.operators.relational import union_all
+from shelfline.operators.relational import is_scattered, union_all
 from shelfline.plans.datasets import Datasets
-from shelfline.session import concurrently, scratch_path
+from shelfline.session import SMALL_TASKS, concurrently, default_settings, materialize, scratch_path
 from shelfline.sources.archive import restore_files
 from shelfline.sources.formats import BUILT_IN_FORMATS, read_date_folders, write_date_folders
 from shelfline.sources.inputs import Source, read_landing_lines
@@ -97,12 +97,20 @@ def raw_other_formats_load(
     raw = Datasets(spark, source).raw_feeds()
     root = scratch_path(spark, "exports")
 
+    def by_date(feed: Feed) -> DataFrame:
+        rows = raw[feed].select(*feed.columns, "ingest_date")
+        if is_scattered(rows, "ingest_date"):
+            return materialize(rows.hint("rebalance", "ingest_date"), "ingest_date")
+        return rows
+
     def send_through(route: tuple[str, Feed]) -> DataFrame:
         file_format, feed = route
-        write_date_folders(raw[feed], feed, f"{root}/{file_format}", file_format)
+        write_date_folders(dated[feed], feed, f"{root}/{file_format}", file_format, regroup=False)
         return read_date_folders(spark, feed, f"{root}/{file_format}", file_format)
 
-    loaded = concurrently(spark, send_through, product(file_formats, FEEDS))
+    with default_settings(spark, SMALL_TASKS):
+        dated = concurrently(spark, by_date, FEEDS)
+        loaded = concurrently(spark, send_through, product(file_formats, FEEDS))
     return union_all(
         column_fingerprint({feed: loaded[file_format, feed] for feed in FEEDS}).select(
             F.lit(file_format).alias("file_format"), "*"

@@ -16,13 +16,21 @@ from shelfline.sources.storage import Storage
 from shelfline.sources.table import Layout
 
 BUILT_IN_FORMATS = ("json", "orc", "parquet")
+# The other formats compress themselves. Plain JSON spells out every column's name in every row.
+_WRITE_OPTIONS = {"json": {"compression": "gzip"}}
 
 
-def write_date_folders(raw: DataFrame, feed: Feed, root: str, file_format: str) -> None:
-    """Export a feed's text columns by ``ingest_date``. The date folders must not exist yet."""
+def write_date_folders(
+    raw: DataFrame, feed: Feed, root: str, file_format: str, regroup: bool = True
+) -> None:
+    """Export a feed's text columns by ``ingest_date``. The date folders must not exist yet.
+
+    Rows that already come date by date need no ``regroup``. JSON lines are gzipped.
+    """
     storage = Storage(raw.sparkSession, root)
     staged = f"{root}/_exported-{uuid.uuid4().hex}"
-    Layout("ingest_date").write(raw.select(*feed.columns, "ingest_date"), staged, file_format)
+    rows, options = raw.select(*feed.columns, "ingest_date"), _WRITE_OPTIONS.get(file_format, {})
+    Layout("ingest_date", regroup=regroup).write(rows, staged, file_format, **options)
     for partition in storage.names(staged):
         folder = partition.removeprefix("ingest_date=").replace("-", "/")
         storage.move(f"{staged}/{partition}", f"{root}/{feed.name}/{folder}")

@@ -52,15 +52,17 @@ class Layout:
     cluster_by: Sequence[str] = ()
     regroup: bool = True
 
-    def write(self, rows: DataFrame, path: str, file_format: str = "parquet") -> None:
-        """Write ``rows`` to a new folder in this layout."""
+    def write(
+        self, rows: DataFrame, path: str, file_format: str = "parquet", **options: str
+    ) -> None:
+        """Write ``rows`` to a new folder in this layout, with any ``options`` of the format."""
         partitions = [self.partition_by] if self.partition_by else []
         if partitions and self.regroup:
             # Unlike repartition, a rebalance spreads one very large date over several tasks.
             rows = rows.hint("rebalance", *partitions)
         if self.cluster_by:
             rows = rows.sortWithinPartitions(*partitions, *self.cluster_by)
-        rows.write.partitionBy(*partitions).save(path, format=file_format)
+        rows.write.partitionBy(*partitions).save(path, format=file_format, **options)
 
 
 UNPARTITIONED = Layout()

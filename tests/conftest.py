@@ -8,7 +8,7 @@ from contextlib import contextmanager
 import pytest
 
 from shelfline import Warehouse, build_session
-from shelfline.sources.table import Table
+from shelfline.sources.table import Layout, Table
 from tests import awkward
 from tests.rows import add_rows
 
@@ -79,3 +79,16 @@ def stopped_before():
             yield
 
     return stop
+
+
+@pytest.fixture
+def written(monkeypatch) -> dict:
+    """The rows that the test's jobs write to tables and exports, by their folder."""
+    found, write = {}, Layout.write
+
+    def note_and_write(layout, rows, path, *args, **kwargs):
+        found[path] = rows
+        write(layout, rows, path, *args, **kwargs)
+
+    monkeypatch.setattr(Layout, "write", note_and_write)
+    return found

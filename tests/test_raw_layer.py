@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
+import json
+
 import pytest
 
 from shelfline.feeds import DELIVERIES, FEEDS, ORDERS, PRODUCTS
@@ -11,7 +14,7 @@ from shelfline.sources import archive, formats
 from shelfline.sources.inputs import read_landing_lines
 from shelfline.sources.landing import lines_to_load, read_landed_files
 from shelfline.streaming.file_pickup import pick_up_files
-from tests.comparing import assert_same_rows, values
+from tests.comparing import assert_matches_sql, assert_same_rows, values
 from tests.rows import (
     SOUND_LINES,
     add_rows,
@@ -166,3 +169,19 @@ def test_external_tables_count_keys_like_a_load(spark, warehouse, tmp_path):
     assert len(checked) == len(FEEDS) and ("orders", "order_id", 3, 1, 1, False) in checked
     raw_layer.raw_layer_load(spark, source, warehouse)
     assert_same_rows(checked, warehouse.table("monitoring", "raw_keys").read())
+
+
+def test_json_lines_are_exported_compressed(spark, tmp_path):
+    formats.write_date_folders(raw_frame(spark, ORDERS, [order()]), ORDERS, str(tmp_path), "json")
+    (file,) = tmp_path.glob("orders/2026/01/05/part-*")
+    assert json.loads(gzip.decompress(file.read_bytes()))["order_id"] == "O1"
+
+
+def test_scattered_dates_are_not_regrouped_anew_for_each_format(spark, tmp_path, written, capsys):
+    for part in range(6):
+        source = add_rows(tmp_path, raw_orders=[order(f"O{part}", on=on) for on in range(3)])
+    figures = raw_layer.raw_other_formats_load(spark, source)
+    assert_matches_sql(figures, "raw_other_formats_load", source)
+    for rows in written.values():
+        rows.explain()
+    assert len(written) == 15 and "Exchange" not in capsys.readouterr().out
