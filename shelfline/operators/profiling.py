@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from shelfline.feeds import ORDERS, Feed
 from shelfline.operators.refine import ORDER_DATES, PARSERS
 from shelfline.operators.relational import known, look_up, sum_if, union_all
+from shelfline.session import SMALL_TASKS, default_settings, materialize, shuffle_partitions
 
 Tables = Mapping[Feed, DataFrame]
 
+# The distinct values of a file take up to twice its size in a shuffle.
+_PARTITIONS_PER_SPLIT = 2
+
 
 def labelled(feed: Feed) -> Column:
     """The feed's name as the column ``feed``."""
@@ -45,13 +49,24 @@ class _Cells:
         names = F.lit([name for _, name in self._columns])[number].alias("column_name")
         return rows.select(feeds, names, "*").drop("column_no")
 
+    def computed(self, figures: DataFrame) -> DataFrame:
+        """Compute ``figures`` over the cells now, in tasks that stay small however many there are.
+
+        A task holds all distinct values that it meets, before the shuffle and after it.
+        """
+        spark = figures.sparkSession
+        with default_settings(spark, SMALL_TASKS):
+            splits = sum(rows.rdd.getNumPartitions() for rows in self._tables.values())
+            with shuffle_partitions(spark, splits * _PARTITIONS_PER_SPLIT):
+                return self.named(materialize(figures))
+
     def summary(self, *figures: Column) -> DataFrame:
         """Each column's rows, nulls, distinct values and figures over ``value`` and ``rows``."""
         counted = self.rows().groupBy("column_no", "value").agg(F.count("*").alias("rows"))
         # A null value of no rows keeps the columns of an empty table in the result.
         numbers = counted.sparkSession.range(len(self._columns), numPartitions=1)
         padding = numbers.select(F.col("id").cast("int").alias("column_no"), F.lit(0).alias("rows"))
-        return self.named(
+        return self.computed(
             union_all([counted, padding])
             .groupBy("column_no")
             .agg(
@@ -151,4 +166,4 @@ def value_patterns(tables: Tables) -> DataFrame:
         F.min("value").alias("example_value"),
         F.min("first_seen").alias("first_ingest_date"),
     )
-    return cells.named(patterns)
+    return cells.computed(patterns)

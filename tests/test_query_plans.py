@@ -10,9 +10,13 @@ from pyspark.sql import functions as F
 
 from shelfline.cli import find_jobs
 from shelfline.feeds import DELIVERIES
+from shelfline.operators import profiling
 from shelfline.operators.relational import look_up
-from shelfline.plans import fill_rate, reporting_layer, suppliers
+from shelfline.plans import fill_rate, quality, raw_layer, reporting_layer, suppliers
 from shelfline.plans.datasets import Datasets
+from shelfline.session import SMALL_TASKS, materialize
+from tests.comparing import assert_matches_sql
+from tests.rows import add_rows, order
 
 # The jobs that store nothing, so that their result's plan shows their work.
 REPORTS = {
@@ -93,3 +97,33 @@ def test_a_hot_key_is_split_even_between_two_groupings_by_that_key(spark, plan):
     totals = look_up(rows, rows.groupBy("key").count(), "key").groupBy("key").sum("id", "count")
     assert len(totals.collect()) == 10_001
     assert "skew=true" in plan(totals)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        quality.column_profile,
+        quality.raw_key_check,
+        quality.value_pattern_profile,
+        raw_layer.raw_other_formats_load,
+    ],
+)
+def test_values_are_counted_in_more_partitions_the_more_files_there_are(
+    spark, tmp_path, monkeypatch, plan, job
+):
+    plans = []
+
+    def explain_and_materialize(rows):
+        plans.append(plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(profiling, "materialize", explain_and_materialize)
+    monkeypatch.setitem(SMALL_TASKS, "spark.sql.files.maxPartitionBytes", "64k")
+    for on in range(12):
+        source = add_rows(tmp_path, raw_orders=[order(f"O{on}", on=on)])
+    assert_matches_sql(job(spark, source), job.__name__, source)
+
+    text = "".join(plans)
+    partitions = re.findall(r"hashpartitioning\(column_no#\d+, value#\d+, (\d+)\)", text)
+    assert min(map(int, partitions)) >= 24
+    assert not re.findall(r"Python|Pandas|ExistingRDD|CartesianProduct|NestedLoopJoin", text)
