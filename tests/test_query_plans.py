@@ -16,7 +16,7 @@ from shelfline.plans import fill_rate, quality, raw_layer, reporting_layer, supp
 from shelfline.plans.datasets import Datasets
 from shelfline.session import SMALL_TASKS, materialize
 from tests.comparing import assert_matches_sql
-from tests.rows import add_rows, order
+from tests.rows import add_rows, delivery, order
 
 # The jobs that store nothing, so that their result's plan shows their work.
 REPORTS = {
@@ -127,3 +127,9 @@ def test_values_are_counted_in_more_partitions_the_more_files_there_are(
     partitions = re.findall(r"hashpartitioning\(column_no#\d+, value#\d+, (\d+)\)", text)
     assert min(map(int, partitions)) >= 24
     assert not re.findall(r"Python|Pandas|ExistingRDD|CartesianProduct|NestedLoopJoin", text)
+
+
+def test_deliveries_meet_their_orders_without_a_sort_by_text(spark, tmp_path, plan):
+    source = add_rows(tmp_path, raw_orders=[order()], raw_deliveries=[delivery()])
+    text = plan(reporting_layer.supplier_reliability_score(spark, source))
+    assert "Sort [xxhash64(order_id" in text and not re.search(r"order_id#\d+ ASC", text)

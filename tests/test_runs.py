@@ -6,7 +6,7 @@ import pytest
 
 from shelfline import Warehouse, cli
 from shelfline.feeds import FEEDS, INVENTORY, ORDERS, STORES
-from shelfline.plans import marts, reporting_layer
+from shelfline.plans import marts, report_history, reporting_layer
 from shelfline.plans.datasets import Datasets
 from shelfline.plans.report_history import nightly_report_history
 from shelfline.plans.runs import StageFailed, run_history, run_warehouse, warehouse_full_run
@@ -235,3 +235,35 @@ def test_the_command_line_describes_every_job(capsys):
     assert cli.main(["list"]) == 0
     described = [line.split()[0] for line in capsys.readouterr().out.splitlines()]
     assert described == list(cli.find_jobs())
+
+
+def test_a_night_reads_only_the_views_whose_tables_have_changed(spark, tmp_path, monkeypatch):
+    source = add_rows(
+        tmp_path,
+        raw_orders=[order()],
+        raw_products=[product()],
+        landing_lines=landed_file(STORES, 6, store(), on=6)
+        + landed_file(INVENTORY, 7, count(), on=7),
+    )
+    read, figures = [], report_history._figures
+
+    def note_and_read(warehouse, view):
+        read.append(view.name)
+        return figures(warehouse, view)
+
+    monkeypatch.setattr(report_history, "_figures", note_and_read)
+    history = nightly_report_history(spark, source).orderBy("run_at", "view_name")
+    assert values(history, "row_count") == [1, 0, 0] + [1, 1, 0] * 2
+    assert read[3:] == ["store_sku_metrics"]
+
+
+def test_stock_is_added_exactly_beyond_64_bits(spark, tmp_path):
+    most = 2**63 - 1
+    counts = [
+        count(store_id=store_id, quantity_on_hand=str(units), reorder_level=str(level))
+        for store_id, last in (("S1", -7), ("S2", -6))
+        for units, level in ((most, most), (most, most), (last, -7))
+    ]
+    orders = [order(store_id="S1"), order(store_id="S2")]
+    source = add_rows(tmp_path, raw_orders=orders, raw_inventory=counts, raw_products=[product()])
+    assert values(reporting_layer.store_sku_metrics(spark, source), "reorder_flag") == ["YES", "NO"]
