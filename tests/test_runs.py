@@ -267,3 +267,14 @@ def test_stock_is_added_exactly_beyond_64_bits(spark, tmp_path):
     orders = [order(store_id="S1"), order(store_id="S2")]
     source = add_rows(tmp_path, raw_orders=orders, raw_inventory=counts, raw_products=[product()])
     assert values(reporting_layer.store_sku_metrics(spark, source), "reorder_flag") == ["YES", "NO"]
+
+
+def test_stored_raw_rows_are_refined_without_a_shuffle_and_parsed_once(
+    warehouse, landing_dir, written, capsys
+):
+    run_warehouse(str(landing_dir), warehouse)
+    (rows,) = (rows for folder, rows in written.items() if "/refined/orders/" in folder)
+    rows.explain()
+    steps = capsys.readouterr().out.splitlines()
+    assert not [step for step in steps if "Exchange" in step]
+    assert not [step for step in steps if "CollectMetrics" in step and "RLIKE" in step]
