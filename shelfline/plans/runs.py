@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from shelfline.feeds import FEEDS, Feed
 from shelfline.functions.dispatch import Sheet
 from shelfline.operators.profiling import key_uniqueness
-from shelfline.operators.relational import union_all
+from shelfline.operators.relational import is_scattered, union_all
 from shelfline.operators.schemas import require_schema
 from shelfline.operators.views import VIEWS
 from shelfline.plans.refined_layer import require_refined_schemas, update_refined_tables
 from shelfline.plans.reporting_layer import publish_views
-from shelfline.session import concurrently, literal_rows
+from shelfline.session import SMALL_TASKS, concurrently, default_settings, literal_rows
 from shelfline.sources.archive import restore_files
 from shelfline.sources.inputs import Source, read_landing_lines, read_raw
 from shelfline.sources.intake import summarise_new_writes
@@ -83,9 +83,12 @@ def _load_raw(landing_dir: str, warehouse: Warehouse, backlog: Source | None) ->
 
     def adopt(feed: Feed) -> None:
         rows = read_raw(spark, backlog, feed).withColumn("file_path", F.lit(None).cast("string"))
-        tables[feed].append(rows.hint("rebalance", "ingest_date"), _BACKLOG)
+        if is_scattered(rows, "ingest_date"):
+            rows = rows.hint("rebalance", "ingest_date")
+        tables[feed].append(rows, _BACKLOG)
 
-    concurrently(spark, adopt, [f for f in FEEDS if backlog and not tables[f].has(_BACKLOG)])
+    with default_settings(spark, SMALL_TASKS):
+        concurrently(spark, adopt, [f for f in FEEDS if backlog and not tables[f].has(_BACKLOG)])
     pick_up_files(landing_dir, warehouse)
     for feed, table in tables.items():
         require_schema(table.name, table.types(), feed.loaded_types)

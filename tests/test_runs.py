@@ -278,3 +278,18 @@ def test_stored_raw_rows_are_refined_without_a_shuffle_and_parsed_once(
     steps = capsys.readouterr().out.splitlines()
     assert not [step for step in steps if "Exchange" in step]
     assert not [step for step in steps if "CollectMetrics" in step and "RLIKE" in step]
+
+
+def test_a_backlog_is_regrouped_only_if_its_dates_are_scattered(
+    warehouse, tmp_path, written, capsys
+):
+    for part in range(6):
+        orders, counts = [order(on=part)], [count(on=on) for on in range(6)]
+        backlog = add_rows(tmp_path / "backlog", raw_orders=orders, raw_inventory=counts)
+    (tmp_path / "landing").mkdir()
+    run_warehouse(str(tmp_path / "landing"), warehouse, backlog=backlog)
+    for feed, is_regrouped in ((ORDERS, False), (INVENTORY, True)):
+        (rows,) = (rows for folder, rows in written.items() if f"/raw/{feed.name}/" in folder)
+        rows.explain()
+        assert ("Exchange" in capsys.readouterr().out) == is_regrouped
+        assert len(warehouse.table("raw", feed.name).read().inputFiles()) == 6
